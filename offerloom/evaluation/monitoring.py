@@ -1,5 +1,6 @@
 """Watching the live service: the experiment's arms, weekly precision, clicks and drift."""
 
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from offerloom.evaluation.metrics import rating_errors
 from offerloom.functions.dates import week_start
 from offerloom.functions.hashing import TICKET_RANGE, ticket_number
-from offerloom.functions.numeric import exact
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ratings import PAIR
 
@@ -53,8 +53,10 @@ def weekly_precision(attributed: DataFrame, k: int, target_lift: float) -> DataF
         .agg(F.count_distinct("list_id").alias("n_lists"), F.count("adopted_on").alias("n_hits"))
         .withColumn(precision, F.col("n_hits") / (k * F.col("n_lists")))
     )
-    own = F.col("n_hits").cast("decimal(19, 0)") * _of_control("n_lists", "week_start")
-    target = exact(target_lift) * _of_control("n_hits", "week_start") * F.col("n_lists")
+    lift = Fraction(str(target_lift))
+    hits, lists = (F.col(name).cast("decimal(19, 0)") for name in ("n_hits", "n_lists"))
+    own = hits * _of_control("n_lists", "week_start") * lift.denominator
+    target = lists * _of_control("n_hits", "week_start") * lift.numerator
     return weekly.withColumns(
         {"baseline_precision": _of_control(precision, "week_start"), "on_target": own > target}
     )

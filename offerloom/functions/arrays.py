@@ -1,6 +1,6 @@
 """Moving between Arrow batches and NumPy arrays inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,6 +12,9 @@ from offerloom.functions.numeric import SCORE_DECIMALS
 
 Batch = pa.Table | pa.RecordBatch
 
+# Sparse rows are multiplied as dense matrices of at most this many products.
+MAX_DENSE_COLUMNS = 512
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A flat column as an array."""
@@ -114,6 +117,27 @@ class SparseRows:
         matrix[self.owners[found], column[found]] = self.values[found]
         return matrix
 
+    def take(self, rows: slice) -> "SparseRows":
+        """A non-empty run of consecutive rows."""
+        sizes = self.sizes[rows]
+        entries = slice(self.starts[rows][0], self.starts[rows][0] + sizes.sum())
+        return SparseRows(sizes, self.products[entries], self.values[entries])
+
+    def dot_products(self, other: "SparseRows") -> Callable[[slice], np.ndarray]:
+        """A function from a slice of these rows to their dot products with all ``other`` rows."""
+        shared = np.intersect1d(self.products, other.products)
+        if len(shared) <= MAX_DENSE_COLUMNS:
+            left, right = self.dense(shared), other.dense(shared).T
+            return lambda rows: left[rows] @ right
+
+        def slab_by_slab(rows: slice) -> np.ndarray:
+            part = self.take(rows)
+            columns = np.intersect1d(part.products, shared)
+            slabs = np.array_split(columns, len(columns) // MAX_DENSE_COLUMNS + 1)
+            return sum(part.dense(slab) @ other.dense(slab).T for slab in slabs)
+
+        return slab_by_slab
+
     def by_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Group equally long rows: their numbers, and their entries' positions as a matrix."""
         for size in np.unique(self.sizes):

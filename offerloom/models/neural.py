@@ -98,10 +98,14 @@ class NeuralModel:
             F.col("product_id").isin(network.product_ids.tolist()).alias("product_known"),
         )
 
-    def recommend(self, n: int | None) -> DataFrame:
-        """The ``n`` known products with the highest prediction for every known SME."""
+    def recommend(self, n: int | None, baskets: DataFrame | None = None) -> DataFrame:
+        """The ``n`` known products with the highest prediction for every known SME.
+
+        Given ``baskets``, only their SMEs are served, and only with products they do not hold.
+        """
+        smes = self.smes if baskets is None else self.smes.join(baskets, "sme_id")
         products = self.product_embeddings().select("product_id")
-        return rank_products(self.smes, products, partial(_predictions, network=self.network), n)
+        return rank_products(smes, products, partial(_predictions, network=self.network), n)
 
 
 def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel, list[PassLoss]]:

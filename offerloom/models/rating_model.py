@@ -89,9 +89,16 @@ class RatingModel:
             .withColumn("prediction", clip_rating(F.col("estimate")))
         )
 
-    def recommend(self, candidates: DataFrame, n: int | None) -> DataFrame:
-        """The ``n`` candidate products with the highest prediction for every SME of fold 0."""
+    def recommend(
+        self, candidates: DataFrame, n: int | None, baskets: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``n`` candidate products with the highest prediction for every SME of fold 0.
+
+        Given ``baskets``, only their SMEs are served, and only with products they do not hold.
+        """
         smes = self.smes.where(F.col("fold") == 0).select("sme_id", "bias", "factors")
+        if baskets is not None:
+            smes = smes.join(baskets, "sme_id")
         known = self.products.where(F.col("fold") == 0).select("product_id", "bias", "factors")
         products = candidates.select("product_id").join(known, "product_id", "left").fillna(0.0)
         scorer = partial(_predictions, mean=self.means.get(0), is_biased=self.algorithm != NMF)

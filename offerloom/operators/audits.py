@@ -11,6 +11,7 @@ from offerloom.operators.joins import broadcast_if_small, salted_join
 from offerloom.operators.profiling import named_figures
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.totals import row_count, sme_count
+from offerloom.sources.schemas import BUREAU, CATALOGUE, LOG, REGISTRY
 
 # The open interval in which each figure is plausible; None leaves a side unbounded.
 PLAUSIBLE_RANGES = {
@@ -161,3 +162,28 @@ def missingness_by_quality(registry: DataFrame) -> DataFrame:
         .select("record_quality", "column_name", "n_records", "n_missing")
         .withColumn("missing_rate", F.col("n_missing") / F.col("n_records"))
     )
+
+
+def dataset_summary(
+    registry: DataFrame, bureau: DataFrame, log: DataFrame, catalogue: DataFrame
+) -> DataFrame:
+    """Figures that describe a delivery of raw tables: sizes, gaps, event types and sparsity."""
+
+    def figures(name: str, table: DataFrame, **more: Column) -> DataFrame:
+        sizes = {"rows": F.count("*"), "columns": F.lit(len(table.columns))}
+        return labelled(name, named_figures(table, **sizes, **more))
+
+    def labelled(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name), "*").toDF("table_name", "statistic", "value")
+
+    gaps = {f"missing_{name}": share_of_rows(F.isnull(name)) for name in GAP_PRONE_COLUMNS}
+    event_types = log.groupBy(F.concat(F.lit("events_"), "interaction_type")).count()
+    parts = [
+        figures(REGISTRY, registry, smes=F.count_distinct("sme_id"), **gaps),
+        figures(BUREAU, bureau),
+        figures(LOG, log),
+        labelled(LOG, event_types),
+        labelled(LOG, _coverage_figures(log, sme_count(registry) * row_count(catalogue))),
+        figures(CATALOGUE, catalogue),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -11,13 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import SparseRows, chunks, to_numpy
+from offerloom.functions.arrays import MAX_DENSE_COLUMNS, SparseRows, chunks, to_numpy
 from offerloom.functions.numeric import total
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import task_count
 
-MAX_DENSE_COLUMNS = 512
-
 
 def baskets_of(
     ratings: DataFrame, by: Sequence[str] = (), n_partitions: int | None = None

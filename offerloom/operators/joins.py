@@ -13,6 +13,7 @@ from offerloom.runtime import task_count
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 50_000
+SIGHTINGS_PER_SALT = 50
 MAX_HOT_KEYS = 2_000
 PAGE_ROWS = 2_000
 
@@ -40,13 +41,16 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``lookup`` that has few rows per key.
 
-    A counting pass finds the keys too frequent for one task. Their rows are dealt out by
+    A first pass estimates which keys are too frequent for one task. Their rows are dealt out by
     ``salt_by``, a column that varies within a key, and their lookup rows are copied to match.
-    ``rows`` is read twice, so it should be cheap or materialised.
+    The estimate steers the work only: every row is joined. ``rows`` is read twice, so it should
+    be cheap or materialised.
     """
     keys = list(keys)
     digest = F.xxhash64(*keys)
-    counts = rows.groupBy(digest.alias("digest")).agg(F.count("*").alias("n"))
+    share = min(1.0, SIGHTINGS_PER_SALT / ROWS_PER_SALT)
+    sighted = rows.select(digest.alias("digest")).sample(share, seed=0)
+    counts = sighted.groupBy("digest").agg((F.count("*") / share).alias("n"))
     hot = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, keys, how)

@@ -1,5 +1,7 @@
 """Who the registered SMEs are: countries, sectors, revenue and access to finance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +20,25 @@ def log_revenue() -> Column:
     return F.log10(F.when(revenue < 1, 1.0).otherwise(revenue))
 
 
-def category_distribution(registry: DataFrame) -> DataFrame:
-    """Registry rows per country and per sector, ranked, with shares and display labels."""
+def value_counts(table: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Rows per non-null value of each attribute, with their share and rank within it."""
     counts = (
-        registry.unpivot([], ["country", "sector"], "attribute", "value")
+        table.unpivot([], list(attributes), "attribute", "value")
         .dropna()
         .groupBy("attribute", "value")
         .agg(F.count("*").alias("n_records"))
     )
+    share = F.col("n_records") / F.sum("n_records").over(Window.partitionBy("attribute"))
+    commonest_first = [F.desc("n_records"), "value"]
+    return top_n(counts.withColumn("share", share), ["attribute"], commonest_first, None)
+
+
+def category_distribution(registry: DataFrame) -> DataFrame:
+    """Registry rows per country and per sector, ranked, with shares and display labels."""
     value = F.col("value")
     label = F.when(F.col("attribute") == "sector", display_label(value)).otherwise(value)
-    share = F.col("n_records") / F.sum("n_records").over(Window.partitionBy("attribute"))
-    return top_n(counts, ["attribute"], [F.desc("n_records"), value], None).select(
-        "attribute", value, label.alias("label"), "n_records", share.alias("share"), "rank"
+    return value_counts(registry, ["country", "sector"]).select(
+        "attribute", value, label.alias("label"), "n_records", "share", "rank"
     )
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, chunks, score_keys, to_numpy
+from offerloom.functions.arrays import Batch, SparseRows, chunks, score_keys, to_numpy
 from offerloom.operators.joins import collect_if_small
 from offerloom.operators.ranking import top_products
 from offerloom.operators.tiles import Side, apply_to_tiles
@@ -24,6 +24,8 @@ def rank_products(
 ) -> DataFrame:
     """Each SME's ``n`` best products as ``sme_id, rank, product_id, score``; all if ``n`` is None.
 
+    SMEs that come with their baskets are not offered what they hold.
+
     Products that fit one page are broadcast and the SMEs stay where they are. Otherwise SMEs meet
     the pages in tiles and the pages' winners are merged. With ``by``, an SME meets only the
     product rows that are equal in that column, which is returned too.
@@ -32,8 +34,13 @@ def rank_products(
     schema = f"{smes.select(keys).schema.toDDL()}, rank int, product_id bigint, score double"
 
     def rank_page(batch: Batch, page: pa.Table) -> pa.Table:
-        parts = chunks(batch, CHUNK_CELLS // page.num_rows)
-        return pa.concat_tables(_best(p.select(keys), page, scorer(p, page), n) for p in parts)
+        ranked = []
+        for part in chunks(batch, CHUNK_CELLS // page.num_rows):
+            scores = scorer(part, page)
+            if "products" in part.schema.names:
+                scores[SparseRows.of(part).dense(to_numpy(page["product_id"])) > 0] = np.nan
+            ranked.append(_best(part.select(keys), page, scores, n))
+        return pa.concat_tables(ranked)
 
     only_page = None if by else collect_if_small(products, PAGE_PRODUCTS)
     if only_page is not None and only_page.num_rows:

@@ -1,5 +1,6 @@
 """Jobs that measure the recommenders offline, and what their lift is worth."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
@@ -21,14 +22,17 @@ from offerloom.sources.schemas import ECONOMICS, LOG
 from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
 
-# The compared recommenders, simplest first; that order also settles ties.
 RECOMMENDERS = {
     "popularity": Recommenders.by_popularity,
     "user_cf": Recommenders.by_neighbours,
     "item_cf": Recommenders.by_items,
     "hybrid": Recommenders.by_hybrid,
+    "blend": Recommenders.by_blend,
 }
 
+# The candidates for deployment, simplest first; that order also settles ties.
+CONTENDERS = ("popularity", "user_cf", "item_cf", "hybrid")
+
 SHORT_LIST, MEDIUM_LIST, LONG_LIST = 3, 5, 10
 
 
@@ -43,6 +47,12 @@ def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _for_each_model(names: Sequence[str], measure: Callable[[str], DataFrame]) -> DataFrame:
+    """Measure the models side by side, and stack the results under their ``model_name``."""
+    results = run_together(*[partial(measure, name) for name in names])
+    return _stacked(dict(zip(names, results)))
+
+
 def full_evaluation(
     spark: SparkSession,
     input_dir: str,
@@ -77,35 +87,40 @@ def model_comparison(
 ) -> DataFrame:
     """Compare the four recommenders on held-out ratings, and write the results as CSV."""
     portfolio = Portfolio(spark, input_dir, settings)
-    results = _compare(portfolio, settings.evaluation.comparison_cutoffs)
-    return Store(spark, output_dir).export("model_comparison", results.coalesce(1), "csv")
+    results = _compare(portfolio, CONTENDERS, settings.evaluation.comparison_cutoffs)
+    return Store(spark, output_dir).export("model_comparison", results.repartition(1), "csv")
+
 
+def blend_comparison(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare the three-signal blend with the two collaborative filters that it builds on."""
+    portfolio, names = Portfolio(spark, input_dir, settings), ["user_cf", "item_cf", "blend"]
+    return _compare(portfolio, names, settings.evaluation.comparison_cutoffs)
 
-def _compare(portfolio: Portfolio, cutoffs: tuple[int, ...]) -> DataFrame:
+
+def _compare(portfolio: Portfolio, names: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
     truth, models = _held_out(portfolio)
 
     def evaluate(name: str) -> DataFrame:
         lists = metrics.judged_lists(truth, RECOMMENDERS[name](models, max(cutoffs)))
-        return materialise(
-            metrics.mean_metrics(
-                lists,
-                cutoffs,
-                precision_at_k=metrics.precision,
-                ndcg_at_k=metrics.ndcg_of_cut_list,
-                map_at_k=metrics.average_precision,
-            )
+        return metrics.mean_metrics(
+            lists,
+            cutoffs,
+            precision_at_k=metrics.precision,
+            ndcg_at_k=metrics.ndcg_of_cut_list,
+            map_at_k=metrics.average_precision,
         )
 
-    results = run_together(*[partial(evaluate, name) for name in RECOMMENDERS])
-    return _stacked(dict(zip(RECOMMENDERS, results)))
+    return _for_each_model(names, evaluate)
 
 
 def lift_over_popularity(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how much each recommender improves on the best sellers, and name the one to deploy."""
-    comparison = _compare(Portfolio(spark, input_dir, settings), (SHORT_LIST,))
-    return impact.gains_over_popularity(comparison, list(RECOMMENDERS))
+    comparison = _compare(Portfolio(spark, input_dir, settings), CONTENDERS, [SHORT_LIST])
+    return impact.gains_over_popularity(comparison, CONTENDERS)
 
 
 def business_impact_summary(
@@ -180,15 +195,13 @@ def coverage_and_novelty(
 ) -> DataFrame:
     """Measure how much of the range each recommender uses, and how far beyond best sellers."""
     portfolio = Portfolio(spark, input_dir, settings)
-    models, names = Recommenders(portfolio), ["popularity", "user_cf", "item_cf"]
+    models = Recommenders(portfolio)
 
     def measure(name: str) -> DataFrame:
         ranked = RECOMMENDERS[name](models, MEDIUM_LIST)
-        return materialise(
-            metrics.coverage_and_novelty(ranked, portfolio.ratings, portfolio.products)
-        )
+        return metrics.coverage_and_novelty(ranked, portfolio.ratings, portfolio.products)
 
-    return _stacked(dict(zip(names, run_together(*[partial(measure, name) for name in names]))))
+    return _for_each_model(["popularity", "user_cf", "item_cf"], measure)
 
 
 def neighbourhood_size_sweep(

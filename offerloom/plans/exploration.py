@@ -17,6 +17,15 @@ N_REVENUE_BINS = 40
 N_BOXED_SECTORS = 6
 N_COMPARED_COUNTRIES = 8
 MIN_CORRELATION = 0.05
+REGISTRY_HABITS = ("keeps_financial_records", "registered_with_tax")
+BUREAU_HABITS = (
+    "uses_informal_lender",
+    "uses_friends_family_savings",
+    "has_loan_account",
+    "has_credit_card",
+    "has_debit_card",
+    "has_internet_banking",
+)
 
 
 def eda_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,6 +70,14 @@ def category_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.category_distribution(read_table(spark, input_dir, REGISTRY))
 
 
+def financial_habit_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the share of each answer on bookkeeping, tax, informal credit and banking services."""
+    raw = Portfolio(spark, input_dir)
+    return market.value_counts(raw.registry, REGISTRY_HABITS).unionByName(
+        market.value_counts(raw.bureau, BUREAU_HABITS)
+    )
+
+
 def financial_inclusion_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare bank account and mobile money use across the largest countries."""
     raw = Portfolio(spark, input_dir)

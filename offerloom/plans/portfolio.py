@@ -7,6 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.models.default_risk import DefaultModel
+from offerloom.models.factors import fit_svd
+from offerloom.operators.adoption import sector_adoption
 from offerloom.operators.baskets import baskets_of
 from offerloom.operators.catalogue import product_range
 from offerloom.operators.encoding import FeatureEncoder
@@ -14,7 +16,7 @@ from offerloom.operators.features import MODEL_COLUMNS, first_profiles, sme_feat
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import best_ratings
 from offerloom.operators.splits import stratified_split
-from offerloom.recommenders import hybrid, item_cf, popularity, user_cf
+from offerloom.recommenders import blend, hybrid, item_cf, popularity, user_cf
 from offerloom.recommenders.cold_start import LookAlikes
 from offerloom.runtime import materialise, run_together
 from offerloom.search.by_ratings import nearest_by_ratings, roughly_nearest_by_ratings, with_taste
@@ -181,6 +183,21 @@ class Recommenders:
     def by_hybrid(self, n: int) -> DataFrame:
         return hybrid.recommend(self.hybrid_scores(), n)
 
+    def by_blend(self, n: int) -> DataFrame:
+        portfolio, settings, catalogue = self.portfolio, self.settings, self.portfolio.catalogue
+        by_neighbours, by_items, factor_model, features, by_sector = run_together(
+            lambda: self.neighbour_scores,
+            lambda: self.by_items(None),
+            lambda: fit_svd(self.ratings, settings.baseline, settings.svd),
+            lambda: portfolio.features,
+            lambda: sector_adoption(self.ratings, portfolio.profiles),
+        )
+        served = self._served(self.baskets)
+        by_factors = factor_model.recommend(catalogue, None, served)
+        signals = blend.Signals(by_neighbours, by_items, by_factors)
+        terms = blend.suitability_terms(catalogue, by_sector)
+        return blend.recommend(served, signals, features, terms, settings.blend, n)
+
     def _served(self, smes: DataFrame) -> DataFrame:
         if self._audience is None:
             return smes

@@ -32,6 +32,12 @@ def raw_data_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     return checks
 
 
+def dataset_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise a delivery of the raw tables: sizes, gaps, events by type and sparsity."""
+    raw = Portfolio(spark, input_dir)
+    return audits.dataset_summary(raw.registry, raw.bureau, raw.log, raw.catalogue)
+
+
 def rule_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the raw records that contradict themselves or refer to something unknown."""
     raw = Portfolio(spark, input_dir)

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.models.factors import fit_svd
-from offerloom.operators.adoption import sector_adoption
 from offerloom.operators.baskets import baskets_of, with_registered
 from offerloom.operators.catalogue import with_product_details
 from offerloom.operators.features import sme_features
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import PAIR
 from offerloom.plans.portfolio import Portfolio, Recommenders
-from offerloom.recommenders import blend, eligibility, hybrid, item_cf, popularity, user_cf
-from offerloom.runtime import run_together
+from offerloom.recommenders import eligibility, hybrid, item_cf, popularity, user_cf
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.store import Store
 
@@ -117,16 +114,4 @@ def three_signal_blend(
 
     Products that do not suit the SME's credit score, revenue or sector are scaled down.
     """
-    portfolio = Portfolio(spark, input_dir, settings)
-    models, ratings, catalogue = Recommenders(portfolio), portfolio.ratings, portfolio.catalogue
-    by_neighbours, by_items, by_factors, features, terms = run_together(
-        lambda: models.neighbour_scores,
-        lambda: models.by_items(None),
-        lambda: fit_svd(ratings, settings.baseline, settings.svd).recommend(catalogue, None),
-        lambda: portfolio.features,
-        lambda: blend.suitability_terms(catalogue, sector_adoption(ratings, portfolio.profiles)),
-    )
-    signals = blend.Signals(by_neighbours, by_items, by_factors)
-    scores = blend.score_products(models.baskets, signals, features, terms, settings.blend)
-    best = top_products(scores, N_RECOMMENDED, score="final_score")
-    return best.select("sme_id", "rank", "product_id", *blend.BREAKDOWN)
+    return Recommenders(Portfolio(spark, input_dir, settings)).by_blend(N_RECOMMENDED)

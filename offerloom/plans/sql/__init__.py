@@ -3,6 +3,9 @@
 ``<job>.sql`` is the statement for the job of that name, over views named like the input tables.
 ``$name`` stands for another statement, from this folder or from ``parts``. A part may read
 tables that the statement using it defines; its first line says so.
+
+SQL cannot fit the default model, so the statements in ``given_risk`` take its output from a table
+``default_probability`` and state the rest.
 """
 
 from pathlib import Path
@@ -11,9 +14,10 @@ from string import Template
 _FOLDER = Path(__file__).parent
 
 
-def stated_jobs() -> list[str]:
-    """The names of the jobs that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+def stated_jobs(given_risk: bool = False) -> list[str]:
+    """The names of the jobs that are stated in full, or of those that need default risks."""
+    folder = _FOLDER / "given_risk" if given_risk else _FOLDER
+    return sorted(path.stem for path in folder.glob("*.sql"))
 
 
 def statement(name: str) -> str:

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,20 @@ def train_and_register(
     return table_of(spark, rows, schema)
 
 
+def fold_errors_by_model(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each rating model's errors fold by fold, to see how steady its lead is."""
+    ratings = Portfolio(spark, input_dir).ratings
+
+    def errors(name: str, candidate: _Candidate) -> DataFrame:
+        folds = cross_validate(ratings, candidate.fit, settings.evaluation.n_folds)
+        return folds.select(F.lit(name).alias("algorithm_name"), "fold", "n_test", "rmse", "mae")
+
+    tables = run_together(*[partial(errors, *named) for named in _candidates(settings).items()])
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _candidates(settings: Settings) -> dict[str, _Candidate]:
     """The competing algorithms, in order of preference among equals."""
     return {

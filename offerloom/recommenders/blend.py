@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.numeric import lookup, rating_to_unit
 from offerloom.operators.baskets import is_new_product
 from offerloom.operators.features import credit_score
-from offerloom.operators.ratings import PAIR
+from offerloom.operators.ranking import top_products
 from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, match_products, product_terms
 from offerloom.recommenders.hybrid import NEUTRAL_RATING, score_map
 from offerloom.settings import BlendSettings
@@ -55,14 +55,15 @@ def suitability_terms(catalogue: DataFrame, sector_adoption: DataFrame) -> DataF
     return terms.join(shunned, "product_id", "left")
 
 
-def score_products(
+def recommend(
     baskets: DataFrame,
     signals: Signals,
     features: DataFrame,
     terms: DataFrame,
     settings: BlendSettings,
+    n: int,
 ) -> DataFrame:
-    """The ``BREAKDOWN`` for every product that has ``terms`` and is not in the SME's basket.
+    """Each SME's ``n`` best new products among those with ``terms``, and their ``BREAKDOWN``.
 
     The collaborative signal is the mean of the neighbour and item predictions that exist.
     """
@@ -82,15 +83,16 @@ def score_products(
         + settings.factor_weight * F.col("factor_score")
         + settings.content_weight * F.col("content_score")
     )
-    return (
+    scores = (
         match_products(applicants, terms)
         .where(is_new_product())
         .withColumn("cf_score", rating_to_unit(collaborative))
         .withColumn("factor_score", rating_to_unit(factors))
         .withColumn("suitability", suitability)
         .withColumn("final_score", blended * F.col("suitability"))
-        .select(*PAIR, *BREAKDOWN)
     )
+    best = top_products(scores, n, score="final_score")
+    return best.select("sme_id", "rank", "product_id", *BREAKDOWN)
 
 
 def _penalty(applies: Column, factor: float) -> Column:

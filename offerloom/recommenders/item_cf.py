@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, SparseRows, to_numpy
+from offerloom.functions.arrays import Batch, SparseRows
 from offerloom.functions.numeric import (
     MAX_RATING,
     MIN_RATING,
@@ -137,5 +137,4 @@ def _scores(smes: Batch, page: pa.Table, n_neighbours: int) -> np.ndarray:
             ratings = np.take_along_axis(ratings, closest, axis=1)
         evidence = np.abs(weights).sum(axis=1)
         scores[rows] = (weights * ratings).sum(axis=1) / np.where(evidence > 0, evidence, np.nan)
-    scores[baskets.dense(to_numpy(page["product_id"])) > 0] = np.nan
     return np.clip(scores, MIN_RATING, MAX_RATING)

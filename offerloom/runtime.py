@@ -5,12 +5,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +86,15 @@ def shard_count(spark: SparkSession, n_rows: int) -> int:
 
 def run_together(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the stages of one fill the cores another leaves."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(step)) for step in steps]
-        return [step.result() for step in running]
+
+    def attempt(step: Callable[[], Any], outcome: Future) -> None:
+        try:
+            outcome.set_result(step())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    outcomes = [Future() for _ in steps]
+    for step, outcome in zip(steps, outcomes):
+        InheritableThread(attempt, args=(step, outcome)).start()
+    wait(outcomes)
+    return [outcome.result() for outcome in outcomes]

@@ -1,6 +1,7 @@
 """The registered SMEs closest to a profile vector."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -106,5 +107,8 @@ def _points(batch: Batch, metric: Metric) -> np.ndarray:
     return metric.points(to_matrix(batch["features"]))
 
 
-def _similarities(queries: Batch, candidates: Batch, metric: Metric) -> np.ndarray:
-    return metric.similarities(_points(queries, metric), _points(candidates, metric))
+def _similarities(
+    queries: Batch, candidates: Batch, metric: Metric
+) -> Callable[[slice], np.ndarray]:
+    left, right = _points(queries, metric), _points(candidates, metric)
+    return lambda part: metric.similarities(left[part], right)

@@ -5,8 +5,8 @@ at 1. Only SMEs that share a product are candidates.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import Batch, SparseRows, chunks, to_lists, to_numpy
 from offerloom.functions.hashing import every_bucket, fingerprint
-from offerloom.operators.baskets import MAX_DENSE_COLUMNS
-from offerloom.operators.ranking import with_position
+from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.tiles import Side, apply_to_tiles
-from offerloom.runtime import materialise, spread, task_count
+from offerloom.runtime import materialise, run_together, spread, task_count
 from offerloom.search.matching import (
     MATCH_SCHEMA,
     best_matches,
@@ -58,7 +57,10 @@ def nearest_by_ratings(
     """
     n_kept = k + 1
     measure = partial(_similarities, sector_bonus=sector_bonus)
-    scheme = SignatureScheme.fit(candidates)
+    sketched = _tastes(askers, candidates, n_kept).withColumn("sketch", _sketch(F.lit(0)))
+    tastes, scheme = run_together(
+        lambda: materialise(sketched), lambda: SignatureScheme.fit(candidates)
+    )
 
     def plan_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +68,6 @@ def nearest_by_ratings(
             for block in chunks(batch, math.ceil(batch.num_rows / n_blocks)):
                 yield _routes(block, scheme, n_kept, sector_bonus)
 
-    tastes = _tastes(askers, candidates, n_kept).withColumn("sketch", _sketch(F.lit(0)))
     order = ["sector", "sketch", "key"]
     blocks = tastes.repartitionByRange(task_count(askers.sparkSession), *order)
     routes = materialise(blocks.sortWithinPartitions(*order).mapInArrow(plan_routes, _ROUTE_SCHEMA))
@@ -108,14 +109,18 @@ def roughly_nearest_by_ratings(smes: DataFrame, k: int, sector_bonus: float = 1.
 
 
 def _tastes(askers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Distinct tastes of both sides: ``members`` among the candidates, and whether one ``asks``."""
-    offered = distinct_candidates(candidates, TASTE, k)
-    asked = askers.select("key", F.struct(*TASTE).alias("asked")).distinct()
-    return offered.join(asked, "key", "full").select(
-        "key",
-        *[F.coalesce(name, f"asked.{name}").alias(name) for name in TASTE],
-        "members",
-        F.isnotnull("asked").alias("asks"),
+    """Distinct tastes of both sides: the ``k`` lowest candidate ids, and whether anyone ``asks``.
+
+    Askers are cut off with the higher ids, so a taste that fills its ``k`` rows counts as asked.
+    """
+    rows = candidates.select("key", *TASTE, "sme_id").unionByName(
+        askers.select("key", *TASTE), allowMissingColumns=True
+    )
+    asks = F.bool_or(F.isnull("sme_id") | (F.col("rank") == k))
+    return (
+        top_n(rows, ["key"], [F.asc_nulls_last("sme_id")], k)
+        .groupBy("key", *TASTE)
+        .agg(F.collect_list("sme_id").alias("members"), asks.alias("asks"))
     )
 
 
@@ -137,7 +142,7 @@ def _routes(
     block: pa.RecordBatch, scheme: SignatureScheme, k: int, sector_bonus: float
 ) -> pa.RecordBatch:
     """For each taste of a block: its floor, where it is filed and where it searches."""
-    offered = block.filter(pc.is_valid(block["members"]))
+    offered = block.filter(to_numpy(pc.list_value_length(block["members"])) > 0)
     floors = np.zeros(block.num_rows)
     if offered.num_rows:
         measure = partial(_similarities, sector_bonus=sector_bonus)
@@ -163,18 +168,24 @@ def _routes(
     )
 
 
-def _similarities(queries: Batch, candidates: Batch, sector_bonus: float) -> np.ndarray:
+def _similarities(
+    queries: Batch, candidates: Batch, sector_bonus: float
+) -> Callable[[slice], np.ndarray]:
     left, right = SparseRows.of(queries).unit_length(), SparseRows.of(candidates).unit_length()
     if "skipped" in queries.schema.names:
         # A pair that shares a skipped product has another signature and is counted there.
         skipped = (to_numpy(queries["skipped"])[left.owners] >> left.places) & 1
         left = left.with_values(np.where(skipped, -1e9, left.values))
-    shared = np.intersect1d(left.products, right.products)
-    slabs = np.array_split(shared, max(1, math.ceil(len(shared) / MAX_DENSE_COLUMNS)))
-    matrix = reduce(np.add, (left.dense(slab) @ right.dense(slab).T for slab in slabs))
+    cosines = left.dot_products(right)
 
     sectors = pc.unique(queries["sector"])
     asking = to_numpy(pc.index_in(queries["sector"], sectors))
     offering = to_numpy(pc.index_in(candidates["sector"], sectors, skip_nulls=True).fill_null(-1))
-    matrix *= np.where(np.arange(len(sectors))[:, None] == offering, sector_bonus, 1.0)[asking]
-    return np.minimum(matrix, 1.0, out=matrix)
+
+    def similarities(part: slice) -> np.ndarray:
+        matrix = cosines(part)
+        present, sector_of_row = np.unique(asking[part], return_inverse=True)
+        matrix *= np.where(present[:, None] == offering, sector_bonus, 1.0)[sector_of_row]
+        return np.minimum(matrix, 1.0, out=matrix)
+
+    return similarities

@@ -13,19 +13,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, chunks, score_keys, to_numpy, unroll
+from offerloom.functions.arrays import Batch, score_keys, to_numpy, unroll
 from offerloom.functions.numeric import score_key
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import top_n
 
 MATCH_SCHEMA = "key binary, neighbour_id string, similarity double"
-CHUNK_CELLS = 2_000_000
+
+# Similarities are computed this many at a time, which keeps them in the processor's cache.
+CHUNK_CELLS = 250_000
 
 # Similarities this close may be equal at nine decimals, so floors are lowered by as much.
 TIE_MARGIN = 2e-9
 
-# Takes queries and candidates; returns their similarity matrix.
-Measure = Callable[[Batch, Batch], np.ndarray]
+# Takes queries and candidates; returns a function from a slice of the queries to their rows of
+# the similarity matrix.
+Measure = Callable[[Batch, Batch], Callable[[slice], np.ndarray]]
 
 
 def distinct_candidates(smes: DataFrame, vector_columns: Sequence[str], k: int) -> DataFrame:
@@ -39,8 +42,8 @@ def distinct_candidates(smes: DataFrame, vector_columns: Sequence[str], k: int)
 
 def similarity_floors(queries: Batch, candidates: Batch, measure: Measure, k: int) -> np.ndarray:
     """For each query, a similarity that its best ``k`` among all candidates are sure to exceed."""
-    parts = chunks(queries, CHUNK_CELLS // candidates.num_rows)
-    return np.concatenate([_floors(measure(part, candidates), k) for part in parts])
+    similarities = measure(queries, candidates)
+    return np.concatenate([_floors(similarities(part), k) for part in _parts(queries, candidates)])
 
 
 def best_matches(
@@ -54,25 +57,24 @@ def best_matches(
     id_order = to_numpy(pc.rank(ids)).astype(np.int64)
     n_members = to_numpy(pc.list_value_length(candidates["members"]))
     first_member = np.cumsum(n_members) - n_members
+    known_floors = to_numpy(queries["floor"]) if "floor" in queries.schema.names else None
+    similarities = measure(queries, candidates)
 
-    def matches(part: Batch) -> pa.Table:
-        matrix = measure(part, candidates)
-        floors = to_numpy(part["floor"]) if "floor" in part.schema.names else _floors(matrix, k)
+    def matches(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        matrix = similarities(part)
+        floors = _floors(matrix, k) if known_floors is None else known_floors[part]
         cells = np.flatnonzero(matrix > np.maximum(floors, above)[:, None])
         rows, columns = np.divmod(cells, matrix.shape[1])
         cell, place = unroll(n_members[columns])
         rows, members = rows[cell], first_member[columns[cell]] + place
-        similarities = matrix.ravel()[cells[cell]]
-        best = _first_of_each_row(rows, similarities, id_order[members], k)
-        return pa.table(
-            {
-                "key": part["key"].take(rows[best]),
-                "neighbour_id": ids.take(members[best]),
-                "similarity": similarities[best],
-            }
-        )
+        values = matrix.ravel()[cells[cell]]
+        best = _first_of_each_row(rows, values, id_order[members], k)
+        return part.start + rows[best], members[best], values[best]
 
-    return pa.concat_tables(map(matches, chunks(queries, CHUNK_CELLS // candidates.num_rows)))
+    rows, members, values = map(np.concatenate, zip(*map(matches, _parts(queries, candidates))))
+    return pa.table(
+        {"key": queries["key"].take(rows), "neighbour_id": ids.take(members), "similarity": values}
+    )
 
 
 def hand_out(askers: DataFrame, matches: DataFrame, k: int, asker: str) -> DataFrame:
@@ -99,6 +101,11 @@ def hand_out(askers: DataFrame, matches: DataFrame, k: int, asker: str) -> DataF
     )
 
 
+def _parts(queries: Batch, candidates: Batch) -> list[slice]:
+    step = max(1, CHUNK_CELLS // candidates.num_rows)
+    return [slice(start, start + step) for start in range(0, queries.num_rows, step)]
+
+
 def _floors(matrix: np.ndarray, k: int) -> np.ndarray:
     if matrix.shape[1] < k:
         return np.full(len(matrix), -np.inf)

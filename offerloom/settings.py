@@ -1,7 +1,8 @@
 """Tunable parameters of the jobs, and their TOML file form."""
 
 import tomllib
-from dataclasses import dataclass, fields, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, is_dataclass, replace
 from pathlib import Path
 
 # The products on offer when no catalogue is exported: id, name, category, risk, minimum revenue.
@@ -156,24 +157,34 @@ class Settings:
 
     def updated(self, **sections: dict) -> "Settings":
         """A copy with some values replaced, as in ``updated(user_cf={"n_neighbours": 40})``."""
-        changed = {}
-        for name, values in sections.items():
-            _require_field(self, name, name)
-            for key in values:
-                _require_field(getattr(self, name), key, f"{name}.{key}")
-            frozen = {k: tuple(v) if isinstance(v, list) else v for k, v in values.items()}
-            changed[name] = replace(getattr(self, name), **frozen)
-        return replace(self, **changed)
+        return _changed(self, sections, "settings")
 
 
 DEFAULTS = Settings()
 
 
-def load_settings(path: str) -> Settings:
-    """The defaults, overridden by a TOML file with one table per section."""
-    return DEFAULTS.updated(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
-
-
-def _require_field(section: object, name: str, label: str) -> None:
-    if name not in {field.name for field in fields(section)}:
-        raise ValueError(f"Unknown setting: {label}")
+def load_settings(path: str | None = None, overrides: Sequence[str] = ()) -> Settings:
+    """The defaults, changed by a TOML file and then by lines like ``user_cf.n_neighbours=40``."""
+    documents = [Path(path).read_text(encoding="utf-8")] if path else []
+    settings = DEFAULTS
+    for document in (*documents, *overrides):
+        settings = settings.updated(**tomllib.loads(document))
+    return settings
+
+
+def _changed(current: object, new: object, label: str) -> object:
+    """``current`` overridden by ``new``, which must have known names and fitting types."""
+    if is_dataclass(current):
+        if not isinstance(new, dict):
+            raise ValueError(f"{label} must be a table of settings")
+        unknown = new.keys() - {field.name for field in fields(current)}
+        if unknown:
+            raise ValueError(f"{label} has no {', '.join(sorted(unknown))}")
+        values = {k: _changed(getattr(current, k), v, f"{label}.{k}") for k, v in new.items()}
+        return replace(current, **values)
+    if current is None:
+        return new
+    accepted = {tuple: (list, tuple), float: (int, float)}.get(type(current), type(current))
+    if not isinstance(new, accepted):
+        raise ValueError(f"{label} must be like {current!r}, not {new!r}")
+    return type(current)(new)
