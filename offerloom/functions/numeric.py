@@ -16,6 +16,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def without_negative_zero(value: Column) -> Column:
+    """Turn -0.0 into 0.0. The two are equal, but differ once written as text."""
+    return value + 0.0
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit ``value`` to ``low..high``; null stays null."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))

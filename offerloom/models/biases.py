@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import SparseRows, to_numpy
-from offerloom.functions.numeric import or_zero
-from offerloom.models.rating_model import BASELINE, RatingModel, fold_mean
+from offerloom.functions.numeric import total
+from offerloom.models.rating_model import BASELINE, RatingModel, fold_mean, no_factors
 from offerloom.models.training_set import TrainingSet
+from offerloom.operators.baskets import baskets_of
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.operators.totals import sum_of_batches
 from offerloom.runtime import materialise
@@ -24,31 +25,42 @@ from offerloom.settings import BiasSettings
 def fit_baseline(ratings: DataFrame, settings: BiasSettings) -> RatingModel:
     """Fit the baseline, once per ``fold`` if the ratings have that column."""
     data = TrainingSet.of(ratings)
-    if data.can_share(1) and data.can_share(len(data.product_ids) + 3):
-        products = _product_biases_in_one_scan(data, settings)
-    else:
-        products = _product_biases_by_joins(data, settings)
-    smes = _refit(data, "sme_id", broadcast_if_small(products), settings.sme_damping)
-    no_factors = F.array().cast("array<double>")
+    products = product_biases(data, settings)
+    smes = _damped_means(_unexplained(data, products), "sme_id", settings.sme_damping)
     return RatingModel(
-        BASELINE,
-        data.means,
-        smes.withColumn("factors", no_factors),
-        products.withColumn("factors", no_factors),
+        BASELINE, data.means, smes.select("*", no_factors()), products.select("*", no_factors())
     )
 
 
-def _refit(data: TrainingSet, key: str, others: DataFrame | None, damping: float) -> DataFrame:
-    """The biases of one side, given those of the other; None stands for all zero."""
-    if others is None:
-        rows = data.ratings.withColumn("bias", F.lit(0.0))
-    else:
-        other_key = "product_id" if key == "sme_id" else "sme_id"
-        rows = data.ratings.join(others, ["fold", other_key])
-    unexplained = F.col("rating") - fold_mean(data.means) - or_zero("bias")
-    return rows.groupBy("fold", key).agg(
-        F.count("*").alias("n_ratings"),
-        (F.sum(unexplained) / (damping + F.count("*"))).alias("bias"),
+def product_biases(data: TrainingSet, settings: BiasSettings) -> DataFrame:
+    """``n_ratings`` and ``bias`` of every product after the last pass."""
+    if data.can_share(1) and data.can_share(len(data.product_ids) + 3):
+        return _product_biases_in_one_scan(data, settings)
+    return _product_biases_by_joins(data, settings)
+
+
+def residual_baskets(data: TrainingSet, products: DataFrame, settings: BiasSettings) -> DataFrame:
+    """Baskets with their SME's ``bias``, holding what the whole baseline leaves unexplained."""
+    bias = total("ratings") / (settings.sme_damping + F.size("ratings"))
+    return (
+        baskets_of(_unexplained(data, products), ["fold"], data.n_shards)
+        .withColumn("bias", bias)
+        .withColumn("ratings", F.transform("ratings", lambda rating: rating - F.col("bias")))
+    )
+
+
+def _unexplained(data: TrainingSet, biases: DataFrame | None) -> DataFrame:
+    """The ratings less the mean, and less the ``biases`` of either SMEs or products."""
+    centred = data.ratings.withColumn("rating", F.col("rating") - fold_mean(data.means))
+    if biases is None:
+        return centred
+    keys = biases.drop("n_ratings", "bias").columns
+    return centred.join(biases, keys).withColumn("rating", F.col("rating") - F.col("bias"))
+
+
+def _damped_means(ratings: DataFrame, key: str, damping: float) -> DataFrame:
+    return ratings.groupBy("fold", key).agg(
+        F.count("*").alias("n_ratings"), (F.sum("rating") / (damping + F.count("*"))).alias("bias")
     )
 
 
@@ -56,8 +68,9 @@ def _product_biases_by_joins(data: TrainingSet, settings: BiasSettings) -> DataF
     """Two joins per pass: slow, but good for any number of products."""
     smes = None
     for _ in range(settings.n_passes):
-        products = materialise(_refit(data, "product_id", smes, settings.product_damping))
-        smes = _refit(data, "sme_id", broadcast_if_small(products), settings.sme_damping)
+        fitted = _damped_means(_unexplained(data, smes), "product_id", settings.product_damping)
+        products = broadcast_if_small(materialise(fitted))
+        smes = _damped_means(_unexplained(data, products), "sme_id", settings.sme_damping)
     return products
 
 
@@ -77,7 +90,7 @@ def _product_biases_in_one_scan(data: TrainingSet, settings: BiasSettings) -> Da
     biases = excess / divisor
     for _ in range(settings.n_passes - 1):
         biases = (excess - absorbed + np.einsum("fij,fj->fi", coupling, biases)) / divisor
-    return data.product_table(n_ratings.ravel(), bias=biases.ravel())
+    return F.broadcast(data.product_table(n_ratings.ravel(), bias=biases.ravel()))
 
 
 def _pass_terms(

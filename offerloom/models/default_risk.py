@@ -1,15 +1,19 @@
 """The probability that an SME has defaulted, learned from its profile."""
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.arrays import cross_entropy, sigmoid, to_matrix, to_numpy
 from offerloom.functions.numeric import or_zero
 from offerloom.operators.encoding import FeatureEncoder
-from offerloom.runtime import materialise
+from offerloom.operators.totals import sum_of_batches
+from offerloom.runtime import materialise, shard_count
 from offerloom.sources.store import Store
 
 PREDICTORS = (
@@ -23,8 +27,10 @@ PREDICTORS = (
     "country_enc",
     "sector_enc",
 )
-MAX_ITERATIONS = 500
-TOLERANCE = 1e-12
+MAX_PASSES = 100
+
+# Fitting ends with the step that promises less than this gain in log loss per SME.
+TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -38,21 +44,13 @@ class DefaultModel:
     @classmethod
     def fit(cls, encoder: FeatureEncoder, features: DataFrame) -> "DefaultModel":
         """Minimise the summed log loss on ``has_default`` plus half the squared weights."""
-        values = F.array(*[or_zero(name).cast("double") for name in PREDICTORS])
-        examples = materialise(
-            encoder.with_codes(features).select(
-                array_to_vector(values).alias("features"), F.col("has_default").alias("label")
-            )
-        )
-        n_smes, n_defaulted = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        n_smes, n_defaulted = features.agg(F.count("*"), or_zero(F.sum("has_default"))).first()
         if n_defaulted in (0, n_smes):
-            certainty = float("inf") if n_defaulted else float("-inf")
-            return cls(encoder, certainty, (0.0,) * len(PREDICTORS))
-        # MLlib averages the loss, so the penalty is divided by the number of rows as well.
-        fitted = LogisticRegression(
-            regParam=1 / n_smes, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-        ).fit(examples)
-        return cls(encoder, fitted.intercept, tuple(map(float, fitted.coefficients)))
+            return cls(encoder, math.inf if n_defaulted else -math.inf, (0.0,) * len(PREDICTORS))
+        inputs = F.array(F.lit(1.0), *PREDICTORS).alias("inputs")
+        examples = encoder.with_codes(features).fillna(0).select(inputs, "has_default")
+        intercept, *weights = _newton(examples, n_smes).tolist()
+        return cls(encoder, intercept, tuple(weights))
 
     @classmethod
     def load(cls, store: Store) -> "DefaultModel":
@@ -71,3 +69,37 @@ class DefaultModel:
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         coded = self.encoder.with_codes(features)
         return coded.select(*features.columns, probability.alias("default_probability"))
+
+
+def _newton(examples: DataFrame, n_examples: int) -> np.ndarray:
+    """Newton's method, halving any step that overshoots.
+
+    With ten coefficients the curvature is cheap to add up, and about eight scans reach the
+    optimum, where MLlib's quasi-Newton search needs dozens.
+    """
+    n_shards = shard_count(examples.sparkSession, n_examples)
+    shards = materialise(examples).coalesce(n_shards)
+    penalty = np.diag([0.0] + [1.0] * len(PREDICTORS))
+    best, best_loss, step = np.zeros(len(penalty)), math.inf, np.zeros(len(penalty))
+    for _ in range(MAX_PASSES):
+        trial = best - step
+        sums = sum_of_batches(shards, n_shards, partial(_loss_terms, coefficients=trial))
+        (loss,), slope, curvature = np.split(sums, [1, 1 + len(trial)])
+        loss += trial @ penalty @ trial / 2
+        if loss > best_loss:
+            step /= 2
+            continue
+        best, best_loss, slope = trial, loss, slope + penalty @ trial
+        step = np.linalg.solve(curvature.reshape(penalty.shape) + penalty, slope)
+        if slope @ step < TOLERANCE * n_examples:
+            return best - step
+    raise ArithmeticError(f"The default model did not converge in {MAX_PASSES} passes")
+
+
+def _loss_terms(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
+    """A batch's log loss, followed by its first and second derivatives."""
+    inputs, labels = to_matrix(batch["inputs"]), to_numpy(batch["has_default"])
+    logits = inputs @ coefficients
+    chance = sigmoid(logits)
+    slope, curvature = (chance - labels) @ inputs, inputs.T * (chance * (1 - chance)) @ inputs
+    return np.concatenate([[cross_entropy(logits, labels).sum()], slope, curvature.ravel()])

@@ -8,8 +8,7 @@ MLlib spreads well, are handed to it.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import SparseRows, from_matrix, to_numpy
-from offerloom.models.biases import fit_baseline
-from offerloom.models.rating_model import NMF, SVD, RatingModel, in_folds
+from offerloom.models.biases import product_biases, residual_baskets
+from offerloom.models.rating_model import NMF, SVD, RatingModel, no_factors
 from offerloom.models.training_set import TrainingSet
+from offerloom.operators.baskets import basket_entries
 from offerloom.operators.ranking import with_position
-from offerloom.operators.ratings import PAIR
 from offerloom.operators.totals import sum_of_batches
 from offerloom.runtime import materialise, task_count
 from offerloom.settings import BiasSettings, FactorSettings
@@ -31,35 +30,23 @@ MULTIPLICATIVE_STEPS = 20
 
 
 def fit_svd(
-    ratings: DataFrame,
-    bias_settings: BiasSettings,
-    settings: FactorSettings,
+    ratings: DataFrame, bias_settings: BiasSettings, settings: FactorSettings
 ) -> RatingModel:
     """The baseline, plus factors fitted to what it leaves unexplained."""
-    baseline = fit_baseline(ratings, bias_settings)
-    residual = (F.col("rating") - F.col("estimate")).alias("rating")
-    residuals = materialise(baseline.predict(in_folds(ratings)).select("fold", *PAIR, residual))
-    smes, products = _factorise(TrainingSet.of(residuals), settings, nonnegative=False)
-
-    def with_bias(factors: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-        return factors.join(biases.select("fold", key, "bias"), ["fold", key])
-
-    return RatingModel(
-        SVD,
-        baseline.means,
-        with_bias(smes, baseline.smes, "sme_id"),
-        with_bias(products, baseline.products, "product_id"),
-    )
+    data = TrainingSet.of(ratings)
+    biases = product_biases(data, bias_settings)
+    residuals = residual_baskets(data, biases, bias_settings)
+    smes, products = _factorise(data, residuals, settings, nonnegative=False)
+    biased = products.join(biases.drop("n_ratings"), ["fold", "product_id"])
+    return RatingModel(SVD, data.means, smes, biased)
 
 
 def fit_nmf(ratings: DataFrame, settings: FactorSettings) -> RatingModel:
     """Non-negative factors fitted to the ratings themselves, without biases."""
-    data = TrainingSet.of(ratings)
-    smes, products = _factorise(data, settings, nonnegative=True)
-    no_bias = F.lit(0.0)
-    return RatingModel(
-        NMF, data.means, smes.withColumn("bias", no_bias), products.withColumn("bias", no_bias)
-    )
+    data, no_bias = TrainingSet.of(ratings), F.lit(0.0).alias("bias")
+    baskets = data.baskets().select("*", no_bias)
+    smes, products = _factorise(data, baskets, settings, nonnegative=True)
+    return RatingModel(NMF, data.means, smes, products.select("*", no_bias))
 
 
 @dataclass(frozen=True)
@@ -123,55 +110,52 @@ class _ProductSide:
     def sme_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             baskets, _, fitted = self.fit_smes(batch)
-            keys = {name: batch[name] for name in ("fold", "sme_id")}
+            keys = {name: batch[name] for name in ("fold", "sme_id", "bias")}
             yield pa.record_batch(
                 {**keys, "n_ratings": baskets.sizes, "factors": from_matrix(fitted)}
             )
 
 
 def _factorise(
-    data: TrainingSet, settings: FactorSettings, nonnegative: bool
+    data: TrainingSet, baskets: DataFrame, settings: FactorSettings, nonnegative: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """``n_ratings`` and ``factors`` of the SMEs, and of the products."""
-    width = settings.n_factors + 2
+    """``n_ratings`` and ``factors`` of the SMEs, which keep their ``bias``, and of the products."""
+    baskets, width = materialise(baskets), settings.n_factors + 2
     if not data.can_share(width**2):
-        return _factorise_with_mllib(data, settings, nonnegative)
+        return _factorise_with_mllib(baskets, settings, nonnegative)
 
     shape = (math.prod(data.shape), settings.n_factors)
     start = np.random.default_rng(settings.seed).normal(0, settings.n_factors**-0.5, shape)
-    with_factors = partial(
-        _ProductSide, data.product_ids, regularisation=settings.regularisation, nonnegative=nonnegative
-    )
-    side = with_factors(np.abs(start) if nonnegative else start)
-    baskets = materialise(data.baskets())
+    start = np.abs(start) if nonnegative else start
+    side = _ProductSide(data.product_ids, start, settings.regularisation, nonnegative)
     previous_loss = math.inf
     for _ in range(settings.max_passes):
         moments = sum_of_batches(baskets, data.n_shards, side.product_moments)
         moments = moments.reshape(-1, width, width)
         loss, n_ratings = side.loss(moments), moments[:, -1, -1]
-        side = with_factors(side.solve(moments[:, :-2, :-2], moments[:, :-2, -2], n_ratings))
+        solved = side.solve(moments[:, :-2, :-2], moments[:, :-2, -2], n_ratings)
+        side = replace(side, factors=solved)
         if loss >= (1 - settings.tolerance) * previous_loss:
             break
         previous_loss = loss
-    schema = "fold int, sme_id string, n_ratings bigint, factors array<double>"
+    schema = "fold int, sme_id string, bias double, n_ratings bigint, factors array<double>"
     smes = baskets.mapInArrow(side.sme_rows, schema)
     return smes, data.product_table(n_ratings, factors=from_matrix(side.factors))
 
 
 def _factorise_with_mllib(
-    data: TrainingSet, settings: FactorSettings, nonnegative: bool
+    baskets: DataFrame, settings: FactorSettings, nonnegative: bool
 ) -> tuple[DataFrame, DataFrame]:
-    def numbered(key: str, number: str) -> DataFrame:
-        counted = data.ratings.groupBy("fold", key).agg(F.count("*").alias("n_ratings"))
-        return with_position(counted, ["fold", key]).withColumnRenamed("position", number)
-
-    smes, products = numbered("sme_id", "user"), numbered("product_id", "item")
-    if not data.means:
-        no_factors = F.array().cast("array<double>").alias("factors")
-        return tuple(side.select(*side.columns[:-1], no_factors) for side in (smes, products))
-
-    n_blocks = task_count(data.ratings.sparkSession)
-    rows = data.ratings.join(smes, ["fold", "sme_id"]).join(products, ["fold", "product_id"])
+    ratings = baskets.select("fold", "sme_id", basket_entries())
+    n_held = F.size("products").cast("long").alias("n_ratings")
+    smes = baskets.select("fold", "sme_id", "bias", n_held)
+    products = ratings.groupBy("fold", "product_id").agg(F.count("*").alias("n_ratings"))
+    if baskets.isEmpty():
+        return smes.select("*", no_factors()), products.select("*", no_factors())
+
+    users = with_position(smes, ["fold", "sme_id"]).withColumnRenamed("position", "user")
+    items = with_position(products, ["fold", "product_id"]).withColumnRenamed("position", "item")
+    n_blocks = task_count(baskets.sparkSession)
     model = ALS(
         rank=settings.n_factors,
         maxIter=settings.max_passes,
@@ -180,13 +164,13 @@ def _factorise_with_mllib(
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         seed=settings.seed,
-    ).fit(rows.select("user", "item", "rating"))
+    ).fit(ratings.join(users, ["fold", "sme_id"]).join(items, ["fold", "product_id"]))
 
     def with_factors(entities: DataFrame, factors: DataFrame, number: str) -> DataFrame:
-        named = factors.select(F.col("id").alias(number), F.col("features").cast("array<double>"))
+        named = factors.select("id", F.col("features").cast("array<double>"))
         return entities.join(named.toDF(number, "factors"), number).drop(number)
 
     return (
-        with_factors(smes, model.userFactors, "user"),
-        with_factors(products, model.itemFactors, "item"),
+        with_factors(users, model.userFactors, "user"),
+        with_factors(items, model.itemFactors, "item"),
     )

@@ -71,11 +71,12 @@ class Network:
     def gradients(
         self, smes: np.ndarray, slots: np.ndarray, targets: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients of the summed cross-entropy, with dropout: for the weights, and for ``smes``."""
+        """Gradients of the summed cross-entropy, with dropout: for the weights and ``smes``."""
         size = self.settings.embedding_size
         logits, activations, joined = self._forward(smes, slots, random)
         gradient = self.with_weights(None)
-        error = _backward(self.output, gradient.output, joined, (sigmoid(logits) - targets)[:, None])
+        error = (sigmoid(logits) - targets)[:, None]
+        error = _backward(self.output, gradient.output, joined, error)
         product_error, error = error[:, :size], error[:, size:]
         for depth in reversed(range(len(self.hidden))):
             error = error * (activations[depth + 1] > 0) / (1 - self.settings.dropout)
@@ -106,11 +107,6 @@ def _backward(
     return error @ layer[:-1].T
 
 
-def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The loss of each output against its target in 0..1."""
-    return np.logaddexp(0, logits) - targets * logits
-
-
 @dataclass
 class Adam:
     """Adam (Kingma and Ba, 2015) with its usual decay rates, updating ``weights`` in place."""

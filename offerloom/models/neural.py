@@ -14,19 +14,20 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import (
     Batch,
     SparseRows,
+    cross_entropy,
     from_matrix,
     sigmoid,
     to_matrix,
     to_numpy,
 )
 from offerloom.functions.numeric import SCORE_DECIMALS, rating_to_unit, unit_to_rating
-from offerloom.models.network import Adam, Network, cross_entropy
+from offerloom.models.network import Adam, Network
 from offerloom.models.training_set import TrainingSet
 from offerloom.operators.scoring import rank_products
 from offerloom.operators.splits import TEST, TRAIN, side
@@ -141,7 +142,7 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
     return best, history
 
 
-def _blank_embedding(settings: NeuralSettings):
+def _blank_embedding(settings: NeuralSettings) -> Column:
     return F.array_repeat(F.lit(0.0), 2 * settings.embedding_size)
 
 

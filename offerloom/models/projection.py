@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.totals import scalar
 from offerloom.runtime import materialise
+from offerloom.sources.validation import InvalidInput
 
 
 def principal_plane(products: DataFrame) -> DataFrame:
@@ -15,6 +16,8 @@ def principal_plane(products: DataFrame) -> DataFrame:
     ``explained_1`` and ``explained_2`` are those components' shares of the total variance.
     """
     vectors = materialise(products.withColumn("vector", array_to_vector("factors")))
+    if vectors.count() < 2:
+        raise InvalidInput("A map of the products needs at least two rated products")
     pca = PCA(k=2, inputCol="vector", outputCol="projected").fit(vectors)
     projected = pca.transform(vectors).withColumn("point", vector_to_array("projected"))
     axes = {1: F.col("point")[0], 2: F.col("point")[1]}

@@ -36,6 +36,11 @@ def fold_mean(means: dict[int, float]) -> Column:
     return lookup(F.col("fold"), means) if means else F.lit(None).cast("double")
 
 
+def no_factors() -> Column:
+    """The ``factors`` column of a model that has none."""
+    return F.array().cast("array<double>").alias("factors")
+
+
 @dataclass(frozen=True)
 class RatingModel:
     """A mean rating, and ``n_ratings``, ``bias`` and ``factors`` for each SME and each product.
@@ -67,7 +72,7 @@ class RatingModel:
         return RatingModel(self.algorithm, self.means, smes, products)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``estimate``, its clipped form ``prediction``, ``sme_known`` and ``product_known``."""
+        """Add the ``prediction`` on the rating scale, ``sme_known`` and ``product_known``."""
         parameters = F.struct("bias", "factors")
         smes = self.smes.select("fold", "sme_id", parameters.alias("sme"))
         products = self.products.select("fold", "product_id", parameters.alias("product"))
@@ -82,11 +87,10 @@ class RatingModel:
             .join(broadcast_if_small(products), ["fold", "product_id"], "left")
             .select(
                 *pairs.columns,
-                estimate.alias("estimate"),
+                clip_rating(estimate).alias("prediction"),
                 F.isnotnull("sme").alias("sme_known"),
                 F.isnotnull("product").alias("product_known"),
             )
-            .withColumn("prediction", clip_rating(F.col("estimate")))
         )
 
     def recommend(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import fingerprint
+from offerloom.functions.numeric import without_negative_zero
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import materialise
 from offerloom.sources.schemas import EVENT_COLUMNS
@@ -13,10 +14,9 @@ BUSINESS_IDENTITY = ("business_name", "phone_number", "country", "region", "sect
 
 def event_fingerprint(log: DataFrame) -> Column:
     """A short key that is equal for all bookings of one event, so free text is never shuffled."""
-    types = dict(log.dtypes)
-    # Adding zero turns -0.0 into 0.0; the two are equal but would be written differently.
+    doubles = {name for name, kind in log.dtypes if kind == "double"}
     return fingerprint(
-        *[(F.col(c) + 0.0).alias(c) if types[c] == "double" else c for c in EVENT_COLUMNS]
+        *[without_negative_zero(F.col(c)).alias(c) if c in doubles else c for c in EVENT_COLUMNS]
     )
 
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import or_zero
+from offerloom.functions.numeric import without_negative_zero
 from offerloom.operators.quantiles import exact_quantiles
+from offerloom.runtime import table_of
 
 MEASURE_TYPES = ("int", "double")
 
@@ -20,80 +22,77 @@ def named_figures(frame: DataFrame, **figures: Column) -> DataFrame:
 
 def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, mean, spread, range and exact quartiles of every int or double column."""
-    moments, values = [], []
-    for table_name, frame in tables.items():
-        measures = [name for name, kind in frame.dtypes if kind in MEASURE_TYPES]
-        numbers = frame.select([F.col(name).cast("double") for name in measures])
-        moments.append(_per_column(table_name, numbers, {c: _moments(c) for c in measures}))
-        values.append(_cells(table_name, numbers))
-    column = F.concat_ws(".", "table_name", "column_name")
-    quartiles = exact_quantiles(
-        reduce(DataFrame.union, values).withColumn("column", column),
-        "column",
-        "value",
-        {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+    measures = {
+        name: table.select([F.col(c).cast("double") for c, t in table.dtypes if t in MEASURE_TYPES])
+        for name, table in tables.items()
+    }
+    cells = _cells(measures)
+    n_missing = F.count("*") - F.count("value")
+    moments = cells.groupBy("column_no").agg(
+        F.count("*").alias("n_rows"),
+        n_missing.alias("n_missing"),
+        (n_missing / F.count("*")).alias("missing_rate"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("largest"),
     )
+    quartiles = exact_quantiles(cells, "column_no", "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return (
-        reduce(DataFrame.union, moments)
-        .withColumns({"column": column, "missing_rate": F.try_divide("n_missing", "n_rows")})
-        .join(quartiles, "column", "left")
-        .select(
-            *["table_name", "column_name", "n_rows", "n_missing", "missing_rate"],
-            *["mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"],
-        )
+        _columns(measures)
+        .join(moments, "column_no", "left")
+        .join(quartiles, "column_no", "left")
+        .fillna(0, ["n_rows", "n_missing"])
+        .withColumn("max_value", F.col("largest"))
+        .drop("column_no", "is_text", "largest")
     )
 
 
-def column_census(table_name: str, frame: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values and characters of text in every column of a table."""
-    counts = _per_column(table_name, frame, {c: _counts(c, kind) for c, kind in frame.dtypes})
-    # Adding zero turns -0.0 into 0.0; the two are one value but would be written differently.
-    as_text = frame.select(
-        [(F.col(c) + 0.0 if t == "double" else F.col(c)).cast("string") for c, t in frame.dtypes]
-    )
-    distinct = (
-        _cells(table_name, as_text.toDF(*frame.columns))
-        .dropna()
-        .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("n_distinct"))
+def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and characters of text in every column."""
+
+    def as_text(name: str, kind: str) -> Column:
+        value = without_negative_zero(F.col(name)) if kind == "double" else F.col(name)
+        return value.cast("string").alias(name)
+
+    texts = {name: t.select([as_text(*typed) for typed in t.dtypes]) for name, t in tables.items()}
+    count = F.col("count")
+    counts = (
+        _cells(texts)
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum(count).alias("n_rows"),
+            F.sum(F.when(F.isnull("value"), count)).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.sum(F.length("value") * count).alias("total_chars"),
+        )
     )
     return (
-        counts.join(distinct, "column_name", "left")
-        .fillna(0, "n_distinct")
-        .select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "total_chars")
+        _columns(tables)
+        .join(counts, "column_no", "left")
+        .withColumn("total_chars", F.when(F.col("is_text"), F.col("total_chars")))
+        .fillna(0)
+        .drop("column_no", "is_text")
     )
 
 
-def _moments(name: str) -> list[Column]:
-    return [
-        (F.count("*") - F.count(name)).alias("n_missing"),
-        F.avg(name).alias("mean_value"),
-        F.stddev_samp(name).alias("std_value"),
-        F.min(name).alias("min_value"),
-        F.max(name).alias("max_value"),
-    ]
-
-
-def _counts(name: str, kind: str) -> list[Column]:
-    characters = F.sum(F.length(name)) if kind == "string" else F.lit(0).cast("long")
-    return [
-        (F.count("*") - F.count(name)).alias("n_null"),
-        or_zero(characters).alias("total_chars"),
-    ]
+def _columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each column of the tables, numbered through."""
+    columns = [(name, c, kind == "string") for name, t in tables.items() for c, kind in t.dtypes]
+    return table_of(
+        next(iter(tables.values())).sparkSession,
+        [(column_no, *column) for column_no, column in enumerate(columns)],
+        "column_no int, table_name string, column_name string, is_text boolean",
+    )
 
 
-def _per_column(
-    table_name: str, frame: DataFrame, aggregates: Mapping[str, list[Column]]
-) -> DataFrame:
-    """One row of aggregates per column, from a single pass; an empty table has them too."""
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), F.count("*").alias("n_rows"), *figures)
-        for name, figures in aggregates.items()
+def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every cell of the tables, as the ``column_no`` of ``_columns`` and a ``value``."""
+    firsts = accumulate([len(table.columns) for table in tables.values()], initial=0)
+    parts = [
+        table.select(F.posexplode(F.array(*table.columns))).select(F.col("pos") + first, "col")
+        for table, first in zip(tables.values(), firsts)
     ]
-    summary = frame.agg(F.array(*rows).alias("rows"))
-    return summary.select(F.lit(table_name).alias("table_name"), F.inline("rows"))
-
-
-def _cells(table_name: str, frame: DataFrame) -> DataFrame:
-    table = F.lit(table_name).alias("table_name")
-    return frame.unpivot([table], frame.columns, "column_name", "value")
+    return reduce(DataFrame.union, parts).toDF("column_no", "value")

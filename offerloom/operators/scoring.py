@@ -11,6 +11,7 @@ from offerloom.functions.arrays import Batch, SparseRows, chunks, score_keys, to
 from offerloom.operators.joins import collect_if_small
 from offerloom.operators.ranking import top_products
 from offerloom.operators.tiles import Side, apply_to_tiles
+from offerloom.runtime import materialise
 
 PAGE_PRODUCTS = 1_024
 CHUNK_CELLS = 200_000
@@ -55,7 +56,7 @@ def rank_products(
     bucket = F.col(by) if by else F.lit(0)
     page_winners = apply_to_tiles(
         Side(smes.withColumn("bucket", bucket), "sme_id"),
-        Side(products.withColumn("bucket", bucket), "product_id", PAGE_PRODUCTS),
+        Side(materialise(products.withColumn("bucket", bucket)), "product_id", PAGE_PRODUCTS),
         rank_page,
         schema,
     )

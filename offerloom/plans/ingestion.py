@@ -1,7 +1,7 @@
 """Jobs that bring raw data in and keep the stored log and ratings up to date."""
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from offerloom.sources.validation import warn_of_nulls
 
 logger = logging.getLogger(__name__)
 
+LOG_PARTITION = "interaction_quarter"
+
 
 def load_raw_exports(
     spark: SparkSession,
@@ -32,21 +34,20 @@ def load_raw_exports(
     The output folder can serve as the input folder of other jobs.
     """
     store = Store(spark, output_dir)
-
-    def load(name: str, export: DataFrame) -> DataFrame:
-        if name == LOG:
-            by_year = export.withColumn("interaction_year", F.trunc("interaction_date", "year"))
-            stored = store.write(name, by_year, partition_by=["interaction_year"])
-        else:
-            stored = store.write(name, export)
-        census = materialise(column_census(name, stored.select(export.columns)))
-        n_null = dict(census.select("column_name", "n_null").collect())
-        warn_of_nulls(name, {column: n_null[column] for column in ESSENTIAL_COLUMNS[name]})
-        return census
-
     exports = read_exports(spark, input_dir, settings.catalogue.fallback_products)
-    censuses = run_together(*[partial(load, name, export) for name, export in exports.items()])
-    return reduce(DataFrame.unionByName, censuses)
+
+    def load(name: str) -> DataFrame:
+        if name != LOG:
+            return store.write(name, exports[name])
+        dated = exports[name].withColumn(LOG_PARTITION, F.trunc("interaction_date", "quarter"))
+        return store.write(name, dated, partition_by=[LOG_PARTITION]).drop(LOG_PARTITION)
+
+    stored = run_together(*[partial(load, name) for name in exports])
+    census = materialise(column_census(dict(zip(exports, stored))))
+    for column in census.collect():
+        if column.column_name in ESSENTIAL_COLUMNS[column.table_name]:
+            warn_of_nulls(column.table_name, {column.column_name: column.n_null})
+    return census
 
 
 def crm_export_ingest(

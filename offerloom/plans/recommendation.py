@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.operators.baskets import baskets_of, with_registered
 from offerloom.operators.catalogue import with_product_details
 from offerloom.operators.features import sme_features
-from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import PAIR
 from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import eligibility, hybrid, item_cf, popularity, user_cf

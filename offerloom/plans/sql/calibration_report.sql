@@ -25,7 +25,7 @@ WITH registry AS ($registry), businesses AS (
     SELECT avg(defaulted_next_month) AS card_default_rate, avg(x) AS limit_log_mean,
            stddev_samp(x) AS limit_log_std
     FROM (
-        SELECT *, ln(if(if(isnan(credit_limit), NULL, credit_limit) > 0, credit_limit / 30, NULL)) AS x
+        SELECT *, ln(if(credit_limit > 0 AND NOT isnan(credit_limit), credit_limit / 30, NULL)) AS x
         FROM card_accounts
     )
 )

@@ -1,6 +1,7 @@
 WITH answers AS (
     SELECT attribute, value
-    FROM sme_profiles UNPIVOT (value FOR attribute IN (keeps_financial_records, registered_with_tax))
+    FROM sme_profiles
+    UNPIVOT (value FOR attribute IN (keeps_financial_records, registered_with_tax))
     UNION ALL
     SELECT attribute, value FROM sme_financial_profile UNPIVOT (value FOR attribute IN (
         uses_informal_lender, uses_friends_family_savings, has_loan_account, has_credit_card,

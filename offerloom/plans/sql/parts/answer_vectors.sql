@@ -1,8 +1,10 @@
 -- Reads answers. Each asker's scaled profile vector, with defaults filled in.
 WITH coded AS ($coded_smes), raw AS (
     SELECT asker, [
-        coalesce(if(isnan(annual_revenue_usd), NULL, annual_revenue_usd), 1000), coalesce(n_employees, 3),
-        coalesce(if(isnan(years_in_business), NULL, years_in_business), 2), if(isnan(bureau_score), NULL, bureau_score),
+        coalesce(if(isnan(annual_revenue_usd), NULL, annual_revenue_usd), 1000),
+        coalesce(n_employees, 3),
+        coalesce(if(isnan(years_in_business), NULL, years_in_business), 2),
+        if(isnan(bureau_score), NULL, bureau_score),
         has_bank_account_yn, has_mobile_money_yn, has_previous_loan, has_default,
         n_previous_loans, n_defaults,
         (SELECT min(country_enc) FROM coded

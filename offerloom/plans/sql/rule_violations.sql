@@ -6,7 +6,8 @@ SELECT 'defaults_over_loans', bureau_id, sme_id, n_defaults - n_previous_loans
 FROM sme_financial_profile WHERE n_defaults > n_previous_loans
 UNION ALL
 SELECT 'approved_over_requested', interaction_id, sme_id, amount_approved_usd - amount_requested_usd
-FROM product_interactions WHERE if(isnan(amount_approved_usd), NULL, amount_approved_usd) > amount_requested_usd
+FROM product_interactions
+WHERE amount_approved_usd > amount_requested_usd AND NOT isnan(amount_approved_usd)
 UNION ALL
 SELECT 'before_registration', interaction_id, sme_id, registration_date - interaction_date
 FROM product_interactions JOIN ($profiles) USING (sme_id) WHERE interaction_date < registration_date

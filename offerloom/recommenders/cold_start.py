@@ -42,7 +42,7 @@ class LookAlikes:
         k: int,
         weights: Mapping[str, float] | None = None,
     ) -> "LookAlikes":
-        """Index ``smes`` by the cosine of whole profiles, or by the distance that has ``weights``."""
+        """Index ``smes`` by the cosine of whole profiles, or by a distance with ``weights``."""
         entries, metric = PROFILE_ENTRIES, Cosine()
         if weights:
             entries = tuple(weights)

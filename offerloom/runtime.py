@@ -4,9 +4,8 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, wait
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -54,16 +53,6 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
     return spark.createDataFrame(table, declared).coalesce(1)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors during a loop; lost partitions are rebuilt from lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or "0"

@@ -91,7 +91,7 @@ def roughly_nearest_by_ratings(smes: DataFrame, k: int, sector_bonus: float = 1.
     """
     tastes = materialise(distinct_candidates(smes, TASTE, k + 1))
     n_blocks = max(1.0, tastes.count() / BLOCK_ROWS)
-    n_orders = 3 * max(2, math.ceil(math.log(n_blocks, 4)))
+    n_orders = 3 * max(2, math.ceil(math.log(n_blocks, 5)))
     order_no = F.col("order_no")
     copies = tastes.withColumn("order_no", every_bucket(n_orders)).withColumns(
         {"scope": F.when(order_no % 3 > 0, F.col("sector")), "sketch": _sketch(order_no)}

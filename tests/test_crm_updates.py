@@ -112,7 +112,8 @@ def test_a_stopped_refresh_is_rerun_and_equals_a_rebuild(spark, drops, monkeypat
 
 def test_feedback_applied_twice_changes_nothing(spark, drops, tmp_path):
     folder, store = drops
-    given = [("a", 1, 2.0, 2), ("a", 1, 4.5, 1), ("a", 1, 10.0, 3), ("a", 2, 0.0, 1), ("z", 9, 3.0, 1)]
+    given = [("a", 1, 2.0, 2), ("a", 1, 4.5, 1), ("a", 1, 10.0, 3)]
+    given += [("a", 2, 0.0, 1), ("z", 9, 3.0, 1)]
     write_table(
         tmp_path,
         FEEDBACK,

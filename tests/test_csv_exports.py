@@ -91,5 +91,5 @@ def test_loading_twice_without_a_catalogue(spark, odd_data, tmp_path, caplog):
     assert_rows(names, [(CATALOGUE, "product_name", 8, 0, 8, n_characters)])
     assert Store(spark, lake).read(CATALOGUE).columns == declared_schema(CATALOGUE).names
     assert Store(spark, lake).read(LOG).count() == table.count()
-    assert list(tmp_path.glob(f"lake/{LOG}/*/interaction_year=2025*"))
+    assert list(tmp_path.glob(f"lake/{LOG}/*/interaction_quarter=2025-10-01"))
     assert_rows(build_ratings(spark, lake), build_ratings(spark, odd_data).where("sme_id <> ''"))

@@ -45,8 +45,10 @@ def test_ranking_metrics_on_worked_examples(spark):
 
 def test_coverage_and_rating_errors_on_worked_examples(spark):
     ranked = _ranked(spark, {"a": [1, 2], "b": [2, 3], "c": [4, 5]})
-    assert_rows(metrics.coverage_by_cutoff(ranked, spark.range(8), [1, 2]), [(1, 3 / 8), (2, 5 / 8)])
-    scored = table_of(spark, [(3.0, 3.0), (5.0, 1.0), (2.0, None)], "rating double, prediction double")
+    coverage = metrics.coverage_by_cutoff(ranked, spark.range(8), [1, 2])
+    assert_rows(coverage, [(1, 3 / 8), (2, 5 / 8)])
+    pairs = [(3.0, 3.0), (5.0, 1.0), (2.0, None)]
+    scored = table_of(spark, pairs, "rating double, prediction double")
     assert_rows(scored.agg(*metrics.rating_errors()), [(8**0.5, 2.0)])
 
 
@@ -54,7 +56,7 @@ def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark)
     def scores(by_product: dict[int, float]):
         return ratings_of(spark, {"a": by_product}).withColumnRenamed("rating", "score")
 
-    open_terms = {"category": "savings", "requires_collateral": False, "requires_bank_account": False}
+    open_terms = dict(category="savings", requires_collateral=False, requires_bank_account=False)
     products = [
         open_terms | {"product_id": 1},
         open_terms | {"product_id": 2, "category": "credit", "risk_level": "high"},
@@ -67,7 +69,8 @@ def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark)
         [("tech", 4, 100, 2), ("retail", 4, 100, 40), ("tech", 1, 100, 0), ("retail", 1, 100, 4)],
         "sector string, product_id bigint, n_smes bigint, n_adopters bigint",
     )
-    terms = blend.suitability_terms(spark.createDataFrame(arrow_table(CATALOGUE, products)), adoption)
+    catalogue = spark.createDataFrame(arrow_table(CATALOGUE, products))
+    terms = blend.suitability_terms(catalogue, adoption)
     features = table_of(
         spark,
         [("a", "tech", "Kenya", "none", 500.0, 0.0, 1, 1)],

@@ -2,21 +2,22 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import sigmoid
+from offerloom.functions.arrays import cross_entropy, sigmoid
 from offerloom.models.default_risk import PREDICTORS, DefaultModel
-from offerloom.models.factors import fit_nmf
-from offerloom.models.network import Network, cross_entropy
+from offerloom.models.factors import fit_nmf, fit_svd
+from offerloom.models.network import Network
 from offerloom.models.rating_model import RatingModel
 from offerloom.models.registry import ModelRegistry
 from offerloom.plans import training
 from offerloom.plans.portfolio import Portfolio
-from offerloom.settings import DEFAULTS, NeuralSettings
+from offerloom.settings import DEFAULTS, BiasSettings, NeuralSettings
 from offerloom.sources.store import Store
 from tests.support import assert_rows, ratings_of, tight_limits
 
@@ -24,8 +25,8 @@ from tests.support import assert_rows, ratings_of, tight_limits
 def _error_ratios(predicted: pd.DataFrame) -> pd.Series:
     """Each side's RMSE, as a multiple of that of always predicting the training mean."""
     mean = predicted.query("split == 'train'").rating.mean()
-    errors = pd.DataFrame({"model": predicted.prediction, "plain": mean}).sub(predicted.rating, axis=0)
-    squares = (errors**2).groupby(predicted.split).mean()
+    guesses = pd.DataFrame({"model": predicted.prediction, "plain": mean})
+    squares = (guesses.sub(predicted.rating, axis=0) ** 2).groupby(predicted.split).mean()
     return np.sqrt(squares.model / squares.plain)
 
 
@@ -51,7 +52,8 @@ def test_latent_factors_beat_the_mean_on_held_out_ratings(spark, medium_data, tm
 
 def test_factor_top_products_are_the_saved_models_best(spark, odd_data, tmp_path):
     ranked = training.factor_top_products(spark, odd_data, str(tmp_path))
-    portfolio, model = Portfolio(spark, odd_data), RatingModel.load(Store(spark, tmp_path / "factor_model"))
+    portfolio = Portfolio(spark, odd_data)
+    model = RatingModel.load(Store(spark, tmp_path / "factor_model"))
     products = [row.product_id for row in portfolio.catalogue.collect()]
     _assert_ranked_by_predictions(ranked, model, products)
     assert ranked.agg(F.avg("own_rating")).first()[0] > model.means[0]
@@ -70,14 +72,15 @@ def test_nonnegative_factors_reproduce_the_ratings(spark, odd_data):
     assert table.n_ratings.sum() == 2 * len(ratings)
 
 
-def test_factors_for_more_products_than_can_be_shared(spark):
+@pytest.mark.parametrize("fit", [fit_nmf, partial(fit_svd, bias_settings=BiasSettings(n_passes=1))])
+def test_factors_for_more_products_than_can_be_shared(spark, fit):
     draw = random.Random(8)
     tastes = [[5, 5, 4, 1, 1, 2], [1, 2, 1, 5, 4, 5]]
     ratings = ratings_of(
         spark, {f"s{n}": {p: tastes[n % 2][p] for p in draw.sample(range(6), 4)} for n in range(40)}
     )
     with tight_limits():
-        model = fit_nmf(ratings, replace(DEFAULTS.nmf, n_factors=3, max_passes=6))
+        model = fit(ratings, settings=replace(DEFAULTS.nmf, max_passes=6))
     assert _error_ratios(model.predict(ratings).toPandas().assign(split="train"))["train"] < 0.3
 
 
@@ -85,7 +88,8 @@ def test_the_product_map_is_the_principal_plane_of_the_factors(spark, small_data
     products = training.latent_space_projection(spark, small_data).toPandas()
     factors = np.stack(products.factors)
     left, strengths, _ = np.linalg.svd(factors - factors.mean(axis=0), full_matrices=False)
-    np.testing.assert_allclose(products[["pc1", "pc2"]].abs(), abs(left * strengths)[:, :2], atol=1e-8)
+    coordinates = (left * strengths)[:, :2]
+    np.testing.assert_allclose(abs(products[["pc1", "pc2"]]), abs(coordinates), atol=1e-8)
     explained = strengths[:2] ** 2 / (strengths**2).sum()
     np.testing.assert_allclose(products[["explained_1", "explained_2"]].iloc[0], explained)
 
@@ -95,7 +99,8 @@ def test_network_gradients_match_finite_differences():
     settings = NeuralSettings(embedding_size=3, hidden_layers=(5, 4), dropout=0.0)
     blank = Network(settings, np.array([1, 2]))
     network = blank.with_weights(generator.normal(size=len(blank.weights)))
-    smes, slots, targets = generator.normal(size=(4, 6)), np.array([0, 1, 1, 0]), generator.random(4)
+    smes, targets = generator.normal(size=(4, 6)), generator.random(4)
+    slots = np.array([0, 1, 1, 0])
 
     def loss(values: np.ndarray) -> float:
         weights, embeddings = np.split(values, [len(network.weights)])

@@ -8,16 +8,15 @@ from datetime import date
 import pytest
 
 from offerloom.evaluation.monitoring import ARM_SHARES, assign_arms
-from offerloom.operators import adoption, market, splits
+from offerloom.operators import market, splits
 from offerloom.operators.encoding import FeatureEncoder
 from offerloom.operators.features import credit_score, sme_features
 from offerloom.operators.ratings import best_ratings
 from offerloom.plans import exploration, preparation
 from offerloom.plans.portfolio import Portfolio
 from offerloom.runtime import table_of
-from offerloom.sources.schemas import BUREAU, LOG, REGISTRY
+from offerloom.sources.schemas import BUREAU, REGISTRY
 from offerloom.sources.store import Store
-from offerloom.sources.tables import read_table
 from offerloom.sources.validation import InvalidInput, require_range
 from tests.support import arrow_table, assert_as_stated, assert_rows, query, ratings_of
 
@@ -75,7 +74,7 @@ def test_arms_have_their_shares_and_depend_on_the_experiment(spark):
 
 def test_market_estimates_are_close_to_the_exact_figures(spark, data_root):
     folder = str(data_root / "sf0.1")
-    estimates = {r[0]: r for r in adoption.approximate_market(read_table(spark, folder, LOG)).collect()}
+    estimates = {row[0]: row for row in exploration.approx_market_profile(spark, folder).collect()}
     _, exact = query(
         """SELECT product_id, count(*), count(DISTINCT sme_id),
                   list_sort(list(amount_requested_usd) FILTER (NOT isnan(amount_requested_usd)))

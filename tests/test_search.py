@@ -58,10 +58,11 @@ def test_signatures_spare_most_comparisons():
     assert n_compared < 0.1 * len(baskets) ** 2
 
 
-@pytest.mark.parametrize("metric", [Cosine(), WeightedDistance((3.0, 1.0, 0.5), (True, False, False))])
+@pytest.mark.parametrize("metric", [Cosine(), WeightedDistance((3, 1, 0.5), (True, False, False))])
 def test_few_cells_are_searched_and_none_with_a_neighbour_is_missed(metric):
     generator = np.random.default_rng(6)
-    vectors = np.column_stack([generator.integers(0, 4, 3000) / 3, generator.normal(size=(3000, 2))])
+    categories, measures = generator.integers(0, 4, 3000) / 3, generator.normal(size=(3000, 2))
+    vectors = np.column_stack([categories, measures])
     points = metric.points(np.vstack([np.zeros(3), vectors]))
     tree = CellTree.fit(points[:1000], metric, points_per_cell=20)
     homes, similarities = tree.cell_of(points), metric.similarities(points[:200], points)
