@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from difflib import get_close_matches
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from offerloom.plans import (
 from offerloom.session import build_session
 from offerloom.settings import Settings, load_settings
 from offerloom.sources.store import Store
+from offerloom.sources.validation import InvalidInput
 
 JOB_MODULES = (
     ingestion,
@@ -61,6 +63,9 @@ def run_job(
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.job not in JOBS:
+        closest = get_close_matches(options.job, JOBS, n=1, cutoff=0)[0]
+        parser.error(f"there is no job {options.job}; did you mean {closest}?")
     try:
         settings = load_settings(options.config, options.overrides)
     except (OSError, ValueError) as error:
@@ -68,7 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerloom").setLevel(logging.INFO)
     spark = build_session(f"offerloom {options.job}")
-    run_job(spark, options.job, options.input, options.output, settings).show()
+    try:
+        run_job(spark, options.job, options.input, options.output, settings).show()
+    except (FileNotFoundError, InvalidInput) as error:
+        parser.exit(1, f"offerloom: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(["jobs:", *listing]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", metavar="JOB", help="one of the jobs below")
     parser.add_argument("--input", required=True, help="folder that holds the input tables")
     parser.add_argument("--output", required=True, help="folder for results, models and state")
     parser.add_argument("--config", help="TOML file with settings")
@@ -96,6 +104,21 @@ def _parser() -> argparse.ArgumentParser:
         dest="overrides",
         action="append_const",
         const="registry.register=false",
-        help="train and report, but leave the registered versions as they are",
+        help="make train_and_register stop after the cross-validation",
+    )
+    parser.add_argument(
+        "--metric",
+        dest="overrides",
+        action="append",
+        type='registry.metric="{}"'.format,
+        metavar="NAME",
+        help="choose champions by this metric: rmse (the default) or mae",
+    )
+    parser.add_argument(
+        "--higher-is-better",
+        dest="overrides",
+        action="append_const",
+        const="registry.lower_is_better=false",
+        help="choose champions by the highest value of the metric",
     )
     return parser

@@ -4,19 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.operators.joins import salted_join
-from offerloom.operators.ratings import PAIR, adoption_events
+from offerloom.operators.ratings import PAIR
 
 
 def distinct_offers(impressions: DataFrame, *details: str) -> DataFrame:
     """Each offer once, with its SME, its product, the day it was ``shown_on`` and ``details``."""
     shown_on = F.col("shown_at").cast("date").alias("shown_on")
-    return impressions.select("offer_id", *PAIR, shown_on, *details).distinct()
-
-
-def adoption_days(log: DataFrame) -> DataFrame:
-    """SME, product and ``day`` of every dated adoption event."""
-    dated = adoption_events(log).where(F.isnotnull("interaction_date"))
-    return dated.select(*PAIR, F.col("interaction_date").alias("day"))
+    return impressions.select("offer_id", *PAIR, shown_on, *details).dropDuplicates(["offer_id"])
 
 
 def with_adoption(offers: DataFrame, adoptions: DataFrame, window_days: int) -> DataFrame:

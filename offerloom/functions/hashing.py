@@ -16,10 +16,15 @@ def ticket_number(*parts: Column | str) -> Column:
     return F.conv(F.substring(ticket(*parts), 1, 8), 16, 10).cast("long")
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """Sixteen bytes that identify a combination of values; null equals null."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-    return F.substring(digest, 1, 16)
+def fingerprint(*columns: str) -> Column:
+    """Sixteen bytes that identify a combination of values; null equals null.
+
+    Two differently seeded hashes put the odds of any collision among a trillion values below one
+    in a hundred trillion. Spark's hash skips nulls, so their places are hashed as well.
+    """
+    gaps = [F.isnull(name) for name in columns]
+    halves = [F.hex(F.xxhash64(F.lit(seed), *gaps, *columns)) for seed in (1, 2)]
+    return F.unhex(F.concat(*[F.lpad(half, 16, "0") for half in halves]))
 
 
 def hash_bucket(key: Column | str, n_buckets: Column | int) -> Column:

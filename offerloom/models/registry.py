@@ -15,6 +15,7 @@ from offerloom.models.rating_model import RatingModel
 from offerloom.operators.ranking import top_n
 from offerloom.runtime import table_of
 from offerloom.sources.store import Store
+from offerloom.sources.validation import InvalidInput
 
 CHAMPION, CHALLENGER = "champion", "challenger"
 METRICS = ("rmse", "mae")
@@ -81,7 +82,7 @@ class ModelRegistry:
         Ties, and models that never logged the metric, go to the latest version.
         """
         if metric not in METRICS:
-            raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+            raise InvalidInput(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
         best_first = (F.asc_nulls_last if lower_is_better else F.desc_nulls_last)(metric)
         order = [best_first, F.desc("version_no"), "run_id"]
         ranked = top_n(self.versions(), ["model_name"], order, None)

@@ -4,27 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import fingerprint
-from offerloom.functions.numeric import without_negative_zero
 from offerloom.operators.joins import salted_join
+from offerloom.operators.ratings import PAIR
 from offerloom.runtime import materialise
 from offerloom.sources.schemas import EVENT_COLUMNS
 
 BUSINESS_IDENTITY = ("business_name", "phone_number", "country", "region", "sector")
 
 
-def event_fingerprint(log: DataFrame) -> Column:
-    """A short key that is equal for all bookings of one event, so free text is never shuffled."""
-    doubles = {name for name, kind in log.dtypes if kind == "double"}
-    return fingerprint(
-        *[without_negative_zero(F.col(c)).alias(c) if c in doubles else c for c in EVENT_COLUMNS]
-    )
+def event_fingerprint() -> Column:
+    """``event``: a short key that is equal for all bookings of one event."""
+    return fingerprint(*EVENT_COLUMNS).alias("event")
 
 
 def double_bookings(log: DataFrame) -> DataFrame:
     """Every booking of an event but the first, with the id of that first one."""
-    bookings = materialise(
-        log.select(event_fingerprint(log).alias("event"), "interaction_id", "sme_id", "product_id")
-    )
+    bookings = log.select(event_fingerprint(), "interaction_id", *PAIR)
     repeated = (
         bookings.groupBy("event")
         .agg(F.min("interaction_id").alias("original_id"), F.count("*").alias("n_bookings"))
@@ -33,7 +28,7 @@ def double_bookings(log: DataFrame) -> DataFrame:
     return (
         salted_join(bookings, repeated, ["event"], salt_by="interaction_id")
         .where(F.col("interaction_id") != F.col("original_id"))
-        .select("interaction_id", "original_id", "sme_id", "product_id", "n_bookings")
+        .select("interaction_id", "original_id", *PAIR, "n_bookings")
     )
 
 

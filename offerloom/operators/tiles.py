@@ -13,7 +13,7 @@ from offerloom.functions.hashing import every_bucket, hash_bucket
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.runtime import spread
 
-TILE_ROWS = 8_192
+TILE_ROWS = 16_384
 
 
 class Side(NamedTuple):

@@ -195,7 +195,7 @@ def coverage_and_novelty(
 ) -> DataFrame:
     """Measure how much of the range each recommender uses, and how far beyond best sellers."""
     portfolio = Portfolio(spark, input_dir, settings)
-    models = Recommenders(portfolio)
+    models = Recommenders(portfolio, portfolio.ratings)
 
     def measure(name: str) -> DataFrame:
         ranked = RECOMMENDERS[name](models, MEDIUM_LIST)

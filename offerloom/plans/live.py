@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.evaluation import monitoring
-from offerloom.evaluation.attribution import adoption_days, distinct_offers, with_adoption
-from offerloom.operators.ratings import best_ratings
+from offerloom.evaluation.attribution import distinct_offers, with_adoption
+from offerloom.operators.ratings import adoption_days, best_ratings
 from offerloom.runtime import materialise
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.schemas import IMPRESSIONS, LOG, REGISTRY

@@ -110,9 +110,11 @@ class Portfolio:
 
 
 class Recommenders:
-    """The recommenders that learn from ratings: all of the portfolio's, unless others are given.
+    """The recommenders that learn from ratings.
 
-    With an ``audience``, only those SMEs are served; everybody still counts as evidence.
+    Without ``ratings`` each recommender reads the log itself, so a job that uses several should
+    pass them materialised. With an ``audience``, only those SMEs are served; everybody still
+    counts as evidence.
     """
 
     def __init__(
@@ -123,13 +125,9 @@ class Recommenders:
     ):
         self.portfolio = portfolio
         self.settings = portfolio.settings
-        self._ratings = ratings
+        self.ratings = best_ratings(portfolio.log) if ratings is None else ratings
         self._audience = audience
 
-    @property
-    def ratings(self) -> DataFrame:
-        return self.portfolio.ratings if self._ratings is None else self._ratings
-
     @once
     def baskets(self) -> DataFrame:
         return materialise(baskets_of(self.ratings))

@@ -113,4 +113,5 @@ def three_signal_blend(
 
     Products that do not suit the SME's credit score, revenue or sector are scaled down.
     """
-    return Recommenders(Portfolio(spark, input_dir, settings)).by_blend(N_RECOMMENDED)
+    portfolio = Portfolio(spark, input_dir, settings)
+    return Recommenders(portfolio, portfolio.ratings).by_blend(N_RECOMMENDED)

@@ -92,7 +92,7 @@ def _in_mode(smes: DataFrame, *modes: str) -> DataFrame:
 
 
 def _offers_from_history(portfolio: Portfolio, smes: DataFrame) -> DataFrame:
-    models = Recommenders(portfolio, audience=_in_mode(smes, routing.HYBRID, routing.CF))
+    models = Recommenders(portfolio, portfolio.ratings, _in_mode(smes, routing.HYBRID, routing.CF))
     blended = models.hybrid_scores(_in_mode(smes, routing.HYBRID)).where(~F.col("is_held"))
     predicted = models.neighbour_scores.join(_in_mode(smes, routing.CF), "sme_id", "left_semi")
     by_hybrid = top_products(blended.withColumnRenamed("final_score", "score"), N_OFFERS)

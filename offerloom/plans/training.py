@@ -153,6 +153,7 @@ def champion_batch_scoring(
     portfolio, store = Portfolio(spark, input_dir), Store(spark, output_dir)
     registry, name = ModelRegistry(store), settings.registry.model_name
     if not registry.can_load(name):
+        logger.warning("%s has no saved champion; installing the baseline model", name)
         version_no = registry.register(name, fit_baseline(portfolio.ratings, settings.baseline))
         registry.set_alias(name, CHAMPION, version_no)
     pairs = portfolio.table(FEEDBACK).select(PAIR).distinct()

@@ -71,7 +71,7 @@ def recommend(
     applicants = baskets.select("sme_id", "products").join(view, "sme_id", "left")
     for name, scores in zip(Signals._fields, signals):
         applicants = applicants.join(score_map(scores, name), "sme_id", "left")
-    neighbours, items, factors = (F.try_element_at(name, "product_id") for name in Signals._fields)
+    neighbours, items, factors = map(F.col, Signals._fields)
     collaborative = F.coalesce((neighbours + items) / 2, neighbours, items, F.lit(NEUTRAL_RATING))
     suitability = (
         _penalty(F.col("credit") < F.col("min_credit_score"), settings.low_credit_factor)
@@ -86,6 +86,7 @@ def recommend(
     scores = (
         match_products(applicants, terms)
         .where(is_new_product())
+        .withColumns({name: F.try_element_at(name, "product_id") for name in Signals._fields})
         .withColumn("cf_score", rating_to_unit(collaborative))
         .withColumn("factor_score", rating_to_unit(factors))
         .withColumn("suitability", suitability)

@@ -101,10 +101,13 @@ def roughly_nearest_by_ratings(smes: DataFrame, k: int, sector_bonus: float = 1.
     measure = partial(_similarities, sector_bonus=sector_bonus)
 
     def compare(block: pa.Table) -> pa.Table:
-        return best_matches(block, block, measure, k + 1, above=0.0)
+        # A fixed row order makes even the last digit of a similarity the same on every run.
+        ordered = block.sort_by("key")
+        return best_matches(ordered, ordered, measure, k + 1, above=0.0)
 
     matches = spread(blocks, "block").groupBy("block").applyInArrow(compare, MATCH_SCHEMA)
-    once = spread(matches, "key").dropDuplicates(["key", "neighbour_id"])
+    pairs = spread(matches, "key").groupBy("key", "neighbour_id")
+    once = pairs.agg(F.max("similarity").alias("similarity"))
     return hand_out(smes.select("sme_id", "key"), once, k, "sme_id")
 
 

@@ -165,10 +165,13 @@ DEFAULTS = Settings()
 
 def load_settings(path: str | None = None, overrides: Sequence[str] = ()) -> Settings:
     """The defaults, changed by a TOML file and then by lines like ``user_cf.n_neighbours=40``."""
-    documents = [Path(path).read_text(encoding="utf-8")] if path else []
+    from_file = [(path, Path(path).read_text(encoding="utf-8"))] if path else []
     settings = DEFAULTS
-    for document in (*documents, *overrides):
-        settings = settings.updated(**tomllib.loads(document))
+    for source, document in [*from_file, *zip(overrides, overrides)]:
+        try:
+            settings = settings.updated(**tomllib.loads(document))
+        except tomllib.TOMLDecodeError as error:
+            raise ValueError(f"{source} is not valid TOML: {error}") from error
     return settings
 
 
@@ -187,4 +190,6 @@ def _changed(current: object, new: object, label: str) -> object:
     accepted = {tuple: (list, tuple), float: (int, float)}.get(type(current), type(current))
     if not isinstance(new, accepted):
         raise ValueError(f"{label} must be like {current!r}, not {new!r}")
+    if type(current) is int and new < 1 and not label.endswith("seed"):
+        raise ValueError(f"{label} must be at least 1")
     return type(current)(new)

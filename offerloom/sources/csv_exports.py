@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from offerloom.functions.numeric import nan_to_null
 from offerloom.runtime import table_of
@@ -52,11 +52,8 @@ def read_export(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     declared = declared_schema(table_name)
     header = spark.read.options(**CSV_OPTIONS).csv(path)
     require_columns(header, declared.names, table_name)
-    # Exporters write whole numbers as 4.0 once their column has gaps.
-    types = {
-        field.name: DoubleType() if field.dataType == IntegerType() else field.dataType
-        for field in declared
-    }
+    # Exporters write whole numbers as 4.0 once their column has gaps, so those are read as text.
+    types = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     layout = StructType([StructField(c, types.get(c, StringType())) for c in header.columns])
     reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
     return reader.csv(path, layout).select([_typed(field).alias(field.name) for field in declared])
@@ -68,10 +65,10 @@ def _typed(field: StructField) -> Column:
         return F.nullif(value, F.lit(""))
     if field.dataType == DoubleType():
         return nan_to_null(value)
-    if field.dataType == IntegerType():
-        whole = value.try_cast("int")
+    if isinstance(field.dataType, IntegralType):
+        whole = F.regexp_replace(value, r"\.0$", "").try_cast(field.dataType)
         misfit = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), value))
-        return F.when(whole.eqNullSafe(nan_to_null(value)), whole).otherwise(misfit)
+        return F.when(~value.isin("", "NaN"), F.coalesce(whole, misfit))
     return value
 
 

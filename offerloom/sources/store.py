@@ -12,7 +12,6 @@ Nothing is ever overwritten or deleted.
 import json
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from offerloom.runtime import materialise, new_run_folder, table_of
 from offerloom.sources.files import Files
 
 SCHEMA_FILE = "_schema.json"
-MAX_CHANGE_SETS = 16
+MAX_CHANGE_SETS = 100
 
 # Standard CSV, in which quotes, backslashes, line breaks and padding all survive.
 CSV_OPTIONS = {
@@ -74,13 +73,11 @@ class StoredTable:
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"No table is stored at {self.folder}")
-        full, *change_sets = [self._load(folder) for folder in folders]
+        full, change_sets = self._load(folders[0]), folders[1:]
         if not change_sets:
             return full
-        keys = self._description(folders[-1])["keys"]
-        numbered = [rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(change_sets)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        latest = first_row(changes, keys, [F.desc("_order")]) if len(numbered) > 1 else changes
+        changes, keys = self._load(*change_sets), self._description(folders[-1])["keys"]
+        latest = first_row(changes, keys, [F.desc("_order")]) if len(change_sets) > 1 else changes
         return (
             full.join(changes, keys, "left_anti")
             .select(full.columns)
@@ -107,7 +104,7 @@ class StoredTable:
         if n_folders == 0:
             self._commit(rows.where(~removed), "full", self.partition_by)
             return
-        self._commit(rows.withColumn("_removed", removed), "changes")
+        self._commit(rows.withColumns({"_removed": removed, "_order": F.lit(n_folders)}), "changes")
         if n_folders >= MAX_CHANGE_SETS:
             self.replace(self.read())
 
@@ -140,11 +137,11 @@ class StoredTable:
     def _description(self, folder: str) -> dict:
         return json.loads(self._files.read_text(f"{folder}/{SCHEMA_FILE}"))
 
-    def _load(self, folder: str) -> DataFrame:
-        description = self._description(folder)
+    def _load(self, *folders: str) -> DataFrame:
+        description = self._description(folders[-1])
         schema = StructType.fromJson(description["schema"])
         options = CSV_OPTIONS if description["format"] == "csv" else {}
-        rows = self.spark.read.load(folder, description["format"], schema, **options)
+        rows = self.spark.read.load(list(folders), description["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
 

@@ -21,7 +21,10 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     path = f"{input_dir}/{name}.parquet"
     if Files(spark).exists(path):
         return without_nan(spark.read.parquet(path))
-    return without_nan(StoredTable(spark, f"{input_dir}/{name}").read())
+    stored = StoredTable(spark, f"{input_dir}/{name}")
+    if not stored.exists():
+        raise FileNotFoundError(f"{input_dir} has neither {name}.parquet nor a stored {name}")
+    return without_nan(stored.read())
 
 
 def stream_table(

@@ -1,5 +1,9 @@
 """Dropping double bookings from the CRM stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from offerloom.operators.duplicates import event_fingerprint
@@ -14,10 +18,14 @@ def write_clean_log(events: DataFrame, folder: str, settings: StreamSettings) ->
     A repeat may come months later, so no watermark can bound the state. It is kept to sixteen
     bytes per event instead.
     """
-    firsts = (
-        events.withColumn("event", event_fingerprint(events))
-        .dropDuplicates(["event"])
-        .select("interaction_id", *EVENT_COLUMNS)
-    )
+    bookings = events.select("interaction_id", *EVENT_COLUMNS, event_fingerprint())
+    thinned = bookings.mapInArrow(_drop_repeats_within_batches, bookings.schema)
+    firsts = thinned.dropDuplicates(["event"]).drop("event")
     run(firsts.writeStream.format("parquet").option("path", folder), folder, settings)
     return events.sparkSession.read.schema(firsts.schema).parquet(folder)
+
+
+def _drop_repeats_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark shuffles a stream before deduplicating it, so a flood of copies would hit one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["event"]), batch["event"]))

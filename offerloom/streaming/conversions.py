@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.evaluation.attribution import adoption_days, distinct_offers, with_adoption
+from offerloom.evaluation.attribution import distinct_offers, with_adoption
 from offerloom.operators.joins import broadcast_if_small
-from offerloom.operators.ratings import PAIR
+from offerloom.operators.ratings import PAIR, adoption_days
 from offerloom.runtime import materialise, run_together
 from offerloom.settings import StreamSettings
 from offerloom.sources.store import Store

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.evaluation.attribution import adoption_days
 from offerloom.operators.ranking import top_n
-from offerloom.operators.ratings import PAIR
+from offerloom.operators.ratings import PAIR, adoption_days
 from offerloom.recommenders.routing import HAND_OVERS
 from offerloom.runtime import materialise
 from offerloom.settings import StreamSettings

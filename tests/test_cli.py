@@ -16,7 +16,10 @@ def test_overrides_win_over_the_file_and_the_file_over_the_defaults(tmp_path):
     assert (settings.nmf.seed, settings.nmf.n_factors) == (1, DEFAULTS.nmf.n_factors)
 
 
-@pytest.mark.parametrize("override", ["svd.rank=3", "tuning.seed=1", "svd=3", 'svd.seed="one"'])
+@pytest.mark.parametrize(
+    "override",
+    ["svd.rank=3", "tuning.seed=1", "svd=3", 'svd.seed="one"', "svd.seed=one", "svd.n_factors=0"],
+)
 def test_a_mistyped_setting_is_refused_before_spark_starts(override, capsys):
     with pytest.raises(SystemExit):
         cli.main(["build_ratings", "--input", "in", "--output", "out", "--set", override])

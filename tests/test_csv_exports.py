@@ -55,7 +55,7 @@ def test_every_value_survives_but_empty_text_and_nan(spark, tmp_path):
 
 
 def test_columns_are_found_by_name_and_whole_numbers_may_end_in_zero(spark, tmp_path):
-    line = "x,2025-01-01 00:00:00,,,,4.0,,,2025-01-01,active,7,007,1"
+    line = "x,2025-01-01 00:00:00,,,,4.0,,,2025-01-01,active,7.0,007,1"
     path = _log_csv(tmp_path, line, line_end="\r\n")
     expected = arrow_table(LOG, [event(1, "007", 7, "active", satisfaction_score=4)])
     assert_rows(read_export(spark, path, LOG), expected)
