@@ -143,7 +143,7 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
 
 
 def _blank_embedding(settings: NeuralSettings) -> Column:
-    return F.array_repeat(F.lit(0.0), 2 * settings.embedding_size)
+    return F.array_repeat(F.lit(0.0).cast("float"), 2 * settings.embedding_size)
 
 
 def _initial_state(split: DataFrame, n_shards: int, settings: NeuralSettings) -> DataFrame:
@@ -178,7 +178,7 @@ def _train_shard(
         owners, slots = baskets.owners, network.slots(baskets.products)
         targets = rating_to_unit(baskets.values)
         held_out = to_numpy(pc.list_flatten(batch["held_out"]))
-        embeddings = to_matrix(batch["embedding"]).copy()
+        embeddings = to_matrix(batch["embedding"]).astype(np.float64)
         before = cross_entropy(start.logits(embeddings[owners], slots), targets)
         counts += np.bincount(held_out, minlength=2)
         losses += np.bincount(held_out, before, minlength=2)

@@ -1,14 +1,14 @@
 """Joins that check sizes before they broadcast, and split hot keys before they shuffle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import every_bucket, hash_bucket
-from offerloom.runtime import task_count
+from offerloom.runtime import materialise, task_count
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -29,11 +29,23 @@ def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and marked for broadcast if it is small; else left to be shuffled."""
+    """``frame`` marked for broadcast if it is small; else materialised, to be shuffled.
+
+    Adaptive execution splits the hot keys of a shuffled join only if nothing lies between the
+    shuffles and the join, which materialising ensures.
+    """
     rows = collect_if_small(frame)
-    if rows is None:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    return materialise(frame) if rows is None else _for_broadcast(rows, frame)
+
+
+def lookup_in(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """A function ``(rows, salt_by)`` that joins rows to ``lookup``: broadcast, or else salted."""
+    small = collect_if_small(lookup)
+    if small is None:
+        stored = materialise(lookup)
+        return lambda rows, salt_by: salted_join(rows, stored, keys, salt_by)
+    shared = _for_broadcast(small, lookup)
+    return lambda rows, _: rows.join(shared, list(keys))
 
 
 def salted_join(
@@ -81,3 +93,7 @@ def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
         .join(pages.withColumn("_shard", every_bucket(n_shards)), ["_shard", "_page"])
         .drop("_shard", "_page")
     )
+
+
+def _for_broadcast(rows: pa.Table, source: DataFrame) -> DataFrame:
+    return F.broadcast(source.sparkSession.createDataFrame(rows, source.schema))

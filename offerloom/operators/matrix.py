@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import or_zero, total
 from offerloom.operators.joins import collect_if_small
+from offerloom.runtime import spread
 from offerloom.sources.validation import InvalidInput
 
 MAX_MATRIX_COLUMNS = 10_000
@@ -25,7 +26,7 @@ def wide_matrix(ratings: DataFrame, product_ids: list[int]) -> DataFrame:
 
     Ratings are shuffled while they are narrow, and widened afterwards.
     """
-    pivoted = ratings.repartition("sme_id").groupBy("sme_id").pivot("product_id", product_ids)
+    pivoted = spread(ratings, "sme_id").groupBy("sme_id").pivot("product_id", product_ids)
     cells = [f"coalesce(`{product}`, 0d) AS `{product}`" for product in product_ids]
     return pivoted.avg("rating").selectExpr("sme_id", *cells)
 

@@ -4,13 +4,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerloom.functions.hashing import every_bucket, hash_bucket
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import lookup_in
 from offerloom.runtime import spread
 
 TILE_ROWS = 16_384
@@ -41,14 +41,13 @@ def apply_to_tiles(
         for name, side in sides.items()
     ]
     counted = tagged[0].unionByName(tagged[1]).groupBy("bucket").agg(*n_shards)
-    layout = broadcast_if_small(counted.where((F.col("n_left") > 0) & (F.col("n_right") > 0)))
+    with_shard_counts = lookup_in(counted.where("n_left > 0 AND n_right > 0"), ["bucket"])
 
-    def tiled(own: str, other: str):
-        tile = ["bucket", "left_shard", "right_shard"]
+    def tiled(own: str, other: str) -> GroupedData:
+        side, tile = sides[own], ["bucket", "left_shard", "right_shard"]
         rows = (
-            sides[own]
-            .rows.join(layout, "bucket")
-            .withColumn(f"{own}_shard", hash_bucket(sides[own].id_column, F.col(f"n_{own}")))
+            with_shard_counts(side.rows, side.id_column)
+            .withColumn(f"{own}_shard", hash_bucket(side.id_column, F.col(f"n_{own}")))
             .withColumn(f"{other}_shard", every_bucket(F.col(f"n_{other}")))
             .drop("n_left", "n_right")
         )

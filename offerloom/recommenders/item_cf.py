@@ -22,6 +22,7 @@ from offerloom.operators.joins import broadcast_if_small
 from offerloom.operators.ranking import top_n
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.scoring import rank_products
+from offerloom.runtime import spread
 
 PRODUCT_PAIR = ["product_id", "other_product_id"]
 
@@ -114,7 +115,7 @@ def explain(pairs: DataFrame, baskets: DataFrame, similarities: DataFrame, n: in
 def _closest_held(
     pairs: DataFrame, baskets: DataFrame, similarities: DataFrame, n: int
 ) -> DataFrame:
-    held = pairs.select(PAIR).join(baskets, "sme_id").repartition("sme_id")
+    held = spread(pairs.select(PAIR), "sme_id").join(baskets, "sme_id")
     evidence = (
         held.select(*PAIR, basket_entries("other_product_id"))
         .join(broadcast_if_small(similarities), PRODUCT_PAIR, "left")

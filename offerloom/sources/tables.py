@@ -37,5 +37,8 @@ def stream_table(
         raise FileNotFoundError(f"Nothing to stream at {path}")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = path if files.is_folder(path) else f"{input_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.option("maxFilesPerTrigger", settings.files_per_batch)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=settings.files_per_batch, maxFileAge="36500d"
+    )
     return without_nan(reader.schema(declared_schema(name)).parquet(source))

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is ordered, cut, stopped and replayed."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -27,13 +28,15 @@ FILE_BY_FILE = DEFAULTS.updated(streams={"files_per_batch": 1})
 
 
 def _deliver_half(source: str, folder: Path, name: str) -> None:
-    """Add the next half of a table, in random order, to the folder that is streamed."""
+    """Add the next random half of a table to the streamed folder; the second looks years old."""
     target = folder / f"{name}.parquet"
     target.mkdir(exist_ok=True)
     half = len(list(target.iterdir()))
     table = pq.read_table(f"{source}/{name}.parquet")
     rows = np.random.default_rng(10).permutation(table.num_rows)[half::2]
     pq.write_table(table.take(rows), target / f"{half}.parquet")
+    if half:
+        os.utime(target / f"{half}.parquet", (1e9, 1e9))
 
 
 @pytest.mark.parametrize("name", ARRIVALS)
