@@ -11,11 +11,6 @@ MAX_RATING = 5.0
 SCORE_DECIMALS = 9
 
 
-def nan_to_null(value: Column) -> Column:
-    """Read NaN as a missing value."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def without_negative_zero(value: Column) -> Column:
     """Turn -0.0 into 0.0. The two are equal, but differ once written as text."""
     return value + 0.0

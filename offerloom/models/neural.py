@@ -9,6 +9,8 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import count, islice
+from operator import attrgetter
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -119,27 +121,34 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
         raise InvalidInput("There are no training ratings to learn from")
     if not data.can_share(2 * settings.embedding_size):
         raise InvalidInput("The product embeddings are too large to share; lower embedding_size")
+
+    history = []
+    for model, loss in islice(_passes(split, data, settings), settings.max_passes):
+        history.append(loss)
+        best = min(history, key=attrgetter("validation_loss"))
+        if loss is best:
+            best_model = model
+        elif loss.pass_no - best.pass_no >= settings.patience:
+            break
+    return best_model, history
+
+
+def _passes(
+    split: DataFrame, data: TrainingSet, settings: NeuralSettings
+) -> Iterator[tuple[NeuralModel, PassLoss]]:
+    """The model after each pass, and its losses. One scan measures a pass and trains the next."""
     network = Network.initial(settings, data.product_ids, rating_to_unit(data.means[0]))
     state = _initial_state(split, data.n_shards, settings)
-
-    history, best, best_loss = [], None, None
-    # A scan measures the outcome of the pass before while it trains the next.
-    for n_done in range(settings.max_passes + 1):
+    for n_done in count():
         scan = partial(_train_shard, start=network, pass_no=n_done + 1)
         trained = materialise(state.mapInArrow(scan, state.schema))
-        sums = sum_of_batches(trained.select("report").dropna(), data.n_shards, _add_reports)
-        n_train, n_test, train_loss, test_loss = map(float, sums[:4])
+        report = sum_of_batches(trained.select("report").dropna(), data.n_shards, _add_reports)
+        (n_train, n_test, train_loss, test_loss), weights = report[:4].tolist(), report[4:]
         if n_done:
+            known = state.where(F.array_contains("held_out", False)).select("sme_id", "embedding")
             validation = test_loss / n_test if n_test else train_loss / n_train
-            history.append(PassLoss(n_done, train_loss / n_train, validation))
-            if best is None or validation < best_loss.validation_loss:
-                known = state.where(F.array_contains("held_out", False))
-                best = NeuralModel(network, known.select("sme_id", "embedding"))
-                best_loss = history[-1]
-            elif n_done - best_loss.pass_no >= settings.patience:
-                break
-        network, state = network.with_weights(sums[4:] / n_train), trained.where(F.isnull("report"))
-    return best, history
+            yield NeuralModel(network, known), PassLoss(n_done, train_loss / n_train, validation)
+        network, state = network.with_weights(weights / n_train), trained.where(F.isnull("report"))
 
 
 def _blank_embedding(settings: NeuralSettings) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import MAX_DENSE_COLUMNS, SparseRows, chunks, to_numpy
 from offerloom.functions.numeric import total
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import has_few_rows, salted_join
 from offerloom.runtime import task_count
 
 
@@ -58,9 +58,12 @@ def is_new_product() -> Column:
 def with_neighbour_baskets(neighbours: DataFrame, baskets: DataFrame, asker: str) -> DataFrame:
     """Attach the basket of each ``neighbour_id``; neighbours without one drop out.
 
-    Ties go to low ids, so a few SMEs are neighbours of very many, and the join is salted.
+    A small batch of neighbours is sent to the baskets. Otherwise the join is salted: ties go to
+    low ids, so a few SMEs are neighbours of very many.
     """
     theirs = baskets.select(F.col("sme_id").alias("neighbour_id"), "products", "ratings")
+    if has_few_rows(neighbours):
+        return F.broadcast(neighbours).join(theirs, "neighbour_id")
     return salted_join(neighbours, theirs, ["neighbour_id"], salt_by=asker)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import broadcast_if_small, narrowed_to
 from offerloom.operators.ratings import PAIR, adoption_events
 from offerloom.sources.schemas import EVENT_COLUMNS
 
@@ -24,13 +24,12 @@ def with_merge_action(incoming: DataFrame, log: DataFrame) -> DataFrame:
     logged = log.select("interaction_id", "recorded_at", F.struct(*EVENT_COLUMNS).alias("logged"))
     action = F.when(F.isnull("logged"), "inserted")
     action = action.when(F.col("logged") == F.struct(*EVENT_COLUMNS), UNCHANGED)
-    # Narrowing the log to the incoming ids first spares it the shuffle when the drop is small.
-    ids = broadcast_if_small(incoming.select("interaction_id"))
-    matched = logged.join(ids, "interaction_id", "left_semi")
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    matched = narrowed_to(logged, incoming.select("interaction_id"))
     return incoming.join(matched, "interaction_id", "left").select(
         "interaction_id",
         *EVENT_COLUMNS,
-        F.coalesce("recorded_at", F.localtimestamp()).alias("recorded_at"),
+        F.coalesce("recorded_at", now).alias("recorded_at"),
         action.otherwise("updated").alias("merge_action"),
     )
 

@@ -38,6 +38,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return materialise(frame) if rows is None else _for_broadcast(rows, frame)
 
 
+def has_few_rows(frame: DataFrame) -> bool:
+    """Whether a table of narrow rows may be broadcast; no more of it is read than that takes."""
+    return frame.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``table`` that have one of ``keys``; a few keys spare it the shuffle."""
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
 def lookup_in(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
     """A function ``(rows, salt_by)`` that joins rows to ``lookup``: broadcast, or else salted."""
     small = collect_if_small(lookup)

@@ -64,6 +64,11 @@ def latest_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_ratings(log: DataFrame) -> DataFrame:
+    """One rating per SME and product: that of its latest event."""
+    return latest_outcomes(log).select(*PAIR, F.col("latest_rating").alias("rating"))
+
+
 def liked(ratings: DataFrame) -> DataFrame:
     """The ratings good enough to call the product relevant to the SME."""
     return ratings.where(F.col("rating") >= LIKED_FROM)

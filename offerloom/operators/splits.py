@@ -1,5 +1,7 @@
 """Reproducible train/test splits and folds. None depends on row order or partitioning."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from offerloom.operators.joins import broadcast_if_small
 from offerloom.operators.quantiles import rows_at_positions
 from offerloom.operators.ranking import Order
 from offerloom.operators.ratings import PAIR
+from offerloom.runtime import task_count
 
 TRAIN = "train"
 TEST = "test"
@@ -27,11 +30,13 @@ def stratified_split(ratings: DataFrame, test_share: float) -> DataFrame:
     """
     drawn = ratings.withColumn("ticket", ticket(*PAIR))
     order = ["ticket", "sme_id"]
+    # Enough buckets that the one to be sorted is no more than a task's share of the ratings.
+    n_digits = max(2, math.ceil(math.log(task_count(ratings.sparkSession), 16)))
     last_test_rows = rows_at_positions(
         drawn,
         "product_id",
         order,
-        bucket=F.substring("ticket", 1, 3),
+        bucket=F.substring("ticket", 1, n_digits),
         positions=lambda n: F.array(F.ceil(n * exact(test_share)).cast("long")),
     )
     cutoffs = last_test_rows.select("product_id", F.struct(*order).alias("cutoff"))

@@ -130,7 +130,7 @@ def business_impact_summary(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn the hybrid's lift into extra conversions and fee revenue, and write that as JSON."""
-    n_smes = sme_count(Portfolio(spark, input_dir).registry)
+    n_smes = sme_count(Portfolio(spark, input_dir, settings).registry)
     gains = lift_over_popularity(spark, input_dir, settings)
     summary = impact.business_impact(gains, n_smes, settings.business)
     return Store(spark, output_dir).export("business_impact", summary, "json")
@@ -143,7 +143,7 @@ def revenue_opportunity(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rank products by the yearly revenue of the extra conversions, and write that as CSV."""
-    portfolio, store = Portfolio(spark, input_dir), Store(spark, output_dir)
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
     summary = business_impact_summary(spark, input_dir, store.folder, settings)
     ranked = impact.revenue_by_product(summary, portfolio.table(ECONOMICS), portfolio.catalogue)
     return store.export("revenue_opportunity", ranked, "csv")
@@ -242,7 +242,7 @@ def cold_start_backtest(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test the cold-start recommender on the newest SMEs against what they adopted, by sector."""
-    portfolio = Portfolio(spark, input_dir)
+    portfolio = Portfolio(spark, input_dir, settings)
     features, ratings = run_together(lambda: portfolio.features, lambda: portfolio.ratings)
     n_neighbours = settings.cold_start.n_neighbours
     return backtests.cold_start_backtest(features, ratings, n_neighbours, SHORT_LIST)

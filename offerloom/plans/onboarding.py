@@ -11,7 +11,6 @@ from offerloom.runtime import run_together
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.schemas import REQUESTS
 
-N_RECOMMENDED = 5
 N_WEIGHTED = 3
 
 # The approximate search skips cells that lie beyond this share of the exact search radius.
@@ -21,11 +20,11 @@ APPROXIMATE_RADIUS_SHARE = 0.5
 def cold_start_recommendations(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recommend five products to each newcomer from the SMEs with the closest profiles."""
+    """Recommend products to each newcomer from the SMEs with the closest profiles."""
     portfolio = Portfolio(spark, input_dir, settings)
     look_alikes, baskets = run_together(lambda: portfolio.look_alikes, lambda: portfolio.baskets)
     scores = look_alikes.score_requests(onboarding_answers(portfolio.table(REQUESTS)), baskets)
-    return top_products(scores, N_RECOMMENDED, ["request_id"]).select(
+    return top_products(scores, settings.lists.n_recommended, ["request_id"]).select(
         "request_id", "rank", "product_id", "score", "confidence", "n_similar"
     )
 

@@ -14,7 +14,7 @@ from offerloom.operators.catalogue import product_range
 from offerloom.operators.encoding import FeatureEncoder
 from offerloom.operators.features import MODEL_COLUMNS, first_profiles, sme_features
 from offerloom.operators.ranking import top_products
-from offerloom.operators.ratings import best_ratings
+from offerloom.operators.ratings import best_ratings, latest_ratings
 from offerloom.operators.splits import stratified_split
 from offerloom.recommenders import blend, hybrid, item_cf, popularity, user_cf
 from offerloom.recommenders.cold_start import LookAlikes
@@ -88,15 +88,20 @@ class Portfolio:
     def look_alikes(self) -> LookAlikes:
         return LookAlikes.fit(self.encoder, self.features, self.settings.cold_start.n_neighbours)
 
+    @once
+    def lazy_ratings(self) -> DataFrame:
+        """All ratings, for a single use: every use scans the log."""
+        return (latest_ratings if self.settings.ratings.use_latest else best_ratings)(self.log)
+
     @once
     def ratings(self) -> DataFrame:
         """All ratings, materialised, so that the log is scanned once per job."""
-        return materialise(best_ratings(self.log))
+        return materialise(self.lazy_ratings)
 
     @once
     def baskets(self) -> DataFrame:
         """All ratings by SME, materialised, for jobs that need them in no other form."""
-        return materialise(baskets_of(best_ratings(self.log)))
+        return materialise(baskets_of(self.lazy_ratings))
 
     @once
     def products(self) -> DataFrame:
@@ -125,7 +130,7 @@ class Recommenders:
     ):
         self.portfolio = portfolio
         self.settings = portfolio.settings
-        self.ratings = best_ratings(portfolio.log) if ratings is None else ratings
+        self.ratings = portfolio.lazy_ratings if ratings is None else ratings
         self._audience = audience
 
     @once
@@ -179,7 +184,7 @@ class Recommenders:
         return item_cf.recommend(self._served(self.baskets), self.similarities, n_neighbours, n)
 
     def by_hybrid(self, n: int) -> DataFrame:
-        return hybrid.recommend(self.hybrid_scores(), n)
+        return hybrid.recommend(self.hybrid_scores(), n, self.settings.lists.exclude_held)
 
     def by_blend(self, n: int) -> DataFrame:
         portfolio, settings, catalogue = self.portfolio, self.settings, self.portfolio.catalogue

@@ -32,19 +32,27 @@ def build_sme_features(
     return Store(spark, output_dir).write("sme_view", view).select(features.MODEL_COLUMNS)
 
 
-def build_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_ratings(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Store one rating per SME and product, the input of every recommender."""
-    derived = ratings.best_ratings(read_table(spark, input_dir, LOG))
+    derived = Portfolio(spark, input_dir, settings).lazy_ratings
     stored = Store(spark, output_dir).write("ratings", derived)
     logger.info("Built the ratings: %s", ratings.rating_counts(stored).first().asDict())
     return stored
 
 
 def build_user_item_matrix(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the ratings as an SME-by-product matrix with zeros for products not adopted."""
-    portfolio = Portfolio(spark, input_dir)
+    portfolio = Portfolio(spark, input_dir, settings)
     wide = matrix.wide_matrix(portfolio.ratings, matrix.matrix_columns(portfolio.products))
     stored = Store(spark, output_dir).write("user_item_matrix", wide)
     logger.info("Built the matrix: %s", matrix.matrix_shape(stored).first().asDict())
@@ -152,7 +160,7 @@ def stratified_split(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Make the reproducible split, stratified by product, that all model evaluations share."""
-    all_ratings = Portfolio(spark, input_dir).ratings
+    all_ratings = Portfolio(spark, input_dir, settings).ratings
     return splits.stratified_split(all_ratings, settings.evaluation.test_share)
 
 
@@ -165,7 +173,7 @@ def per_sme_holdout(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hold out a random share of each SME's ratings, keeping every SME in the training set."""
-    all_ratings = ratings.best_ratings(read_table(spark, input_dir, LOG))
+    all_ratings = Portfolio(spark, input_dir, settings).lazy_ratings
     options = settings.evaluation
     return splits.random_holdout(all_ratings, options.test_share, options.seed)
 

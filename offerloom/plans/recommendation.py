@@ -11,23 +11,26 @@ from offerloom.recommenders import eligibility, hybrid, item_cf, popularity, use
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.store import Store
 
-N_RECOMMENDED = 5
 N_REPORTED = 3
 N_CITED_PRODUCTS = 2
 
 
-def popularity_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Offer every SME the five most popular products that it does not hold yet."""
-    portfolio = Portfolio(spark, input_dir)
+def popularity_recommendations(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Offer every SME the most popular products that it does not hold yet."""
+    portfolio = Portfolio(spark, input_dir, settings)
     smes = with_registered(baskets_of(portfolio.ratings), portfolio.registry)
-    return popularity.recommend(smes, popularity.product_chart(portfolio.ratings), N_RECOMMENDED)
+    chart = popularity.product_chart(portfolio.ratings)
+    return popularity.recommend(smes, chart, settings.lists.n_recommended)
 
 
 def user_cf_recommendations(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recommend five new products to every SME from the ratings of the SMEs most like it."""
-    ranked = Recommenders(Portfolio(spark, input_dir, settings)).by_neighbours(N_RECOMMENDED)
+    """Recommend new products to every SME from the ratings of the SMEs most like it."""
+    models = Recommenders(Portfolio(spark, input_dir, settings))
+    ranked = models.by_neighbours(settings.lists.n_recommended)
     return ranked.select("sme_id", "rank", "product_id", "score", "n_similar")
 
 
@@ -35,7 +38,8 @@ def user_cf_explanations(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain each neighbour-based recommendation by how similar SMEs rated the product."""
-    ranked = Recommenders(Portfolio(spark, input_dir, settings)).by_neighbours(N_RECOMMENDED)
+    models = Recommenders(Portfolio(spark, input_dir, settings))
+    ranked = models.by_neighbours(settings.lists.n_recommended)
     return ranked.select(
         *PAIR,
         user_cf.sector_phrase().alias("sector"),
@@ -48,8 +52,9 @@ def user_cf_explanations(
 def item_cf_recommendations(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recommend five new products to every SME from their similarity to those it holds."""
-    return Recommenders(Portfolio(spark, input_dir, settings)).by_items(N_RECOMMENDED)
+    """Recommend new products to every SME from their similarity to those it holds."""
+    models = Recommenders(Portfolio(spark, input_dir, settings))
+    return models.by_items(settings.lists.n_recommended)
 
 
 def item_cf_drivers(
@@ -57,7 +62,7 @@ def item_cf_drivers(
 ) -> DataFrame:
     """Explain each item-based recommendation by the two held products most like it."""
     models = Recommenders(Portfolio(spark, input_dir, settings))
-    ranked = models.by_items(N_RECOMMENDED)
+    ranked = models.by_items(settings.lists.n_recommended)
     return item_cf.explain(ranked, models.baskets, models.similarities, N_CITED_PRODUCTS)
 
 
@@ -75,8 +80,9 @@ def hybrid_recommendations(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store five products per SME, ranked by neighbour prediction, eligibility and default risk."""
-    ranked = Recommenders(Portfolio(spark, input_dir, settings)).by_hybrid(N_RECOMMENDED)
+    """Store each SME's best products by neighbour prediction, eligibility and default risk."""
+    models = Recommenders(Portfolio(spark, input_dir, settings))
+    ranked = models.by_hybrid(settings.lists.n_recommended)
     explained = ranked.withColumn("explanation", hybrid.explanation())
     return Store(spark, output_dir).write("hybrid_recommendations", explained).drop("explanation")
 
@@ -109,9 +115,9 @@ def risk_adjustment_effect(
 def three_signal_blend(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank five new products per SME by collaborative, latent-factor and content signals.
+    """Rank new products per SME by collaborative, latent-factor and content signals.
 
     Products that do not suit the SME's credit score, revenue or sector are scaled down.
     """
     portfolio = Portfolio(spark, input_dir, settings)
-    return Recommenders(portfolio, portfolio.ratings).by_blend(N_RECOMMENDED)
+    return Recommenders(portfolio, portfolio.ratings).by_blend(settings.lists.n_recommended)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from offerloom.operators.baskets import baskets_of, is_new_product, with_registered
 from offerloom.operators.encoding import onboarding_answers
 from offerloom.operators.ranking import top_products
-from offerloom.operators.ratings import best_ratings
 from offerloom.plans.portfolio import Portfolio, Recommenders
-from offerloom.recommenders import popularity, routing
+from offerloom.recommenders import hybrid, popularity, routing
 from offerloom.recommenders.serving import answer_requests
 from offerloom.runtime import materialise, run_together
 from offerloom.settings import DEFAULTS, Settings
@@ -56,8 +55,8 @@ def serving_mode_routing(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide from the length of its history which recommender serves each SME."""
-    portfolio = Portfolio(spark, input_dir)
-    smes = with_registered(baskets_of(best_ratings(portfolio.log)), portfolio.registry)
+    portfolio = Portfolio(spark, input_dir, settings)
+    smes = with_registered(baskets_of(portfolio.lazy_ratings), portfolio.registry)
     modes = routing.serving_modes(smes, settings.cold_start.min_confidence)
     return modes.select("sme_id", "n_products", "serving_mode", "confidence")
 
@@ -83,7 +82,7 @@ def routed_recommendations(
     unserved = smes.join(personal, "sme_id", "left_anti")
     chart = popularity.product_chart(portfolio.ratings)
     best_sellers = popularity.recommend(unserved, chart, N_OFFERS)
-    fallback = routing.as_offers(best_sellers.withColumn("score", F.lit(None)), routing.POPULARITY)
+    fallback = routing.as_offers(best_sellers, routing.POPULARITY, score=None)
     return Store(spark, output_dir).write("offers", personal.unionByName(fallback))
 
 
@@ -93,10 +92,10 @@ def _in_mode(smes: DataFrame, *modes: str) -> DataFrame:
 
 def _offers_from_history(portfolio: Portfolio, smes: DataFrame) -> DataFrame:
     models = Recommenders(portfolio, portfolio.ratings, _in_mode(smes, routing.HYBRID, routing.CF))
-    blended = models.hybrid_scores(_in_mode(smes, routing.HYBRID)).where(~F.col("is_held"))
+    blended = models.hybrid_scores(_in_mode(smes, routing.HYBRID))
     predicted = models.neighbour_scores.join(_in_mode(smes, routing.CF), "sme_id", "left_semi")
-    by_hybrid = top_products(blended.withColumnRenamed("final_score", "score"), N_OFFERS)
-    return routing.as_offers(by_hybrid, routing.HYBRID).unionByName(
+    by_hybrid = hybrid.recommend(blended, N_OFFERS, exclude_held=True)
+    return routing.as_offers(by_hybrid, routing.HYBRID, "final_score").unionByName(
         routing.as_offers(top_products(predicted, N_OFFERS), routing.CF)
     )
 

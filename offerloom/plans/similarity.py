@@ -12,9 +12,7 @@ from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.schemas import FEEDBACK
 from offerloom.sources.store import Store
 
-N_SIMILAR_SMES = 10
 N_PEERS = 5
-N_ASSOCIATIONS = 5
 
 
 def similar_smes(
@@ -23,11 +21,12 @@ def similar_smes(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store each SME's ten most similar SMEs by ratings, with a bonus for sharing a sector.
+    """Store each SME's most similar SMEs by ratings, with a bonus for sharing a sector.
 
     Files are sorted by ``sme_id``, so that a lookup reads one row group of each.
     """
-    neighbours = Recommenders(Portfolio(spark, input_dir, settings)).neighbours(N_SIMILAR_SMES)
+    models = Recommenders(Portfolio(spark, input_dir, settings))
+    neighbours = models.neighbours(settings.lists.n_similar_smes)
     ordered = neighbours.sortWithinPartitions("sme_id", "rank")
     return Store(spark, output_dir).write("similar_smes", ordered)
 
@@ -35,9 +34,9 @@ def similar_smes(
 def approx_similar_smes(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find ten near-best peers of every SME, for portfolios too large for the exact search."""
-    approximate = settings.updated(user_cf={"approximate": True})
-    return Recommenders(Portfolio(spark, input_dir, approximate)).neighbours(N_SIMILAR_SMES)
+    """Find near-best peers of every SME, for portfolios too large for the exact search."""
+    portfolio = Portfolio(spark, input_dir, settings.updated(user_cf={"approximate": True}))
+    return Recommenders(portfolio).neighbours(settings.lists.n_similar_smes)
 
 
 def neighbour_profiles(
@@ -49,9 +48,11 @@ def neighbour_profiles(
     return user_cf.with_neighbour_profiles(peers, portfolio.profiles)
 
 
-def fold_in_similar_smes(spark: SparkSession, input_dir: str) -> DataFrame:
+def fold_in_similar_smes(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find established peers for newcomers from their first explicit ratings, without refitting."""
-    portfolio = Portfolio(spark, input_dir)
+    portfolio = Portfolio(spark, input_dir, settings)
     first_ratings = newcomer_ratings(portfolio.table(FEEDBACK), portfolio.ratings)
     newcomers, established = run_together(
         lambda: with_taste(baskets_of(first_ratings)),
@@ -60,13 +61,18 @@ def fold_in_similar_smes(spark: SparkSession, input_dir: str) -> DataFrame:
     return nearest_by_ratings(newcomers, established, N_PEERS)
 
 
-def item_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_similarity(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compute the full product similarity matrix from ratings centred on each SME's mean."""
-    portfolio = Portfolio(spark, input_dir)
+    portfolio = Portfolio(spark, input_dir, settings)
     similarities = item_cf.product_similarities(baskets_of(portfolio.ratings))
     return item_cf.similarity_matrix(similarities, portfolio.products)
 
 
-def product_associations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each product's five most similar products and how often they are adopted with it."""
-    return item_cf.associations(item_similarity(spark, input_dir), N_ASSOCIATIONS)
+def product_associations(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List each product's most similar products and how often they are adopted with it."""
+    matrix = item_similarity(spark, input_dir, settings)
+    return item_cf.associations(matrix, settings.lists.n_associations)

@@ -18,6 +18,7 @@ from offerloom.models.neural import NEURAL, fit_neural
 from offerloom.models.projection import principal_plane
 from offerloom.models.rating_model import BASELINE, NMF, SVD, RatingModel
 from offerloom.models.registry import CHALLENGER, CHAMPION, ModelRegistry, Run
+from offerloom.operators.baskets import baskets_of
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.splits import TEST, TRAIN, side
 from offerloom.plans.portfolio import Portfolio
@@ -30,8 +31,6 @@ from offerloom.sources.validation import InvalidInput
 
 logger = logging.getLogger(__name__)
 
-N_RECOMMENDED = 5
-
 
 class _Candidate(NamedTuple):
     fit: Callable[[DataFrame], RatingModel]
@@ -48,7 +47,7 @@ def train_and_register(
 
     With ``registry.register`` off, the job stops after the cross-validation.
     """
-    portfolio, options = Portfolio(spark, input_dir), settings.registry
+    portfolio, options = Portfolio(spark, input_dir, settings), settings.registry
     registry = ModelRegistry(Store(spark, output_dir))
     candidates = _candidates(settings)
     validate = partial(_validation_run, portfolio.ratings, settings.evaluation.n_folds)
@@ -82,7 +81,7 @@ def fold_errors_by_model(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each rating model's errors fold by fold, to see how steady its lead is."""
-    ratings = Portfolio(spark, input_dir).ratings
+    ratings = Portfolio(spark, input_dir, settings).ratings
 
     def errors(name: str, candidate: _Candidate) -> DataFrame:
         folds = cross_validate(ratings, candidate.fit, settings.evaluation.n_folds)
@@ -150,7 +149,7 @@ def champion_batch_scoring(
 
     If the registry has no saved champion yet, the baseline is fitted and installed as the first.
     """
-    portfolio, store = Portfolio(spark, input_dir), Store(spark, output_dir)
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
     registry, name = ModelRegistry(store), settings.registry.model_name
     if not registry.can_load(name):
         logger.warning("%s has no saved champion; installing the baseline model", name)
@@ -165,7 +164,7 @@ def champion_batch_scoring(
 
 def bias_baseline(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the baseline model: a global mean plus a damped bias for each SME and each product."""
-    ratings = Portfolio(spark, input_dir).ratings
+    ratings = Portfolio(spark, input_dir, settings).ratings
     overall = ratings.agg(
         F.lit("global").alias("kind"),
         F.lit("all").alias("entity_id"),
@@ -180,7 +179,8 @@ def baseline_cross_validation(
 ) -> DataFrame:
     """Cross-validate the baseline model over reproducible folds."""
     fit = partial(fit_baseline, settings=settings.baseline)
-    return cross_validate(Portfolio(spark, input_dir).ratings, fit, settings.evaluation.n_folds)
+    ratings = Portfolio(spark, input_dir, settings).ratings
+    return cross_validate(ratings, fit, settings.evaluation.n_folds)
 
 
 def latent_factor_predictions(
@@ -203,7 +203,7 @@ def nonnegative_factors(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Factorise the ratings into non-negative affinities that can be read as tastes; save them."""
-    model = fit_nmf(Portfolio(spark, input_dir).ratings, settings.nmf)
+    model = fit_nmf(Portfolio(spark, input_dir, settings).ratings, settings.nmf)
     return model.save(Store(spark, output_dir).inside("nonnegative_model")).entities().drop("bias")
 
 
@@ -213,18 +213,18 @@ def factor_top_products(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Save the latent-factor model and rank the five best catalogue products for every SME."""
-    portfolio = Portfolio(spark, input_dir)
+    """Save the latent-factor model and rank the best catalogue products for every SME."""
+    portfolio = Portfolio(spark, input_dir, settings)
     model = fit_svd(portfolio.ratings, settings.baseline, settings.svd)
     saved = model.save(Store(spark, output_dir).inside("factor_model"))
-    return _with_own_rating(saved.recommend(portfolio.catalogue, N_RECOMMENDED), portfolio.ratings)
+    return _top_products(partial(saved.recommend, portfolio.catalogue), portfolio.ratings, settings)
 
 
 def latent_space_projection(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Map products into two dimensions from their factors, to see which belong together."""
-    model = fit_svd(Portfolio(spark, input_dir).ratings, settings.baseline, settings.svd)
+    model = fit_svd(Portfolio(spark, input_dir, settings).ratings, settings.baseline, settings.svd)
     return principal_plane(model.products.select("product_id", "n_ratings", "factors"))
 
 
@@ -246,7 +246,7 @@ def neural_cf_recommendations(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rank five products for every SME from the saved neural champion.
+    """Rank products for every SME from the saved neural champion.
 
     A model is trained only if the registry has none yet.
     """
@@ -254,8 +254,8 @@ def neural_cf_recommendations(
     registry = ModelRegistry(Store(spark, output_dir))
     if not registry.can_load(_neural_name(settings)):
         _train_neural(portfolio, registry)
-    ranked = registry.load(_neural_name(settings)).recommend(N_RECOMMENDED)
-    return _with_own_rating(ranked, side(portfolio.split, TRAIN))
+    model = registry.load(_neural_name(settings))
+    return _top_products(model.recommend, side(portfolio.split, TRAIN), settings)
 
 
 def _neural_name(settings: Settings) -> str:
@@ -291,6 +291,9 @@ def default_probability(
     return predicted.select("sme_id", "has_default", "default_probability")
 
 
-def _with_own_rating(ranked: DataFrame, ratings: DataFrame) -> DataFrame:
+def _top_products(recommend: Callable, ratings: DataFrame, settings: Settings) -> DataFrame:
+    """A model's lists, with the SME's ``own_rating`` beside the products that it holds."""
+    lists = settings.lists
+    ranked = recommend(lists.n_recommended, baskets_of(ratings) if lists.exclude_held else None)
     own = ratings.withColumnRenamed("rating", "own_rating")
     return ranked.join(own, PAIR, "left").select(*ranked.columns, "own_rating")

@@ -59,9 +59,10 @@ def score_products(
     )
 
 
-def recommend(scores: DataFrame, n: int) -> DataFrame:
+def recommend(scores: DataFrame, n: int, exclude_held: bool = False) -> DataFrame:
     """Each SME's ``n`` highest final scores, with their breakdown."""
-    best = top_products(scores, n, score="final_score")
+    candidates = scores.where(~F.col("is_held")) if exclude_held else scores
+    best = top_products(candidates, n, score="final_score")
     return best.select("sme_id", "rank", "product_id", *BREAKDOWN)
 
 

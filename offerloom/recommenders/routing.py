@@ -23,8 +23,7 @@ def serving_modes(smes: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def as_offers(ranked: DataFrame, served_by: str) -> DataFrame:
+def as_offers(ranked: DataFrame, served_by: str, score: str | None = "score") -> DataFrame:
     """A recommender's ranked products in the layout of the published offers."""
-    return ranked.withColumn("served_by", F.lit(served_by)).select(
-        "sme_id", "rank", "served_by", "product_id", "score"
-    )
+    details = {"served_by": F.lit(served_by), "score": F.col(score) if score else F.lit(None)}
+    return ranked.withColumns(details).select("sme_id", "rank", "served_by", "product_id", "score")

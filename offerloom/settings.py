@@ -23,6 +23,23 @@ class CatalogueSettings:
     fallback_products: tuple[tuple, ...] = STANDARD_PRODUCTS
 
 
+@dataclass(frozen=True)
+class RatingSettings:
+    """``use_latest`` rates a pair by its latest event, not its best, so that defaults show."""
+
+    use_latest: bool = False
+
+
+@dataclass(frozen=True)
+class ListSettings:
+    """List lengths. ``exclude_held`` keeps held products out of hybrid, factor and neural lists."""
+
+    n_recommended: int = 5
+    n_similar_smes: int = 10
+    n_associations: int = 5
+    exclude_held: bool = False
+
+
 @dataclass(frozen=True)
 class UserCfSettings:
     """``approximate`` trades a few of the true neighbours for a search that grows as n log n."""
@@ -140,6 +157,8 @@ class StreamSettings:
 @dataclass(frozen=True)
 class Settings:
     catalogue: CatalogueSettings = CatalogueSettings()
+    ratings: RatingSettings = RatingSettings()
+    lists: ListSettings = ListSettings()
     user_cf: UserCfSettings = UserCfSettings()
     item_cf: ItemCfSettings = ItemCfSettings()
     cold_start: ColdStartSettings = ColdStartSettings()

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from offerloom.functions.numeric import nan_to_null
 from offerloom.runtime import table_of
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import BUREAU, CATALOGUE, LOG, REGISTRY, declared_schema
 from offerloom.sources.store import CSV_OPTIONS
+from offerloom.sources.tables import without_nan
 from offerloom.sources.validation import require_columns
 
 logger = logging.getLogger(__name__)
@@ -56,18 +56,18 @@ def read_export(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     types = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     layout = StructType([StructField(c, types.get(c, StringType())) for c in header.columns])
     reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
-    return reader.csv(path, layout).select([_typed(field).alias(field.name) for field in declared])
+    rows = reader.csv(path, layout).select([_typed(field).alias(field.name) for field in declared])
+    return without_nan(rows)
 
 
 def _typed(field: StructField) -> Column:
     value = F.col(field.name)
     if field.dataType == StringType():
         return F.nullif(value, F.lit(""))
-    if field.dataType == DoubleType():
-        return nan_to_null(value)
     if isinstance(field.dataType, IntegralType):
         whole = F.regexp_replace(value, r"\.0$", "").try_cast(field.dataType)
-        misfit = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), value))
+        complaint = f"{field.name} is not a whole number: %s in %s"
+        misfit = F.raise_error(F.format_string(complaint, value, "_metadata.file_path"))
         return F.when(~value.isin("", "NaN"), F.coalesce(whole, misfit))
     return value
 

@@ -1,9 +1,9 @@
 """Reading the input tables, in batch or as file streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import nan_to_null
 from offerloom.settings import StreamSettings
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import declared_schema
@@ -13,7 +13,7 @@ from offerloom.sources.store import StoredTable
 def without_nan(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column, so that operators meet one kind of gap."""
     doubles = [name for name, kind in frame.dtypes if kind == "double"]
-    return frame.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
+    return frame.replace(math.nan, None, doubles) if doubles else frame
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def track_conversions(
     """Keep one stored conversion per offer, and return all of them.
 
     Either side may be late without limit, which a watermarked stream-stream join would lose. Both
-    sides are kept in tables instead, and each batch re-attributes the pairs that it touches.
+    sides are kept in tables instead, and each batch re-attributes the offers it may affect.
     """
     offers = store.table("seen_offers", ["offer_id"])
     adoptions = store.table("seen_adoptions", [*PAIR, "day"])
@@ -35,13 +35,16 @@ def track_conversions(
     def handle(batch: DataFrame) -> None:
         arrived = materialise(batch.distinct())
         is_offer = F.isnotnull("offer_id")
-        touched, _, _ = run_together(
+        day = F.coalesce("day", F.col("shown_at").cast("date"))
+        touched, (first, last), _, _ = run_together(
             lambda: broadcast_if_small(arrived.select(PAIR).distinct()),
+            lambda: arrived.agg(F.date_sub(F.min(day), window_days), F.max(day)).first(),
             lambda: offers.upsert(distinct_offers(arrived.where(is_offer), "strategy")),
             lambda: adoptions.upsert(arrived.where(~is_offer).select(*PAIR, "day")),
         )
+        in_reach = offers.read().where(F.col("shown_on").between(F.lit(first), F.lit(last)))
         attributed = with_adoption(
-            materialise(offers.read().join(touched, PAIR, "left_semi")),
+            materialise(in_reach.join(touched, PAIR, "left_semi")),
             adoptions.read().join(touched, PAIR, "left_semi"),
             window_days,
         )

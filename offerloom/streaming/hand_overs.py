@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.operators.joins import narrowed_to
 from offerloom.operators.ranking import top_n
 from offerloom.operators.ratings import PAIR, adoption_days
 from offerloom.recommenders.routing import HAND_OVERS
@@ -42,7 +43,7 @@ def track_hand_overs(events: DataFrame, store: Store, settings: StreamSettings)
 def _advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
     """The SMEs whose ``earliest`` products the adoptions change, with what they were ``before``."""
     firsts = adoptions.groupBy(PAIR).agg(F.min("day").alias("day"))
-    arrived = (
+    arrived = materialise(
         top_n(firsts, ["sme_id"], ["day", "product_id"], N_REMEMBERED)
         .groupBy("sme_id")
         .agg(F.collect_list(F.struct("day", "product_id")).alias("arrived"))
@@ -52,7 +53,7 @@ def _advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
         both, lambda entry, i: F.array_position(both["product_id"], entry.product_id) == i + 1
     )
     return (
-        arrived.join(state, "sme_id", "left")
+        arrived.join(narrowed_to(state, arrived.select("sme_id")), "sme_id", "left")
         .withColumn("before", F.coalesce("earliest", F.array()))
         .withColumn("both", F.sort_array(F.concat("before", "arrived")))
         .select("sme_id", "before", F.slice(each_product_once, 1, N_REMEMBERED).alias("earliest"))

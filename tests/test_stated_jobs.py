@@ -31,15 +31,26 @@ SIZE_SENSITIVE_JOBS = [
     "weighted_cold_start",
 ]
 
-# These also run on the realistic sample tables.
+# These also run on the realistic sample tables, in a session unlike the recommended one.
 CORE_JOBS = [
+    "bias_baseline",
     "crm_export_ingest",
     "full_evaluation",
     "item_cf_recommendations",
     "promote_champion",
     "raw_data_checks",
     "serve_requests",
+    "serving_mode_routing",
+    "stream_daily_funnel",
+    "weekly_precision_monitor",
 ]
+OTHER_SESSION = {
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+}
 
 
 def _run_selected(request, spark, folder: str, *more: str) -> dict[str, Future]:
@@ -63,7 +74,14 @@ def beyond_limits(request, spark, odd_data):
 
 @pytest.fixture(scope="module")
 def on_samples(request, spark, small_data):
-    return _run_selected(request, spark, small_data)
+    usual = {key: spark.conf.get(key) for key in OTHER_SESSION}
+    try:
+        for key, value in OTHER_SESSION.items():
+            spark.conf.set(key, value)
+        return _run_selected(request, spark, small_data)
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())
