@@ -12,10 +12,14 @@ from offerloom.runtime import materialise, task_count
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+PAGE_ROWS = 2_000
+
+# A key is hot beyond this many rows, and is expected this many times in the estimating sample.
 ROWS_PER_SALT = 50_000
 SIGHTINGS_PER_SALT = 50
+
+# Any key that is not among this many hottest holds less than 0.05% of the rows.
 MAX_HOT_KEYS = 2_000
-PAGE_ROWS = 2_000
 
 
 def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:

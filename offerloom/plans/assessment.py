@@ -18,7 +18,7 @@ from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import item_cf, user_cf
 from offerloom.runtime import materialise, run_together, table_of
 from offerloom.settings import DEFAULTS, Settings
-from offerloom.sources.schemas import ECONOMICS, LOG
+from offerloom.sources.schemas import ECONOMICS, LOG, REGISTRY
 from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
 
@@ -36,23 +36,6 @@ CONTENDERS = ("popularity", "user_cf", "item_cf", "hybrid")
 SHORT_LIST, MEDIUM_LIST, LONG_LIST = 3, 5, 10
 
 
-def _held_out(portfolio: Portfolio) -> tuple[DataFrame, Recommenders]:
-    """The SMEs that can be evaluated, and recommenders that have seen only training ratings."""
-    truth = materialise(metrics.relevant_products(portfolio.split))
-    return truth, Recommenders(portfolio, side(portfolio.split, TRAIN), audience=truth)
-
-
-def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
-    named = [table.select(F.lit(name).alias("model_name"), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, named)
-
-
-def _for_each_model(names: Sequence[str], measure: Callable[[str], DataFrame]) -> DataFrame:
-    """Measure the models side by side, and stack the results under their ``model_name``."""
-    results = run_together(*[partial(measure, name) for name in names])
-    return _stacked(dict(zip(names, results)))
-
-
 def full_evaluation(
     spark: SparkSession,
     input_dir: str,
@@ -99,22 +82,6 @@ def blend_comparison(
     return _compare(portfolio, names, settings.evaluation.comparison_cutoffs)
 
 
-def _compare(portfolio: Portfolio, names: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
-    truth, models = _held_out(portfolio)
-
-    def evaluate(name: str) -> DataFrame:
-        lists = metrics.judged_lists(truth, RECOMMENDERS[name](models, max(cutoffs)))
-        return metrics.mean_metrics(
-            lists,
-            cutoffs,
-            precision_at_k=metrics.precision,
-            ndcg_at_k=metrics.ndcg_of_cut_list,
-            map_at_k=metrics.average_precision,
-        )
-
-    return _for_each_model(names, evaluate)
-
-
 def lift_over_popularity(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -130,7 +97,7 @@ def business_impact_summary(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn the hybrid's lift into extra conversions and fee revenue, and write that as JSON."""
-    n_smes = sme_count(Portfolio(spark, input_dir, settings).registry)
+    n_smes = sme_count(read_table(spark, input_dir, REGISTRY))
     gains = lift_over_popularity(spark, input_dir, settings)
     summary = impact.business_impact(gains, n_smes, settings.business)
     return Store(spark, output_dir).export("business_impact", summary, "json")
@@ -246,3 +213,37 @@ def cold_start_backtest(
     features, ratings = run_together(lambda: portfolio.features, lambda: portfolio.ratings)
     n_neighbours = settings.cold_start.n_neighbours
     return backtests.cold_start_backtest(features, ratings, n_neighbours, SHORT_LIST)
+
+
+def _compare(portfolio: Portfolio, names: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
+    """Held-out precision, nDCG and mean average precision of each recommender at each cutoff."""
+    truth, models = _held_out(portfolio)
+
+    def evaluate(name: str) -> DataFrame:
+        lists = metrics.judged_lists(truth, RECOMMENDERS[name](models, max(cutoffs)))
+        return metrics.mean_metrics(
+            lists,
+            cutoffs,
+            precision_at_k=metrics.precision,
+            ndcg_at_k=metrics.ndcg_of_cut_list,
+            map_at_k=metrics.average_precision,
+        )
+
+    return _for_each_model(names, evaluate)
+
+
+def _held_out(portfolio: Portfolio) -> tuple[DataFrame, Recommenders]:
+    """The SMEs that can be evaluated, and recommenders that have seen only training ratings."""
+    truth = materialise(metrics.relevant_products(portfolio.split))
+    return truth, Recommenders(portfolio, side(portfolio.split, TRAIN), audience=truth)
+
+
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    named = [table.select(F.lit(name).alias("model_name"), "*") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
+def _for_each_model(names: Sequence[str], measure: Callable[[str], DataFrame]) -> DataFrame:
+    """Measure the models side by side, and stack the results under their ``model_name``."""
+    results = run_together(*[partial(measure, name) for name in names])
+    return _stacked(dict(zip(names, results)))

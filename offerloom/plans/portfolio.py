@@ -173,20 +173,25 @@ class Recommenders:
         )
 
     def by_popularity(self, n: int) -> DataFrame:
+        """The ``n`` best sellers that each SME lacks."""
         chart = popularity.product_chart(self.ratings)
         return popularity.recommend(self._served(self.baskets), chart, n)
 
     def by_neighbours(self, n: int) -> DataFrame:
+        """Each SME's ``n`` best products by user-based filtering."""
         return top_products(self.neighbour_scores, n)
 
     def by_items(self, n: int | None) -> DataFrame:
+        """Each SME's ``n`` best products by item-based filtering."""
         n_neighbours = self.settings.item_cf.n_neighbours
         return item_cf.recommend(self._served(self.baskets), self.similarities, n_neighbours, n)
 
     def by_hybrid(self, n: int) -> DataFrame:
+        """Each SME's ``n`` best products by the hybrid score."""
         return hybrid.recommend(self.hybrid_scores(), n, self.settings.lists.exclude_held)
 
     def by_blend(self, n: int) -> DataFrame:
+        """Each SME's ``n`` best products by the three-signal blend."""
         portfolio, settings, catalogue = self.portfolio, self.settings, self.portfolio.catalogue
         by_neighbours, by_items, factor_model, features, by_sector = run_together(
             lambda: self.neighbour_scores,

@@ -65,7 +65,8 @@ def recommend(
 ) -> DataFrame:
     """Each SME's ``n`` best new products among those with ``terms``, and their ``BREAKDOWN``.
 
-    The collaborative signal is the mean of the neighbour and item predictions that exist.
+    The collaborative signal is the mean of the neighbour and item predictions that exist. Three
+    flags tell in which ways the product does not suit the SME.
     """
     view = features.select("sme_id", "sector", *APPLICANT_COLUMNS, credit_score().alias("credit"))
     applicants = baskets.select("sme_id", "products").join(view, "sme_id", "left")
@@ -73,10 +74,15 @@ def recommend(
         applicants = applicants.join(score_map(scores, name), "sme_id", "left")
     neighbours, items, factors = map(F.col, Signals._fields)
     collaborative = F.coalesce((neighbours + items) / 2, neighbours, items, F.lit(NEUTRAL_RATING))
+    misfits = {
+        "low_credit": F.col("credit") < F.col("min_credit_score"),
+        "low_revenue": ~F.col("revenue_ok"),
+        "off_sector": F.array_contains("off_sectors", F.col("sector")),
+    }
     suitability = (
-        _penalty(F.col("credit") < F.col("min_credit_score"), settings.low_credit_factor)
-        * _penalty(~F.col("revenue_ok"), settings.low_revenue_factor)
-        * _penalty(F.array_contains("off_sectors", F.col("sector")), settings.off_sector_factor)
+        _penalty("low_credit", settings.low_credit_factor)
+        * _penalty("low_revenue", settings.low_revenue_factor)
+        * _penalty("off_sector", settings.off_sector_factor)
     )
     blended = (
         settings.cf_weight * F.col("cf_score")
@@ -89,12 +95,13 @@ def recommend(
         .withColumns({name: F.try_element_at(name, "product_id") for name in Signals._fields})
         .withColumn("cf_score", rating_to_unit(collaborative))
         .withColumn("factor_score", rating_to_unit(factors))
+        .withColumns({name: applies.eqNullSafe(True) for name, applies in misfits.items()})
         .withColumn("suitability", suitability)
         .withColumn("final_score", blended * F.col("suitability"))
     )
     best = top_products(scores, n, score="final_score")
-    return best.select("sme_id", "rank", "product_id", *BREAKDOWN)
+    return best.select("sme_id", "rank", "product_id", *BREAKDOWN, *misfits)
 
 
-def _penalty(applies: Column, factor: float) -> Column:
-    return F.when(applies, factor).otherwise(1.0)
+def _penalty(misfit: str, factor: float) -> Column:
+    return F.when(F.col(misfit), factor).otherwise(1.0)

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="offerloom-")
     if context.getCheckpointDir() is None:
@@ -55,8 +55,14 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or "0"
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    shuffle = "spark.sql.shuffle.partitions"
+    widths = [
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None),
+        # Spark's default width is meant for a cluster, not for one machine.
+        spark.conf.get(shuffle, None) if _is_local(spark) else spark.conf.get(shuffle),
+        spark.sparkContext.defaultParallelism,
+    ]
+    return max(int(width) for width in widths if width)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -87,3 +93,7 @@ def run_together(*steps: Callable[[], Any]) -> list[Any]:
         InheritableThread(attempt, args=(step, outcome)).start()
     wait(outcomes)
     return [outcome.result() for outcome in outcomes]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

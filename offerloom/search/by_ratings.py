@@ -1,7 +1,8 @@
 """The SMEs most similar in their ratings.
 
 Similarity is the cosine of two rating vectors, multiplied by a bonus within one sector and capped
-at 1. Only SMEs that share a product are candidates.
+at 1. Only SMEs that share a product are candidates. The search runs on tastes: the distinct
+combinations of sector and basket.
 """
 
 import math

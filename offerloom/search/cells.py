@@ -5,6 +5,9 @@ from typing import Protocol
 
 import numpy as np
 
+# Points that differ only by floating-point noise are not worth a cut.
+MIN_SPREAD = 1e-18
+
 
 class Metric(Protocol):
     """A similarity that falls as a sum of per-dimension costs grows."""
@@ -84,6 +87,7 @@ class CellTree:
         unbounded = np.full(sample.shape[1], np.inf)
         boxes = [(-unbounded, unbounded, sample)]
         splits = []
+        # Halves are appended while the list is walked, which numbers the nodes level by level.
         for low, high, points in boxes:
             cut = _best_cut(points, metric) if len(points) > points_per_cell else None
             if cut is None:
@@ -134,4 +138,4 @@ def _best_cut(points: np.ndarray, metric: Metric) -> tuple[int, float] | None:
     separates = (points.min(axis=0) <= centre) & (centre < points.max(axis=0))
     spread = np.where(separates, metric.costs(np.abs(points - centre)).mean(axis=0), 0.0)
     dimension = int(spread.argmax())
-    return (dimension, float(centre[dimension])) if spread[dimension] > 0 else None
+    return (dimension, float(centre[dimension])) if spread[dimension] > MIN_SPREAD else None

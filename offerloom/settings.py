@@ -25,7 +25,10 @@ class CatalogueSettings:
 
 @dataclass(frozen=True)
 class RatingSettings:
-    """``use_latest`` rates a pair by its latest event, not its best, so that defaults show."""
+    """``use_latest`` rates a pair by its latest event, not its best, so that defaults show.
+
+    It applies to preparation and the models. Refreshes, streams and reports always take the best.
+    """
 
     use_latest: bool = False
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.operators.joins import has_few_rows
 from offerloom.operators.ranking import first_row
 from offerloom.runtime import materialise, new_run_folder, table_of
 from offerloom.sources.files import Files
@@ -78,8 +79,9 @@ class StoredTable:
             return full
         changes, keys = self._load(*change_sets), self._description(folders[-1])["keys"]
         latest = first_row(changes, keys, [F.desc("_order")]) if len(change_sets) > 1 else changes
+        changed = changes.select(keys)
         return (
-            full.join(changes, keys, "left_anti")
+            full.join(F.broadcast(changed) if has_few_rows(changed) else changed, keys, "left_anti")
             .select(full.columns)
             .unionByName(latest.where(~F.col("_removed")).select(full.columns))
         )
@@ -156,9 +158,11 @@ class Store:
         return Files(self.spark).exists(self.folder)
 
     def inside(self, name: str) -> "Store":
+        """The store in a subfolder."""
         return Store(self.spark, f"{self.folder}/{name}")
 
     def table(self, name: str, keys: Sequence[str] = (), **layout) -> StoredTable:
+        """The table ``name``; ``layout`` may give its ``file_format`` and ``partition_by``."""
         return StoredTable(self.spark, f"{self.folder}/{name}", keys, **layout)
 
     def read(self, name: str) -> DataFrame:

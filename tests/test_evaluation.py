@@ -90,6 +90,8 @@ def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark)
             (4, 3, (0.35 + 0.2 * 0.75) * 0.7),
         ],
     )
+    flagged = ranked.where("suitability < 1").select("product_id", "low_credit", "off_sector")
+    assert_rows(flagged, [(2, True, False), (3, False, False), (4, False, True)])
 
 
 def test_the_blend_offers_only_new_products_to_every_rated_sme(spark, odd_data):
