@@ -1,10 +1,10 @@
 """Dropping double bookings from the CRM stream."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerloom.operators.duplicates import event_fingerprint
 from offerloom.settings import StreamSettings
@@ -19,13 +19,12 @@ def write_clean_log(events: DataFrame, folder: str, settings: StreamSettings) ->
     bytes per event instead.
     """
     bookings = events.select("interaction_id", *EVENT_COLUMNS, event_fingerprint())
-    thinned = bookings.mapInArrow(_drop_repeats_within_batches, bookings.schema)
-    firsts = thinned.dropDuplicates(["event"]).drop("event")
+    # Spark shuffles a stream before deduplicating it, so a flood of copies would hit one task.
+    is_first_in_batch = F.arrow_udf(_is_first_occurrence, "boolean").asNondeterministic()
+    firsts = bookings.where(is_first_in_batch("event")).dropDuplicates(["event"]).drop("event")
     run(firsts.writeStream.format("parquet").option("path", folder), folder, settings)
     return events.sparkSession.read.schema(firsts.schema).parquet(folder)
 
 
-def _drop_repeats_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark shuffles a stream before deduplicating it, so a flood of copies would hit one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["event"]), batch["event"]))
+def _is_first_occurrence(keys: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
