@@ -1,21 +1,22 @@
 """Document quality by co-training: two classifiers teach each other from unlabelled documents."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import cross_entropy, sigmoid, to_numpy
-from offerloom.functions.hashing import hash_bucket
 from offerloom.llm.batches import portions
 from offerloom.llm.documents import document_key, text_or_empty, with_copies
 from offerloom.llm.quality_views import content_view, features_of, metadata_view
-from offerloom.runtime import materialise, task_count
+from offerloom.operators.totals import FAN_IN
+from offerloom.runtime import materialise
 
 CONTENT = "content"
 METADATA = "metadata"
@@ -233,32 +234,44 @@ def _nominees(
 ) -> pa.Table:
     """The unlabelled texts that each view is surest of, with the features of the other view."""
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nominate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_fresh = ~np.isin(to_numpy(batch["text_hash"]), exchanged)
+        for teacher, pupil in OTHER_VIEW.items():
+            log_odds = models[teacher].log_odds(batch[teacher])
+            nominees = {
+                "pupil": pa.repeat(pupil, batch.num_rows),
+                "label": (log_odds > 0).astype(np.int32),
+                "margin": np.abs(log_odds),
+                "text_hash": batch["text_hash"],
+                "features": batch[pupil],
+            }
+            is_sure = sigmoid(np.abs(log_odds)) >= confidence
+            yield pa.record_batch(nominees).filter(is_fresh & is_sure)
+
+    def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            hashes, distinct = np.unique(to_numpy(batch["text_hash"]), return_index=True)
-            fresh = distinct[~np.isin(hashes, exchanged)]
-            for teacher, pupil in OTHER_VIEW.items():
-                log_odds = models[teacher].log_odds(batch[teacher])
-                for label, margins in enumerate((-log_odds, log_odds)):
-                    sure = fresh[sigmoid(margins[fresh]) >= confidence]
-                    best = sure[np.argsort(-margins[sure], kind="stable")[: quotas[label]]]
-                    yield pa.record_batch(
-                        {
-                            "pupil": pa.repeat(pupil, len(best)),
-                            "label": np.full(len(best), label, np.int32),
-                            "margin": margins[best],
-                            "text_hash": batch["text_hash"].take(best),
-                            "features": batch[pupil].take(best),
-                        }
-                    )
-
-    def surest(rows: DataFrame, *lane: Column) -> DataFrame:
-        order = Window.partitionBy("pupil", "label", *lane).orderBy(F.desc("margin"), "text_hash")
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= quota)
-
-    quota = F.get(F.lit(quotas), "label")
+            held = _surest(pa.Table.from_batches([*held, batch]), quotas).to_batches()
+        yield from held
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return shortlist(chain.from_iterable(map(nominate, batches)))
+
     unlabelled = views.where("label IS NULL").select("document.text_hash", CONTENT, METADATA)
-    local_best = unlabelled.mapInArrow(nominate, _NOMINEE_SCHEMA)
-    lane = hash_bucket("text_hash", task_count(views.sparkSession))
-    chosen = surest(surest(local_best, lane)).toArrow()
-    return chosen.sort_by([("label", "ascending"), ("place", "ascending")])
+    lists, n_lists = unlabelled.mapInArrow(score, _NOMINEE_SCHEMA), views.rdd.getNumPartitions()
+    # Shortlists are merged in a tree, so no process receives more than a few of them.
+    while n_lists > FAN_IN:
+        n_lists = math.ceil(n_lists / FAN_IN)
+        lists = lists.repartition(n_lists).mapInArrow(shortlist, _NOMINEE_SCHEMA)
+    return _surest(lists.toArrow(), quotas)
+
+
+def _surest(nominees: pa.Table, quotas: list[int]) -> pa.Table:
+    """For each view and label, its quota of distinct texts with the widest margins."""
+    ranked = nominees.sort_by([("margin", "descending"), ("text_hash", "ascending")])
+    lists = []
+    for pupil, (label, quota) in product(OTHER_VIEW, enumerate(quotas)):
+        own = ranked.filter((pc.field("pupil") == pupil) & (pc.field("label") == label))
+        _, firsts = np.unique(to_numpy(own["text_hash"]), return_index=True)
+        lists.append(own.take(np.sort(firsts)[:quota]))
+    return pa.concat_tables(lists)

@@ -152,7 +152,8 @@ def _reachable_entries(candidates: DataFrame) -> DataFrame:
         landings = state.where("is_reached").select(
             "file", F.col("jump").alias("offset"), F.lit(True).alias("is_landing")
         )
-        joined = state.join(ahead, ["file", "jump"], "left").join(landings, ["file", "offset"], "left")
+        joined = state.join(ahead, ["file", "jump"], "left")
+        joined = joined.join(landings, ["file", "offset"], "left")
         is_reached = F.coalesce("is_landing", "is_reached").alias("is_reached")
         jump = F.col("further").alias("jump")
         state = materialise(joined.select("file", "offset", "exit", jump, is_reached))
