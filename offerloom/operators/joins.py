@@ -14,7 +14,9 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 PAGE_ROWS = 2_000
 
-# A key is hot beyond this many rows, and is expected this many times in the estimating sample.
+# A key is hot beyond one task's fair share of the rows, held within these bounds. A salt's worth of
+# rows is expected this many times in the estimating sample.
+MIN_ROWS_PER_SALT = 250
 ROWS_PER_SALT = 50_000
 SIGHTINGS_PER_SALT = 50
 
@@ -69,18 +71,20 @@ def salted_join(
 
     A first pass estimates which keys are too frequent for one task. Their rows are dealt out by
     ``salt_by``, a column that varies within a key, and their lookup rows are copied to match.
-    The estimate steers the work only: every row is joined. ``rows`` is read twice, so it should
-    be cheap or materialised.
+    The estimate steers the work only: every row is joined. ``rows`` is read three times, so it
+    should be cheap or materialised.
     """
     keys = list(keys)
     digest = F.xxhash64(*keys)
-    share = min(1.0, SIGHTINGS_PER_SALT / ROWS_PER_SALT)
+    n_tasks = task_count(rows.sparkSession)
+    per_salt = min(ROWS_PER_SALT, max(MIN_ROWS_PER_SALT, rows.count() // n_tasks))
+    share = min(1.0, SIGHTINGS_PER_SALT / per_salt)
     sighted = rows.select(digest.alias("digest")).sample(share, seed=0)
     counts = sighted.groupBy("digest").agg((F.count("*") / share).alias("n"))
-    hot = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
+    hot = counts.where(F.col("n") > per_salt).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, keys, how)
-    width = min(math.ceil(hot[0].n / ROWS_PER_SALT), 4 * task_count(rows.sparkSession))
+    width = min(math.ceil(hot[0].n / per_salt), 4 * n_tasks)
     n_salts = F.when(digest.isin([key.digest for key in hot]), width).otherwise(1)
     dealt = rows.withColumn("_salt", hash_bucket(salt_by, n_salts))
     copied = lookup.withColumn("_salt", every_bucket(n_salts))
