@@ -1,24 +1,31 @@
 """Token ids of documents, from a file of the ``tokenizers`` library."""
 
-import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offerloom.functions.arrays import to_numpy
+from offerloom.functions.arrays import to_lists, to_numpy
 from offerloom.llm.batches import portions, to_binary
 from offerloom.llm.documents import text_or_empty
 from offerloom.llm.words import Words
 
 PORTION_BYTES = 2**25
 
-_WORDS_AT_ONCE = 500
-_SPACING_PROBE = " One, two\tthree's\n\n4 5.  <é> \r\n"
+_STRINGS_AT_ONCE = 4_096
+
+# A plain word is a run of Latin-1 letters with at most one mark of punctuation after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[.,;:!?]?$"
+_PROBE = f" One, two;\tthree's\n\n4 5.  <é> {_LETTERS}. {_LETTERS[::-1]}: so! Why? \r\n"
 
 
 @dataclass(frozen=True)
@@ -46,41 +53,60 @@ class Vocabulary:
 class Encoder:
     """Encodes texts without special tokens, and appends the end id to each.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands, so it is given each
-    distinct word of a batch only once. Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space encodes a word alike wherever it stands, so each distinct
+    word of a batch is encoded once. Most of that cost is normalising and splitting, which for a
+    plain word comes down to respelling its letters; plain words thus go straight to the tokenizer's
+    model. A tokenizer for which this changes the ids of a probe text is given the whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._vocabulary = vocabulary
-        by_word = self._encode(_SPACING_PROBE.split(), is_pretokenized=True)
-        self._drops_spaces = by_word.ids == self._encode(_SPACING_PROBE).ids
+        self._dtype = vocabulary.dtype
+        self._end = np.array(vocabulary.end_id, self._dtype).tobytes()
+        self._spellings = pa.array([self._spelling(chr(point)) for point in range(256)])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        self._works_by_word = self._by_word(probe) == self._by_text(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as raw numbers of the vocabulary's type."""
-        sizes, ids = self._by_word(texts) if self._drops_spaces else self._by_text(texts)
-        return to_binary(sizes + 1, np.insert(ids, np.cumsum(sizes), self._vocabulary.end_id))
-
-    def _encode(self, text: str | list[str], is_pretokenized: bool = False):
-        return self._tokenizer.encode(text, None, is_pretokenized, add_special_tokens=False)
+        ids = self._by_word(texts) if self._works_by_word else self._by_text(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = [np.array(self._encode(text.as_py()).ids, self._vocabulary.dtype) for text in texts]
-        return np.array([len(ids) for ids in lists]), np.concatenate(lists)
+    def _by_text(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return self._packed(encode(text).ids for text in _one_by_one(texts))
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        dtype = self._vocabulary.dtype
-        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, dtype)]
-        for start in range(0, len(words.vocabulary), _WORDS_AT_ONCE):
-            some = to_numpy(words.vocabulary.slice(start, _WORDS_AT_ONCE)).tolist()
-            encoding = self._encode(some, is_pretokenized=True)
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-            ids.append(np.array(encoding.ids, dtype))
-        spelt = to_binary(np.concatenate(sizes), np.concatenate(ids)).take(words.codes)
-        _, offsets, values = spelt.buffers()
-        ends = np.frombuffer(offsets, np.int32)[np.cumsum(words.sizes)] // dtype.itemsize
-        return np.diff(ends, prepend=0), np.frombuffer(values or b"", dtype, ends[-1])
+        is_plain = to_numpy(pc.match_substring_regex(words.vocabulary, _PLAIN_WORD))
+        plain, others = words.vocabulary.filter(is_plain), words.vocabulary.filter(~is_plain)
+        ids = pa.concat_arrays([self._by_model(plain), self._by_text(others)])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return _joined(ids.take(places), words.codes, words.sizes)
+
+    def _by_model(self, plain: pa.Array) -> pa.Array:
+        letters = "".join(_one_by_one(plain)).encode("latin-1")
+        lengths = to_numpy(pc.utf8_length(plain))
+        pieces = Words.of(_joined(self._spellings, np.frombuffer(letters, np.uint8), lengths))
+        tokens = map(self._tokenizer.model.tokenize, _one_by_one(pieces.vocabulary))
+        ids = self._packed([token.id for token in piece] for piece in tokens)
+        return _joined(ids, pieces.codes, pieces.sizes)
+
+    def _spelling(self, character: str) -> str:
+        """What the model sees of a character; any but a letter begins a piece of its own."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelt = normaliser.normalize_str(character) if normaliser else character
+        if splitter:
+            spelt = "".join(piece for piece, _ in splitter.pre_tokenize_str(spelt))
+        return spelt if character in _LETTERS else f" {spelt}"
+
+    def _packed(self, lists: Iterator[list[int]]) -> pa.Array:
+        sizes, ids = array("q"), array(self._dtype.char)
+        for some in lists:
+            sizes.append(len(some))
+            ids.fromlist(some)
+        return to_binary(np.array(sizes), np.array(ids))
 
 
 def tokenise(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -88,11 +114,21 @@ def tokenise(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core, whatever the machine has.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(vocabulary)
         for texts in batches:
             for part in portions(pa.record_batch({"text": texts}), "text", PORTION_BYTES):
                 yield encoder.encode(part["text"])
 
     return documents.select("doc_id", ids_of(text_or_empty()).alias("ids"))
+
+
+def _joined(parts: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Look ``codes`` up in ``parts``, and concatenate each run of ``sizes`` of them."""
+    return pc.binary_join(to_lists(sizes, parts.take(codes)), pa.scalar("", parts.type))
+
+
+def _one_by_one(strings: pa.Array) -> Iterator[str]:
+    return chain.from_iterable(
+        to_numpy(strings.slice(start, _STRINGS_AT_ONCE))
+        for start in range(0, len(strings), _STRINGS_AT_ONCE)
+    )
