@@ -16,7 +16,7 @@ B = 0.75
 def term_counts(sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For documents laid end to end: every (document, term) with its count, by document."""
     keys, counts = tally(np.repeat(np.arange(len(sizes)) << 32, sizes) | ids)
-    return keys >> 32, keys.astype(ids.dtype), counts
+    return keys >> 32, keys.astype(np.uint32).astype(ids.dtype), counts
 
 
 @dataclass(frozen=True)
