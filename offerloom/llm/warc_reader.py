@@ -64,8 +64,9 @@ def read_archives(
     split = F.expr(f"offset div {split_bytes}").alias("split")
     entered = entries.select("file", split, F.col("offset").alias("entry"))
     chained = candidates.select("*", split).join(entered, ["file", "split"])
-    by_split = spread(chained, "file", "split").groupBy("file", "split")
-    return by_split.applyInArrow(_records, _RECORD_SCHEMA)
+    # On the join's own keys, Spark would keep the join's few partitions for the heavy reading.
+    dealt = spread(chained.withColumn("ticket", F.xxhash64("file", "split")), "ticket")
+    return dealt.groupBy("ticket", "file", "split").applyInArrow(_records, _RECORD_SCHEMA)
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
