@@ -27,9 +27,13 @@ def runs_of(values: np.ndarray) -> Iterator[slice]:
 
 
 def portions(batch: pa.RecordBatch, column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` that, but for their last row, hold under ``n_bytes`` of ``column``."""
+    """Slices of ``batch`` that, but for their last row, hold under ``n_bytes`` of ``column``.
+
+    Afterwards Arrow's spare memory is handed back, which an idle worker would otherwise keep.
+    """
     sizes = to_numpy(pc.binary_length(batch[column])).astype(np.int64)
-    return (batch[rows] for rows in runs_of((np.cumsum(sizes) - sizes) // n_bytes))
+    yield from (batch[rows] for rows in runs_of((np.cumsum(sizes) - sizes) // n_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -21,9 +21,9 @@ from offerloom.llm.batches import by_part, from_binary, portions, runs_of, to_bi
 from offerloom.llm.weighted_minhash import WeightedSampler
 from offerloom.llm.words import Words, scrambled, tally
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 2**22
 BLOCK_TEXTS = 20_000
-PORTION_BYTES = 2**22
+PORTION_BYTES = 2**21
 
 # Similarities are compared with this much slack, so that rounding never loses an exact tie.
 TOLERANCE = 1e-6

@@ -18,7 +18,7 @@ from offerloom.llm.batches import portions, to_binary
 from offerloom.llm.documents import text_or_empty
 from offerloom.llm.words import Words
 
-PORTION_BYTES = 2**25
+PORTION_BYTES = 2**24
 
 _STRINGS_AT_ONCE = 4_096
 
@@ -30,9 +30,9 @@ _PROBE = f" One, two;\tthree's\n\n4 5.  <é> {_LETTERS}. {_LETTERS[::-1]}: so! W
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's ``definition``, which travels with the tasks, and the id that ends a text."""
+    """A tokenizer, the id that ends a text, and the number of ids."""
 
-    definition: str
+    tokenizer: Tokenizer
     end_id: int
     n_ids: int
 
@@ -42,7 +42,7 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer.to_str(), end_id, max(end_id, *tokenizer.get_vocab().values()) + 1)
+        return cls(tokenizer, end_id, max(end_id, *tokenizer.get_vocab().values()) + 1)
 
     @property
     def dtype(self) -> np.dtype:
@@ -60,7 +60,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer = vocabulary.tokenizer
         self._dtype = vocabulary.dtype
         self._end = np.array(vocabulary.end_id, self._dtype).tobytes()
         self._spellings = pa.array([self._spelling(chr(point)) for point in range(256)])
@@ -111,10 +111,13 @@ class Encoder:
 
 def tokenise(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``; a null or empty text has the end id alone."""
+    # A worker keeps a broadcast from task to task; each new tokenizer would leave its cache behind.
+    tokenizer = documents.sparkSession.sparkContext.broadcast(vocabulary.tokenizer)
+    end_id, n_ids = vocabulary.end_id, vocabulary.n_ids
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(Vocabulary(tokenizer.value, end_id, n_ids))
         for texts in batches:
             for part in portions(pa.record_batch({"text": texts}), "text", PORTION_BYTES):
                 yield encoder.encode(part["text"])

@@ -9,6 +9,10 @@ import pyarrow.compute as pc
 import xxhash
 
 from offerloom.functions.arrays import to_numpy
+from offerloom.llm.batches import portions
+
+# Splitting copies its input several times, so it is given little at once.
+_SPLIT_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -22,10 +26,10 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts that are not null at ASCII white space."""
-        trimmed = pc.ascii_trim_whitespace(texts)
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        encoded = lists.flatten().dictionary_encode()
+        parts = portions(pa.record_batch({"text": texts}), "text", _SPLIT_BYTES)
+        lists = pa.chunked_array([_split(part["text"]) for part in parts], pa.list_(texts.type))
         sizes = to_numpy(pc.list_value_length(lists).fill_null(0)).astype(np.int64)
+        encoded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
         return cls(encoded.dictionary, to_numpy(encoded.indices), sizes)
 
     @cached_property
@@ -49,3 +53,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` in order, and how often each occurs."""
     return np.unique(keys, return_counts=True)
+
+
+def _split(texts: pa.Array) -> pa.Array:
+    """The words of each text; null for a text without any."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))

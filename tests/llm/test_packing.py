@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from offerloom.llm import queries
 from offerloom.llm.batches import Layout
@@ -24,7 +23,7 @@ def vocabulary() -> Vocabulary:
 
 
 def plain_ids(vocabulary: Vocabulary, texts) -> list[list[int]]:
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer = vocabulary.tokenizer
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
 
 
