@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.llm.staging import compacted
 from offerloom.operators.joins import salted_join
-from offerloom.runtime import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,14 +12,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass both ends of every link move to their smallest neighbour, which shortens all paths
     at once, until every node has one link and no root has any. The smallest node of a component
-    gets no row.
+    gets no row. ``links`` is read several times, so it should be materialised.
     """
-    links = materialise(links)
     while True:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("grandparent"))
         ends = salted_join(links, above, ["root"], "node", "left").join(parents, "node")
-        ends = materialise(ends)
+        ends = compacted(ends, like=links)
         if ends.where("parent != root OR grandparent IS NOT NULL").isEmpty():
             return links.distinct()
         other = F.coalesce("grandparent", "root")
@@ -27,4 +26,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.explode(F.array("node", F.greatest("parent", other))).alias("node"),
             F.least("parent", other).alias("root"),
         )
-        links = materialise(moved.where("node != root").distinct())
+        links = compacted(moved.where("node != root").distinct(), like=links)

@@ -8,8 +8,7 @@ Operators read only the columns they name, so a table's other columns may be cal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import has_few_rows
-from offerloom.runtime import materialise
+from offerloom.llm.staging import broadcast_if_few, compacted
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -22,18 +21,14 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("document")
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """A materialised table of short rows, marked for broadcast if its row count allows."""
-    return F.broadcast(narrow) if has_few_rows(narrow) else narrow
-
-
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, as often as ``plan`` says.
 
     ``plan`` has one row per ``document`` with its ``repeats`` in the table and the ``copies``
     wanted. Only documents whose count changes are joined, so a few changes shuffle no text.
     """
-    changes = materialise(plan.where("copies != repeats").select("document", "repeats", "copies"))
+    changes = plan.where("copies != repeats").select("document", "repeats", "copies")
+    changes = compacted(changes, like=documents)
     rows = documents.select(F.struct("*").alias("row"), document_key()).join(
         broadcast_if_few(changes), "document", "left"
     )

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import to_numpy
-from offerloom.llm.documents import broadcast_if_few, document_key, one_of_each_kept, text_or_empty
+from offerloom.llm.documents import document_key, one_of_each_kept, text_or_empty
+from offerloom.llm.staging import broadcast_if_few, compacted
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import materialise, spread
 
@@ -62,11 +63,11 @@ def find_copies(
     if not (0 < chunk_bytes <= _MAX_CHUNK_BYTES and 1 < modulus <= PRIME):
         raise ValueError(f"Chunks hold 1 to {_MAX_CHUNK_BYTES} bytes; the modulus is 2 to {PRIME}")
     texts = documents.select(document_key(), text_or_empty().cast("binary").alias("data"))
-    pending = materialise(_fingerprints(texts, chunk_bytes, modulus))
+    pending = compacted(_fingerprints(texts, chunk_bytes, modulus), like=documents)
     settled = []
     while True:
-        led = materialise(_with_leaders(pending))
-        strangers = materialise(_unlike_their_leader(texts, led, chunk_bytes))
+        led = compacted(_with_leaders(pending), like=pending)
+        strangers = compacted(_unlike_their_leader(texts, led, chunk_bytes), like=led)
         if strangers.isEmpty():
             return _verdicts(reduce(DataFrame.unionByName, settled, led))
         settled.append(led.join(strangers, "document", "left_anti"))

@@ -17,8 +17,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.llm.documents import broadcast_if_few, document_key, text_or_empty, with_copies
+from offerloom.llm.documents import document_key, text_or_empty, with_copies
 from offerloom.llm.numbering import numbered_in_order, shuffled_within
+from offerloom.llm.staging import broadcast_if_few, compacted
 from offerloom.runtime import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,7 +71,8 @@ def plan_mix(documents: DataFrame, weights: Weights, max_copies: int = 3) -> Dat
     # Sources are wrapped in a struct, which joins even when the source is null.
     cell = F.struct(F.struct("source").alias("origin"), size.alias("size"))
     rows = materialise(documents.select(document_key(), cell.alias("cell")))
-    cells = materialise(rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell.*", "n"))
+    cells = rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell.*", "n")
+    cells = compacted(cells, like=rows)
     cells = cells.coalesce(max(1, math.ceil(cells.count() / CELLS_PER_TASK)))
     sources = _balanced(cells, _with_targets(cells, weights, max_copies), max_copies)
     rated = cells.join(broadcast_if_few(sources), "origin").withColumn("rate", _rate(max_copies))
@@ -105,7 +107,7 @@ def _with_targets(cells: DataFrame, weights: Weights, max_copies: int) -> DataFr
     )
     weighed = weights(sizes.withColumn("source", F.col("origin.source")))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    sources = materialise(weighed.select(*sizes.columns, weight.alias("weight")))
+    sources = compacted(weighed.select(*sizes.columns, weight.alias("weight")), like=sizes)
     most = (max_copies * F.col("source_size")).cast("double")
     level = 0.0
     while True:
@@ -141,7 +143,7 @@ def _balanced(cells: DataFrame, sources: DataFrame, max_copies: int) -> DataFram
     for _ in range(MAX_NEWTON_STEPS):
         sums = cells.join(broadcast_if_few(state), "origin").groupBy(columns)
         sums = sums.agg(F.sum(words).alias("words"), F.sum(curvature).alias("hessian"))
-        state = materialise(_newton_step(sums))
+        state = compacted(_newton_step(sums), like=state)
         if state.where("NOT is_balanced").isEmpty():
             return state
     raise ArithmeticError(f"The mix was not balanced after {MAX_NEWTON_STEPS} steps")

@@ -19,7 +19,7 @@ from offerloom.functions.arrays import chunks, locate, to_matrix, to_numpy, unro
 from offerloom.functions.hashing import every_bucket, hash_bucket
 from offerloom.llm.batches import Layout, from_binary, runs_of, to_binary
 from offerloom.llm.codebooks import Codebooks
-from offerloom.llm.documents import broadcast_if_few
+from offerloom.llm.staging import broadcast_if_few
 from offerloom.runtime import materialise, spread, table_of
 
 ROWS_PER_CELL = 16

@@ -23,8 +23,9 @@ from offerloom.llm.batches import from_binary, sorted_groups
 from offerloom.llm.components import connected_components
 from offerloom.llm.documents import document_key, one_of_each_kept, text_or_empty
 from offerloom.llm.shingles import TOLERANCE, Similarity, sketch_texts
+from offerloom.llm.staging import compacted
 from offerloom.operators.joins import salted_join
-from offerloom.runtime import materialise, spread
+from offerloom.runtime import spread
 
 CHUNK_TEXTS = 400
 CHUNK_BYTES = 2**22
@@ -46,11 +47,12 @@ def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     members = texts.groupBy("document", "digest").agg(
         F.count("*").alias("repeats"), F.max(F.octet_length("text")).alias("n_bytes")
     )
-    members = materialise(members)
+    members = compacted(members, like=documents)
     distinct = members.select("digest", "n_bytes").distinct()
     n_texts, n_bytes = distinct.agg(F.count("*"), F.sum("n_bytes")).first()
     sketches = sketch_texts(texts.drop("document"), n_texts, n_bytes or 0, similarity)
-    return _classes(members, _linked_texts(materialise(sketches), similarity.threshold))
+    sketches = compacted(sketches, like=members)
+    return _classes(members, _linked_texts(sketches, similarity.threshold))
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -60,13 +62,13 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
 
 def _linked_texts(sketches: DataFrame, threshold: float) -> DataFrame:
     """The ``digest`` of every sketched text with the ``root`` of its component."""
-    homes = materialise(_in_chunks(materialise(_sites(sketches))))
+    homes = _in_chunks(compacted(_sites(sketches), like=sketches))
     pieces = F.when(F.col("piece") == 0, F.sequence(F.lit(0), F.col("n_pieces") - 1))
     seats = homes.withColumn("met", F.explode(F.coalesce(pieces, F.array("piece")))).select(
         "node", F.col("node").alias("root"), F.xxhash64("site", "met").alias("tile")
     )
-    roots = materialise(connected_components(_links(seats, sketches, threshold)))
-    unsettled = materialise(_unsettled(_with_roots(homes, roots), sketches))
+    roots = connected_components(_links(seats, sketches, threshold))
+    unsettled = _unsettled(_with_roots(homes, roots), sketches)
     if not unsettled.isEmpty():
         more_links = _links(_seats_with_strays(unsettled), sketches, threshold)
         roots = connected_components(roots.unionByName(more_links))
@@ -96,12 +98,12 @@ def _in_chunks(nodes: DataFrame) -> DataFrame:
     drawn = hash_bucket("node", F.col("n_pieces"))
     piece = F.when(F.col("node") == F.col("site"), 0).otherwise(drawn)
     cut = salted_join(nodes, sizes, ["site"], "node").withColumn("piece", piece)
-    return cut.withColumn("chunk", F.xxhash64("site", "piece"))
+    return compacted(cut.withColumn("chunk", F.xxhash64("site", "piece")), like=nodes)
 
 
 def _unsettled(homes: DataFrame, sketches: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several classes and were not seated in one chunk."""
-    placed = materialise(homes.join(sketches.select("node", "bands"), "node"))
+    placed = compacted(homes.join(sketches.select("node", "bands"), "node"), like=sketches)
     entries = placed.withColumn("bucket", F.explode("bands"))
     classes = entries.groupBy("bucket", "root").agg(
         F.count("*").alias("n"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
@@ -112,7 +114,8 @@ def _unsettled(homes: DataFrame, sketches: DataFrame) -> DataFrame:
     )
     is_stray = (F.col("root") != F.col("largest")).alias("is_stray")
     opened = salted_join(entries, buckets.where("is_open"), ["bucket"], "node")
-    return opened.select("bucket", "node", "root", "site", "n_bytes", is_stray)
+    opened = opened.select("bucket", "node", "root", "site", "n_bytes", is_stray)
+    return compacted(opened, like=entries)
 
 
 def _seats_with_strays(entries: DataFrame) -> DataFrame:
@@ -121,9 +124,9 @@ def _seats_with_strays(entries: DataFrame) -> DataFrame:
     nodes = entries.groupBy("node", "root", "n_bytes").agg(
         F.xxhash64(F.first("site"), F.bool_or("is_stray")).alias("site")
     )
-    nodes = materialise(_in_chunks(materialise(nodes)).select("node", "root", "chunk"))
+    nodes = _in_chunks(compacted(nodes, like=entries)).select("node", "root", "chunk")
     chunks = entries.join(nodes, "node").groupBy("bucket", "chunk")
-    chunks = materialise(chunks.agg(F.bool_or("is_stray").alias("has_stray")))
+    chunks = compacted(chunks.agg(F.bool_or("is_stray").alias("has_stray")), like=entries)
     visitors = chunks.where("has_stray").select("bucket", F.col("chunk").alias("visitor"))
     pair = F.array_distinct(F.sort_array(F.array("chunk", "visitor")))
     pairs = salted_join(chunks, visitors, ["bucket"], "chunk").select(pair.alias("pair")).distinct()
@@ -141,9 +144,9 @@ def _links(seats: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
             yield pa.record_batch({"node": before[after < before], "root": after[after < before]})
 
     vectors = sketches.select("node", "total", "shingles", "weights", "bands")
-    seated = salted_join(materialise(seats), vectors, ["node"], "tile")
+    seated = salted_join(compacted(seats, like=sketches), vectors, ["node"], "tile")
     tiles = spread(seated, "tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(confirm, "node long, root long")
+    return compacted(tiles.mapInArrow(confirm, "node long, root long"), like=sketches)
 
 
 def merged_roots(tile: pa.Table, threshold: float) -> np.ndarray:
@@ -182,7 +185,7 @@ def _classes(members: DataFrame, linked: DataFrame) -> DataFrame:
     # A text that was not sketched forms a class with its exact copies only.
     label = F.struct("root", F.when(F.isnull("root"), F.col("digest")).alias("digest"))
     labelled = salted_join(members, linked, ["digest"], "document", "left")
-    labelled = materialise(labelled.select("document", "repeats", label.alias("label")))
+    labelled = compacted(labelled.select("document", "repeats", label.alias("label")), like=members)
     classes = labelled.groupBy("label").agg(
         F.min("document").alias("first"), F.sum("repeats").alias("class_size")
     )

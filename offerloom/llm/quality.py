@@ -15,18 +15,19 @@ from offerloom.functions.arrays import cross_entropy, sigmoid, to_numpy
 from offerloom.llm.batches import portions
 from offerloom.llm.documents import document_key, text_or_empty, with_copies
 from offerloom.llm.quality_views import content_view, features_of, metadata_view
+from offerloom.llm.staging import compacted
 from offerloom.operators.totals import FAN_IN
-from offerloom.runtime import materialise
 
 CONTENT = "content"
 METADATA = "metadata"
 OTHER_VIEW = {CONTENT: METADATA, METADATA: CONTENT}
 
-PORTION_BYTES = 2**21
+PORTION_BYTES = 2**20
 
 # Of each class of labelled rows, one in this many is held out to calibrate the views.
 _HELD_OUT_STEP = 4
 _MAX_NEWTON_STEPS = 30
+_ROWS_AT_ONCE = 1_024
 _NOMINEE_SCHEMA = "pupil string, label int, margin double, text_hash long, features binary"
 
 
@@ -67,8 +68,12 @@ class Logistic:
         for _ in range(_MAX_NEWTON_STEPS):
             chances = sigmoid(design @ fitted)
             gradient = design.T @ (chances - targets) + ridge * fitted
-            scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+            hessian = np.diag(ridge)
+            for start in range(0, len(design), _ROWS_AT_ONCE):
+                rows = slice(start, start + _ROWS_AT_ONCE)
+                scaled = design[rows] * np.sqrt(chances[rows] * (1 - chances[rows]))[:, None]
+                hessian += scaled.T @ scaled
+            step = np.linalg.solve(hessian, gradient)
             if gradient @ step < 1e-4:
                 break
             while loss(fitted - step) > loss(fitted):
@@ -174,7 +179,7 @@ def labelled_views(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = known.agg(F.min("quality").cast("int").alias("label"))
     is_labelled = F.col("document.doc_id") == F.col("doc_id")
     views = texts.mapInArrow(describe, schema).join(known, is_labelled, "left")
-    return materialise(views.drop("doc_id"))
+    return compacted(views.drop("doc_id"), like=documents)
 
 
 def co_train(views: DataFrame, settings: CoTraining) -> QualityModel | None:

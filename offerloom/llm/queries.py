@@ -14,11 +14,12 @@ from offerloom.llm.near_dedup import find_near_copies
 from offerloom.llm.packing import pack_documents
 from offerloom.llm.quality import score_quality
 from offerloom.llm.sharding import assign_shards
+from offerloom.llm.staging import compacted
 from offerloom.llm.tokens import Vocabulary
 from offerloom.llm.url_filter import ALLOW, BLOCK, UrlRule, site_rules
 from offerloom.llm.warc_reader import read_archives, with_originals
 from offerloom.llm.warc_writer import PAGE_ID_FIELD, write_archives
-from offerloom.runtime import materialise, new_run_folder
+from offerloom.runtime import new_run_folder
 from offerloom.sources.tables import read_table
 
 SITE_RULES = (
@@ -199,7 +200,8 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, in the shared folder by default, and report what is read back."""
     folder = f"{output_dir or new_run_folder(spark)}/archives"
-    write_archives(read_table(spark, input_dir, "pages"), folder)
+    pages = read_table(spark, input_dir, "pages")
+    write_archives(pages, folder)
     fields = F.col("fields")
     records = read_archives(spark, folder).select(
         fields[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
@@ -210,7 +212,7 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
         fields["warc-refers-to"].alias("refers_to"),
     )
     of_payload = ("payload_bytes", "payload_digest")
-    return with_originals(materialise(records), "page_id", *of_payload).select(
+    return with_originals(compacted(records, like=pages), "page_id", *of_payload).select(
         "page_id",
         *[F.coalesce(f"original.{name}", name).alias(name) for name in of_payload],
         "record_type",

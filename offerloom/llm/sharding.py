@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.hashing import hash_bucket
 from offerloom.llm.batches import by_part
 from offerloom.llm.numbering import shuffled_within
+from offerloom.llm.staging import compacted
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import materialise, table_of
 
@@ -59,9 +60,9 @@ def assign_shards(
         identity.alias("identity"),
     )
     items = materialise(items)
-    groups = materialise(items.groupBy("group").agg(F.sum("size").alias("size")))
+    groups = compacted(items.groupBy("group").agg(F.sum("size").alias("size")), like=items)
     placed = salted_join(items, _schedule(groups, n_shards), ["group"], "identity")
-    numbered = shuffled_within(materialise(placed), "shard", F.col("identity"))
+    numbered = shuffled_within(compacted(placed, like=items), "shard", F.col("identity"))
     carried = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(
         *[F.col("row")[name].alias(name) for name in carried], "shard", F.col("place").alias("slot")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import locate, to_numpy
+from offerloom.llm.staging import compacted
 from offerloom.llm.warc_writer import RESPONSE, REVISIT
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import materialise, spread
@@ -146,7 +147,7 @@ def _reachable_entries(candidates: DataFrame) -> DataFrame:
     state = entries.select(
         "file", "offset", "exit", F.col("exit").alias("jump"), F.expr("offset = 0 AS is_reached")
     )
-    state = materialise(state)
+    state = compacted(state, like=candidates)
     # After n passes the first 2**n entries of a chain are marked, and a jump spans 2**n entries.
     while not state.where("offset = 0 AND jump IS NOT NULL").isEmpty():
         ahead = state.select("file", F.col("offset").alias("jump"), F.col("jump").alias("further"))
@@ -157,7 +158,7 @@ def _reachable_entries(candidates: DataFrame) -> DataFrame:
         joined = joined.join(landings, ["file", "offset"], "left")
         is_reached = F.coalesce("is_landing", "is_reached").alias("is_reached")
         jump = F.col("further").alias("jump")
-        state = materialise(joined.select("file", "offset", "exit", jump, is_reached))
+        state = compacted(joined.select("file", "offset", "exit", jump, is_reached), like=state)
     return state.where("is_reached").select("file", "offset", "exit")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.documents import text_or_empty
+from offerloom.llm.staging import compacted
 from offerloom.operators.joins import has_few_rows, salted_join
-from offerloom.runtime import materialise
 
 RESPONSE = "response"
 REVISIT = "revisit"
@@ -52,7 +52,7 @@ def write_archives(
         F.max("capture").alias("original"), F.count("*").alias("n")
     )
     originals = originals.where("n > 1").select("sha256", F.col("original.id").alias("original_id"))
-    originals = materialise(originals)
+    originals = compacted(originals, like=pages)
     if has_few_rows(originals):
         linked = captures.join(F.broadcast(originals), "sha256", "left")
     else:
