@@ -27,7 +27,7 @@ from offerloom.search.matching import (
     hand_out,
     similarity_floors,
 )
-from offerloom.search.signatures import SignatureScheme, filings, probes
+from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
 
 TASTE = ["sector", "products", "ratings"]
 BLOCK_ROWS = 1_024
@@ -58,7 +58,9 @@ def nearest_by_ratings(
     """
     n_kept = k + 1
     measure = partial(_similarities, sector_bonus=sector_bonus)
-    sketched = _tastes(askers, candidates, n_kept).withColumn("sketch", _sketch(F.lit(0)))
+    sketched = _tastes(askers, candidates, n_kept).withColumns(
+        {"sketch": _sketch(F.lit(0)), "sector_hash": F.xxhash64("sector")}
+    )
     tastes, scheme = run_together(
         lambda: materialise(sketched), lambda: SignatureScheme.fit(candidates)
     )
@@ -154,8 +156,10 @@ def _routes(
 
     baskets = scheme.rarest_first(SparseRows.of(block))
     signatures = scheme.sign(baskets)
-    filed = filings(baskets, signatures)
-    probed = probes(baskets, signatures, floors / max(sector_bonus, 1.0))
+    factors = np.where(to_numpy(block["sector"].is_valid()), max(sector_bonus, 1.0), 1.0)
+    bonuses = SectorBonuses(to_numpy(block["sector_hash"]), factors)
+    filed = filings(baskets, signatures, bonuses)
+    probed = probes(baskets, signatures, floors, bonuses)
     return pa.record_batch(
         {
             "key": block["key"],

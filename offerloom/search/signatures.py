@@ -10,6 +10,9 @@ vector is its *reach*, and the cosine is at most the product of the two reaches.
 filed under each of its signatures by band of reach; a query visits only the bands that could
 beat its floor. This is prefix filtering (Bayardo, Ma and Srikant, 2007), with the
 frequency-dependent path length of McCauley, Mikkelsen and Pagh (2018).
+
+Large buckets are also filed sector by sector. A band that could beat the floor only with the
+sector bonus is searched in the query's own sector alone.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,7 @@ from offerloom.functions.arrays import SparseRows, locate, to_numpy, unroll
 REACH_BANDS = np.array([0.4, 0.6, 0.8, 1.0])
 TARGET_BUCKET_SIZE = 16_000
 MAX_SIGNATURE_LENGTH = 3
+LARGE_BUCKET_SHARE = 1 / 16
 MAX_COUNTED_PRODUCTS = 100_000
 
 # Longer baskets would have too many signatures; they are compared with everybody, in two buckets.
@@ -43,6 +47,19 @@ class Signatures(NamedTuple):
     first_bucket: np.ndarray
     reach: np.ndarray
     skipped: np.ndarray
+    is_large: np.ndarray
+
+    def first_bucket_within(self, sectors: np.ndarray) -> np.ndarray:
+        """``first_bucket`` among the baskets of one sector, given each basket's sector hash."""
+        own = _first_bucket(_extended(self.first_bucket.astype(np.uint64), sectors[self.row]))
+        return np.where(self.is_large, own, self.first_bucket)
+
+
+class SectorBonuses(NamedTuple):
+    """For each basket: a hash of its sector, and the factor from 1 up that partners there earn."""
+
+    sectors: np.ndarray
+    factors: np.ndarray
 
 
 class Visits(NamedTuple):
@@ -96,8 +113,8 @@ class SignatureScheme:
             crowded = (expected > self.bucket_size) & (length < MAX_SIGNATURE_LENGTH)
             reach = np.sqrt(weight + np.where(crowded, weights[entry], weights_onward[entry]))
             skipped = ~chosen & np.where(crowded, -1, bit - 1)
-            first_bucket = (path >> np.uint64(4)).astype(np.int64) * len(REACH_BANDS)
-            found.append((baskets.owners[entry], first_bucket, reach, skipped))
+            is_large = expected > LARGE_BUCKET_SHARE * self.bucket_size
+            found.append((baskets.owners[entry], _first_bucket(path), reach, skipped, is_large))
 
             parent, step = unroll(np.where(crowded, ends[entry] - entry - 1, 0))
             path, chosen, expected = path[parent], chosen[parent], expected[parent]
@@ -111,27 +128,37 @@ class SignatureScheme:
         return shares
 
 
-def filings(baskets: SparseRows, signatures: Signatures) -> Visits:
+def filings(baskets: SparseRows, signatures: Signatures, bonuses: SectorBonuses) -> Visits:
     """The buckets in which each basket is filed as a candidate."""
+    twice = signatures.is_large & (bonuses.factors[signatures.row] > 1)
     band = np.searchsorted(REACH_BANDS[:-1], signatures.reach)
     catch_all = np.where(baskets.sizes > MAX_SIGNED_BASKET, LONG_CANDIDATES, SHORT_CANDIDATES)
     return _merged(
         (signatures.row, signatures.first_bucket + band, 0),
+        (signatures.row[twice], (signatures.first_bucket_within(bonuses.sectors) + band)[twice], 0),
         (np.arange(len(baskets)), catch_all, 0),
     )
 
 
-def probes(baskets: SparseRows, signatures: Signatures, least_cosines: np.ndarray) -> Visits:
-    """The buckets each basket must search to meet all partners above its least cosine."""
-    best_possible = signatures.reach[:, None] * REACH_BANDS
-    which, band = np.nonzero(best_possible >= least_cosines[signatures.row, None])
+def probes(
+    baskets: SparseRows, signatures: Signatures, floors: np.ndarray, bonuses: SectorBonuses
+) -> Visits:
+    """The buckets each basket must search to meet all partners above its floor."""
+    best_cosine, floors = signatures.reach[:, None] * REACH_BANDS, floors[signatures.row, None]
+    which, band = np.nonzero(best_cosine * bonuses.factors[signatures.row, None] >= floors)
+    at_home = signatures.first_bucket_within(bonuses.sectors)[which]
+    first = np.where((best_cosine >= floors)[which, band], signatures.first_bucket[which], at_home)
     return _merged(
-        (signatures.row[which], signatures.first_bucket[which] + band, signatures.skipped[which]),
+        (signatures.row[which], first + band, signatures.skipped[which]),
         (np.arange(len(baskets)), LONG_CANDIDATES, 0),
         (np.flatnonzero(baskets.sizes > MAX_SIGNED_BASKET), SHORT_CANDIDATES, 0),
     )
 
 
+def _first_bucket(path: np.ndarray) -> np.ndarray:
+    return (path >> np.uint64(4)).astype(np.int64) * len(REACH_BANDS)
+
+
 def _extended(path: np.ndarray, products: np.ndarray) -> np.ndarray:
     """The hash of a sequence of products after one more is appended."""
     mixed = (path + products.astype(np.uint64) + _ODD_MULTIPLIER) * _ODD_MULTIPLIER

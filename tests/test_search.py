@@ -12,7 +12,13 @@ from offerloom.runtime import table_of
 from offerloom.search import by_profile, by_ratings
 from offerloom.search.by_profile import ProfileIndex
 from offerloom.search.cells import CellTree, Cosine, WeightedDistance
-from offerloom.search.signatures import MAX_SIGNED_BASKET, SignatureScheme, filings, probes
+from offerloom.search.signatures import (
+    MAX_SIGNED_BASKET,
+    SectorBonuses,
+    SignatureScheme,
+    filings,
+    probes,
+)
 from tests.support import assert_rows, query, stated, tight_limits
 
 
@@ -26,16 +32,20 @@ def _random_baskets(n_smes: int) -> SparseRows:
     return SparseRows(np.array([len(basket) for basket in held]), flat, ratings)
 
 
-def _meetings(baskets: SparseRows, bucket_size: int, least_cosine: float) -> tuple[Counter, int]:
+def _meetings(
+    baskets: SparseRows, bucket_size: int, least_cosine: float, bonus: float = 1.0
+) -> tuple[Counter, int]:
     """How often each ordered pair is counted, and how many comparisons that took."""
+    floors = np.full(len(baskets), least_cosine)
+    bonuses = SectorBonuses(np.arange(len(baskets)) % 8, np.full(len(baskets), bonus))
     scheme = SignatureScheme(*np.unique_counts(baskets.products), len(baskets), bucket_size)
     baskets = scheme.rarest_first(baskets)
     signed, held = scheme.sign(baskets), np.split(baskets.products, baskets.starts[1:])
     filed = defaultdict(list)
-    for row, bucket, _ in zip(*filings(baskets, signed)):
+    for row, bucket, _ in zip(*filings(baskets, signed, bonuses)):
         filed[bucket].append(row)
     counted, n_compared = Counter(), 0
-    for row, bucket, mask in zip(*probes(baskets, signed, np.full(len(baskets), least_cosine))):
+    for row, bucket, mask in zip(*probes(baskets, signed, floors, bonuses)):
         skipped = {product for place, product in enumerate(held[row]) if int(mask) >> place & 1}
         counted.update((row, other) for other in filed[bucket] if skipped.isdisjoint(held[other]))
         n_compared += len(filed[bucket])
@@ -44,10 +54,13 @@ def _meetings(baskets: SparseRows, bucket_size: int, least_cosine: float) -> tup
 
 @pytest.mark.parametrize("bucket_size", [10_000, 30, 3])
 @pytest.mark.parametrize("least_cosine", [0.0, 0.7])
-def test_every_similar_pair_is_counted_in_exactly_one_bucket(bucket_size, least_cosine):
+@pytest.mark.parametrize("bonus", [1.0, 1.2])
+def test_every_similar_pair_is_counted_in_exactly_one_bucket(bucket_size, least_cosine, bonus):
     baskets = _random_baskets(200)
     cosines = baskets.unit_length().dot_products(baskets.unit_length())(slice(None))
-    counted, _ = _meetings(baskets, bucket_size, least_cosine)
+    sectors = np.arange(len(baskets)) % 8
+    cosines[sectors[:, None] == sectors] *= bonus
+    counted, _ = _meetings(baskets, bucket_size, least_cosine, bonus)
     assert set(counted.values()) == {1}
     assert set(zip(*np.nonzero(cosines > least_cosine + 1e-9))) <= set(counted)
 
@@ -56,6 +69,8 @@ def test_signatures_spare_most_comparisons():
     baskets = _random_baskets(2000)
     _, n_compared = _meetings(baskets, bucket_size=30, least_cosine=0.7)
     assert n_compared < 0.1 * len(baskets) ** 2
+    _, with_bonus = _meetings(baskets, bucket_size=30, least_cosine=0.7, bonus=1.2)
+    assert with_bonus < 1.2 * n_compared
 
 
 @pytest.mark.parametrize("metric", [Cosine(), WeightedDistance((3, 1, 0.5), (True, False, False))])
