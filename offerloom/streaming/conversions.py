@@ -1,9 +1,10 @@
 """Attributing adoptions to offers while both stream in, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.evaluation.attribution import distinct_offers, with_adoption
+from offerloom.functions.dates import month_start
 from offerloom.operators.joins import broadcast_if_small
 from offerloom.operators.ratings import PAIR, adoption_days
 from offerloom.runtime import materialise, run_together
@@ -26,26 +27,30 @@ def track_conversions(
     """Keep one stored conversion per offer, and return all of them.
 
     Either side may be late without limit, which a watermarked stream-stream join would lose. Both
-    sides are kept in tables instead, and each batch re-attributes the offers it may affect.
+    sides are kept in tables by month instead, and each batch re-attributes the offers it may
+    affect, reading only the months within reach of its own days.
     """
-    offers = store.table("seen_offers", ["offer_id"])
-    adoptions = store.table("seen_adoptions", [*PAIR, "day"])
+    offers = store.table("seen_offers", ["offer_id"], partition_by=["month"])
+    adoptions = store.table("seen_adoptions", [*PAIR, "day"], partition_by=["month"])
     conversions = store.table("conversions", ["offer_id"])
 
     def handle(batch: DataFrame) -> None:
         arrived = materialise(batch.distinct())
         is_offer = F.isnotnull("offer_id")
         day = F.coalesce("day", F.col("shown_at").cast("date"))
+        new_offers = distinct_offers(arrived.where(is_offer), "strategy")
         touched, (first, last), _, _ = run_together(
             lambda: broadcast_if_small(arrived.select(PAIR).distinct()),
             lambda: arrived.agg(F.date_sub(F.min(day), window_days), F.max(day)).first(),
-            lambda: offers.upsert(distinct_offers(arrived.where(is_offer), "strategy")),
-            lambda: adoptions.upsert(arrived.where(~is_offer).select(*PAIR, "day")),
+            lambda: offers.upsert(new_offers.select("*", _month("shown_on"))),
+            lambda: adoptions.upsert(arrived.where(~is_offer).select(*PAIR, "day", _month("day"))),
         )
-        in_reach = offers.read().where(F.col("shown_on").between(F.lit(first), F.lit(last)))
+        in_reach = _between(offers.read(), "shown_on", F.lit(first), F.lit(last))
+        horizon = F.date_add(F.lit(last), window_days)
+        following = _between(adoptions.read(), "day", F.lit(first), horizon)
         attributed = with_adoption(
             materialise(in_reach.join(touched, PAIR, "left_semi")),
-            adoptions.read().join(touched, PAIR, "left_semi"),
+            following.join(touched, PAIR, "left_semi"),
             window_days,
         )
         days_to_adopt = F.datediff("adopted_on", "shown_on").alias("days_to_adopt")
@@ -58,3 +63,12 @@ def track_conversions(
     both = shown.unionByName(adoption_days(events), allowMissingColumns=True)
     handle_batches(both, handle, conversions.folder, settings)
     return stored_or_empty(conversions, _CONVERSION_SCHEMA)
+
+
+def _month(day: str) -> Column:
+    return month_start(F.col(day)).alias("month")
+
+
+def _between(rows: DataFrame, day: str, first: Column, last: Column) -> DataFrame:
+    in_months = F.col("month").between(month_start(first), last)
+    return rows.where(in_months & F.col(day).between(first, last))

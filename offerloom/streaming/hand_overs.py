@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.hashing import hash_bucket
 from offerloom.operators.joins import narrowed_to
 from offerloom.operators.ranking import top_n
 from offerloom.operators.ratings import PAIR, adoption_days
@@ -16,7 +17,10 @@ from offerloom.streaming.runner import handle_batches, stored_or_empty
 # later events need to be compared with.
 N_REMEMBERED = max(n_products for n_products, _, _ in HAND_OVERS)
 
-_STATE_SCHEMA = "sme_id string, earliest array<struct<day: date, product_id: bigint>>"
+# The state is stored in this many buckets of SMEs, and a batch reads only those that it touches.
+STATE_BUCKETS = 64
+
+_STATE_SCHEMA = "sme_id string, earliest array<struct<day: date, product_id: bigint>>, bucket int"
 _HAND_OVER_SCHEMA = "sme_id string, to_mode string, from_mode string, changed_on date"
 
 
@@ -26,7 +30,7 @@ def track_hand_overs(events: DataFrame, store: Store, settings: StreamSettings)
     The state is a table rather than a per-key function, so that a busy account's events are
     reduced before they are shuffled.
     """
-    state = store.table("earliest_products", ["sme_id"])
+    state = store.table("earliest_products", ["sme_id"], partition_by=["bucket"])
     hand_overs = store.table("hand_overs", ["sme_id", "to_mode"])
 
     def handle(adoptions: DataFrame) -> None:
@@ -34,7 +38,7 @@ def track_hand_overs(events: DataFrame, store: Store, settings: StreamSettings)
         news = F.array_except(_hand_overs("earliest"), _hand_overs("before"))
         # The state is written last: a batch repeated after a stop in between finds the same news.
         hand_overs.upsert(advanced.select("sme_id", F.inline(news)))
-        state.upsert(advanced.drop("before"))
+        state.upsert(advanced.select("sme_id", "earliest", _bucket()))
 
     handle_batches(adoption_days(events), handle, hand_overs.folder, settings)
     return stored_or_empty(hand_overs, _HAND_OVER_SCHEMA)
@@ -48,6 +52,8 @@ def _advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
         .groupBy("sme_id")
         .agg(F.collect_list(F.struct("day", "product_id")).alias("arrived"))
     )
+    touched = [row.bucket for row in arrived.select(_bucket()).distinct().collect()]
+    state = state.where(F.col("bucket").isin(touched))
     both = F.col("both")
     each_product_once = F.filter(
         both, lambda entry, i: F.array_position(both["product_id"], entry.product_id) == i + 1
@@ -61,6 +67,10 @@ def _advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
     )
 
 
+def _bucket() -> Column:
+    return hash_bucket("sme_id", STATE_BUCKETS).alias("bucket")
+
+
 def _hand_overs(earliest: str) -> Column:
     possible = [
         F.struct(
