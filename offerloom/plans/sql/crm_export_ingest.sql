@@ -13,7 +13,8 @@ WITH cut AS (
            OR regexp_full_match(f[3], '[+-]?\d+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)
       AND (f[5] IS NULL OR TRY_CAST(f[5] AS DATE)::VARCHAR = f[5])
       AND list_bool_and([
-          x IS NULL OR regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)') FOR x IN [f[6], f[7], f[9]]
+          x IS NULL OR regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?')
+          FOR x IN [f[6], f[7], f[9]]
       ])
       AND (f[8] IS NULL
            OR regexp_full_match(f[8], '[+-]?\d+(\.0)?') AND TRY_CAST(f[8] AS INT) IS NOT NULL)

@@ -18,7 +18,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _SPELLINGS = {
     "bigint": r"([+-]?[0-9]+)",
     "int": r"([+-]?[0-9]+)(?:\.0)?",
-    "double": r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))",
+    "double": r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?)",
     "date": r"([0-9]{4}-[0-9]{2}-[0-9]{2})",
 }
 
