@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import or_zero, total
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.ratings import LIKED_FROM
 from offerloom.operators.splits import TEST, TRAIN
 from offerloom.operators.totals import row_count, sme_count
@@ -111,11 +111,11 @@ def coverage_and_novelty(ranked: DataFrame, ratings: DataFrame, products: DataFr
 
     Novelty is the mean surprise, in bits, of a list's products; an SME without a list counts 0.
     """
-    adopters = broadcast_if_small(ratings.groupBy("product_id").count())
+    adopters = ratings.groupBy("product_id").count()
     n_smes = sme_count(ratings)
     surprise = -F.log2(F.coalesce(F.col("count") / n_smes, F.lit(UNSEEN_POPULARITY)))
     lists = (
-        ranked.join(adopters, "product_id", "left")
+        join_lookup(ranked, adopters, ["product_id"], "sme_id", "left")
         .withColumn("surprise", surprise)
         .groupBy("sme_id")
         .agg(F.avg("surprise").alias("novelty"), F.collect_list("product_id").alias("picks"))

@@ -16,7 +16,7 @@ from offerloom.functions.numeric import total
 from offerloom.models.rating_model import BASELINE, RatingModel, fold_mean, no_factors
 from offerloom.models.training_set import TrainingSet
 from offerloom.operators.baskets import baskets_of
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.totals import sum_of_batches
 from offerloom.runtime import materialise
 from offerloom.settings import BiasSettings
@@ -55,7 +55,11 @@ def _unexplained(data: TrainingSet, biases: DataFrame | None) -> DataFrame:
     if biases is None:
         return centred
     keys = biases.drop("n_ratings", "bias").columns
-    return centred.join(biases, keys).withColumn("rating", F.col("rating") - F.col("bias"))
+    if "product_id" in keys:
+        biased = join_lookup(centred, biases, keys, "sme_id")
+    else:
+        biased = centred.join(biases, keys)
+    return biased.withColumn("rating", F.col("rating") - F.col("bias"))
 
 
 def _damped_means(ratings: DataFrame, key: str, damping: float) -> DataFrame:
@@ -69,7 +73,7 @@ def _product_biases_by_joins(data: TrainingSet, settings: BiasSettings) -> DataF
     smes = None
     for _ in range(settings.n_passes):
         fitted = _damped_means(_unexplained(data, smes), "product_id", settings.product_damping)
-        products = broadcast_if_small(materialise(fitted))
+        products = materialise(fitted)
         smes = _damped_means(_unexplained(data, products), "sme_id", settings.sme_damping)
     return products
 
@@ -90,7 +94,7 @@ def _product_biases_in_one_scan(data: TrainingSet, settings: BiasSettings) -> Da
     biases = excess / divisor
     for _ in range(settings.n_passes - 1):
         biases = (excess - absorbed + np.einsum("fij,fj->fi", coupling, biases)) / divisor
-    return F.broadcast(data.product_table(n_ratings.ravel(), bias=biases.ravel()))
+    return data.product_table(n_ratings.ravel(), bias=biases.ravel())
 
 
 def _pass_terms(

@@ -18,7 +18,7 @@ from offerloom.functions.numeric import (
     lookup,
     or_zero,
 )
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.scoring import rank_products
 from offerloom.runtime import run_together
 from offerloom.sources.store import Store
@@ -81,16 +81,12 @@ class RatingModel:
             estimate = F.coalesce(affinity, mean)
         else:
             estimate = mean + or_zero("sme.bias") + or_zero("product.bias") + or_zero(affinity)
-        return (
-            in_folds(pairs)
-            .join(smes, ["fold", "sme_id"], "left")
-            .join(broadcast_if_small(products), ["fold", "product_id"], "left")
-            .select(
-                *pairs.columns,
-                clip_rating(estimate).alias("prediction"),
-                F.isnotnull("sme").alias("sme_known"),
-                F.isnotnull("product").alias("product_known"),
-            )
+        with_smes = in_folds(pairs).join(smes, ["fold", "sme_id"], "left")
+        return join_lookup(with_smes, products, ["fold", "product_id"], "sme_id", "left").select(
+            *pairs.columns,
+            clip_rating(estimate).alias("prediction"),
+            F.isnotnull("sme").alias("sme_known"),
+            F.isnotnull("product").alias("product_known"),
         )
 
     def recommend(

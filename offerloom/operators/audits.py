@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import lookup, share_of_rows
 from offerloom.operators.features import first_profiles
-from offerloom.operators.joins import broadcast_if_small, salted_join
+from offerloom.operators.joins import join_lookup, salted_join
 from offerloom.operators.profiling import named_figures
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.totals import row_count, sme_count
@@ -104,7 +104,7 @@ def rule_violations(
 ) -> DataFrame:
     """One row per raw record and rule it breaks, with the ``excess`` where there is one."""
     registered = first_profiles(registry).select("sme_id", "record_no", "registration_date")
-    listed = broadcast_if_small(catalogue.select("product_id", F.lit(True).alias("listed")))
+    listed = catalogue.select("product_id", F.lit(True).alias("listed"))
     events = salted_join(log, registered, ["sme_id"], salt_by="interaction_id", how="left")
     days_early = F.datediff("registration_date", "interaction_date")
     found = [
@@ -117,7 +117,7 @@ def rule_violations(
             bureau, "bureau_id", defaults_over_loans=_exceeds("n_defaults", "n_previous_loans")
         ),
         _broken_rules(
-            events.join(listed, "product_id", "left"),
+            join_lookup(events, listed, ["product_id"], "interaction_id", "left"),
             "interaction_id",
             approved_over_requested=_exceeds("amount_approved_usd", "amount_requested_usd"),
             before_registration=(days_early > 0, days_early),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import broadcast_if_small, with_each
+from offerloom.operators.joins import join_lookup, with_each
 
 DEFAULT_RISK_LEVEL = "medium"
 
@@ -21,9 +21,9 @@ def product_grid(products: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def with_product_details(frame: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``product_name`` and ``risk_level``, with stand-ins where the catalogue has none."""
-    details = broadcast_if_small(catalogue.select("product_id", "product_name", "risk_level"))
+    details = catalogue.select("product_id", "product_name", "risk_level")
     default_risk = F.when(F.isnotnull("product_id"), DEFAULT_RISK_LEVEL)
-    return frame.join(details, "product_id", "left").select(
+    return join_lookup(frame, details, ["product_id"], frame.columns[0], "left").select(
         *frame.columns,
         F.coalesce("product_name", F.concat(F.lit("Product "), "product_id")).alias("product_name"),
         F.coalesce("risk_level", default_risk).alias("risk_level"),

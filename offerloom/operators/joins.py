@@ -27,9 +27,13 @@ MAX_HOT_KEYS = 2_000
 def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All rows of ``frame`` if they fit the broadcast bounds, else None.
 
-    Never more than one row beyond the bound is fetched.
+    Never more than one row beyond the bound is fetched. Lists are measured on the executors
+    first, so a table that has any is read twice and should be cheap or materialised.
     """
     bound = MAX_BROADCAST_ROWS if max_rows is None else min(max_rows, MAX_BROADCAST_ROWS)
+    lists = [F.sum(F.array_size(name)) for name, kind in frame.dtypes if kind.startswith("array")]
+    if lists and 8 * sum(filter(None, frame.agg(*lists).first())) > MAX_BROADCAST_BYTES:
+        return None
     rows = frame.limit(bound + 1).toArrow()
     return rows if rows.num_rows <= bound and rows.nbytes <= MAX_BROADCAST_BYTES else None
 
@@ -64,6 +68,16 @@ def lookup_in(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, st
     return lambda rows, _: rows.join(shared, list(keys))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot to a ``lookup``: broadcast if it is small, else salted."""
+    small = collect_if_small(lookup)
+    if small is None:
+        return salted_join(materialise(rows), lookup, keys, salt_by, how)
+    return rows.join(_for_broadcast(small, lookup), list(keys), how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -103,11 +117,30 @@ def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
         known = rows.sparkSession.createDataFrame(page, options.schema).coalesce(1)
         return rows.select("*", F.inline(known.agg(F.collect_list(F.struct("*"))).scalar()))
     n_pages = math.ceil(options.count() / PAGE_ROWS)
-    n_shards = task_count(rows.sparkSession)
-    shards = rows.withColumn("_shard", hash_bucket(rows.columns[0], n_shards))
     pages = options.withColumn("_page", hash_bucket(options.columns[0], n_pages))
+    return _shards_meet_pages(rows, pages, n_pages)
+
+
+def with_pages(rows: DataFrame, options: DataFrame) -> DataFrame:
+    """Repeat every row for each ``page``, a list of some ``options``, to choose among in place.
+
+    Options that fit one page leave the rows as many, and where, they are.
+    """
+    page = F.collect_list(F.struct(*options.columns))
+    few = collect_if_small(options, PAGE_ROWS)
+    if few is not None:
+        known = rows.sparkSession.createDataFrame(few, options.schema).coalesce(1)
+        return rows.withColumn("page", known.agg(page).scalar())
+    n_pages = math.ceil(options.count() / PAGE_ROWS)
+    pages = options.groupBy(hash_bucket(options.columns[0], n_pages).alias("_page"))
+    return _shards_meet_pages(rows, pages.agg(page.alias("page")), n_pages)
+
+
+def _shards_meet_pages(rows: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame:
+    n_shards = task_count(rows.sparkSession)
     return (
-        shards.withColumn("_page", every_bucket(n_pages))
+        rows.withColumn("_shard", hash_bucket(rows.columns[0], n_shards))
+        .withColumn("_page", every_bucket(n_pages))
         .join(pages.withColumn("_shard", every_bucket(n_shards)), ["_shard", "_page"])
         .drop("_shard", "_page")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.hashing import ticket, ticket_number
 from offerloom.functions.numeric import exact, share_of_rows
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.quantiles import rows_at_positions
 from offerloom.operators.ranking import Order
 from offerloom.operators.ratings import PAIR
@@ -40,7 +40,7 @@ def stratified_split(ratings: DataFrame, test_share: float) -> DataFrame:
         positions=lambda n: F.array(F.ceil(n * exact(test_share)).cast("long")),
     )
     cutoffs = last_test_rows.select("product_id", F.struct(*order).alias("cutoff"))
-    return drawn.join(broadcast_if_small(cutoffs), "product_id", "left").select(
+    return join_lookup(drawn, cutoffs, ["product_id"], "sme_id", "left").select(
         *ratings.columns, _label(F.struct(*order) <= F.col("cutoff"))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import or_zero
 from offerloom.operators.baskets import is_new_product
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.ranking import top_n
 from offerloom.operators.ratings import liked
 from offerloom.runtime import spread
@@ -25,12 +25,9 @@ def recommend(smes: DataFrame, chart: DataFrame, n: int, by: Sequence[str] = ())
     An SME holding h products finds them within the first n + h places, so only those are joined.
     """
     places = F.sequence(F.lit(1), n + or_zero(F.array_size("products")))
-    candidates = (
-        spread(smes.select("sme_id", *by, "products"), "sme_id")
-        .withColumn("place", F.explode(places))
-        .join(broadcast_if_small(chart), [*by, "place"])
-        .where(is_new_product())
-        .drop("products")
-    )
+    asking = spread(smes.select("sme_id", *by, "products"), "sme_id")
+    asking = asking.withColumn("place", F.explode(places))
+    listed = join_lookup(asking, chart, [*by, "place"], "sme_id")
+    candidates = listed.where(is_new_product()).drop("products")
     offers = top_n(candidates, ["sme_id", *by], ["place"], n)
     return offers.select(*by, "sme_id", "rank", "product_id", "n_fans")
