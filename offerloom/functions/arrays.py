@@ -1,6 +1,6 @@
 """Moving between Arrow batches and NumPy arrays inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -53,6 +53,12 @@ def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits) - targets * logits
 
 
+def drawn_for(ids: np.ndarray, seed: int, size: int) -> np.ndarray:
+    """A row of standard normal numbers for each id, the same whichever ids stand beside it."""
+    draws = (np.random.default_rng([seed, key % 2**64]) for key in ids.tolist())
+    return np.array([draw.normal(size=size) for draw in draws]).reshape(len(ids), size)
+
+
 def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For lists of the given sizes laid end to end: each entry's list, and its place in it."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
@@ -71,6 +77,18 @@ def chunks(batch: Batch, n_rows: int) -> Iterator[Batch]:
     return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of exactly ``n_rows`` but for the last, however they arrive."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        n_whole = rows.num_rows - rows.num_rows % n_rows
+        yield from chunks(rows.slice(0, n_whole), n_rows)
+        held = [rest for rest in rows.slice(n_whole).to_batches() if rest.num_rows]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """Rows of (product, value) entries laid end to end; ``sizes`` tells how many each row has."""

@@ -1,33 +1,48 @@
 """Latent-factor rating models, fitted by alternating least squares (Zhou et al., 2008).
 
-With a lender's short product range, MLlib's ALS would gather all ratings of a best seller in one
-task. So while the product factors are small enough to share, each shard solves its own SMEs and
-sends only the products' normal equations; a pass shuffles no rating. Long product ranges, which
-MLlib spreads well, are handed to it.
+MLlib's ALS would gather all ratings of a best seller in one task. Here each shard solves its own
+SMEs and passes on only its part of the products' normal equations. While those are small, they are
+summed as one array and a pass shuffles nothing; otherwise they are summed and solved in tables.
+Start, steps and stopping rule are the same either way, and so is the model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import SparseRows, from_matrix, to_numpy
+from offerloom.functions.arrays import (
+    Batch,
+    SparseRows,
+    drawn_for,
+    from_matrix,
+    to_matrix,
+    to_numpy,
+)
+from offerloom.functions.hashing import hash_bucket
 from offerloom.models.biases import product_biases, residual_baskets
-from offerloom.models.rating_model import NMF, SVD, RatingModel, no_factors
+from offerloom.models.rating_model import NMF, SVD, RatingModel
 from offerloom.models.training_set import TrainingSet
-from offerloom.operators.baskets import basket_entries
-from offerloom.operators.ranking import with_position
-from offerloom.operators.totals import sum_of_batches
-from offerloom.runtime import materialise, task_count
+from offerloom.operators.joins import salted_join
+from offerloom.operators.totals import FAN_IN, sum_of_batches
+from offerloom.runtime import materialise, spread
 from offerloom.settings import BiasSettings, FactorSettings
 
+SHARD_RATINGS = 100_000
+SOLVED_AT_ONCE = 200
 MULTIPLICATIVE_STEPS = 20
 
+_PRODUCT = ["fold", "product_id"]
+_SME_SCHEMA = "fold int, sme_id string, bias double, n_ratings bigint, factors array<double>"
+_PART_SCHEMA = "fold int, product_id bigint, shard int, root binary"
+_SOLVED_SCHEMA = "fold int, product_id bigint, n_ratings bigint, factors array<double>, loss double"
+
 
 def fit_svd(
     ratings: DataFrame, bias_settings: BiasSettings, settings: FactorSettings
@@ -70,7 +85,7 @@ class _ProductSide:
             solution *= target / np.maximum(system @ solution, 1e-12)
         return solution[..., 0]
 
-    def fit_smes(self, batch: pa.RecordBatch) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    def fit_smes(self, batch: Batch) -> tuple[SparseRows, np.ndarray, np.ndarray]:
         """The batch's baskets, the row of ``factors`` for each entry, and the best SME factors."""
         baskets = SparseRows.of(batch)
         first_slot = to_numpy(batch["fold"]).astype(np.int64) * len(self.product_ids)
@@ -88,24 +103,31 @@ class _ProductSide:
                 fitted[rows] = self.solve(held.mT @ held, target, np.array(size))
         return baskets, slots, fitted
 
-    def product_moments(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Per product, the summed outer products of (SME factors, rating, 1) over its ratings."""
+    def evidence(self, batch: Batch) -> Iterator[tuple[int, np.ndarray]]:
+        """For each rated row of ``factors``: (SME factors, rating, 1) of each of its ratings."""
         baskets, slots, fitted = self.fit_smes(batch)
         rows = np.column_stack([fitted[baskets.owners], baskets.values, np.ones(len(slots))])
         order = np.argsort(slots, kind="stable")
         rated, starts = np.unique(slots[order], return_index=True)
-        moments = np.zeros((len(self.factors), rows.shape[1], rows.shape[1]))
-        for slot, own in zip(rated, np.split(rows[order], starts[1:])):
+        return zip(rated, np.split(rows[order], starts[1:]))
+
+    def product_moments(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Per product, the summed outer products of its ``evidence``."""
+        width = self.factors.shape[1] + 2
+        moments = np.zeros((len(self.factors), width, width))
+        for slot, own in self.evidence(batch):
             moments[slot] = own.T @ own
         return moments
 
-    def loss(self, moments: np.ndarray) -> float:
-        """Squared error plus penalty of these factors and the SME factors fitted to them."""
+    def stepped(self, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each product's new factors, and its squared error plus penalty before that step."""
+        n_ratings = moments[:, -1, -1]
         mix = np.column_stack([self.factors, -np.ones(len(self.factors))])
-        error = np.einsum("pi,pij,pj->", mix, moments[:, :-1, :-1], mix)
-        sme_lengths = np.einsum("pii->", moments[:, :-2, :-2])
-        product_lengths = moments[:, -1, -1] @ (self.factors**2).sum(axis=1)
-        return error + self.regularisation * (sme_lengths + product_lengths)
+        errors = np.einsum("pi,pij,pj->p", mix, moments[:, :-1, :-1], mix)
+        sme_lengths = np.einsum("pii->p", moments[:, :-2, :-2])
+        product_lengths = n_ratings * (self.factors**2).sum(axis=1)
+        solved = self.solve(moments[:, :-2, :-2], moments[:, :-2, -2], n_ratings)
+        return solved, errors + self.regularisation * (sme_lengths + product_lengths)
 
     def sme_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,61 +138,133 @@ class _ProductSide:
             )
 
 
+class _Pass(NamedTuple):
+    """The loss before a pass, and a function that gives the SMEs and the products after it."""
+
+    loss: float
+    tables: Callable[[], tuple[DataFrame, DataFrame]]
+
+
 def _factorise(
     data: TrainingSet, baskets: DataFrame, settings: FactorSettings, nonnegative: bool
 ) -> tuple[DataFrame, DataFrame]:
     """``n_ratings`` and ``factors`` of the SMEs, which keep their ``bias``, and of the products."""
-    baskets, width = materialise(baskets), settings.n_factors + 2
-    if not data.can_share(width**2):
-        return _factorise_with_mllib(baskets, settings, nonnegative)
+    fits_one_array = data.can_share((settings.n_factors + 2) ** 2)
+    route = _passes_in_one_array if fits_one_array else _passes_in_tables
+    passes = route(data, materialise(baskets), settings, nonnegative)
+    previous_loss = math.inf
+    for latest in islice(passes, settings.max_passes):
+        if latest.loss >= (1 - settings.tolerance) * previous_loss:
+            break
+        previous_loss = latest.loss
+    return latest.tables()
 
-    shape = (math.prod(data.shape), settings.n_factors)
-    start = np.random.default_rng(settings.seed).normal(0, settings.n_factors**-0.5, shape)
-    start = np.abs(start) if nonnegative else start
+
+def _start(product_ids: np.ndarray, settings: FactorSettings, nonnegative: bool) -> np.ndarray:
+    start = drawn_for(product_ids, settings.seed, settings.n_factors) * settings.n_factors**-0.5
+    return np.abs(start) if nonnegative else start
+
+
+def _passes_in_one_array(
+    data: TrainingSet, baskets: DataFrame, settings: FactorSettings, nonnegative: bool
+) -> Iterator[_Pass]:
+    def tables() -> tuple[DataFrame, DataFrame]:
+        products = data.product_table(moments[:, -1, -1], factors=from_matrix(side.factors))
+        return baskets.mapInArrow(side.sme_rows, _SME_SCHEMA), products
+
+    width = settings.n_factors + 2
+    start = np.tile(_start(data.product_ids, settings, nonnegative), (data.shape[0], 1))
     side = _ProductSide(data.product_ids, start, settings.regularisation, nonnegative)
-    previous_loss = math.inf
-    for _ in range(settings.max_passes):
+    while True:
         moments = sum_of_batches(baskets, data.n_shards, side.product_moments)
         moments = moments.reshape(-1, width, width)
-        loss, n_ratings = side.loss(moments), moments[:, -1, -1]
-        solved = side.solve(moments[:, :-2, :-2], moments[:, :-2, -2], n_ratings)
+        solved, losses = side.stepped(moments)
         side = replace(side, factors=solved)
-        if loss >= (1 - settings.tolerance) * previous_loss:
-            break
-        previous_loss = loss
-    schema = "fold int, sme_id string, bias double, n_ratings bigint, factors array<double>"
-    smes = baskets.mapInArrow(side.sme_rows, schema)
-    return smes, data.product_table(n_ratings, factors=from_matrix(side.factors))
+        yield _Pass(losses.sum(), tables)
 
 
-def _factorise_with_mllib(
-    baskets: DataFrame, settings: FactorSettings, nonnegative: bool
-) -> tuple[DataFrame, DataFrame]:
-    ratings = baskets.select("fold", "sme_id", basket_entries())
-    n_held = F.size("products").cast("long").alias("n_ratings")
-    smes = baskets.select("fold", "sme_id", "bias", n_held)
-    products = ratings.groupBy("fold", "product_id").agg(F.count("*").alias("n_ratings"))
-    if baskets.isEmpty():
-        return smes.select("*", no_factors()), products.select("*", no_factors())
-
-    users = with_position(smes, ["fold", "sme_id"]).withColumnRenamed("position", "user")
-    items = with_position(products, ["fold", "product_id"]).withColumnRenamed("position", "item")
-    n_blocks = task_count(baskets.sparkSession)
-    model = ALS(
-        rank=settings.n_factors,
-        maxIter=settings.max_passes,
-        regParam=settings.regularisation,
-        nonnegative=nonnegative,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(ratings.join(users, ["fold", "sme_id"]).join(items, ["fold", "product_id"]))
-
-    def with_factors(entities: DataFrame, factors: DataFrame, number: str) -> DataFrame:
-        named = factors.select("id", F.col("features").cast("array<double>"))
-        return entities.join(named.toDF(number, "factors"), number).drop(number)
-
-    return (
-        with_factors(users, model.userFactors, "user"),
-        with_factors(items, model.itemFactors, "item"),
-    )
+def _passes_in_tables(
+    data: TrainingSet, baskets: DataFrame, settings: FactorSettings, nonnegative: bool
+) -> Iterator[_Pass]:
+    """Each shard is sent the products it needs, and returns a square ``root`` of their moments."""
+
+    def side_of(needed: pa.Table) -> _ProductSide:
+        product_ids, places = np.unique(to_numpy(needed["product_id"]), return_inverse=True)
+        slots = to_numpy(needed["fold"]) * len(product_ids) + places
+        factors = np.zeros((slots.max() + 1, settings.n_factors))
+        factors[slots] = to_matrix(needed["factors"])
+        return _ProductSide(product_ids, factors, settings.regularisation, nonnegative)
+
+    def report(shard: pa.Table, needed: pa.Table) -> pa.Table:
+        side = side_of(needed)
+        slots, rows = zip(*side.evidence(shard))
+        folds, places = np.divmod(slots, len(side.product_ids))
+        keys = pa.table([folds.astype(np.int32), side.product_ids[places]], _PRODUCT)
+        return _as_parts(keys, shard["shard"][0], rows)
+
+    def fit_smes(shard: pa.Table, needed: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(side_of(needed).sme_rows(shard.to_batches()))
+
+    def solve(parts: pa.Table, before: pa.Table) -> pa.Table:
+        keys, rows = _stacked(parts, settings.n_factors + 2)
+        moments = np.array([own.T @ own for own in rows])
+        factors = to_matrix(_by_product(before)["factors"])
+        side = _ProductSide(keys["product_id"], factors, settings.regularisation, nonnegative)
+        solved, losses = side.stepped(moments)
+        columns = [np.rint(moments[:, -1, -1]).astype(np.int64), from_matrix(solved), losses]
+        return pa.table([*keys.columns, *columns], [*_PRODUCT, "n_ratings", "factors", "loss"])
+
+    def merge(parts: pa.Table) -> pa.Table:
+        keys, rows = _stacked(parts, settings.n_factors + 2)
+        return _as_parts(keys, parts["shard"][0], rows)
+
+    @F.arrow_udf("array<double>")
+    def start(product_ids: pa.Array) -> pa.Array:
+        return from_matrix(_start(to_numpy(product_ids), settings, nonnegative))
+
+    def in_shards(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        needed = salted_join(needs, products.select(*_PRODUCT, "factors"), _PRODUCT, "shard")
+        both = _grouped(shards, "shard").cogroup(_grouped(needed, "shard"))
+        return both.applyInArrow(work, schema)
+
+    n_shards = data.ratings.count() // SHARD_RATINGS + 1
+    shards = baskets.withColumn("shard", hash_bucket("sme_id", n_shards))
+    needs = shards.select("shard", "fold", F.explode("products").alias("product_id"))
+    needs = materialise(needs.distinct())
+    products = needs.select(_PRODUCT).distinct().withColumn("factors", start("product_id"))
+    page = hash_bucket("product_id", products.count() // SOLVED_AT_ONCE + 1).alias("page")
+    while True:
+        parts, n_parts = in_shards(report, _PART_SCHEMA), n_shards
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            lanes = parts.select("*", page).withColumn("shard", F.col("shard") % n_parts)
+            parts = _grouped(lanes, "page", "shard").applyInArrow(merge, _PART_SCHEMA)
+        summed, before = [_grouped(rows.select("*", page), "page") for rows in (parts, products)]
+        products = materialise(summed.cogroup(before).applyInArrow(solve, _SOLVED_SCHEMA))
+        (loss,) = products.agg(F.sum("loss")).first()
+        yield _Pass(loss or 0.0, lambda: (in_shards(fit_smes, _SME_SCHEMA), products.drop("loss")))
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    # Renaming gives the columns new identities, in case both sides come from one table.
+    return spread(rows.toDF(*rows.columns), *keys).groupBy(*keys)
+
+
+def _by_product(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in _PRODUCT])
+
+
+def _as_parts(keys: pa.Table, shard: pa.Scalar, rows: Iterable[np.ndarray]) -> pa.Table:
+    """Any number of rows has the same moments as the triangle of its QR decomposition."""
+    roots = [np.linalg.qr(own, "r") if len(own) > own.shape[1] else own for own in rows]
+    parts = keys.append_column("shard", pa.repeat(shard, keys.num_rows))
+    return parts.append_column("root", pa.array([root.tobytes() for root in roots]))
+
+
+def _stacked(parts: pa.Table, width: int) -> tuple[pa.Table, list[np.ndarray]]:
+    """The products of ``parts`` in order, and for each the rows of all its roots."""
+    parts = _by_product(parts)
+    _, starts = np.unique(np.column_stack(parts.select(_PRODUCT).columns), True, axis=0)
+    roots = np.split(to_numpy(parts["root"]), starts[1:])
+    rows = [np.frombuffer(b"".join(own)).reshape(-1, width) for own in roots]
+    return parts.select(_PRODUCT).take(starts), rows

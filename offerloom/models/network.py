@@ -13,6 +13,7 @@ from offerloom.functions.arrays import locate, sigmoid
 from offerloom.settings import NeuralSettings
 
 INITIAL_SPREAD = 0.1
+NO_PRODUCTS = np.zeros(0, np.int64)
 
 
 class Network:
@@ -43,14 +44,13 @@ class Network:
         return Network, (self.settings, self.product_ids, self.weights)
 
     @classmethod
-    def initial(cls, settings: NeuralSettings, product_ids: np.ndarray, mean: float) -> "Network":
-        """Random weights whose output starts close to ``mean``."""
-        network = cls(settings, product_ids)
+    def initial(cls, settings: NeuralSettings, mean: float) -> "Network":
+        """Random layers, without products, whose output starts close to ``mean``."""
+        network = cls(settings, NO_PRODUCTS)
         random = np.random.default_rng(settings.seed)
         for layer in network.hidden:
             layer[:-1] = random.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
-        for small in (network.products, network.output):
-            small[:-1] = random.normal(0, INITIAL_SPREAD, small[:-1].shape)
+        network.output[:-1] = random.normal(0, INITIAL_SPREAD, network.output[:-1].shape)
         mean = np.clip(mean, 0.001, 0.999)
         network.output[-1] = np.log(mean / (1 - mean))
         return network
@@ -59,6 +59,15 @@ class Network:
         """A network of the same shape holding a copy of ``weights``, or zeros."""
         return Network(self.settings, self.product_ids, weights)
 
+    @property
+    def layers(self) -> np.ndarray:
+        """The weights of this network without its products."""
+        return self.weights[self.products[:-1].size :]
+
+    def with_products(self, product_ids: np.ndarray, embeddings: np.ndarray) -> "Network":
+        """A copy of these layers with the given products."""
+        return Network(self.settings, product_ids, np.append(embeddings, self.layers))
+
     def slots(self, products: np.ndarray) -> np.ndarray:
         """The row of the product embeddings for each product id."""
         positions, known = locate(self.product_ids, products)

@@ -1,15 +1,16 @@
 """Distributed training of the neural recommender, and scoring with it.
 
-SME embeddings grow with the portfolio, so they live in a table beside their SME's ratings and
-never leave their shard. In a pass every shard trains its own SMEs and a copy of the shared
-weights; the copies are then averaged (McMahan et al., 2017). Each pass ends in a checkpoint.
+Embeddings grow with the portfolio and the product range, so they live in tables. SMEs are dealt by
+hash to ``n_copies`` shards. In a pass every shard trains its own SMEs, and a copy of the layers and
+of the products that they hold; the copies are then averaged (McMahan et al., 2017). Nothing in this
+depends on the cluster. Each pass ends in a checkpoint.
 """
 
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import chain, count, islice
 from operator import attrgetter
 from typing import ClassVar, NamedTuple
 
@@ -18,19 +19,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerloom.functions.arrays import (
     Batch,
     SparseRows,
     cross_entropy,
+    drawn_for,
     from_matrix,
+    rebatched,
     sigmoid,
     to_matrix,
     to_numpy,
 )
+from offerloom.functions.hashing import hash_bucket
 from offerloom.functions.numeric import SCORE_DECIMALS, rating_to_unit, unit_to_rating
-from offerloom.models.network import Adam, Network
-from offerloom.models.training_set import TrainingSet
+from offerloom.models.network import INITIAL_SPREAD, NO_PRODUCTS, Adam, Network
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.scoring import rank_products
 from offerloom.operators.splits import TEST, TRAIN, side
 from offerloom.operators.totals import sum_of_batches
@@ -40,6 +45,12 @@ from offerloom.sources.store import Store
 from offerloom.sources.validation import InvalidInput
 
 NEURAL = "neural_cf"
+SMES_AT_ONCE = 10_000
+
+# A row of the training state is an SME, a product as one copy sees it, or a copy's report.
+_STATE_SCHEMA = """
+    copy int, sme_id string, product_id bigint, embedding array<float>, products array<bigint>,
+    ratings array<double>, held_out array<boolean>, report array<double>"""
 
 
 class PassLoss(NamedTuple):
@@ -52,53 +63,47 @@ class PassLoss(NamedTuple):
 
 @dataclass(frozen=True)
 class NeuralModel:
-    """The shared network, and the ``embedding`` of every SME that had a training rating."""
+    """The layers, and the ``embedding`` of every SME and product that had a training rating."""
 
     algorithm: ClassVar[str] = NEURAL
     network: Network
     smes: DataFrame
+    products: DataFrame
 
     @classmethod
     def load(cls, store: Store) -> "NeuralModel":
-        settings, product_ids, weights = store.read("network").first()
-        network = Network(NeuralSettings(**json.loads(settings)), np.array(product_ids), weights)
-        return cls(network, store.read("sme_embeddings"))
+        settings, weights = store.read("network").first()
+        network = Network(NeuralSettings(**json.loads(settings)), NO_PRODUCTS, weights)
+        return cls(network, store.read("sme_embeddings"), store.read("product_embeddings"))
 
     def save(self, store: Store) -> "NeuralModel":
         """Write the model and return it as stored."""
-        network = self.network
-        smes, _ = run_together(
+        smes, products = run_together(
             lambda: store.write("sme_embeddings", self.smes),
-            lambda: store.write("product_embeddings", self.product_embeddings()),
-        )
-        store.write_rows(
-            "network",
-            [(json.dumps(asdict(network.settings)), network.product_ids, network.weights)],
-            "settings string, product_ids array<bigint>, weights array<double>",
+            lambda: store.write("product_embeddings", self.products),
         )
-        return NeuralModel(network, smes)
-
-    def product_embeddings(self) -> DataFrame:
-        """The ``embedding`` of every product that had a training rating."""
-        embeddings = from_matrix(self.network.products[:-1])
-        table = pa.table({"product_id": self.network.product_ids, "embedding": embeddings})
-        return self.smes.sparkSession.createDataFrame(table).coalesce(1)
+        row = (json.dumps(asdict(self.network.settings)), self.network.weights)
+        store.write_rows("network", [row], "settings string, weights array<double>")
+        return NeuralModel(self.network, smes, products)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, ``sme_known`` and ``product_known``; unknown embeddings are zero."""
         network = self.network
 
         @F.arrow_udf("double")
-        def rating(embeddings: pa.Array, products: pa.Array) -> pa.Array:
-            logits = network.logits(to_matrix(embeddings), network.slots(to_numpy(products)))
+        def rating(smes: pa.Array, products: pa.Array) -> pa.Array:
+            rows = np.arange(len(products))
+            logits = network.with_products(rows, to_matrix(products)).logits(to_matrix(smes), rows)
             return pa.array(unit_to_rating(sigmoid(logits)))
 
-        embedding = F.coalesce("embedding", _blank_embedding(network.settings))
-        return pairs.join(self.smes, "sme_id", "left").select(
+        blank = _blank_embedding(network.settings)
+        with_smes = pairs.join(self.smes.toDF("sme_id", "sme"), "sme_id", "left")
+        products = self.products.toDF("product_id", "product")
+        return join_lookup(with_smes, products, ["product_id"], "sme_id", "left").select(
             *pairs.columns,
-            rating(embedding, "product_id").alias("prediction"),
-            F.isnotnull("embedding").alias("sme_known"),
-            F.col("product_id").isin(network.product_ids.tolist()).alias("product_known"),
+            rating(F.coalesce("sme", blank), F.coalesce("product", blank)).alias("prediction"),
+            F.isnotnull("sme").alias("sme_known"),
+            F.isnotnull("product").alias("product_known"),
         )
 
     def recommend(self, n: int | None, baskets: DataFrame | None = None) -> DataFrame:
@@ -107,8 +112,7 @@ class NeuralModel:
         Given ``baskets``, only their SMEs are served, and only with products they do not hold.
         """
         smes = self.smes if baskets is None else self.smes.join(baskets, "sme_id")
-        products = self.product_embeddings().select("product_id")
-        return rank_products(smes, products, partial(_predictions, network=self.network), n)
+        return rank_products(smes, self.products, partial(_predictions, network=self.network), n)
 
 
 def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel, list[PassLoss]]:
@@ -116,14 +120,13 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
 
     Returns the model as it was after its best pass, and the losses of all passes.
     """
-    data = TrainingSet.of(side(split, TRAIN))
-    if not data.means:
+    (mean,) = side(split, TRAIN).agg(F.round(F.avg("rating"), SCORE_DECIMALS)).first()
+    if mean is None:
         raise InvalidInput("There are no training ratings to learn from")
-    if not data.can_share(2 * settings.embedding_size):
-        raise InvalidInput("The product embeddings are too large to share; lower embedding_size")
 
     history = []
-    for model, loss in islice(_passes(split, data, settings), settings.max_passes):
+    network = Network.initial(settings, rating_to_unit(mean))
+    for model, loss in islice(_passes(split, network), settings.max_passes):
         history.append(loss)
         best = min(history, key=attrgetter("validation_loss"))
         if loss is best:
@@ -133,56 +136,84 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
     return best_model, history
 
 
-def _passes(
-    split: DataFrame, data: TrainingSet, settings: NeuralSettings
-) -> Iterator[tuple[NeuralModel, PassLoss]]:
+def _passes(split: DataFrame, network: Network) -> Iterator[tuple[NeuralModel, PassLoss]]:
     """The model after each pass, and its losses. One scan measures a pass and trains the next."""
-    network = Network.initial(settings, data.product_ids, rating_to_unit(data.means[0]))
-    state = _initial_state(split, data.n_shards, settings)
+    settings, schema = network.settings, StructType.fromDDL(_STATE_SCHEMA)
+    smes, products = _initial_state(split, settings)
+    means = ", ".join(f"avg(embedding[{place}])" for place in range(2 * settings.embedding_size))
+    averaged = F.expr(f"array({means})").cast("array<float>").alias("embedding")
     for n_done in count():
-        scan = partial(_train_shard, start=network, pass_no=n_done + 1)
-        trained = materialise(state.mapInArrow(scan, state.schema))
-        report = sum_of_batches(trained.select("report").dropna(), data.n_shards, _add_reports)
+        state = smes.to(schema).union(products.withColumn("copy", F.explode("copies")).to(schema))
+        shards = state.repartitionById(settings.n_copies, "copy")
+        ordered = shards.sortWithinPartitions(F.asc_nulls_first("sme_id"), "product_id")
+        scan = partial(_train_shard, layers=network, pass_no=n_done + 1)
+        trained = materialise(ordered.mapInArrow(scan, schema))
+        report = sum_of_batches(trained.select("report").dropna(), settings.n_copies, _add_reports)
         (n_train, n_test, train_loss, test_loss), weights = report[:4].tolist(), report[4:]
         if n_done:
-            known = state.where(F.array_contains("held_out", False)).select("sme_id", "embedding")
+            known = smes.where(F.array_contains("held_out", False)).select("sme_id", "embedding")
+            model = NeuralModel(network, known, products.select("product_id", "embedding"))
             validation = test_loss / n_test if n_test else train_loss / n_train
-            yield NeuralModel(network, known), PassLoss(n_done, train_loss / n_train, validation)
-        network, state = network.with_weights(weights / n_train), trained.where(F.isnull("report"))
+            yield model, PassLoss(n_done, train_loss / n_train, validation)
+        network, smes = network.with_weights(weights / n_train), trained.dropna(subset="sme_id")
+        products = trained.dropna(subset="product_id").groupBy("product_id")
+        products = products.agg(averaged, F.collect_list("copy").alias("copies"))
 
 
 def _blank_embedding(settings: NeuralSettings) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), 2 * settings.embedding_size)
 
 
-def _initial_state(split: DataFrame, n_shards: int, settings: NeuralSettings) -> DataFrame:
-    """One row per SME. ``report`` is set only in the extra row that a shard adds in a pass."""
-    entry = F.struct("product_id", "rating", (F.col("split") == TEST).alias("held_out"))
-    entries = F.sort_array(F.collect_list(entry))
-    smes = split.repartition(n_shards, "sme_id").groupBy("sme_id")
-    return smes.agg(
+def _initial_state(split: DataFrame, settings: NeuralSettings) -> tuple[DataFrame, DataFrame]:
+    """The SMEs with their ratings, and the products to train with the ``copies`` that need them."""
+
+    @F.arrow_udf("array<float>")
+    def drawn(product_ids: pa.Array) -> pa.Array:
+        normal = drawn_for(to_numpy(product_ids), settings.seed, 2 * settings.embedding_size)
+        return from_matrix((INITIAL_SPREAD * normal).astype(np.float32))
+
+    dealt = split.withColumn("copy", hash_bucket("sme_id", settings.n_copies))
+    held_out = (F.col("split") == TEST).alias("held_out")
+    entries = F.sort_array(F.collect_list(F.struct("product_id", "rating", held_out)))
+    smes = dealt.groupBy("sme_id", "copy").agg(
         entries["product_id"].alias("products"),
         entries["rating"].alias("ratings"),
         entries["held_out"].alias("held_out"),
         _blank_embedding(settings).alias("embedding"),
-        F.lit(None).cast("array<double>").alias("report"),
     )
+    products = dealt.groupBy("product_id").agg(
+        F.collect_set("copy").alias("copies"), F.bool_and(held_out).alias("is_unseen")
+    )
+    return smes, products.where("NOT is_unseen").withColumn("embedding", drawn("product_id"))
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: Network, pass_no: int
+    batches: Iterator[pa.RecordBatch], layers: Network, pass_no: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the shard's SMEs with new embeddings, and then its report.
+    """Yield the shard's SMEs and products with new embeddings, and then its report.
 
     The report holds the counts and losses of training and test ratings before the pass, followed
-    by the shard's weights after it, multiplied by the number of its training ratings.
+    by the shard's layers after it, multiplied by the number of its training ratings.
     """
-    settings = start.settings
+    opening = []
+    for batch in batches:
+        opening.append(batch)
+        if batch["product_id"].null_count:
+            break
+    if not opening:
+        return
+    opening = pa.Table.from_batches(opening)
+    products = opening.slice(0, opening["sme_id"].null_count)
+    smes = chain(opening.slice(products.num_rows).to_batches(), batches)
+
+    settings = layers.settings
+    known = to_numpy(pc.list_flatten(products["embedding"]))
+    start = layers.with_products(to_numpy(products["product_id"]), known)
     network = start.with_weights(start.weights)
     optimiser = Adam(network.weights, settings.learning_rate)
     random = np.random.default_rng([settings.seed, pass_no])
-    counts, losses, batch = np.zeros(2), np.zeros(2), None
-    for batch in batches:
+    counts, losses = np.zeros(2), np.zeros(2)
+    for batch in rebatched(smes, SMES_AT_ONCE):
         baskets = SparseRows.of(batch)
         owners, slots = baskets.owners, network.slots(baskets.products)
         targets = rating_to_unit(baskets.values)
@@ -200,16 +231,18 @@ def _train_shard(
             )
             optimiser.step(for_weights / len(picked))
             np.subtract.at(embeddings, owners[picked], settings.sme_learning_rate * for_smes)
-        yield _with_column(batch, "embedding", from_matrix(embeddings))
+        yield from _with_columns(batch, embedding=from_matrix(embeddings))
 
-    if batch is not None:
-        report = np.concatenate([counts, losses, counts[0] * network.weights])
-        yield _with_column(batch.slice(0, 1), "report", from_matrix(report[None]))
+    yield from _with_columns(products, embedding=from_matrix(network.products[:-1]))
+    report = from_matrix(np.concatenate([counts, losses, counts[0] * network.layers])[None])
+    yield from _with_columns(opening[:1], report=report, sme_id=pa.nulls(1), product_id=pa.nulls(1))
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    field = batch.schema.field(name)
-    return batch.set_column(batch.schema.get_field_index(name), field, values.cast(field.type))
+def _with_columns(rows: pa.Table, **columns: pa.Array) -> list[pa.RecordBatch]:
+    for name, values in columns.items():
+        field = rows.schema.field(name)
+        rows = rows.set_column(rows.schema.get_field_index(name), field, values.cast(field.type))
+    return rows.to_batches()
 
 
 def _add_reports(batch: pa.RecordBatch) -> np.ndarray:
@@ -217,7 +250,7 @@ def _add_reports(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _predictions(smes: Batch, page: pa.Table, network: Network) -> np.ndarray:
-    embeddings = to_matrix(smes["embedding"])
-    slots = network.slots(to_numpy(page["product_id"]))
+    embeddings, slots = to_matrix(smes["embedding"]), np.arange(page.num_rows)
+    network = network.with_products(slots, to_matrix(page["embedding"]))
     logits = [network.logits(embeddings, np.full(len(embeddings), slot)) for slot in slots]
     return unit_to_rating(sigmoid(np.column_stack(logits))).round(SCORE_DECIMALS)

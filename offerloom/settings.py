@@ -33,6 +33,18 @@ class RatingSettings:
     use_latest: bool = False
 
 
+@dataclass(frozen=True)
+class StoredSettings:
+    """Results of earlier jobs to work from.
+
+    From ``folder`` come the ratings, split, features and catalogue, as far as it has them. From
+    ``snapshot``, an output folder of ``serving_snapshot``, comes all that serving needs.
+    """
+
+    folder: str | None = None
+    snapshot: str | None = None
+
+
 @dataclass(frozen=True)
 class ListSettings:
     """List lengths. ``exclude_held`` keeps held products out of hybrid, factor and neural lists."""
@@ -103,6 +115,13 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class NeuralSettings:
+    """``n_copies`` tasks each train a copy of the weights on their SMEs, and these are averaged.
+
+    It is part of the model: the same value gives the same predictions on any cluster. Raise it
+    with the data, to about one copy per million ratings.
+    """
+
+    n_copies: int = 4
     embedding_size: int = 32
     hidden_layers: tuple[int, ...] = (64, 32, 16)
     dropout: float = 0.2
@@ -116,6 +135,10 @@ class NeuralSettings:
 
 @dataclass(frozen=True)
 class EvaluationSettings:
+    """``model`` is what ``full_evaluation`` measures, ``saved_models`` what its sibling does."""
+
+    model: str = "user_cf"
+    saved_models: tuple[str, ...] = ("baseline", "svd", "nmf", "neural")
     test_share: float = 0.2
     n_folds: int = 5
     cutoffs: tuple[int, ...] = (1, 5, 10)
@@ -126,10 +149,13 @@ class EvaluationSettings:
 
 @dataclass(frozen=True)
 class RegistrySettings:
+    """``score_production`` has batch scoring use the champion of ``model_name`` as it stands."""
+
     model_name: str = "east_offers"
     register: bool = True
     metric: str = "rmse"
     lower_is_better: bool = True
+    score_production: bool = False
 
 
 @dataclass(frozen=True)
@@ -161,6 +187,7 @@ class StreamSettings:
 class Settings:
     catalogue: CatalogueSettings = CatalogueSettings()
     ratings: RatingSettings = RatingSettings()
+    stored: StoredSettings = StoredSettings()
     lists: ListSettings = ListSettings()
     user_cf: UserCfSettings = UserCfSettings()
     item_cf: ItemCfSettings = ItemCfSettings()
