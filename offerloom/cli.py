@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         type='registry.metric="{}"'.format,
         metavar="NAME",
-        help="choose champions by this metric: rmse (the default) or mae",
+        help="choose champions by rmse (the default) or mae; algorithms always compete by rmse",
     )
     parser.add_argument(
         "--higher-is-better",

@@ -41,8 +41,8 @@ def with_registered(baskets: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def mean_rating() -> Column:
-    """The mean rating of a basket."""
-    return total("ratings") / F.size("ratings")
+    """The mean rating of a basket; null if it is empty."""
+    return F.try_divide(total("ratings"), F.size("ratings"))
 
 
 def basket_entries(product: str = "product_id") -> Column:

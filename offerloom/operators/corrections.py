@@ -40,30 +40,20 @@ def not_yet_stored(incoming: DataFrame, stored_log: DataFrame) -> DataFrame:
     return compared.where(F.col("merge_action") != UNCHANGED).drop("recorded_at", "merge_action")
 
 
-def rerated_pairs(log: DataFrame, incoming: DataFrame, mentioned: DataFrame) -> DataFrame:
-    """``old_rating`` and ``new_rating`` of every pair that ``incoming`` events may affect.
-
-    Those are the pairs of the logged events they replace and the pairs in ``mentioned``, which
-    holds every version of them ever sent. Either rating is null where the pair has none.
-    """
-    replaced = broadcast_if_small(incoming.select("interaction_id", F.lit(True).alias("replaced")))
-    logged = log.join(replaced, "interaction_id", "left")
-    affected = logged.where("replaced").select(PAIR).union(mentioned.select(PAIR))
-    affected = broadcast_if_small(affected.dropna().distinct())
-
+def rerated_pairs(log: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``old_rating`` and ``new_rating`` of every pair, from one scan; null where it has none."""
+    replaced = corrections.select("interaction_id", F.lit(True).alias("replaced"))
+    logged = log.join(broadcast_if_small(replaced), "interaction_id", "left")
     before = logged.withColumns({"in_old": F.lit(True), "in_new": F.isnull("replaced")})
-    after = incoming.withColumns({"in_old": F.lit(False), "in_new": F.lit(True)})
-    # Spark moves the semi-join below the aggregation when the pairs are few enough to broadcast.
-    rerated = (
+    after = corrections.withColumns({"in_old": F.lit(False), "in_new": F.lit(True)})
+    return (
         adoption_events(before.unionByName(after, allowMissingColumns=True))
         .groupBy(PAIR)
         .agg(
             F.max(F.when(F.col("in_old"), F.col("rating"))).alias("old_rating"),
             F.max(F.when(F.col("in_new"), F.col("rating"))).alias("new_rating"),
         )
-        .join(affected, PAIR, "left_semi")
     )
-    return affected.join(rerated, PAIR, "left")
 
 
 def rating_changes(rerated: DataFrame) -> DataFrame:
@@ -72,3 +62,13 @@ def rating_changes(rerated: DataFrame) -> DataFrame:
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed")
     kind = kind.when(new > old, "raised").otherwise("lowered")
     return rerated.where(~old.eqNullSafe(new)).withColumn("change_kind", kind)
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every entry of either of two sets of ranked lists, with the kind of change."""
+    before, after = F.col("old_rank"), F.col("new_rank")
+    kind = F.when(before.isNull(), "added").when(after.isNull(), "dropped")
+    kind = kind.when(before != after, "moved").otherwise("kept")
+    old = old.selectExpr(*PAIR, "rank AS old_rank")
+    new = new.selectExpr(*PAIR, "rank AS new_rank", "score AS new_score")
+    return old.join(new, PAIR, "full").withColumn("change_kind", kind)

@@ -1,54 +1,64 @@
 """The ratings laid out as an SME-by-product matrix, for tools that want it wide."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import or_zero, total
-from offerloom.operators.joins import collect_if_small
-from offerloom.runtime import spread
-from offerloom.sources.validation import InvalidInput
+from offerloom.runtime import table_of
+from offerloom.sources.store import Store
 
-MAX_MATRIX_COLUMNS = 10_000
+BLOCK_COLUMNS = 500
 
 
-def matrix_columns(products: DataFrame) -> list[int]:
-    """The product ids that become columns, ascending."""
-    found = collect_if_small(products.select("product_id"), MAX_MATRIX_COLUMNS)
-    if found is None:
-        raise InvalidInput(
-            f"A matrix holds at most {MAX_MATRIX_COLUMNS} products; use the ratings table instead"
-        )
-    return sorted(found["product_id"].to_pylist())
+def matrix_rows(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """Each basket as ``ratings`` of all ``products`` by ascending id; 0 means not adopted."""
+    columns = products.agg(F.sort_array(F.collect_list("product_id"))).scalar()
+    cells = F.transform("columns", lambda product: or_zero(F.try_element_at("held", product)))
+    n_adopted = F.size("held").alias("n_adopted")
+    rows = _as_maps(baskets).withColumn("columns", columns)
+    return rows.select("sme_id", cells.alias("ratings"), n_adopted)
 
 
-def wide_matrix(ratings: DataFrame, product_ids: list[int]) -> DataFrame:
-    """``sme_id`` and one column per product, named by its id; 0 means not adopted.
+class StoredMatrix:
+    """A matrix with ``sme_id`` and one column per product, named by its id, in blocks of columns.
 
-    Ratings are shuffled while they are narrow, and widened afterwards.
+    Every block is a table with all rows. The table ``blocks`` lists them and is written last.
     """
-    pivoted = spread(ratings, "sme_id").groupBy("sme_id").pivot("product_id", product_ids)
-    cells = [f"coalesce(`{product}`, 0d) AS `{product}`" for product in product_ids]
-    return pivoted.avg("rating").selectExpr("sme_id", *cells)
 
+    def __init__(self, store: Store, name: str):
+        self._store = store.inside(name)
 
-def matrix_rows(matrix: DataFrame) -> DataFrame:
-    """A wide matrix as one ``ratings`` array per SME, with its number of adopted products."""
-    return matrix.select("sme_id", _cells(matrix).alias("ratings")).withColumn(
-        "n_adopted", F.size(F.array_remove("ratings", 0.0))
-    )
+    def replace(self, baskets: DataFrame, products: DataFrame) -> None:
+        """Write the matrix of materialised ``baskets`` over ``products``, by ascending id."""
+        ids = (row.product_id for row in products.orderBy("product_id").toLocalIterator())
+        names = []
+        for block in batched(ids, BLOCK_COLUMNS):
+            cells = [f"coalesce(try_element_at(held, {key}L), 0d) AS `{key}`" for key in block]
+            names.append(f"columns-{len(names):05d}")
+            self._store.write(names[-1], _as_maps(baskets).selectExpr("sme_id", *cells))
+        self._store.write_rows("blocks", zip(names), "name string")
 
+    def blocks(self) -> list[DataFrame]:
+        """The blocks from left to right."""
+        return [self._store.read(row.name) for row in sorted(self._store.read("blocks").collect())]
 
-def matrix_shape(matrix: DataFrame) -> DataFrame:
-    """One row: the rows and product columns of a wide matrix, its sum and its share of zeros."""
-    n_products = len(matrix.columns) - 1
-    return matrix_rows(matrix).agg(
-        F.count("*").alias("n_smes"),
-        F.lit(n_products).cast("long").alias("n_products"),
-        or_zero(F.sum(total(F.array_remove("ratings", 0.0)))).alias("rating_sum"),
-        (1 - F.try_divide(F.sum("n_adopted"), F.count("*") * n_products)).alias("sparsity"),
-    )
+    def shape(self) -> DataFrame:
+        """One row: the rows and product columns as stored, their sum and their share of zeros."""
+        n_smes, n_products, n_filled, rating_sum = 0, 0, 0, 0.0
+        for block in self.blocks():
+            cells = ", ".join(f"`{name}`" for name in block.columns[1:])
+            filled = block.selectExpr(f"array_remove(array({cells}), 0d) AS ratings")
+            sums = [or_zero(F.sum(figure)) for figure in (F.size("ratings"), total("ratings"))]
+            n_smes, n_cells, cell_sum = filled.agg(F.count("*"), *sums).first()
+            n_products += len(block.columns) - 1
+            n_filled += n_cells
+            rating_sum += cell_sum
+        sparsity = 1 - n_filled / (n_smes * n_products) if n_smes else None
+        schema = "n_smes bigint, n_products bigint, rating_sum double, sparsity double"
+        return table_of(self._store.spark, [(n_smes, n_products, rating_sum, sparsity)], schema)
 
 
-def _cells(matrix: DataFrame) -> Column:
-    cells = ", ".join(f"`{name}`" for name in matrix.columns[1:])
-    return F.expr(f"CAST(array({cells}) AS array<double>)")
+def _as_maps(baskets: DataFrame) -> DataFrame:
+    return baskets.select("sme_id", F.map_from_arrays("products", "ratings").alias("held"))

@@ -15,6 +15,7 @@ IMPLIED_RATINGS = {"completed": 5.0, "approved": 4.0, "active": 3.5, "defaulted"
 
 LIKED_FROM = 3.0
 WITHDRAWN = 0.0
+FEEDBACK_ORDER = ("rated_at", "feedback_id")
 
 
 def adoption_events(log: DataFrame) -> DataFrame:
@@ -93,17 +94,26 @@ def invalid_feedback(feedback: DataFrame) -> DataFrame:
     return feedback.where(~_is_valid_feedback()).distinct()
 
 
-def latest_feedback(feedback: DataFrame) -> DataFrame:
-    """The last valid word of each SME on each product; a rating of 0 withdraws it."""
-    newest_first = [F.desc("rated_at"), F.desc("feedback_id")]
-    latest = first_row(feedback.where(_is_valid_feedback()), PAIR, newest_first)
-    return latest.select(*PAIR, "rating")
+def valid_feedback(feedback: DataFrame) -> DataFrame:
+    """Feedback that gives a rating or withdraws one."""
+    return feedback.where(_is_valid_feedback())
 
 
-def feedback_changes(feedback: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The latest feedback with its ``origin``: it has replaced one of ``ratings`` or added one."""
-    rated = ratings.select(*PAIR, F.lit("replaced").alias("origin"))
-    return latest_feedback(feedback).join(rated, PAIR, "left").fillna("added", "origin")
+def latest_feedback(feedback: DataFrame) -> DataFrame:
+    """The last valid word of each SME on each product; a rating of 0 withdraws it."""
+    newest_first = [F.desc(name) for name in FEEDBACK_ORDER]
+    latest = first_row(valid_feedback(feedback), PAIR, newest_first)
+    return latest.select(*PAIR, "rating", *FEEDBACK_ORDER)
+
+
+def with_feedback(ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """``ratings`` overruled by the ``latest`` feedback, each with its ``origin``."""
+    given = latest.select(*PAIR, F.col("rating").alias("given"))
+    origin = F.when(F.isnull("given"), "log").when(F.isnull("rating"), "added")
+    origin = origin.otherwise("replaced")
+    rating = F.coalesce("given", "rating").alias("rating")
+    overruled = ratings.join(given, PAIR, "full").select(*PAIR, rating, origin.alias("origin"))
+    return overruled.where(F.col("rating") != WITHDRAWN)
 
 
 def newcomer_ratings(feedback: DataFrame, ratings: DataFrame) -> DataFrame:

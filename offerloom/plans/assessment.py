@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.evaluation import backtests, impact, metrics
+from offerloom.functions.numeric import or_zero
 from offerloom.models.biases import fit_baseline
+from offerloom.models.factors import fit_nmf, fit_svd
+from offerloom.models.neural import NeuralModel, fit_neural
+from offerloom.models.rating_model import BASELINE, NMF, SVD, RatingModel
 from offerloom.models.registry import ModelRegistry, Run
+from offerloom.operators.catalogue import product_range
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.splits import TEST, TRAIN, side
 from offerloom.operators.totals import scalar, sme_count
+from offerloom.plans import preparation
 from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import item_cf, user_cf
 from offerloom.runtime import materialise, run_together, table_of
@@ -21,6 +27,7 @@ from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.schemas import ECONOMICS, LOG, REGISTRY
 from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
+from offerloom.sources.validation import InvalidInput
 
 RECOMMENDERS = {
     "popularity": Recommenders.by_popularity,
@@ -29,6 +36,7 @@ RECOMMENDERS = {
     "hybrid": Recommenders.by_hybrid,
     "blend": Recommenders.by_blend,
 }
+RATING_MODELS = (BASELINE, SVD, NMF, "neural")
 
 # The candidates for deployment, simplest first; that order also settles ties.
 CONTENDERS = ("popularity", "user_cf", "item_cf", "hybrid")
@@ -42,26 +50,85 @@ def full_evaluation(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Evaluate the neighbour recommender by precision, recall, nDCG and coverage; log the run."""
-    portfolio, cutoffs = Portfolio(spark, input_dir, settings), settings.evaluation.cutoffs
+    """Evaluate a recommender by precision, recall, nDCG and coverage, and log the run.
+
+    The setting ``evaluation.model`` names it: a recommender, or a rating model fitted for this.
+    """
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
+    return _evaluated(portfolio, [settings.evaluation.model], store).drop("model_name", "n_hits")
+
+
+def saved_model_evaluation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Fit and save the rating models from the prepared artefacts, and evaluate their lists.
+
+    The artefacts are those in ``stored.folder``; without that setting they are prepared first.
+    """
+    store = Store(spark, output_dir)
+    if not settings.stored.folder:
+        preparation.prepare_model_inputs(spark, input_dir, store.folder, settings)
+        settings = settings.updated(stored={"folder": store.folder})
+    portfolio = Portfolio(spark, input_dir, settings)
+    return _evaluated(portfolio, settings.evaluation.saved_models, store)
+
+
+def _evaluated(portfolio: Portfolio, names: Sequence[str], store: Store) -> DataFrame:
+    """The ranking metrics of each model at each cutoff, also recorded as one run per model."""
+    settings, cutoffs = portfolio.settings, portfolio.settings.evaluation.cutoffs
+    if not names or set(names) - {*RECOMMENDERS, *RATING_MODELS}:
+        raise InvalidInput(f"Choose models from {', '.join([*RECOMMENDERS, *RATING_MODELS])}")
     truth, models = _held_out(portfolio)
-    ranked = materialise(models.by_neighbours(max(cutoffs)).select("sme_id", "rank", "product_id"))
-    accuracy = metrics.mean_metrics(
-        metrics.judged_lists(truth, ranked),
-        cutoffs,
-        precision_at_k=metrics.precision,
-        recall_at_k=metrics.recall,
-        ndcg_at_k=metrics.ndcg,
-    )
-    coverage = metrics.coverage_by_cutoff(ranked, portfolio.products, cutoffs)
-    results = materialise(accuracy.join(coverage, "k"))
-    figures = results.unpivot("k", None, "metric", "value").select("metric", "k", "value")
-    parameters = asdict(settings.user_cf) | asdict(settings.evaluation)
-    run = Run("evaluate_user_cf", parameters, [tuple(row) for row in figures.collect()])
-    ModelRegistry(Store(spark, output_dir)).record_runs(run)
+    products = product_range(portfolio.catalogue, portfolio.split)
+
+    def evaluate(name: str) -> DataFrame:
+        if name in RECOMMENDERS:
+            ranked = RECOMMENDERS[name](models, max(cutoffs))
+        else:
+            ranked = _lists_of_saved_model(portfolio, name, store, max(cutoffs))
+        ranked = ranked.select("sme_id", "rank", "product_id").join(truth, "sme_id", "left_semi")
+        ranked = materialise(ranked)
+        accuracy = metrics.mean_metrics(
+            metrics.judged_lists(truth, ranked),
+            cutoffs,
+            n_hits=metrics.n_hits,
+            precision_at_k=metrics.precision,
+            recall_at_k=metrics.recall,
+            ndcg_at_k=metrics.ndcg,
+        )
+        n_hits = F.round(or_zero("n_hits") * F.col("n_smes")).cast("long")
+        coverage = metrics.coverage_by_cutoff(ranked, products, cutoffs)
+        return materialise(accuracy.withColumn("n_hits", n_hits).join(coverage, "k"))
+
+    def run_of(name: str) -> Run:
+        own = results.where(F.col("model_name") == name).drop("model_name")
+        figures = own.unpivot("k", None, "metric", "value").select("metric", "k", "value")
+        parameters = asdict(settings).get(name, {}) | asdict(settings.evaluation)
+        return Run(f"evaluate_{name}", parameters, [tuple(row) for row in figures.collect()])
+
+    results = _for_each_model(names, evaluate)
+    ModelRegistry(store).record_runs(*map(run_of, names))
     return results
 
 
+def _lists_of_saved_model(portfolio: Portfolio, name: str, store: Store, n: int) -> DataFrame:
+    settings, train = portfolio.settings, side(portfolio.split, TRAIN)
+    folder = store.inside(f"evaluated_models/{name}")
+    if name == "neural":
+        fit_neural(portfolio.split, settings.neural)[0].save(folder)
+        return NeuralModel.load(folder).recommend(n)
+    fits = {
+        BASELINE: lambda: fit_baseline(train, settings.baseline),
+        SVD: lambda: fit_svd(train, settings.baseline, settings.svd),
+        NMF: lambda: fit_nmf(train, settings.nmf),
+    }
+    fits[name]().save(folder)
+    return RatingModel.load(folder).recommend(portfolio.catalogue, n)
+
+
 def model_comparison(
     spark: SparkSession,
     input_dir: str,

@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators import corrections, ratings
+from offerloom.operators import corrections
 from offerloom.operators.profiling import column_census
 from offerloom.operators.ratings import PAIR
+from offerloom.plans.ledger import Ledger
+from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.runtime import materialise, run_together
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import crm_lines
@@ -73,13 +75,21 @@ def interaction_log_merge(
     The copy is made once. After that a merge writes only the events that differ from it.
     """
     store = Store(spark, output_dir)
-    log = read_table(spark, input_dir, LOG)
+    log, ledger = read_table(spark, input_dir, LOG), Ledger(store)
     stored = store.table("merged_log", ["interaction_id"])
-    incoming, _ = run_together(
-        lambda: crm_export_ingest(spark, input_dir, store.folder),
-        lambda: stored.start_with(corrections.as_unchanged(log)),
+
+    def catch_up() -> None:
+        if not stored.exists():
+            stored.replace(corrections.as_unchanged(log))
+            return
+        gained = materialise(log.join(stored.read(), "interaction_id", "left_anti"))
+        if not gained.isEmpty():
+            stored.upsert(corrections.as_unchanged(gained))
+
+    run_together(
+        lambda: ledger.add_corrections(crm_export_ingest(spark, input_dir, store.folder)), catch_up
     )
-    news = materialise(corrections.not_yet_stored(incoming, stored.read()))
+    news = materialise(corrections.not_yet_stored(ledger.corrections.read(), stored.read()))
     if not news.isEmpty():
         stored.upsert(corrections.with_merge_action(news, log))
     return stored.read().drop("recorded_at")
@@ -88,32 +98,47 @@ def interaction_log_merge(
 def ratings_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply new and corrected CRM events to the stored ratings, and return what changed."""
-    log = read_table(spark, input_dir, LOG)
-    stored = Store(spark, output_dir).table("ratings", PAIR)
-    parsed, _ = run_together(
-        lambda: materialise(crm_lines.parse_lines(read_table(spark, input_dir, CRM_LINES))),
-        lambda: stored.start_with(ratings.best_ratings(log)),
-    )
-    newest, all_sent = crm_lines.newest_events(parsed), crm_lines.good_lines(parsed)
-    rerated = materialise(corrections.rerated_pairs(log, newest, all_sent))
-    current = rerated.select(*PAIR, F.col("new_rating").alias("rating"))
-    stored.upsert(current, removed=F.isnull("rating"))
-    return corrections.rating_changes(rerated)
+    """Apply new and corrected CRM events to the stored ratings, and return what changed.
+
+    The changes are those of all drops so far, against the log as given.
+    """
+    store = Store(spark, output_dir)
+    ledger = Ledger(store)
+    ledger.add_corrections(crm_export_ingest(spark, input_dir, store.folder))
+    return corrections.rating_changes(ledger.rerate(read_table(spark, input_dir, LOG)))
 
 
 def feedback_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ratings that SMEs gave directly over those derived from the log."""
-    store = Store(spark, output_dir)
-    feedback = read_table(spark, input_dir, FEEDBACK)
-    derived = materialise(ratings.best_ratings(read_table(spark, input_dir, LOG)))
-    stored = store.table("ratings_with_feedback", PAIR)
+    ledger = Ledger(Store(spark, output_dir))
+    ledger.add_feedback(read_table(spark, input_dir, FEEDBACK))
+    ledger.rerate(read_table(spark, input_dir, LOG))
+    return ledger.ratings.read()
+
+
+def recommendation_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Carry CRM drops and feedback through the stored ratings into the published lists.
+
+    Returns each entry of the new lists, or of those that the log alone gives, with both its ranks.
+    """
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
+    ledger, n = Ledger(store), settings.lists.n_recommended
     run_together(
-        lambda: stored.start_with(derived.withColumn("origin", F.lit("log"))),
-        lambda: store.write("invalid_feedback", ratings.invalid_feedback(feedback)),
+        lambda: ledger.add_corrections(crm_export_ingest(spark, input_dir, store.folder)),
+        lambda: ledger.add_feedback(portfolio.table(FEEDBACK)),
+    )
+    as_logged = ledger.rerate(portfolio.log).select(*PAIR, F.col("old_rating").alias("rating"))
+    before = Recommenders(portfolio, as_logged.dropna())
+    after = Recommenders(portfolio, ledger.ratings.read())
+    old, new = run_together(
+        lambda: before.by_neighbours(n),
+        lambda: store.write("recommendations", after.by_neighbours(n)),
     )
-    changes = ratings.feedback_changes(feedback, derived)
-    stored.upsert(changes, removed=F.col("rating") == ratings.WITHDRAWN)
-    return stored.read()
+    return corrections.list_changes(old, new)

@@ -5,6 +5,7 @@ from functools import wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerloom.models.default_risk import DefaultModel
 from offerloom.models.factors import fit_svd
@@ -14,14 +15,15 @@ from offerloom.operators.catalogue import product_range
 from offerloom.operators.encoding import FeatureEncoder
 from offerloom.operators.features import MODEL_COLUMNS, first_profiles, sme_features
 from offerloom.operators.ranking import top_products
-from offerloom.operators.ratings import best_ratings, latest_ratings
-from offerloom.operators.splits import stratified_split
+from offerloom.operators.ratings import PAIR, best_ratings, latest_ratings
+from offerloom.operators.splits import TEST, TRAIN, stratified_split
 from offerloom.recommenders import blend, hybrid, item_cf, popularity, user_cf
 from offerloom.recommenders.cold_start import LookAlikes
 from offerloom.runtime import materialise, run_together
 from offerloom.search.by_ratings import nearest_by_ratings, roughly_nearest_by_ratings, with_taste
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import schemas
+from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
 
 
@@ -40,7 +42,10 @@ def once(compute: Callable) -> property:
 
 
 class Portfolio:
-    """The tables in a folder. What is derived from them is computed on first use, and once."""
+    """The tables in a folder. What is derived from them is computed on first use, and once.
+
+    With the setting ``stored.folder``, what earlier jobs stored there is read instead of derived.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
@@ -50,6 +55,12 @@ class Portfolio:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.input_dir, name)
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A table that an earlier job left in ``stored.folder``, if there is one."""
+        folder = self.settings.stored.folder
+        table = Store(self.spark, folder).table(name) if folder else None
+        return table.read() if table and table.exists() else None
+
     @once
     def registry(self) -> DataFrame:
         return self.table(schemas.REGISTRY)
@@ -64,16 +75,16 @@ class Portfolio:
 
     @once
     def catalogue(self) -> DataFrame:
-        return self.table(schemas.CATALOGUE)
+        return self.stored("item_features") or self.table(schemas.CATALOGUE)
 
     @once
     def profiles(self) -> DataFrame:
-        return first_profiles(self.registry)
+        return self.stored("sme_features") or first_profiles(self.registry)
 
     @once
     def features(self) -> DataFrame:
         """The columns of the SME view that models use, materialised."""
-        view = sme_features(self.registry, self.bureau)
+        view = self.stored("sme_features") or sme_features(self.registry, self.bureau)
         return materialise(view.select(*MODEL_COLUMNS, "collateral_type"))
 
     @once
@@ -90,7 +101,9 @@ class Portfolio:
 
     @once
     def lazy_ratings(self) -> DataFrame:
-        """All ratings, for a single use: every use scans the log."""
+        """All ratings, for a single use: every use scans the log, or else the stored ratings."""
+        if stored := self.stored("ratings"):
+            return stored.select(*PAIR, "rating")
         return (latest_ratings if self.settings.ratings.use_latest else best_ratings)(self.log)
 
     @once
@@ -111,6 +124,9 @@ class Portfolio:
     @once
     def split(self) -> DataFrame:
         """The train/test split that all evaluations share, materialised."""
+        train, test = self.stored("train_ratings"), self.stored("test_ratings")
+        if train and test:
+            return train.withColumn("split", F.lit(TRAIN)).union(test.select("*", F.lit(TEST)))
         return materialise(stratified_split(self.ratings, self.settings.evaluation.test_share))
 
 
@@ -158,19 +174,14 @@ class Recommenders:
             return self._served(roughly_nearest_by_ratings(self.tastes, k, options.sector_bonus))
         return nearest_by_ratings(self._served(self.tastes), self.tastes, k, options.sector_bonus)
 
-    def hybrid_scores(self, baskets: DataFrame | None = None) -> DataFrame:
-        """The hybrid score of every catalogue product, for all served or for some ``baskets``."""
+    def applicants(self, baskets: DataFrame | None = None) -> DataFrame:
+        """What the hybrid score knows about all served SMEs, or about those of some ``baskets``."""
         portfolio = self.portfolio
         predictions, model = run_together(
             lambda: self.neighbour_scores, lambda: portfolio.default_model
         )
-        return hybrid.score_products(
-            self._served(self.tastes) if baskets is None else baskets,
-            predictions,
-            model.predict(portfolio.features),
-            portfolio.catalogue,
-            self.settings.hybrid,
-        )
+        baskets = self._served(self.tastes) if baskets is None else baskets
+        return hybrid.applicants_of(baskets, predictions, model.predict(portfolio.features))
 
     def by_popularity(self, n: int) -> DataFrame:
         """The ``n`` best sellers that each SME lacks."""
@@ -188,7 +199,9 @@ class Recommenders:
 
     def by_hybrid(self, n: int) -> DataFrame:
         """Each SME's ``n`` best products by the hybrid score."""
-        return hybrid.recommend(self.hybrid_scores(), n, self.settings.lists.exclude_held)
+        weights, exclude_held = self.settings.hybrid, self.settings.lists.exclude_held
+        catalogue = self.portfolio.catalogue
+        return hybrid.recommend(self.applicants(), catalogue, weights, n, exclude_held)
 
     def by_blend(self, n: int) -> DataFrame:
         """Each SME's ``n`` best products by the three-signal blend."""

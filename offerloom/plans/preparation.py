@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from offerloom.functions.numeric import MAX_RATING, MIN_RATING, or_zero
 from offerloom.operators import encoding, features, matrix, ratings, splits
+from offerloom.operators.baskets import baskets_of
 from offerloom.plans.portfolio import Portfolio
-from offerloom.runtime import run_together
+from offerloom.runtime import materialise, run_together
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.csv_exports import ESSENTIAL_COLUMNS
 from offerloom.sources.schemas import LOG, REGISTRY, REQUESTS
@@ -53,10 +54,11 @@ def build_user_item_matrix(
 ) -> DataFrame:
     """Store the ratings as an SME-by-product matrix with zeros for products not adopted."""
     portfolio = Portfolio(spark, input_dir, settings)
-    wide = matrix.wide_matrix(portfolio.ratings, matrix.matrix_columns(portfolio.products))
-    stored = Store(spark, output_dir).write("user_item_matrix", wide)
-    logger.info("Built the matrix: %s", matrix.matrix_shape(stored).first().asDict())
-    return matrix.matrix_rows(stored)
+    baskets, products = materialise(baskets_of(portfolio.ratings)), materialise(portfolio.products)
+    stored = matrix.StoredMatrix(Store(spark, output_dir), "user_item_matrix")
+    stored.replace(baskets, products)
+    logger.info("Built the matrix: %s", stored.shape().first().asDict())
+    return matrix.matrix_rows(baskets, products)
 
 
 def prepare_model_inputs(
@@ -73,10 +75,10 @@ def prepare_model_inputs(
             for name, required in ESSENTIAL_COLUMNS.items()
         ]
     )
-    encoder, split, product_ids, _ = run_together(
+    encoder, split, products, _ = run_together(
         lambda: portfolio.encoder,
         lambda: portfolio.split,
-        lambda: matrix.matrix_columns(portfolio.products),
+        lambda: materialise(portfolio.products),
         lambda: require_range(portfolio.ratings, "rating", MIN_RATING, MAX_RATING),
     )
     view = features.sme_features(portfolio.registry, portfolio.bureau)
@@ -84,24 +86,32 @@ def prepare_model_inputs(
     artefacts = {
         "sme_features": view.withColumn("credit_score", features.credit_score()),
         "sme_features_scaled": _model_vectors(portfolio),
-        "user_item_matrix": matrix.wide_matrix(portfolio.ratings, product_ids),
+        "user_item_matrix": portfolio.ratings,
         "train_ratings": train,
         "test_ratings": splits.side(split, splits.TEST),
-        "train_matrix": matrix.wide_matrix(train, product_ids),
+        "train_matrix": train,
         "item_features": portfolio.catalogue,
     }
+
+    def write(name: str, artefact: DataFrame) -> None:
+        if name.endswith("_matrix"):
+            matrix.StoredMatrix(store, name).replace(materialise(baskets_of(artefact)), products)
+        else:
+            store.write(name, artefact)
+
     run_together(
-        *[partial(store.write, name, artefact) for name, artefact in artefacts.items()],
+        *[partial(write, name, artefact) for name, artefact in artefacts.items()],
         partial(store.write, "split_counts", splits.counts_by_product(split)),
         partial(encoder.save, store),
     )
-    return reduce(DataFrame.unionByName, [_describe(name, store.read(name)) for name in artefacts])
+    return reduce(DataFrame.unionByName, [_describe(name, store) for name in artefacts])
 
 
-def _describe(name: str, artefact: DataFrame) -> DataFrame:
+def _describe(name: str, store: Store) -> DataFrame:
     if name.endswith("_matrix"):
-        figures = matrix.matrix_shape(artefact).withColumn("n_rows", F.col("n_smes"))
+        figures = matrix.StoredMatrix(store, name).shape().withColumn("n_rows", F.col("n_smes"))
     else:
+        artefact = store.read(name)
         by_column = {
             "sme_id": F.count_distinct("sme_id").alias("n_smes"),
             "product_id": F.count_distinct("product_id").alias("n_products"),

@@ -109,7 +109,9 @@ def risk_adjustment_effect(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show for every SME and product how the risk term changes the hybrid score and rank."""
-    return hybrid.risk_effect(Recommenders(Portfolio(spark, input_dir, settings)).hybrid_scores())
+    portfolio = Portfolio(spark, input_dir, settings)
+    applicants = Recommenders(portfolio).applicants()
+    return hybrid.risk_effect(applicants, portfolio.catalogue, settings.hybrid)
 
 
 def three_signal_blend(

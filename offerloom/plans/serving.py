@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from offerloom.operators.baskets import baskets_of, is_new_product, with_registered
 from offerloom.operators.encoding import onboarding_answers
 from offerloom.operators.ranking import top_products
+from offerloom.operators.ratings import invalid_feedback
 from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import hybrid, popularity, routing
 from offerloom.recommenders.serving import answer_requests
+from offerloom.recommenders.snapshot import Snapshot
 from offerloom.runtime import materialise, run_together
 from offerloom.settings import DEFAULTS, Settings
-from offerloom.sources.schemas import REQUESTS
+from offerloom.sources.schemas import FEEDBACK, REQUESTS
 from offerloom.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -32,25 +34,64 @@ def serve_requests(
     """Answer a batch of requests: customers from their neighbours, newcomers from their profile.
 
     ``requests`` defaults to the requests table of the input folder. A request that cannot be
-    answered gets a status and never fails the batch.
+    answered gets a status and never fails the batch. With the setting ``stored.snapshot`` nothing
+    is fitted and no other table is read.
     """
     portfolio = Portfolio(spark, input_dir, settings)
     requests = portfolio.table(REQUESTS) if requests is None else requests
-    models = Recommenders(portfolio, audience=requests)
-    for_customers, for_newcomers = run_together(
-        lambda: models.neighbour_scores,
-        lambda: portfolio.look_alikes.score_requests(onboarding_answers(requests), models.tastes),
-    )
-    responses = Store(spark, output_dir).write(
-        "responses",
-        answer_requests(requests, models.tastes, for_customers, for_newcomers, portfolio.catalogue),
-    )
+    if settings.stored.snapshot:
+        answers = Snapshot.load(Store(spark, settings.stored.snapshot)).answer(requests)
+    else:
+        models, newcomers = Recommenders(portfolio, audience=requests), onboarding_answers(requests)
+        scores = run_together(
+            lambda: models.neighbour_scores,
+            lambda: portfolio.look_alikes.score_requests(newcomers, models.tastes),
+        )
+        answers = answer_requests(requests, models.tastes, *scores, portfolio.catalogue)
+    responses = Store(spark, output_dir).write("responses", answers)
     refused = responses.where(F.col("status") != HTTPStatus.OK.value).groupBy("status").count()
     for status, n_requests in sorted(refused.collect()):
         logger.warning("Refused %d requests with status %d", n_requests, status)
     return responses
 
 
+def serving_snapshot(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Fit the neighbour and cold-start recommenders, save them, and return the SMEs as saved."""
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
+    models = Recommenders(portfolio)
+    fitted = run_together(
+        lambda: models.neighbours(settings.user_cf.n_neighbours), lambda: portfolio.look_alikes
+    )
+    Snapshot.of(portfolio.features, models.tastes, *fitted, portfolio.catalogue).save(store)
+    return Snapshot.load(store).smes.withColumnRenamed("products", "product_ids")
+
+
+def point_in_time_serving(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Answer each request from a snapshot and the feedback that had come in before it.
+
+    The snapshot is that in ``stored.snapshot``; without that setting one is saved first.
+    """
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
+    if not settings.stored.snapshot:
+        serving_snapshot(spark, input_dir, store.folder, settings)
+    snapshot = Snapshot.load(Store(spark, settings.stored.snapshot or store.folder))
+    feedback = portfolio.table(FEEDBACK)
+    store.write("invalid_feedback", invalid_feedback(feedback))
+    answers = snapshot.answer_as_of(portfolio.table(REQUESTS), feedback)
+    columns = ["request_id", "rank", "status", "product_id", "score", "n_similar"]
+    return store.write("timely_responses", answers.select(columns))
+
+
 def serving_mode_routing(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,9 +133,11 @@ def _in_mode(smes: DataFrame, *modes: str) -> DataFrame:
 
 def _offers_from_history(portfolio: Portfolio, smes: DataFrame) -> DataFrame:
     models = Recommenders(portfolio, portfolio.ratings, _in_mode(smes, routing.HYBRID, routing.CF))
-    blended = models.hybrid_scores(_in_mode(smes, routing.HYBRID))
+    applicants = models.applicants(_in_mode(smes, routing.HYBRID))
     predicted = models.neighbour_scores.join(_in_mode(smes, routing.CF), "sme_id", "left_semi")
-    by_hybrid = hybrid.recommend(blended, N_OFFERS, exclude_held=True)
+    by_hybrid = hybrid.recommend(
+        applicants, portfolio.catalogue, portfolio.settings.hybrid, N_OFFERS, exclude_held=True
+    )
     return routing.as_offers(by_hybrid, routing.HYBRID, "final_score").unionByName(
         routing.as_offers(top_products(predicted, N_OFFERS), routing.CF)
     )

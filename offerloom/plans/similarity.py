@@ -74,5 +74,6 @@ def product_associations(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List each product's most similar products and how often they are adopted with it."""
-    matrix = item_similarity(spark, input_dir, settings)
-    return item_cf.associations(matrix, settings.lists.n_associations)
+    portfolio = Portfolio(spark, input_dir, settings)
+    similarities = item_cf.product_similarities(baskets_of(portfolio.ratings))
+    return item_cf.associations(similarities, portfolio.products, settings.lists.n_associations)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerloom.evaluation.cross_validation import SUMMARY_COLUMNS, cross_validate
 from offerloom.evaluation.metrics import rating_errors
+from offerloom.functions.dates import week_start
 from offerloom.models.biases import fit_baseline
 from offerloom.models.factors import fit_nmf, fit_svd
 from offerloom.models.neural import NEURAL, fit_neural
@@ -19,8 +20,14 @@ from offerloom.models.projection import principal_plane
 from offerloom.models.rating_model import BASELINE, NMF, SVD, RatingModel
 from offerloom.models.registry import CHALLENGER, CHAMPION, ModelRegistry, Run
 from offerloom.operators.baskets import baskets_of
-from offerloom.operators.ratings import PAIR
-from offerloom.operators.splits import TEST, TRAIN, side
+from offerloom.operators.ratings import (
+    PAIR,
+    WITHDRAWN,
+    latest_feedback,
+    valid_feedback,
+    with_feedback,
+)
+from offerloom.operators.splits import TEST, TRAIN, side, stratified_split
 from offerloom.plans.portfolio import Portfolio
 from offerloom.runtime import materialise, run_together, table_of
 from offerloom.settings import DEFAULTS, Settings
@@ -147,14 +154,18 @@ def champion_batch_scoring(
 ) -> DataFrame:
     """Predict the pairs named in the feedback table with the saved champion, and store the result.
 
-    If the registry has no saved champion yet, the baseline is fitted and installed as the first.
+    The champion is a baseline fitted on all ratings, under a model name of its own. With
+    ``registry.score_production`` it is the champion of ``registry.model_name`` instead, and nothing
+    is fitted. Neither touches the aliases of that model.
     """
     portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
     registry, name = ModelRegistry(store), settings.registry.model_name
-    if not registry.can_load(name):
-        logger.warning("%s has no saved champion; installing the baseline model", name)
+    if not settings.registry.score_production:
+        name = f"{name}_{BASELINE}"
         version_no = registry.register(name, fit_baseline(portfolio.ratings, settings.baseline))
         registry.set_alias(name, CHAMPION, version_no)
+    elif not registry.can_load(name):
+        raise InvalidInput(f"{name} has no saved champion to score with")
     pairs = portfolio.table(FEEDBACK).select(PAIR).distinct()
     predicted = registry.load(name).predict(pairs).withColumnRenamed("prediction", "rating_hat")
     return store.write(
@@ -196,6 +207,47 @@ def latent_factor_predictions(
     return saved.predict(split).select(*PAIR, "split", "rating", "prediction")
 
 
+def drift_triggered_refit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Check the serving factor model on each week's feedback, and refit it after a drift.
+
+    A version scores a week before it may learn from it. If its error there is further than
+    ``monitoring.max_rmse_drift`` from its held-out error, the next week gets a new version.
+    """
+    portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
+    registry, name = ModelRegistry(store), f"{settings.registry.model_name}_monitored"
+
+    def publish(version_no: int, ratings: DataFrame) -> tuple[RatingModel, tuple]:
+        split = materialise(stratified_split(ratings, settings.evaluation.test_share))
+        model = fit_svd(side(split, TRAIN), settings.baseline, settings.svd)
+        errors = model.predict(side(split, TEST)).agg(*rating_errors()).first()
+        saved = registry.load(name, registry.register(name, model, *errors))
+        return saved, (version_no, split.count(), errors.rmse)
+
+    feedback = valid_feedback(portfolio.table(FEEDBACK)).distinct()
+    feedback = materialise(feedback.withColumn("week", week_start(F.col("rated_at"))))
+    observed = feedback.where(F.col("rating") != WITHDRAWN)
+    (model, version), decisions = publish(1, portfolio.ratings), []
+    for week, n_observed in sorted(observed.groupBy("week").count().collect()):
+        scored = model.predict(observed.where(F.col("week") == week))
+        rmse, (version_no, _, baseline_rmse) = scored.agg(*rating_errors()).first().rmse, version
+        drift = 0.0 if None in (rmse, baseline_rmse) else abs(rmse - baseline_rmse)
+        refitted = drift > settings.monitoring.max_rmse_drift
+        decisions.append((week, n_observed, *version, rmse, refitted))
+        if refitted:
+            so_far = latest_feedback(feedback.where(F.col("week") <= week))
+            ratings = materialise(with_feedback(portfolio.ratings, so_far).drop("origin"))
+            model, version = publish(version_no + 1, ratings)
+    schema = """
+        week_start date, n_observed bigint, version_no int, n_ratings bigint,
+        baseline_rmse double, rmse double, refitted boolean"""
+    return store.write_rows("drift_decisions", decisions, schema)
+
+
 def nonnegative_factors(
     spark: SparkSession,
     input_dir: str,

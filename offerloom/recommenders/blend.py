@@ -13,7 +13,8 @@ from offerloom.operators.baskets import is_new_product
 from offerloom.operators.features import credit_score
 from offerloom.operators.ranking import top_products
 from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, match_products, product_terms
-from offerloom.recommenders.hybrid import NEUTRAL_RATING, score_map
+from offerloom.recommenders.hybrid import score_map
+from offerloom.recommenders.user_cf import NEUTRAL_RATING
 from offerloom.settings import BlendSettings
 
 LENDING_CATEGORIES = ("credit", "leasing")

@@ -65,7 +65,12 @@ class LookAlikes:
         ``score`` is the mean of similarity times rating over those ``n_similar`` neighbours, and
         ``confidence`` their share of a full neighbourhood.
         """
-        neighbours = materialise(self.nearest(profiles, keys))
+        return self.score_from(materialise(self.nearest(profiles, keys)), keys, baskets)
+
+    def score_from(
+        self, neighbours: DataFrame, keys: Sequence[str], baskets: DataFrame
+    ) -> DataFrame:
+        """``score_products`` for ``neighbours`` that are already found and materialised."""
         advice = spread(with_neighbour_baskets(neighbours, baskets, keys[0]), keys[0])
         return (
             advice.select(*keys, "similarity", basket_entries())

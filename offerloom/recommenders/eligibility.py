@@ -1,6 +1,6 @@
 """How well an SME meets a product's requirements: the content signal of the blends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import flag, or_zero
@@ -26,24 +26,31 @@ def product_terms(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def checks(product: Column) -> dict[str, Column]:
+    """Whether the row's applicant meets each requirement of a struct of ``product_terms``."""
+    minimum, collateral = product["min_revenue_usd"], F.col("collateral_type")
+    sold_here = F.array_contains(product["countries"], F.col("country"))
+    met = {
+        "revenue_ok": minimum.isNull() | (minimum <= or_zero("annual_revenue_usd")),
+        "bank_ok": ~product["requires_bank_account"] | (F.col("has_bank_account_yn") == 1),
+        "collateral_ok": ~product["requires_collateral"] | (collateral != "none"),
+        "country_ok": product["countries"].isNull() | sold_here,
+    }
+    return {name: passed.eqNullSafe(True) for name, passed in met.items()}
+
+
+def content_score(product: Column) -> Column:
+    """The share of ``checks`` met; 0 for an applicant outside the SME view, without a bank flag."""
+    share_passed = sum(map(flag, checks(product).values())) / len(CHECKS)
+    return F.when(F.isnull("has_bank_account_yn"), 0.0).otherwise(share_passed)
+
+
 def match_products(applicants: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per applicant and product, with the four checks and their share, ``content_score``.
 
-    Applicants carry ``APPLICANT_COLUMNS`` of the SME view. Those who are not in it, and so have
-    no bank flag, score 0. The result stays partitioned by SME, so ranking it needs no shuffle.
+    Applicants carry ``APPLICANT_COLUMNS`` of the SME view. The result stays partitioned by SME, so
+    ranking it needs no shuffle.
     """
-    minimum, collateral = F.col("min_revenue_usd"), F.col("collateral_type")
-    sold_here = F.array_contains("countries", F.col("country"))
-    checks = {
-        "revenue_ok": minimum.isNull() | (minimum <= or_zero("annual_revenue_usd")),
-        "bank_ok": ~F.col("requires_bank_account") | (F.col("has_bank_account_yn") == 1),
-        "collateral_ok": ~F.col("requires_collateral") | (collateral != "none"),
-        "country_ok": F.isnull("countries") | sold_here,
-    }
-    share_passed = sum(flag(F.col(name)) for name in CHECKS) / len(CHECKS)
-    content_score = F.when(F.isnull("has_bank_account_yn"), 0.0).otherwise(share_passed)
-    return (
-        with_each(spread(applicants, "sme_id"), terms)
-        .withColumns({name: passed.eqNullSafe(True) for name, passed in checks.items()})
-        .withColumn("content_score", content_score)
-    )
+    product = F.struct(*terms.columns)
+    grid = with_each(spread(applicants, "sme_id"), terms)
+    return grid.withColumns(checks(product) | {"content_score": content_score(product)})

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import lookup, rating_to_unit
+from offerloom.functions.numeric import lookup, rating_to_unit, score_key
 from offerloom.functions.text import fixed_point
+from offerloom.operators.joins import with_pages
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import PAIR
-from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, match_products, product_terms
+from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, content_score, product_terms
+from offerloom.recommenders.user_cf import NEUTRAL_RATING
+from offerloom.runtime import spread
 from offerloom.settings import HybridSettings
 
-NEUTRAL_RATING = 3.0
 UNREGISTERED_DEFAULT_PROBABILITY = 0.15
 
 # How much of the risk term a product keeps; any other level counts as medium.
@@ -25,18 +27,11 @@ def score_map(scores: DataFrame, name: str) -> DataFrame:
     return scores.groupBy("sme_id").agg(F.map_from_entries(entries).alias(name))
 
 
-def score_products(
-    baskets: DataFrame,
-    predictions: DataFrame,
-    risks: DataFrame,
-    catalogue: DataFrame,
-    weights: HybridSettings,
-) -> DataFrame:
-    """Score every catalogue product, held or not, for the SME of each basket.
+def applicants_of(baskets: DataFrame, predictions: DataFrame, risks: DataFrame) -> DataFrame:
+    """One row per basket with all that scoring needs to know about its SME.
 
     ``predictions`` are the neighbour-based ratings, and ``risks`` is the SME view with its
-    ``default_probability``. Returns the ``BREAKDOWN``, ``raw_score`` without the risk term,
-    and whether the product ``is_held``.
+    ``default_probability``.
     """
     applicants = (
         baskets.select("sme_id", "products")
@@ -44,30 +39,41 @@ def score_products(
         .join(risks.select("sme_id", *APPLICANT_COLUMNS, "default_probability"), "sme_id", "left")
         .fillna(UNREGISTERED_DEFAULT_PROBABILITY, "default_probability")
     )
-    predicted = F.coalesce(F.try_element_at("predicted", "product_id"), F.lit(NEUTRAL_RATING))
-    multiplier = lookup(F.col("risk_level"), RISK_MULTIPLIERS, RISK_MULTIPLIERS["medium"])
-    raw = weights.cf_weight * F.col("cf_score") + weights.content_weight * F.col("content_score")
-    final = F.col("raw_score") + weights.risk_weight * F.col("risk_adjustment")
-    return (
-        match_products(applicants, product_terms(catalogue))
-        .withColumn("cf_score", rating_to_unit(predicted))
-        .withColumn("risk_adjustment", (1 - F.col("default_probability")) * multiplier)
-        .withColumn("raw_score", raw)
-        .withColumn("final_score", final)
-        .withColumn("is_held", F.array_contains("products", F.col("product_id")))
-        .select(*PAIR, *BREAKDOWN, "raw_score", "is_held")
-    )
+    return spread(applicants, "sme_id")
+
+
+def recommend(
+    applicants: DataFrame,
+    catalogue: DataFrame,
+    weights: HybridSettings,
+    n: int,
+    exclude_held: bool = False,
+) -> DataFrame:
+    """Each applicant's ``n`` highest final scores, with their ``BREAKDOWN``.
+
+    A page of the catalogue is scored and cut inside the applicant's row, so only winners are rows.
+    """
 
+    def standing(product: Column, place: Column) -> Column:
+        merit = score_key(_scores(product, weights)["final_score"])
+        return F.struct(-merit, product["product_id"], place.alias("place"))
 
-def recommend(scores: DataFrame, n: int, exclude_held: bool = False) -> DataFrame:
-    """Each SME's ``n`` highest final scores, with their breakdown."""
-    candidates = scores.where(~F.col("is_held")) if exclude_held else scores
-    best = top_products(candidates, n, score="final_score")
+    def is_wanted(product: Column) -> Column:
+        return ~F.array_contains("products", product["product_id"]) | F.lit(not exclude_held)
+
+    pages = with_pages(applicants, product_terms(catalogue))
+    pages = pages.withColumn("page", F.filter("page", is_wanted))
+    leaders = F.slice(F.sort_array(F.transform("page", standing)), 1, n)
+    winners = F.transform(leaders, lambda leader: F.get("page", leader["place"]))
+    chosen = _scored(pages.withColumn("product", F.explode(winners)), weights)
+    best = top_products(chosen, n, score="final_score")
     return best.select("sme_id", "rank", "product_id", *BREAKDOWN)
 
 
-def risk_effect(scores: DataFrame) -> DataFrame:
-    """Every product's score and rank without the risk term and with it."""
+def risk_effect(applicants: DataFrame, catalogue: DataFrame, weights: HybridSettings) -> DataFrame:
+    """Every product's score and rank for every applicant, without the risk term and with it."""
+    pages = with_pages(applicants, product_terms(catalogue))
+    scores = _scored(pages.withColumn("product", F.explode("page")), weights)
     both = scores.select(*PAIR, "raw_score", F.col("final_score").alias("adjusted_score"))
     for kind in ("raw", "adjusted"):
         both = top_products(both, None, score=f"{kind}_score", rank=f"{kind}_rank")
@@ -81,3 +87,24 @@ def explanation() -> Column:
         "Similar SMEs score this product %s, you meet %s of its terms, and its risk factor is %s.",
         *[fixed_point(F.col(name), 2) for name in parts],
     )
+
+
+def _scores(product: Column, weights: HybridSettings) -> dict[str, Column]:
+    """The ``BREAKDOWN`` of a product for the row's applicant, and ``raw_score``, without risk."""
+    predicted = F.try_element_at("predicted", product["product_id"])
+    cf_score = rating_to_unit(F.coalesce(predicted, F.lit(NEUTRAL_RATING)))
+    multiplier = lookup(product["risk_level"], RISK_MULTIPLIERS, RISK_MULTIPLIERS["medium"])
+    risk_adjustment = (1 - F.col("default_probability")) * multiplier
+    raw_score = weights.cf_weight * cf_score + weights.content_weight * content_score(product)
+    return {
+        "cf_score": cf_score,
+        "content_score": content_score(product),
+        "risk_adjustment": risk_adjustment,
+        "raw_score": raw_score,
+        "final_score": raw_score + weights.risk_weight * risk_adjustment,
+    }
+
+
+def _scored(pairs: DataFrame, weights: HybridSettings) -> DataFrame:
+    scored = pairs.withColumns(_scores(F.col("product"), weights))
+    return scored.select("sme_id", "product.product_id", *BREAKDOWN, "raw_score")

@@ -18,11 +18,11 @@ from offerloom.functions.numeric import (
 )
 from offerloom.operators.baskets import basket_entries, co_occurrence, mean_rating
 from offerloom.operators.catalogue import product_grid
-from offerloom.operators.joins import broadcast_if_small
-from offerloom.operators.ranking import top_n
+from offerloom.operators.joins import join_lookup
+from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.scoring import rank_products
-from offerloom.runtime import spread
+from offerloom.runtime import materialise, spread
 
 PRODUCT_PAIR = ["product_id", "other_product_id"]
 
@@ -51,12 +51,22 @@ def similarity_matrix(similarities: DataFrame, products: DataFrame) -> DataFrame
     return product_grid(products, similarities).withColumn("similarity", similarity)
 
 
-def associations(matrix: DataFrame, n: int) -> DataFrame:
-    """Each product's ``n`` most similar others, and the share of its holders that have them."""
+def associations(similarities: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Each product's ``n`` most similar others, and the share of its holders that have them.
+
+    Products that nobody holds together tie at 0, where the lower id wins. A product with m pairs
+    of its own finds ``n`` such partners among the n + m + 1 lowest ids, so only those are added.
+    """
     is_diagonal = F.col("product_id") == F.col("other_product_id")
     n_holders = F.max(F.when(is_diagonal, F.col("n_both"))).over(Window.partitionBy("product_id"))
-    rate = or_zero(F.try_divide("n_both", n_holders))
-    others = matrix.withColumn("co_adoption_rate", rate).where(~is_diagonal)
+    rate = or_zero(F.try_divide("n_both", n_holders)).alias("co_adoption_rate")
+    pairs = materialise(similarities.select(*PRODUCT_PAIR, "similarity", rate))
+    lowest = with_position(products.toDF("other_product_id"), ["other_product_id"])
+    n_pairs = products.join(pairs.groupBy("product_id").count(), "product_id", "left")
+    position = F.explode(F.sequence(F.lit(0), n + or_zero("count"))).alias("position")
+    wanted = n_pairs.select("product_id", position)
+    fillers = join_lookup(wanted, lowest, ["position"], "product_id")
+    others = pairs.join(fillers, PRODUCT_PAIR, "full").where(~is_diagonal).fillna(0.0)
     return top_n(others, ["product_id"], [F.desc("similarity"), "other_product_id"], n).select(
         "product_id", "rank", "other_product_id", "similarity", "co_adoption_rate"
     )
@@ -80,7 +90,8 @@ def recommend(
         .groupBy(*([by] if by else []), "product_id")
         .agg(related["other_product_id"].alias("products"), related["similarity"].alias("weights"))
     )
-    return rank_products(baskets, products, partial(_scores, n_neighbours=n_neighbours), n, by)
+    scorer = partial(_scores, n_neighbours=n_neighbours)
+    return rank_products(baskets, materialise(products), scorer, n, by)
 
 
 def predict_ratings(
@@ -116,11 +127,9 @@ def _closest_held(
     pairs: DataFrame, baskets: DataFrame, similarities: DataFrame, n: int
 ) -> DataFrame:
     held = spread(pairs.select(PAIR), "sme_id").join(baskets, "sme_id")
-    evidence = (
-        held.select(*PAIR, basket_entries("other_product_id"))
-        .join(broadcast_if_small(similarities), PRODUCT_PAIR, "left")
-        .fillna(0.0, "similarity")
-    )
+    held = held.select(*PAIR, basket_entries("other_product_id"))
+    evidence = join_lookup(held, similarities, PRODUCT_PAIR, "sme_id", "left")
+    evidence = evidence.fillna(0.0, "similarity")
     return top_n(evidence, PAIR, [F.desc("similarity"), "other_product_id"], n)
 
 

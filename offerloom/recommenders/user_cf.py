@@ -11,6 +11,8 @@ from offerloom.operators.baskets import basket_entries, mean_rating, with_neighb
 from offerloom.operators.joins import salted_join
 from offerloom.runtime import spread
 
+NEUTRAL_RATING = 3.0
+
 
 def predict_ratings(neighbours: DataFrame, tastes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score the products that an SME lacks and some neighbour has.
@@ -20,9 +22,8 @@ def predict_ratings(neighbours: DataFrame, tastes: DataFrame, by: Sequence[str]
     is their plain mean and ``sector`` is the SME's. Columns ``by`` tell apart several
     neighbourhoods of one SME.
     """
-    own = tastes.select(
-        "sme_id", "sector", F.col("products").alias("held"), mean_rating().alias("own_mean")
-    )
+    own_mean = F.coalesce(mean_rating(), F.lit(NEUTRAL_RATING)).alias("own_mean")
+    own = tastes.select("sme_id", "sector", F.col("products").alias("held"), own_mean)
     # Baskets are shuffled whole and unfolded afterwards; the aggregation needs no second shuffle.
     advice = spread(with_neighbour_baskets(neighbours, tastes, "sme_id"), "sme_id")
     votes = (

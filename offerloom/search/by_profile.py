@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, chunks, to_lists, to_matrix
+from offerloom.functions.arrays import Batch, chunks, from_matrix, to_lists, to_matrix, to_numpy
 from offerloom.functions.hashing import fingerprint
 from offerloom.operators.ranking import first_row
 from offerloom.operators.tiles import Side, apply_to_tiles
@@ -23,12 +23,14 @@ from offerloom.search.matching import (
     hand_out,
     similarity_floors,
 )
+from offerloom.sources.store import Store
 
 CELL_SIZE = 2_048
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE = 250_000
 ROUTED_AT_ONCE = 256
 
+_SPLIT_COLUMNS = ("dimension", "threshold", "first_child")
 _ROUTE_SCHEMA = "key binary, features array<double>, floor double, cells array<bigint>"
 
 
@@ -48,6 +50,23 @@ class ProfileIndex:
         tree = _fit_cells(distinct, metric)
         return cls(materialise(_with_cell(distinct, tree)), tree, k)
 
+    @classmethod
+    def load(cls, store: Store, metric: Metric) -> "ProfileIndex":
+        """The saved index, which must have been built with ``metric``."""
+        nodes = store.read("profile_cells").toArrow().sort_by("node")
+        boxes = [to_matrix(nodes[name]) for name in ("low", "high")]
+        tree = CellTree(metric, *boxes, *[to_numpy(nodes[name]) for name in _SPLIT_COLUMNS])
+        return cls(store.read("profile_index"), tree, nodes["k"][0].as_py())
+
+    def save(self, store: Store) -> None:
+        """Write the vectors, and the cells as one row per node of their tree."""
+        tree, n_nodes = self.tree, len(self.tree.low)
+        nodes = {"node": np.arange(n_nodes), "k": np.full(n_nodes, self.k)}
+        nodes |= {"low": from_matrix(tree.low), "high": from_matrix(tree.high)}
+        nodes |= {name: getattr(tree, name) for name in _SPLIT_COLUMNS}
+        store.write("profile_index", self.filed.sortWithinPartitions("bucket"))
+        store.write("profile_cells", store.spark.createDataFrame(pa.table(nodes)).coalesce(1))
+
     def nearest(self, askers: DataFrame, asker: str, radius_share: float = 1.0) -> DataFrame:
         """The ``k`` SMEs most similar to each row's ``features``, which ``asker`` identifies.
 
@@ -77,7 +96,7 @@ class ProfileIndex:
 
 
 def _fit_cells(distinct: DataFrame, metric: Metric) -> CellTree:
-    """Draw the cell borders from a bounded sample. They steer the work, never the result."""
+    """Draw the cell borders from a bounded sample. An exact search does not depend on them."""
     n_vectors = distinct.count()
     if n_vectors == 0:
         return CellTree.fit(np.zeros((0, 1)), metric, SAMPLE_PER_CELL)

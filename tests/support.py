@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offerloom.models import training_set
-from offerloom.operators import joins, scoring, tiles
+from offerloom.models import factors, training_set
+from offerloom.operators import joins, matrix, scoring, tiles
 from offerloom.plans import sql
 from offerloom.runtime import table_of
 from offerloom.search import by_profile, by_ratings, signatures
@@ -48,6 +48,8 @@ def tight_limits() -> Iterator[None]:
         patch.setattr(scoring, "PAGE_PRODUCTS", 30)
         patch.setattr(tiles, "TILE_ROWS", 25)
         patch.setattr(training_set, "MAX_SHARED_VALUES", 10)
+        patch.setattr(factors, "SHARD_RATINGS", 8)
+        patch.setattr(matrix, "BLOCK_COLUMNS", 30)
         patch.setattr(signatures, "TARGET_BUCKET_SIZE", 20)
         patch.setattr(by_ratings, "BLOCK_ROWS", 32)
         patch.setattr(by_profile, "CELL_SIZE", 40)
@@ -77,6 +79,17 @@ def event(interaction_id: int, sme_id: str, product_id: int, kind: str, **more)
     } | more
 
 
+def feedback(feedback_id: int, sme_id: str, product_id: int, rating: float, *when: int) -> dict:
+    """A row of the feedback table, given on a day, and maybe at an hour, of January 2026."""
+    return {
+        "feedback_id": feedback_id,
+        "sme_id": sme_id,
+        "product_id": product_id,
+        "rating": rating,
+        "rated_at": datetime(2026, 1, *when),
+    }
+
+
 def ratings_of(spark: SparkSession, baskets: dict[str, dict[int, float]]) -> DataFrame:
     rows = [(sme, p, float(r)) for sme, basket in baskets.items() for p, r in basket.items()]
     return table_of(spark, rows, "sme_id string, product_id bigint, rating double")

@@ -9,12 +9,13 @@ from offerloom.plans import ingestion
 from offerloom.sources import crm_lines
 from offerloom.sources.schemas import CRM_LINES, FEEDBACK, LOG
 from offerloom.sources.store import Store, StoredTable
-from tests.support import arrow_table, assert_rows, event, write_table
+from tests.support import arrow_table, assert_rows, event, feedback, write_table
 
 VERDICTS = {
     "": ("skipped", None),
     "interaction_id,sme_id": ("skipped", None),
     "1,,,active,,,,,,,": ("good", None),
+    "1,,,active,,1.0E7,,,,,": ("good", None),
     f'1,,,active,,,,,,"{'say ""no"", ' * 20_000}",': ("good", None),
     " ": ("bad", "wrong number of fields"),
     "1,,,active,,,,,,,,": ("bad", "wrong number of fields"),
@@ -107,7 +108,8 @@ def test_a_stopped_refresh_is_rerun_and_equals_a_rebuild(spark, drops, monkeypat
     ]
     for _ in range(2):
         assert_rows(ingestion.ratings_refresh(spark, folder, store.folder), changes)
-    assert_rows(store.read("ratings"), best_ratings(ingestion.interaction_log_merge(spark, folder)))
+    rebuilt = best_ratings(ingestion.interaction_log_merge(spark, folder))
+    assert_rows(store.read("ratings").drop("origin"), rebuilt)
 
 
 def test_feedback_applied_twice_changes_nothing(spark, drops, tmp_path):
@@ -126,3 +128,22 @@ def test_feedback_applied_twice_changes_nothing(spark, drops, tmp_path):
     for _ in range(2):
         assert_rows(ingestion.feedback_upsert(spark, folder, store.folder), expected)
     assert_rows(store.read("invalid_feedback").select("feedback_id"), [(2,)])
+
+
+def test_runs_with_different_input_add_up_in_one_ratings_table(spark, tmp_path):
+    folder, store = str(tmp_path), Store(spark, tmp_path / "out")
+    old, newer, other = _lines("1,a,1,defaulted,,,,,,,", "1,a,1,completed,,,,,,,", "2,a,1,x,,,,,,,")
+    write_table(tmp_path, LOG, [event(1, "a", 1, "active"), event(3, "c", 1, "active")])
+    for drop in ([newer], [other, old]):
+        write_table(tmp_path, CRM_LINES, drop)
+        changes = ingestion.ratings_refresh(spark, folder, store.folder)
+        assert_rows(changes, [("a", 1, 3.5, 5.0, "raised")])
+
+    write_table(tmp_path, FEEDBACK, [feedback(1, "c", 1, 1.0, 9)])
+    ingestion.feedback_upsert(spark, folder, store.folder)
+    grown = [event(1, "a", 1, "active"), event(3, "c", 1, "active"), event(4, "b", 2, "approved")]
+    write_table(tmp_path, LOG, grown)
+    write_table(tmp_path, FEEDBACK, [feedback(2, "c", 1, 0.0, 8)])
+    ingestion.feedback_upsert(spark, folder, store.folder)
+    expected = [("a", 1, 5.0, "log"), ("b", 2, 4.0, "log"), ("c", 1, 1.0, "replaced")]
+    assert_rows(store.read("ratings"), expected)

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -13,13 +14,15 @@ from offerloom.functions.arrays import cross_entropy, sigmoid
 from offerloom.models.default_risk import PREDICTORS, DefaultModel
 from offerloom.models.factors import fit_nmf, fit_svd
 from offerloom.models.network import Network
+from offerloom.models.neural import fit_neural
 from offerloom.models.rating_model import RatingModel
 from offerloom.models.registry import ModelRegistry
-from offerloom.plans import training
+from offerloom.plans import assessment, preparation, training
 from offerloom.plans.portfolio import Portfolio
 from offerloom.settings import DEFAULTS, BiasSettings, NeuralSettings
+from offerloom.sources.schemas import FEEDBACK, LOG
 from offerloom.sources.store import Store
-from tests.support import assert_rows, ratings_of, tight_limits
+from tests.support import assert_rows, event, feedback, ratings_of, tight_limits, write_table
 
 
 def _error_ratios(predicted: pd.DataFrame) -> pd.Series:
@@ -79,9 +82,65 @@ def test_factors_for_more_products_than_can_be_shared(spark, fit):
     ratings = ratings_of(
         spark, {f"s{n}": {p: tastes[n % 2][p] for p in draw.sample(range(6), 4)} for n in range(40)}
     )
+    settings = replace(DEFAULTS.nmf, max_passes=6)
     with tight_limits():
-        model = fit(ratings, settings=replace(DEFAULTS.nmf, max_passes=6))
-    assert _error_ratios(model.predict(ratings).toPandas().assign(split="train"))["train"] < 0.3
+        predicted = fit(ratings, settings=settings).predict(ratings).toArrow()
+    assert _error_ratios(predicted.to_pandas().assign(split="train"))["train"] < 0.3
+    assert_rows(predicted, fit(ratings, settings=settings).predict(ratings))
+
+
+def _long_range(spark, n_products: int):
+    """Ten ratings per SME, one of them for a best seller."""
+    product = "CASE WHEN id % 10 = 0 THEN -1 ELSE id END AS product_id"
+    columns = ["CAST(id DIV 10 AS string) AS sme_id", product, "1d + id % 5 AS rating"]
+    return spark.range(n_products * 10 // 9 + 10).selectExpr(*columns)
+
+
+def test_factors_for_five_thousand_products(spark):
+    model = fit_nmf(_long_range(spark, 5_000), replace(DEFAULTS.svd, max_passes=1))
+    assert model.products.count() > 5_000
+
+
+def test_the_neural_model_has_no_product_limit_and_ignores_the_partitioning(spark):
+    split = _long_range(spark, 62_501).withColumn("split", F.lit("train"))
+    settings, key = NeuralSettings(max_passes=1, batch_size=4_096), "spark.sql.shuffle.partitions"
+    sample, usual = split.where("sme_id < '11'"), spark.conf.get(key)
+    model, _ = fit_neural(split, settings)
+    assert model.products.count() > 62_501
+    try:
+        spark.conf.set(key, "7")
+        again, _ = fit_neural(split.repartition(5), settings)
+    finally:
+        spark.conf.set(key, usual)
+    assert_rows(again.predict(sample), model.predict(sample))
+
+
+def test_a_drifting_model_is_refitted_for_the_following_week(spark, tmp_path):
+    log = [event(n, f"s{n // 4}", n % 4, "approved") for n in range(40)]
+    write_table(tmp_path, LOG, log)
+    given = [(4.0, 5), (4.0, 6), (1.0, 12), (0.0, 13), (9.0, 13)]
+    write_table(tmp_path, FEEDBACK, [feedback(n, f"s{n}", 0, *row) for n, row in enumerate(given)])
+    weeks = training.drift_triggered_refit(spark, str(tmp_path), str(tmp_path / "out"))
+    calm, drifted = (date(2026, 1, 5), 2, 1, 40, 0.0, 0.0), (date(2026, 1, 12), 1, 1, 40, 0.0, 3.0)
+    assert_rows(weeks, [(*calm, False), (*drifted, True)])
+    assert ModelRegistry(Store(spark, tmp_path / "out")).can_load("east_offers_monitored", 2)
+
+
+def test_saved_models_are_evaluated_from_the_artefacts_alone(spark, small_data, tmp_path):
+    preparation.prepare_model_inputs(spark, small_data, str(tmp_path))
+    settings = DEFAULTS.updated(
+        stored={"folder": str(tmp_path)}, evaluation={"saved_models": ["baseline"]}
+    )
+    result = assessment.saved_model_evaluation(spark, "nowhere", str(tmp_path), settings)
+
+    store = Store(spark, tmp_path)
+    train, test = [store.read(f"{name}_ratings").toPandas() for name in ("train", "test")]
+    relevant = test[(test.rating >= 3) & test.sme_id.isin(train.sme_id)]
+    model = RatingModel.load(store.inside("evaluated_models/baseline"))
+    hits = model.recommend(store.read("item_features"), 10).toPandas().merge(relevant)["rank"]
+    n_smes = relevant.sme_id.nunique()
+    expected = [(k, n_smes, sum(hits <= k), sum(hits <= k) / k / n_smes) for k in (1, 5, 10)]
+    assert_rows(result.select("k", "n_smes", "n_hits", "precision_at_k"), expected)
 
 
 def test_the_product_map_is_the_principal_plane_of_the_factors(spark, small_data):

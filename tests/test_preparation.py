@@ -12,6 +12,7 @@ from offerloom.operators import market, splits
 from offerloom.operators.encoding import FeatureEncoder
 from offerloom.operators.features import credit_score, sme_features
 from offerloom.operators.ratings import best_ratings
+from offerloom.operators.matrix import StoredMatrix
 from offerloom.plans import exploration, preparation
 from offerloom.plans.portfolio import Portfolio
 from offerloom.runtime import table_of
@@ -105,7 +106,9 @@ def test_preparation_leaves_artefacts_that_later_jobs_can_use(spark, odd_data, t
     assert_as_stated(store.read("split_counts"), "split_balance", odd_data)
     scores = store.read("sme_features").select("sme_id", "credit_score")
     assert_as_stated(scores, "derived_credit_score", odd_data)
-    assert store.read("train_matrix").columns == store.read("user_item_matrix").columns
+    (train,) = StoredMatrix(store, "train_matrix").blocks()
+    (full,) = StoredMatrix(store, "user_item_matrix").blocks()
+    assert train.columns == full.columns
     scaled = store.read("sme_features_scaled")
     again = FeatureEncoder.load(store).model_vectors(Portfolio(spark, odd_data).features)
     assert_rows(again.select(scaled.columns), scaled)

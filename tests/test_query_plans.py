@@ -3,9 +3,11 @@
 import re
 
 from offerloom.operators.features import first_profiles
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.ratings import best_ratings
 from offerloom.plans import live, recommendation
-from offerloom.plans.portfolio import Portfolio
+from offerloom.plans.portfolio import Portfolio, Recommenders
+from tests.support import tight_limits
 
 
 def _plan(frame, capsys) -> str:
@@ -36,3 +38,16 @@ def test_attribution_reads_only_the_dates_that_offers_can_reach(spark, odd_data,
     plan = _plan(live.ab_adoption_readout(spark, odd_data), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(interaction_date", plan)
     assert "NestedLoop" not in plan
+
+
+def test_only_the_winners_of_the_hybrid_become_rows(spark, odd_data, capsys):
+    plan = _plan(Recommenders(Portfolio(spark, odd_data)).by_hybrid(5), capsys)
+    assert re.search(r"explode\(transform\(slice\(sort_array", plan)
+
+
+def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(spark, capsys):
+    rows = spark.range(200).selectExpr("id AS sme_id", "least(id % 9, 4) AS product_id")
+    with tight_limits():
+        joined = join_lookup(rows, spark.range(9).toDF("product_id"), ["product_id"], "sme_id")
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _salt", _plan(joined, capsys))
+    assert joined.count() == 200

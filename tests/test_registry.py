@@ -66,7 +66,10 @@ def test_training_registers_the_best_model_and_scoring_uses_it(spark, odd_data,
     names = [metric.name for metric in runs["cross_validate_svd"].metrics]
     assert names.count("fold_rmse") == 5 and "fit_time_s" in names
 
-    scored = training.champion_batch_scoring(spark, odd_data, str(tmp_path))
+    training.champion_batch_scoring(spark, odd_data, str(tmp_path))
+    assert registry.version_of("east_offers_baseline", CHAMPION) == 1
+    production = DEFAULTS.updated(registry={"score_production": True})
+    scored = training.champion_batch_scoring(spark, odd_data, str(tmp_path), production)
     assert registry.version_of("east_offers", CHAMPION) == 5
     again = registry.load("east_offers").predict(scored.select("sme_id", "product_id"))
     assert_rows(scored, again.withColumnRenamed("prediction", "rating_hat").select(scored.columns))

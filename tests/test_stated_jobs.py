@@ -12,6 +12,7 @@ from tests.support import assert_as_stated, tight_limits
 SIZE_SENSITIVE_JOBS = [
     "ab_adoption_readout",
     "baseline_cross_validation",
+    "build_user_item_matrix",
     "cold_start_backtest",
     "duplicate_events",
     "fold_in_similar_smes",
