@@ -11,10 +11,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import to_numpy
+from offerloom.functions.arrays import to_lists, to_numpy, unroll
+from offerloom.llm.batches import from_binary, to_binary
 from offerloom.llm.documents import document_key, one_of_each_kept, text_or_empty
 from offerloom.llm.staging import broadcast_if_few, compacted
 from offerloom.operators.joins import salted_join
@@ -82,12 +83,17 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Replace ``data`` by rows of ``offset`` and ``chunk``; an empty text has one empty chunk."""
 
-    def cut(offset: Column) -> Column:
-        chunk = F.substring("data", offset + 1, chunk_bytes)
-        return F.struct(offset.alias("offset"), chunk.alias("chunk"))
+    # Spark's substring would copy the whole text once for every chunk.
+    @F.arrow_udf("array<binary>")
+    def cut(wholes: pa.Array) -> pa.Array:
+        sizes, data = from_binary(wholes, np.uint8)
+        n_chunks = np.maximum(1, -(-sizes // chunk_bytes))
+        owners, places = unroll(n_chunks)
+        lengths = np.minimum(chunk_bytes, sizes[owners] - places * chunk_bytes)
+        return to_lists(n_chunks, to_binary(lengths, data))
 
-    offsets = F.sequence(F.lit(0), F.greatest(F.length("data") - 1, F.lit(0)), F.lit(chunk_bytes))
-    return texts.select("*", F.inline(F.transform(offsets, cut))).drop("data")
+    chunks = texts.select("*", F.posexplode_outer(cut("data")).alias("place", "chunk"))
+    return chunks.withColumn("offset", F.col("place") * chunk_bytes).drop("data", "place")
 
 
 def _fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
@@ -103,8 +109,8 @@ def _fingerprints(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame
     # Short texts are hashed where they lie; the chunks of longer ones are dealt out to all tasks.
     is_short = F.length("data") <= chunk_bytes
     dealt = spread(_chunks(texts.where(~is_short), chunk_bytes), "document", "offset")
-    terms = _chunks(texts.where(is_short), chunk_bytes).union(dealt)
-    terms = terms.withColumn("term", term("chunk", "offset"))
+    whole = texts.where(is_short).selectExpr("document", "data AS chunk", "0 AS offset")
+    terms = whole.unionByName(dealt).withColumn("term", term("chunk", "offset"))
     sums = terms.groupBy("document").agg(
         F.count_if(F.col("offset") == 0).alias("repeats"),
         F.sum(F.col("term").cast("decimal(19, 0)")).alias("total"),
