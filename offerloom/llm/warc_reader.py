@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives in parallel, by verifying the chain of record boundaries.
+"""Reading WARC archives in parallel, by verifying the chain of record boundaries.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 each task only lists candidates: every place in its split that looks like a record, with the offset
@@ -8,7 +8,9 @@ split in joins, which therefore handle about one row per split and not one per r
 """
 
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,11 @@ _MAGIC_BYTES = 10
 _FIELDS = re.compile(rb"(?:(?:[\w.-]+:|[ \t])[^\r\n]*+\r\n)*+")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_AHEAD = 2**16
 
-_CANDIDATE_SCHEMA = "file string, size long, offset long, successor long, exit long"
+_CANDIDATE_SCHEMA = "file string, offset long, successor long, exit long"
 _RECORD_SCHEMA = "file string, offset long, fields map<string, string>, payload binary"
 
 
@@ -43,7 +47,8 @@ def read_archives(
     Field names are lower-cased. The payload is the record's block, less the HTTP head if it has
     one, and is read whole however many splits it spans. Empty files hold no records. An archive
     whose chain does not end at its last byte raises ValueError; with ``allow_damage`` it gives
-    the records before the damage. Archives must lie on a file system that PyArrow can open.
+    the records before the damage. Archives must lie on a file system that PyArrow can open, and
+    those named ``.gz`` must be compressed record by record, as is the custom.
     """
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
     files = listing.select(
@@ -51,7 +56,7 @@ def read_archives(
     )
     files = materialise(files)
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes))
-    splits = spread(files.withColumn("start", F.explode(starts)), "file", "start")
+    splits = spread(files.select("file", F.explode(starts).alias("start")), "file", "start")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,36 +108,60 @@ def _open(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def _candidates(file: str, size: int, start: int, n_bytes: int) -> pa.RecordBatch:
-    """What looks like a record from ``start`` on: a magic, fields, a length and a closing."""
-    offsets, successors = [], []
+class _Split:
+    """The bytes of a split, and as many beyond it as its last candidates turn out to need."""
+
+    def __init__(self, archive: pa.NativeFile, start: int, n_bytes: int):
+        self._archive, self._start, self._n_bytes = archive, start, n_bytes
+        self._data = bytearray(archive.read_at(n_bytes + _READ_AHEAD, start))
+
+    def plain_records(self) -> Iterator[tuple[int, int]]:
+        """Where a magic, fields with a length, a block and a closing begin and end."""
+        for at in self._places_of(_MAGIC):
+            end = _FIELDS.match(self._data, at + _MAGIC_BYTES).end()
+            while self._data.find(b"\n", end) < 0 and self._read_on():
+                end = _FIELDS.match(self._data, end).end()
+            length = _CONTENT_LENGTH.search(self._data, at, end)
+            if length and self._data.startswith(b"\r\n", end):
+                closing = end + 2 + int(length[1])
+                if self._peek(closing, len(_BLANK_LINE)) == _BLANK_LINE:
+                    yield at, closing + len(_BLANK_LINE)
+
+    def zipped_records(self) -> Iterator[tuple[int, int]]:
+        """Where the sound gzip members that open with a record's magic begin and end."""
+        for at in self._places_of(_GZIP_MAGIC):
+            inflater, end, opening = zlib.decompressobj(_GZIP_WINDOW), at, b""
+            with suppress(zlib.error):
+                while not inflater.eof and (data := self._peek(end, _READ_AHEAD)):
+                    opening = (opening + inflater.decompress(data))[:_MAGIC_BYTES]
+                    end += len(data)
+            if inflater.eof and _MAGIC.match(opening):
+                yield at, end - len(inflater.unused_data)
+
+    def _places_of(self, magic: re.Pattern) -> list[int]:
+        places = (found.start() for found in magic.finditer(self._data))
+        return [at for at in places if at < self._n_bytes]
+
+    def _peek(self, at: int, n_bytes: int) -> bytes:
+        if at + n_bytes <= len(self._data):
+            return self._data[at : at + n_bytes]
+        is_inside = self._start + at < self._archive.size()
+        return self._archive.read_at(n_bytes, self._start + at) if is_inside else b""
+
+    def _read_on(self) -> bool:
+        more = self._peek(len(self._data), len(self._data))
+        self._data += more
+        return bool(more)
+
+
+def _candidates(file: str, start: int, n_bytes: int) -> pa.RecordBatch:
     with _open(file) as archive:
-        data = bytearray(archive.read_at(n_bytes + _READ_AHEAD, start))
-        magics = [found.start() for found in _MAGIC.finditer(data, 0, n_bytes + _MAGIC_BYTES - 1)]
-        for at in magics:
-            end = _FIELDS.match(data, at + _MAGIC_BYTES).end()
-            while data.find(b"\n", end) < 0 and start + len(data) < size:
-                data += archive.read_at(len(data), start + len(data))
-                end = _FIELDS.match(data, end).end()
-            length = _CONTENT_LENGTH.search(data, at, end)
-            if not length or not data.startswith(b"\r\n", end):
-                continue
-            closing = end + 2 + int(length[1])
-            after = closing + len(_BLANK_LINE)
-            if start + after > size:
-                continue
-            if after <= len(data):
-                is_closed = data.startswith(_BLANK_LINE, closing)
-            else:
-                is_closed = archive.read_at(len(_BLANK_LINE), start + closing) == _BLANK_LINE
-            if is_closed:
-                offsets.append(start + at)
-                successors.append(start + after)
-    offsets, successors = np.array(offsets, np.int64), np.array(successors, np.int64)
+        split = _Split(archive, start, n_bytes)
+        spans = list(split.zipped_records() if file.endswith(".gz") else split.plain_records())
+    offsets, successors = start + np.array(spans, np.int64).reshape(-1, 2).T
     return pa.record_batch(
         {
             "file": pa.repeat(file, len(offsets)),
-            "size": np.full(len(offsets), size),
             "offset": offsets,
             "successor": successors,
             "exit": follow_chains(offsets, successors)[0],
@@ -178,8 +207,10 @@ def _records(split: pa.Table) -> pa.Table:
     offsets, successors = offsets[is_record], successors[is_record]
     with _open(file) as archive:
         data = archive.read_at(successors[-1] - entry, entry)
-    spans = zip((offsets - entry).tolist(), (successors - entry - len(_BLANK_LINE)).tolist())
-    fields, payloads = zip(*[_parsed(data[start:stop]) for start, stop in spans])
+    records = (data[start:stop] for start, stop in zip(offsets - entry, successors - entry))
+    if file.endswith(".gz"):
+        records = (zlib.decompress(member, _GZIP_WINDOW) for member in records)
+    fields, payloads = zip(*map(_parsed, records))
     return pa.table(
         {
             "file": pa.repeat(file, len(offsets)),
@@ -191,9 +222,11 @@ def _records(split: pa.Table) -> pa.Table:
 
 
 def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, block = record.partition(_BLANK_LINE)
+    head, _, block = record.removesuffix(_BLANK_LINE).partition(_BLANK_LINE)
     unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
     lines = (line.partition(":") for line in unfolded.split("\r\n")[1:])
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
+    if int(fields.get("content-length", -1)) != len(block):
+        raise ValueError("A compressed archive must hold each record in a gzip member of its own")
     is_http = fields.get("content-type", "").startswith("application/http")
     return fields, block.partition(_BLANK_LINE)[2] if is_http else block

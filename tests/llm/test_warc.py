@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 
 import numpy as np
@@ -58,6 +59,15 @@ def test_damage_is_reported_or_read_up_to(spark, tmp_path):
     assert rows[0].fields["note"] == "folded line"
 
 
+def test_compressed_records_are_read_and_members_in_payloads_are_not(spark, tmp_path):
+    blocks = [gzip.compress(record(b"inner")) * 30, b"\x1f\x8b\x08" * 9, prose(0, 30_000).encode()]
+    # Without compression, the members that a payload quotes stand in the file as they are.
+    members = [gzip.compress(record(block), level) for level in (0, 6) for block in blocks]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    rows = read_archives(spark, str(tmp_path), 1_000).orderBy("offset").collect()
+    assert [row.payload for row in rows] == blocks * 2
+
+
 def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path, any_limits):
     htmls = ["é" * 500] * 20 + ["x" * 999] * 2 + [None, "", QUOTED, QUOTED]
     rows = [(number, "http://example.org/", html) for number, html in enumerate(htmls)]
