@@ -19,7 +19,7 @@ from offerloom.functions.numeric import (
     or_zero,
 )
 from offerloom.operators.joins import join_lookup
-from offerloom.operators.scoring import rank_products
+from offerloom.operators.scoring import Scorer, rank_products
 from offerloom.runtime import run_together
 from offerloom.sources.store import Store
 
@@ -96,13 +96,17 @@ class RatingModel:
 
         Given ``baskets``, only their SMEs are served, and only with products they do not hold.
         """
+        smes, products, scorer = self.scoring(candidates)
+        served = smes if baskets is None else smes.join(baskets, "sme_id")
+        return rank_products(served, products, scorer, n)
+
+    def scoring(self, candidates: DataFrame) -> tuple[DataFrame, DataFrame, Scorer]:
+        """The parameters of the SMEs of fold 0 and of the candidate products, and their scorer."""
         smes = self.smes.where(F.col("fold") == 0).select("sme_id", "bias", "factors")
-        if baskets is not None:
-            smes = smes.join(baskets, "sme_id")
         known = self.products.where(F.col("fold") == 0).select("product_id", "bias", "factors")
         products = candidates.select("product_id").join(known, "product_id", "left").fillna(0.0)
         scorer = partial(_predictions, mean=self.means.get(0), is_biased=self.algorithm != NMF)
-        return rank_products(smes, products, scorer, n)
+        return smes, products, scorer
 
     def entities(self) -> DataFrame:
         """The parameters of SMEs and products in one table, told apart by ``kind``."""

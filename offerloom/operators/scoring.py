@@ -1,13 +1,13 @@
 """Scoring every product for every SME, and keeping the best, without a row per pair."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, SparseRows, chunks, score_keys, to_numpy
+from offerloom.functions.arrays import Batch, SparseRows, chunks, from_matrix, score_keys, to_numpy
 from offerloom.operators.joins import collect_if_small
 from offerloom.operators.ranking import top_products
 from offerloom.operators.tiles import Side, apply_to_tiles
@@ -43,24 +43,56 @@ def rank_products(
             ranked.append(_best(part.select(keys), page, scores, n))
         return pa.concat_tables(ranked)
 
+    winners, is_one_page = _meet_pages(smes, products, rank_page, schema, by)
+    return winners if is_one_page else top_products(winners, n, keys)
+
+
+def score_products(
+    smes: DataFrame, products: DataFrame, scorers: Mapping[str, Scorer], carried: Sequence[str]
+) -> DataFrame:
+    """A row per SME and ``product_id``, with the ``carried`` columns and each score or null.
+
+    Scores leave Python as lists and are unfolded where they are, so the pairs are not shuffled.
+    """
+    lists = ["product_id array<bigint>", *[f"{name} array<double>" for name in scorers]]
+
+    def score_page(batch: Batch, page: pa.Table) -> pa.Table:
+        scored = []
+        for part in chunks(batch, CHUNK_CELLS // page.num_rows):
+            ids = np.tile(to_numpy(page["product_id"]), (part.num_rows, 1))
+            columns = {name: part[name] for name in carried} | {"product_id": from_matrix(ids)}
+            columns |= {name: from_matrix(scorer(part, page)) for name, scorer in scorers.items()}
+            scored.append(pa.table(columns))
+        return pa.concat_tables(scored)
+
+    schema = ", ".join([smes.select(*carried).schema.toDDL(), *lists])
+    pages, _ = _meet_pages(smes, products, score_page, schema)
+    pairs = pages.select(*carried, F.inline(F.arrays_zip("product_id", *scorers)))
+    return pairs.replace(np.nan, None, list(scorers))
+
+
+def _meet_pages(
+    smes: DataFrame,
+    products: DataFrame,
+    work: Callable[[Batch, pa.Table], pa.Table],
+    schema: str,
+    by: str | None = None,
+) -> tuple[DataFrame, bool]:
+    """The results of ``work`` on all SMEs with every page, and whether one page held all."""
     only_page = None if by else collect_if_small(products, PAGE_PRODUCTS)
     if only_page is not None and only_page.num_rows:
         shared = smes.sparkSession.sparkContext.broadcast(only_page.sort_by("product_id"))
 
-        def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def work_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from rank_page(batch, shared.value).to_batches()
+                yield from work(batch, shared.value).to_batches()
 
-        return smes.mapInArrow(rank_batches, schema)
+        return smes.mapInArrow(work_on_batches, schema), True
 
     bucket = F.col(by) if by else F.lit(0)
-    page_winners = apply_to_tiles(
-        Side(smes.withColumn("bucket", bucket), "sme_id"),
-        Side(materialise(products.withColumn("bucket", bucket)), "product_id", PAGE_PRODUCTS),
-        rank_page,
-        schema,
-    )
-    return top_products(page_winners, n, keys)
+    pages = Side(materialise(products.withColumn("bucket", bucket)), "product_id", PAGE_PRODUCTS)
+    asking = Side(smes.withColumn("bucket", bucket), "sme_id")
+    return apply_to_tiles(asking, pages, work, schema), False
 
 
 def _best(keys: Batch, page: pa.Table, scores: np.ndarray, n: int | None) -> pa.Table:

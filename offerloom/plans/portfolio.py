@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from offerloom.models.default_risk import DefaultModel
 from offerloom.models.factors import fit_svd
-from offerloom.operators.adoption import sector_adoption
 from offerloom.operators.baskets import baskets_of
 from offerloom.operators.catalogue import product_range
 from offerloom.operators.encoding import FeatureEncoder
@@ -19,7 +18,7 @@ from offerloom.operators.ratings import PAIR, best_ratings, latest_ratings
 from offerloom.operators.splits import TEST, TRAIN, stratified_split
 from offerloom.recommenders import blend, hybrid, item_cf, popularity, user_cf
 from offerloom.recommenders.cold_start import LookAlikes
-from offerloom.runtime import materialise, run_together
+from offerloom.runtime import materialise, run_together, table_of
 from offerloom.search.by_ratings import nearest_by_ratings, roughly_nearest_by_ratings, with_taste
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import schemas
@@ -77,6 +76,14 @@ class Portfolio:
     def catalogue(self) -> DataFrame:
         return self.stored("item_features") or self.table(schemas.CATALOGUE)
 
+    @once
+    def criteria(self) -> DataFrame:
+        """Whom each product is meant for; without that table, every product suits everybody."""
+        try:
+            return self.table(schemas.CRITERIA)
+        except FileNotFoundError:
+            return table_of(self.spark, [], schemas.CRITERIA_SCHEMA)
+
     @once
     def profiles(self) -> DataFrame:
         return self.stored("sme_features") or first_profiles(self.registry)
@@ -206,18 +213,15 @@ class Recommenders:
     def by_blend(self, n: int) -> DataFrame:
         """Each SME's ``n`` best products by the three-signal blend."""
         portfolio, settings, catalogue = self.portfolio, self.settings, self.portfolio.catalogue
-        by_neighbours, by_items, factor_model, features, by_sector = run_together(
+        features, *signals = run_together(
+            lambda: portfolio.features,
             lambda: self.neighbour_scores,
-            lambda: self.by_items(None),
+            lambda: item_cf.scoring(self.similarities, settings.item_cf.n_neighbours),
             lambda: fit_svd(self.ratings, settings.baseline, settings.svd),
-            lambda: portfolio.features,
-            lambda: sector_adoption(self.ratings, portfolio.profiles),
         )
-        served = self._served(self.baskets)
-        by_factors = factor_model.recommend(catalogue, None, served)
-        signals = blend.Signals(by_neighbours, by_items, by_factors)
-        terms = blend.suitability_terms(catalogue, by_sector)
-        return blend.recommend(served, signals, features, terms, settings.blend, n)
+        candidates = blend.candidates_of(self._served(self.baskets), features, catalogue, *signals)
+        terms = blend.suitability_terms(catalogue, portfolio.criteria)
+        return blend.recommend(candidates, terms, settings.blend, n)
 
     def _served(self, smes: DataFrame) -> DataFrame:
         if self._audience is None:

@@ -3,82 +3,83 @@
 The blend is scaled down for each way in which a product does not suit the SME.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import lookup, rating_to_unit
+from offerloom.functions.numeric import rating_to_unit
+from offerloom.models.rating_model import RatingModel
 from offerloom.operators.baskets import is_new_product
 from offerloom.operators.features import credit_score
+from offerloom.operators.joins import join_lookup
 from offerloom.operators.ranking import top_products
-from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, match_products, product_terms
+from offerloom.operators.scoring import Scorer, score_products
+from offerloom.recommenders import eligibility
 from offerloom.recommenders.hybrid import score_map
 from offerloom.recommenders.user_cf import NEUTRAL_RATING
+from offerloom.runtime import spread
 from offerloom.settings import BlendSettings
 
-LENDING_CATEGORIES = ("credit", "leasing")
-
-# The derived credit score that lending of each risk level calls for; others count as medium.
-MIN_CREDIT_SCORES = {"low": 100, "medium": 200, "high": 300}
-
-# A product does not suit a sector that adopts it at less than this share of the overall rate,
-# provided the sector is large enough for that to be more than chance.
-OFF_SECTOR_SHARE = 0.5
-MIN_EXPECTED_ADOPTERS = 5
-
+SIGNALS = ("by_neighbours", "by_items", "by_factors")
 BREAKDOWN = ("cf_score", "factor_score", "content_score", "suitability", "final_score")
 
 
-class Signals(NamedTuple):
-    """Predicted ratings, each a table of ``sme_id, product_id, score``."""
+def suitability_terms(catalogue: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Product terms with the policy's ``min_credit_score`` and ``suited_sectors``.
 
-    by_neighbours: DataFrame
-    by_items: DataFrame
-    by_factors: DataFrame
+    Either is null where the product suits everybody. Sectors match whatever their case and padding.
+    """
+    sectors = F.array_compact(F.transform("suited_sectors", _sector_name))
+    suited = F.when(F.size(sectors) > 0, sectors).alias("suited_sectors")
+    policy = criteria.select("product_id", "min_credit_score", suited)
+    return eligibility.product_terms(catalogue).join(policy, "product_id", "left")
 
 
-def suitability_terms(catalogue: DataFrame, sector_adoption: DataFrame) -> DataFrame:
-    """Product terms with the ``min_credit_score`` and the ``off_sectors`` that shun the product."""
-    per_product = Window.partitionBy("product_id")
-    overall_rate = F.sum("n_adopters").over(per_product) / F.sum("n_smes").over(per_product)
-    expected = F.col("expected")
-    shunned = (
-        sector_adoption.withColumn("expected", overall_rate * F.col("n_smes"))
-        .where(expected >= MIN_EXPECTED_ADOPTERS)
-        .where(F.col("n_adopters") < OFF_SECTOR_SHARE * expected)
-        .groupBy("product_id")
-        .agg(F.collect_list("sector").alias("off_sectors"))
+def candidates_of(
+    baskets: DataFrame,
+    features: DataFrame,
+    catalogue: DataFrame,
+    by_neighbours: DataFrame,
+    item_scoring: tuple[DataFrame, Scorer],
+    factor_model: RatingModel,
+) -> DataFrame:
+    """Every new catalogue product of each basket, with the ``SIGNALS`` and the SME's profile."""
+    related, by_items = item_scoring
+    parameters, products, by_factors = factor_model.scoring(catalogue)
+    products = products.join(related, "product_id", "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("products", "weights")}
+    )
+    credit = credit_score().alias("credit")
+    view = features.select("sme_id", "sector", *eligibility.APPLICANT_COLUMNS, credit)
+    smes = (
+        baskets.join(parameters, "sme_id")
+        .join(view, "sme_id", "left")
+        .join(score_map(by_neighbours, "by_neighbours"), "sme_id", "left")
+    )
+    scorers = {"by_items": by_items, "by_factors": by_factors}
+    carried = [*view.columns, "products", "by_neighbours"]
+    return (
+        score_products(spread(smes, "sme_id"), products, scorers, carried)
+        .where(is_new_product())
+        .withColumn("by_neighbours", F.try_element_at("by_neighbours", "product_id"))
+        .drop("products")
     )
-    minimum = lookup(F.col("risk_level"), MIN_CREDIT_SCORES, MIN_CREDIT_SCORES["medium"])
-    is_lending = F.col("category").isin(*LENDING_CATEGORIES)
-    terms = product_terms(catalogue).withColumn("min_credit_score", F.when(is_lending, minimum))
-    return terms.join(shunned, "product_id", "left")
 
 
 def recommend(
-    baskets: DataFrame,
-    signals: Signals,
-    features: DataFrame,
-    terms: DataFrame,
-    settings: BlendSettings,
-    n: int,
+    candidates: DataFrame, terms: DataFrame, settings: BlendSettings, n: int
 ) -> DataFrame:
-    """Each SME's ``n`` best new products among those with ``terms``, and their ``BREAKDOWN``.
+    """Each SME's ``n`` best candidates, and their ``BREAKDOWN``; only these are shuffled.
 
     The collaborative signal is the mean of the neighbour and item predictions that exist. Three
     flags tell in which ways the product does not suit the SME.
     """
-    view = features.select("sme_id", "sector", *APPLICANT_COLUMNS, credit_score().alias("credit"))
-    applicants = baskets.select("sme_id", "products").join(view, "sme_id", "left")
-    for name, scores in zip(Signals._fields, signals):
-        applicants = applicants.join(score_map(scores, name), "sme_id", "left")
-    neighbours, items, factors = map(F.col, Signals._fields)
+    product = F.struct(*terms.columns)
+    neighbours, items, factors = map(F.col, SIGNALS)
     collaborative = F.coalesce((neighbours + items) / 2, neighbours, items, F.lit(NEUTRAL_RATING))
     misfits = {
         "low_credit": F.col("credit") < F.col("min_credit_score"),
-        "low_revenue": ~F.col("revenue_ok"),
-        "off_sector": F.array_contains("off_sectors", F.col("sector")),
+        "low_revenue": ~eligibility.checks(product)["revenue_ok"],
+        "off_sector": ~F.array_contains("suited_sectors", _sector_name(F.col("sector"))),
     }
     suitability = (
         _penalty("low_credit", settings.low_credit_factor)
@@ -91,9 +92,8 @@ def recommend(
         + settings.content_weight * F.col("content_score")
     )
     scores = (
-        match_products(applicants, terms)
-        .where(is_new_product())
-        .withColumns({name: F.try_element_at(name, "product_id") for name in Signals._fields})
+        join_lookup(candidates, terms, ["product_id"], "sme_id")
+        .withColumn("content_score", eligibility.content_score(product))
         .withColumn("cf_score", rating_to_unit(collaborative))
         .withColumn("factor_score", rating_to_unit(factors))
         .withColumns({name: applies.eqNullSafe(True) for name, applies in misfits.items()})
@@ -104,5 +104,9 @@ def recommend(
     return best.select("sme_id", "rank", "product_id", *BREAKDOWN, *misfits)
 
 
+def _sector_name(sector: Column) -> Column:
+    return F.lower(F.trim(sector))
+
+
 def _penalty(misfit: str, factor: float) -> Column:
     return F.when(F.col(misfit), factor).otherwise(1.0)

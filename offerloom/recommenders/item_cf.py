@@ -21,7 +21,7 @@ from offerloom.operators.catalogue import product_grid
 from offerloom.operators.joins import join_lookup
 from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.ratings import PAIR
-from offerloom.operators.scoring import rank_products
+from offerloom.operators.scoring import Scorer, rank_products
 from offerloom.runtime import materialise, spread
 
 PRODUCT_PAIR = ["product_id", "other_product_id"]
@@ -84,14 +84,20 @@ def recommend(
     A product scores the similarity-weighted mean rating of the ``n_neighbours`` products in the
     basket that are most like it; without any similarity to go by, it is left out.
     """
+    return rank_products(baskets, *scoring(similarities, n_neighbours, by), n, by)
+
+
+def scoring(
+    similarities: DataFrame, n_neighbours: int, by: str | None = None
+) -> tuple[DataFrame, Scorer]:
+    """Each product with its related ``products`` and their ``weights``, and a scorer of baskets."""
     related = F.collect_list(F.struct("other_product_id", "similarity"))
     products = (
         similarities.where(F.col("similarity") != 0)
         .groupBy(*([by] if by else []), "product_id")
         .agg(related["other_product_id"].alias("products"), related["similarity"].alias("weights"))
     )
-    scorer = partial(_scores, n_neighbours=n_neighbours)
-    return rank_products(baskets, materialise(products), scorer, n, by)
+    return materialise(products), partial(_scores, n_neighbours=n_neighbours)
 
 
 def predict_ratings(

@@ -13,6 +13,9 @@ IMPRESSIONS = "offer_impressions"
 CARD_ACCOUNTS = "card_accounts"
 ECONOMICS = "product_economics"
 MODEL_VERSIONS = "model_versions"
+CRITERIA = "product_criteria"
+
+CRITERIA_SCHEMA = "product_id bigint, min_credit_score int, suited_sectors array<string>"
 
 # What a CRM event says, as opposed to when and under which id it was booked.
 EVENT_COLUMNS = (

@@ -34,7 +34,7 @@ def track_hand_overs(events: DataFrame, store: Store, settings: StreamSettings)
     hand_overs = store.table("hand_overs", ["sme_id", "to_mode"])
 
     def handle(adoptions: DataFrame) -> None:
-        advanced = materialise(_advance(stored_or_empty(state, _STATE_SCHEMA), adoptions))
+        advanced = materialise(advance(stored_or_empty(state, _STATE_SCHEMA), adoptions))
         news = F.array_except(_hand_overs("earliest"), _hand_overs("before"))
         # The state is written last: a batch repeated after a stop in between finds the same news.
         hand_overs.upsert(advanced.select("sme_id", F.inline(news)))
@@ -44,7 +44,7 @@ def track_hand_overs(events: DataFrame, store: Store, settings: StreamSettings)
     return stored_or_empty(hand_overs, _HAND_OVER_SCHEMA)
 
 
-def _advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
+def advance(state: DataFrame, adoptions: DataFrame) -> DataFrame:
     """The SMEs whose ``earliest`` products the adoptions change, with what they were ``before``."""
     firsts = adoptions.groupBy(PAIR).agg(F.min("day").alias("day"))
     arrived = materialise(

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.evaluation import backtests, metrics
+from offerloom.operators import scoring
 from offerloom.plans import assessment, recommendation
 from offerloom.recommenders import blend
 from offerloom.runtime import table_of
 from offerloom.settings import DEFAULTS
-from offerloom.sources.schemas import CATALOGUE
+from offerloom.sources.schemas import CATALOGUE, CRITERIA_SCHEMA
 from offerloom.sources.store import Store, StoredTable
-from tests.support import arrow_table, assert_as_stated, assert_rows, ratings_of, stated
+from tests.support import arrow_table, assert_as_stated, assert_rows, stated
 
 
 def _ranked(spark, lists: dict[str, list[int]]):
@@ -53,9 +54,6 @@ def test_coverage_and_rating_errors_on_worked_examples(spark):
 
 
 def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark):
-    def scores(by_product: dict[int, float]):
-        return ratings_of(spark, {"a": by_product}).withColumnRenamed("rating", "score")
-
     open_terms = dict(category="savings", requires_collateral=False, requires_bank_account=False)
     products = [
         open_terms | {"product_id": 1},
@@ -64,23 +62,18 @@ def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark)
         open_terms | {"product_id": 4},
         open_terms | {"product_id": 5},
     ]
-    adoption = table_of(
-        spark,
-        [("tech", 4, 100, 2), ("retail", 4, 100, 40), ("tech", 1, 100, 0), ("retail", 1, 100, 4)],
-        "sector string, product_id bigint, n_smes bigint, n_adopters bigint",
-    )
+    policy = [(1, 0, [" Tech", None]), (2, 300, []), (3, None, [None]), (4, None, ["retail"])]
     catalogue = spark.createDataFrame(arrow_table(CATALOGUE, products))
-    terms = blend.suitability_terms(catalogue, adoption)
-    features = table_of(
+    terms = blend.suitability_terms(catalogue, table_of(spark, policy, CRITERIA_SCHEMA))
+    signals = [(1, 5.0, 3.0), (2, 5.0, None), (3, None, 1.0), (4, None, None)]
+    candidates = table_of(
         spark,
-        [("a", "tech", "Kenya", "none", 500.0, 0.0, 1, 1)],
-        "sme_id string, sector string, country string, collateral_type string, annual_revenue_usd"
-        " double, years_in_business double, has_previous_loan int, has_bank_account_yn int",
+        [("a", "tech", "Kenya", "none", 500.0, 1, 298, *scores, 5.0) for scores in signals],
+        """sme_id string, sector string, country string, collateral_type string,
+        annual_revenue_usd double, has_bank_account_yn int, credit int, product_id bigint,
+        by_neighbours double, by_items double, by_factors double""",
     )
-    by_factors = scores(dict.fromkeys(range(1, 6), 5))
-    signals = blend.Signals(scores({1: 5, 2: 5}), scores({1: 3, 3: 1}), by_factors)
-    held = table_of(spark, [("a", [5])], "sme_id string, products array<bigint>")
-    ranked = blend.recommend(held, signals, features, terms, DEFAULTS.blend, n=5)
+    ranked = blend.recommend(candidates, terms, DEFAULTS.blend, n=5)
     assert_rows(
         ranked.select("rank", "product_id", "final_score"),
         [
@@ -100,6 +93,9 @@ def test_the_blend_offers_only_new_products_to_every_rated_sme(spark, odd_data):
     assert set(offers.sme_id) == {sme for sme, _ in held}
     assert held.isdisjoint(zip(offers.sme_id, offers.product_id))
     assert offers.final_score.between(0, 1).all()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "PAGE_PRODUCTS", 30)
+        assert_rows(recommendation.three_signal_blend(spark, odd_data), offers.values.tolist())
 
 
 def test_the_blend_beats_item_filtering_on_held_out_ratings(spark, medium_data):

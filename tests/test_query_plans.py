@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import date
 
 from offerloom.operators.features import first_profiles
 from offerloom.operators.joins import join_lookup
 from offerloom.operators.ratings import best_ratings
-from offerloom.plans import live, recommendation
+from offerloom.plans import live, recommendation, streams
 from offerloom.plans.portfolio import Portfolio, Recommenders
+from offerloom.runtime import table_of
+from offerloom.sources.store import Store
+from offerloom.streaming import hand_overs
 from tests.support import tight_limits
 
 
@@ -51,3 +55,16 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(spark, capsys):
         joined = join_lookup(rows, spark.range(9).toDF("product_id"), ["product_id"], "sme_id")
     assert re.search(r"hashpartitioning\(product_id#\d+L, _salt", _plan(joined, capsys))
     assert joined.count() == 200
+
+
+def test_a_batch_of_one_event_reads_one_partition_of_the_stream_state(spark, odd_data, tmp_path):
+    streams.stream_mode_transitions(spark, odd_data, str(tmp_path))
+    state = Store(spark, tmp_path).read("earliest_products")
+    sme_id, _, bucket = state.first()
+    for path in tmp_path.glob("earliest_products/*/bucket=*/*.parquet"):
+        if path.parent.name != f"bucket={bucket}":
+            # Deliberately corrupted for the test, so that reading it would fail.
+            path.write_bytes(b"unreadable")
+    adoption = [(sme_id, 1, date(1990, 1, 1))]
+    batch = table_of(spark, adoption, "sme_id string, product_id bigint, day date")
+    assert hand_overs.advance(state, batch).first().before
