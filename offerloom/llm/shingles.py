@@ -1,21 +1,23 @@
 """TF-IDF weighted word shingles of a whole corpus, with exact document frequencies.
 
 A row per shingle would cost many times the corpus. Instead the distinct texts are dealt into
-blocks, and the shingle hashes into ranges. Each block sends each range one packed list of its
-shingles and their counts, so even a shingle in every text travels once per block. Each range
-answers with the frequencies of just those shingles that occur in more than one text.
+blocks, and ranges of shingle hashes to hubs. A block sends a hub one packed list of its shingles
+and their counts, so even a shingle in every text travels once per block. The hub answers with the
+frequencies of just those shingles that occur in more than one text. With very many blocks those
+lists would dwindle to single shingles, so hubs then merge them and ask further hubs in turn.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from offerloom.functions.arrays import from_matrix, locate, to_numpy, unroll
+from offerloom.functions.arrays import from_matrix, locate, to_numpy
 from offerloom.functions.hashing import hash_bucket
 from offerloom.llm.batches import by_part, from_binary, portions, runs_of, to_binary
 from offerloom.llm.weighted_minhash import WeightedSampler
@@ -23,13 +25,18 @@ from offerloom.llm.words import Words, scrambled, tally
 
 BLOCK_BYTES = 2**22
 BLOCK_TEXTS = 20_000
+MAX_FAN_OUT = 8_192
 PORTION_BYTES = 2**21
 
 # Similarities are compared with this much slack, so that rounding never loses an exact tie.
 TOLERANCE = 1e-6
 
-# A 48-bit shingle hash and the number of its text within the block are sorted as one integer.
+# A shingle's hash and the number of its text within the block are sorted as one integer.
+_HASH_BITS = 48
 _TEXT_BITS = 16
+
+_REPORT_SCHEMA = "hub int, sender int, shingles binary, counts binary"
+_ANSWER_SCHEMA = "sender int, shingles binary, frequencies binary"
 _SKETCH_SCHEMA = """
     node long, digest binary, total double, rarity double, shingles binary, weights binary,
     bands array<long>"""
@@ -66,20 +73,104 @@ def sketch_texts(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Simil
     similarity to any other is at most the shared part of its own weight; where that is below the
     threshold, the text provably has no near copy and gets no row.
     """
-    n_blocks = max(1, math.ceil(n_bytes / BLOCK_BYTES), math.ceil(n_texts / BLOCK_TEXTS))
+    n_needed = max(1, n_bytes / BLOCK_BYTES, n_texts / BLOCK_TEXTS)
+    n_hops = max(1, math.ceil(math.log(n_needed, MAX_FAN_OUT)))
+    fan_out = math.ceil(n_needed ** (1 / n_hops))
 
-    def report(block: pa.Table) -> pa.Table:
-        return _report(_Block.of(block, similarity.shingle_words), n_blocks)
+    def count(rows: pa.Table) -> _Tally:
+        block = _Block.of(rows, similarity.shingle_words)
+        return _Tally(block.number, *tally(block.shingles))
 
     def sketch(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _sketch(_Block.of(block, similarity.shingle_words), answers, n_texts, similarity)
 
     words = texts.mapInArrow(_hash_words, "digest binary, words binary")
-    blocks = by_part(words.withColumn("block", hash_bucket("digest", n_blocks)), "block")
-    reports = blocks.applyInArrow(report, "range int, block int, shingles binary, counts binary")
-    answer_schema = "block int, shingles binary, frequencies binary"
-    answers = by_part(reports, "range").applyInArrow(_answer, answer_schema)
-    return blocks.cogroup(by_part(answers, "block")).applyInArrow(sketch, _SKETCH_SCHEMA)
+    blocks = by_part(words.withColumn("block", hash_bucket("digest", fan_out**n_hops)), "block")
+    answers = _answers(blocks, count, [_Hop(fan_out, fan_out**done) for done in range(n_hops)])
+    return blocks.cogroup(answers).applyInArrow(sketch, _SKETCH_SCHEMA)
+
+
+class _Tally(NamedTuple):
+    """The sorted shingles of a block or hub, and in how many of its texts each occurs."""
+
+    sender: int
+    shingles: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange of a butterfly network.
+
+    With numbers written in base ``fan_out``, a shingle goes to the hub that has its sender's number
+    but for the digit of value ``stride``, which becomes the next digit of the shingle's hash.
+    """
+
+    fan_out: int
+    stride: int
+
+    @property
+    def _count_type(self) -> type:
+        return np.uint16 if self.stride == 1 else np.int64
+
+    def report(self, own: _Tally) -> pa.Table:
+        width = self.stride * self.fan_out
+        ranges = (own.shingles >> (_HASH_BITS - 32)) * width >> 32
+        runs = list(runs_of(ranges))
+        digits = ranges[[run.start for run in runs]].astype(np.int32) % self.fan_out
+        own_digit = own.sender // self.stride % self.fan_out
+        counts = own.counts.astype(self._count_type)
+        return pa.table(
+            {
+                "hub": own.sender + (digits - own_digit) * self.stride,
+                "sender": np.full(len(runs), own.sender, np.int32),
+                "shingles": [_pack_sorted(own.shingles[run]) for run in runs],
+                "counts": [counts[run].tobytes() for run in runs],
+            }
+        )
+
+    def merge(self, reports: pa.Table) -> _Tally:
+        _, shingles, counts = self._unpacked(reports)
+        distinct, places = np.unique(shingles, return_inverse=True)
+        return _Tally(reports["hub"][0].as_py(), distinct, np.bincount(places, counts))
+
+    def answer(self, reports: pa.Table) -> pa.Table:
+        """The answers of a last hub, which has every count of its shingles."""
+        sizes, shingles, counts = self._unpacked(reports)
+        distinct, n_senders = tally(shingles)
+        shared, _ = tally(np.append(distinct[n_senders > 1], shingles[counts > 1]))
+        places, is_shared = locate(shared, shingles)
+        places, frequencies = places[is_shared], np.ones(len(shingles), np.int64)
+        frequencies[is_shared] = np.bincount(places, counts[is_shared])[places]
+        return _replies(reports["sender"], sizes, shingles, frequencies)
+
+    def relay(self, reports: pa.Table, answers: pa.Table) -> pa.Table:
+        """The answers of a hub that has asked further hubs."""
+        sizes, shingles, _ = self._unpacked(reports)
+        return _replies(reports["sender"], sizes, shingles, _frequencies(shingles, answers))
+
+    def _unpacked(self, reports: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, counts = from_binary(reports["counts"], self._count_type)
+        lists = [_unpack_sorted(packed) for packed in to_numpy(reports["shingles"])]
+        return sizes, np.concatenate(lists), counts
+
+
+def _answers(
+    senders: GroupedData, count: Callable[[pa.Table], _Tally], hops: list[_Hop]
+) -> GroupedData:
+    """By sender, the corpus-wide frequencies of its shingles that several texts have."""
+    hop, *further = hops
+
+    def report(rows: pa.Table) -> pa.Table:
+        return hop.report(count(rows))
+
+    hubs = by_part(senders.applyInArrow(report, _REPORT_SCHEMA), "hub")
+    if further:
+        informed = hubs.cogroup(_answers(hubs, hop.merge, further))
+        answers = informed.applyInArrow(lambda own, known: hop.relay(own, known), _ANSWER_SCHEMA)
+    else:
+        answers = hubs.applyInArrow(lambda own: hop.answer(own), _ANSWER_SCHEMA)
+    return by_part(answers, "sender")
 
 
 @dataclass(frozen=True)
@@ -123,45 +214,33 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"digest": part["digest"], "words": hashes})
 
 
-def _report(block: _Block, n_ranges: int) -> pa.Table:
-    shingles, counts = tally(block.shingles)
-    ranges = shingles // math.ceil(2 ** (64 - _TEXT_BITS) / n_ranges)
-    runs = list(runs_of(ranges))
-    return pa.table(
-        {
-            "range": ranges[[run.start for run in runs]].astype(np.int32),
-            "block": np.full(len(runs), block.number, np.int32),
-            "shingles": [_pack_sorted(shingles[run]) for run in runs],
-            "counts": [counts[run].astype(np.uint16).tobytes() for run in runs],
-        }
-    )
-
-
-def _answer(reports: pa.Table) -> pa.Table:
-    sizes, counts = from_binary(reports["counts"], np.uint16)
-    shingles = np.concatenate([_unpack_sorted(packed) for packed in to_numpy(reports["shingles"])])
-    distinct, n_blocks = tally(shingles)
-    shared, _ = tally(np.append(distinct[n_blocks > 1], shingles[counts > 1]))
-    places, is_shared = locate(shared, shingles)
-    places = places[is_shared]
-    frequencies = np.bincount(places, counts[is_shared]).astype(np.int64)[places]
-    n_shared = np.bincount(unroll(sizes)[0][is_shared], minlength=len(sizes))
-    answers = {
-        "block": reports["block"],
+def _replies(
+    senders: pa.ChunkedArray, sizes: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray
+) -> pa.Table:
+    is_shared = frequencies > 1
+    n_shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes)
+    replies = {
+        "sender": senders,
         "shingles": to_binary(n_shared, shingles[is_shared]),
-        "frequencies": to_binary(n_shared, frequencies),
+        "frequencies": to_binary(n_shared, frequencies[is_shared]),
     }
-    return pa.table(answers).filter(n_shared > 0)
+    return pa.table(replies).filter(n_shared > 0)
 
 
-def _sketch(block: _Block, answers: pa.Table, n_texts: int, similarity: Similarity) -> pa.Table:
+def _frequencies(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The frequency of each shingle; 1 where ``answers`` do not mention it."""
     _, shared = from_binary(answers["shingles"], np.uint64)
     _, reported = from_binary(answers["frequencies"], np.int64)
     order = np.argsort(shared)
-    places, is_shared = locate(shared[order], block.shingles)
-    frequencies = np.ones(len(places), np.int64)
+    places, is_shared = locate(shared[order], shingles)
+    frequencies = np.ones(len(shingles), np.int64)
     frequencies[is_shared] = reported[order[places[is_shared]]]
-    weights = similarity.weights(block.counts, frequencies, n_texts)
+    return frequencies
+
+
+def _sketch(block: _Block, answers: pa.Table, n_texts: int, similarity: Similarity) -> pa.Table:
+    frequencies = _frequencies(block.shingles, answers)
+    weights, is_shared = similarity.weights(block.counts, frequencies, n_texts), frequencies > 1
     totals = np.bincount(block.texts, weights)
     shares = np.bincount(block.texts, weights * is_shared) / totals
     may_match = shares >= similarity.threshold - TOLERANCE

@@ -57,6 +57,7 @@ def tiny_portions() -> Iterator[None]:
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         patch.setattr(joins, "ROWS_PER_SALT", 5)
         patch.setattr(shingles, "BLOCK_TEXTS", 25)
+        patch.setattr(shingles, "MAX_FAN_OUT", 3)
         patch.setattr(near_dedup, "CHUNK_TEXTS", 6)
         patch.setattr(multi_index, "SHARD_VALUES", 800)
         patch.setattr(multi_index, "BLOCK_QUERIES", 12)

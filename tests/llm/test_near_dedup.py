@@ -8,7 +8,7 @@ import pytest
 
 from offerloom.llm.components import connected_components
 from offerloom.llm.near_dedup import drop_near_copies, find_near_copies
-from offerloom.llm.shingles import Similarity
+from offerloom.llm.shingles import Similarity, sketch_texts
 from offerloom.llm.weighted_minhash import WeightedSampler
 from offerloom.runtime import table_of
 from offerloom.sources.tables import read_table
@@ -31,7 +31,7 @@ def corpus() -> list[tuple]:
     return list(enumerate(texts))
 
 
-def brute_force(rows) -> list[tuple]:
+def tf_idf(rows) -> dict[str, dict]:
     def shingles_of(text):
         words = text.lower().split()
         return Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
@@ -40,11 +40,15 @@ def brute_force(rows) -> list[tuple]:
     frequencies = Counter(shingle for own in counts.values() for shingle in own)
     prior = 1 + 0.01 * len(counts)
     idf = {key: 1 + math.log((len(counts) + prior) / (n + prior)) for key, n in frequencies.items()}
-    weights = {
+    return {
         text: {key: (1 + math.log(n)) * idf[key] for key, n in own.items()}
         for text, own in counts.items()
     }
-    classes = {text: {text} for text in counts}
+
+
+def brute_force(rows) -> list[tuple]:
+    weights = tf_idf(rows)
+    classes = {text: {text} for text in weights}
     for (one, a), (other, b) in combinations(weights.items(), 2):
         overlap = sum(min(a[key], b[key]) for key in a.keys() & b.keys())
         if overlap and overlap >= 0.8 * (sum(a.values()) + sum(b.values()) - overlap):
@@ -68,6 +72,14 @@ def test_samples_agree_as_often_as_weighted_jaccard_says(n_elements):
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
 
 
+def test_weights_follow_exact_document_frequencies(spark, any_limits):
+    weights = tf_idf(corpus())
+    texts = documents_of(spark, corpus()).selectExpr("CAST(text AS binary) AS digest", "text")
+    sketches = sketch_texts(texts, len(weights), 0, Similarity(threshold=0))
+    totals = dict(sketches.selectExpr("CAST(digest AS string)", "total").collect())
+    assert totals == pytest.approx({text: sum(own.values()) for text, own in weights.items()})
+
+
 def test_classes_equal_brute_force(spark, any_limits):
     rows = corpus()
     expected = brute_force(rows)
