@@ -15,11 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import Batch, SparseRows, chunks, to_lists, to_numpy
+from offerloom.functions.arrays import (
+    Batch,
+    SparseRows,
+    chunks,
+    from_matrix,
+    to_lists,
+    to_matrix,
+    to_numpy,
+)
 from offerloom.functions.hashing import every_bucket, fingerprint
 from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.tiles import Side, apply_to_tiles
-from offerloom.runtime import materialise, run_together, spread, task_count
+from offerloom.runtime import materialise, spread, task_count
 from offerloom.search.matching import (
     MATCH_SCHEMA,
     best_matches,
@@ -27,15 +35,21 @@ from offerloom.search.matching import (
     hand_out,
     similarity_floors,
 )
-from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
+from offerloom.search.signatures import (
+    SectorBonuses,
+    SignatureScheme,
+    filings,
+    probes,
+    skipped_entries,
+)
 
 TASTE = ["sector", "products", "ratings"]
 BLOCK_ROWS = 1_024
 
 _ROUTE_SCHEMA = """
     key binary, sector string, products array<bigint>, ratings array<double>,
-    members array<string>, asks boolean, floor double,
-    filed_in array<bigint>, probed array<bigint>, skipped array<bigint>"""
+    members array<string>, asks boolean, floor double, filed_in array<bigint>,
+    probes array<struct<bucket bigint, examined int, signed array<int>>>"""
 
 
 def with_taste(baskets: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
@@ -61,9 +75,8 @@ def nearest_by_ratings(
     sketched = _tastes(askers, candidates, n_kept).withColumns(
         {"sketch": _sketch(F.lit(0)), "sector_hash": F.xxhash64("sector")}
     )
-    tastes, scheme = run_together(
-        lambda: materialise(sketched), lambda: SignatureScheme.fit(candidates)
-    )
+    tastes = materialise(sketched)
+    scheme = SignatureScheme.fit(tastes)
 
     def plan_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +88,7 @@ def nearest_by_ratings(
     blocks = tastes.repartitionByRange(task_count(askers.sparkSession), *order)
     routes = materialise(blocks.sortWithinPartitions(*order).mapInArrow(plan_routes, _ROUTE_SCHEMA))
 
-    visits = F.inline(F.arrays_zip("probed", "skipped")).alias("bucket", "skipped")
-    searching = routes.where("asks").select("key", *TASTE, "floor", visits)
+    searching = routes.where("asks").select("key", *TASTE, "floor", F.inline("probes"))
     filed = routes.where(F.size("members") > 0).select(
         "key", *TASTE, "members", F.explode("filed_in").alias("bucket")
     )
@@ -160,6 +172,8 @@ def _routes(
     bonuses = SectorBonuses(to_numpy(block["sector_hash"]), factors)
     filed = filings(baskets, signatures, bonuses)
     probed = probes(baskets, signatures, floors, bonuses)
+    examined, signed = probed.examined.astype(np.int32), from_matrix(probed.signed.astype(np.int32))
+    visits = pa.record_batch({"bucket": probed.bucket, "examined": examined, "signed": signed})
     return pa.record_batch(
         {
             "key": block["key"],
@@ -170,8 +184,7 @@ def _routes(
             "asks": block["asks"],
             "floor": floors,
             "filed_in": to_lists(np.bincount(filed.row), filed.bucket),
-            "probed": to_lists(np.bincount(probed.row), probed.bucket),
-            "skipped": to_lists(np.bincount(probed.row), probed.skipped),
+            "probes": to_lists(np.bincount(probed.row), visits.to_struct_array()),
         }
     )
 
@@ -180,9 +193,9 @@ def _similarities(
     queries: Batch, candidates: Batch, sector_bonus: float
 ) -> Callable[[slice], np.ndarray]:
     left, right = SparseRows.of(queries).unit_length(), SparseRows.of(candidates).unit_length()
-    if "skipped" in queries.schema.names:
+    if "signed" in queries.schema.names:
         # A pair that shares a skipped product has another signature and is counted there.
-        skipped = (to_numpy(queries["skipped"])[left.owners] >> left.places) & 1
+        skipped = skipped_entries(left, to_numpy(queries["examined"]), to_matrix(queries["signed"]))
         left = left.with_values(np.where(skipped, -1e9, left.values))
     cosines = left.dot_products(right)
 

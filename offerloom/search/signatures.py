@@ -1,8 +1,8 @@
 """Signatures: the buckets in which two similar baskets are certain to meet.
 
 Order products from rare to common. The signature of two baskets is their rarest shared product,
-followed by the next rarest for as long as too many SMEs can be expected to hold them all.
-Signatures thus lengthen as the portfolio grows, and buckets stay near one size.
+followed by the next rarest for as long as too many baskets were counted to hold them all.
+Signatures thus lengthen as the portfolio grows, to any length, and buckets stay near one size.
 
 Two unit vectors with a given signature can overlap only in its products and, unless it was
 cut short for lack of another shared product, in more common ones. The length of that part of a
@@ -15,24 +15,28 @@ Large buckets are also filed sector by sector. A band that could beat the floor
 sector bonus is searched in the query's own sector alone.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import SparseRows, locate, to_numpy, unroll
+from offerloom.functions.arrays import SparseRows, chunks, locate, to_numpy, unroll
+from offerloom.runtime import materialise
 
 REACH_BANDS = np.array([0.4, 0.6, 0.8, 1.0])
 TARGET_BUCKET_SIZE = 16_000
-MAX_SIGNATURE_LENGTH = 3
 LARGE_BUCKET_SHARE = 1 / 16
-MAX_COUNTED_PRODUCTS = 100_000
+SIGNED_AT_ONCE = 1_024
 
-# Longer baskets would have too many signatures; they are compared with everybody, in two buckets.
-MAX_SIGNED_BASKET = 62
-LONG_CANDIDATES, SHORT_CANDIDATES = -1, -2
+# The scheme knows this many of the most common signatures of each length; others are not split.
+MAX_KNOWN_SIGNATURES = 100_000
+
+# The two buckets in which the baskets that ``SignatureScheme.is_broad`` meet all others.
+BROAD_CANDIDATES, OTHER_CANDIDATES = -1, -2
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,20 +44,26 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Signatures(NamedTuple):
     """One element per basket and signature.
 
-    ``skipped`` is a bit mask of the basket's entries that a partner with this signature lacks.
+    Of the basket's first ``examined`` entries, a partner with this signature holds those at the
+    places ``signed`` and no others. ``signed`` is a matrix whose rows repeat their last place.
     """
 
     row: np.ndarray
     first_bucket: np.ndarray
     reach: np.ndarray
-    skipped: np.ndarray
+    examined: np.ndarray
+    signed: np.ndarray
     is_large: np.ndarray
 
     def first_bucket_within(self, sectors: np.ndarray) -> np.ndarray:
         """``first_bucket`` among the baskets of one sector, given each basket's sector hash."""
-        own = _first_bucket(_extended(self.first_bucket.astype(np.uint64), sectors[self.row]))
+        own = _first_bucket(_extended(self.first_bucket, sectors[self.row]))
         return np.where(self.is_large, own, self.first_bucket)
 
+    def is_missing(self, baskets: SparseRows) -> np.ndarray:
+        """Which baskets were too broad to be signed."""
+        return np.bincount(self.row, minlength=len(baskets)) == 0
+
 
 class SectorBonuses(NamedTuple):
     """For each basket: a hash of its sector, and the factor from 1 up that partners there earn."""
@@ -62,110 +72,187 @@ class SectorBonuses(NamedTuple):
     factors: np.ndarray
 
 
-class Visits(NamedTuple):
-    """One element per basket and bucket it goes to, in order of ``row``."""
+class Filings(NamedTuple):
+    """One element per basket and bucket that it is filed in, in order of ``row``."""
 
     row: np.ndarray
     bucket: np.ndarray
-    skipped: np.ndarray
+
+
+class Probes(NamedTuple):
+    """One element per basket and bucket that it searches, in order of ``row``."""
+
+    row: np.ndarray
+    bucket: np.ndarray
+    examined: np.ndarray
+    signed: np.ndarray
+
+
+class _Level(NamedTuple):
+    """Signatures of one length: their entries as a matrix, their hashes and their parents'."""
+
+    entries: np.ndarray
+    path: np.ndarray
+    parent: np.ndarray
+    is_split: np.ndarray
 
 
 @dataclass(frozen=True)
 class SignatureScheme:
-    """How many SMEs hold each of the most common products; any other product counts as rare."""
+    """The holders of the most common products, and the sorted hashes of the ``split`` signatures.
+
+    Any other product counts as rare. No signature is longer than ``depth``.
+    """
 
     products: np.ndarray
     holders: np.ndarray
-    n_smes: int
+    n_baskets: int
     bucket_size: int
+    split: np.ndarray
+    depth: int = 1
 
     @classmethod
-    def fit(cls, baskets: DataFrame) -> "SignatureScheme":
+    def fit(cls, baskets: DataFrame, bucket_size: int | None = None) -> "SignatureScheme":
+        """Count the holders of ever longer signatures, in one pass over ``baskets`` per length.
+
+        A signature with more than ``bucket_size`` holders is split if its extensions together
+        hold fewer pairs than it does; splitting where products go together would multiply them.
+        """
+        bucket_size = bucket_size or TARGET_BUCKET_SIZE
         counts = baskets.select(F.explode("products").alias("id")).groupBy("id").count()
-        common = counts.orderBy(F.desc("count"), "id").limit(MAX_COUNTED_PRODUCTS)
+        common = counts.orderBy(F.desc("count"), "id").limit(MAX_KNOWN_SIGNATURES)
         products, holders = map(to_numpy, common.toArrow().sort_by("id").columns)
-        return cls(products, holders, baskets.count(), TARGET_BUCKET_SIZE)
+        scheme = cls(products, holders, baskets.count(), bucket_size, np.zeros(0, np.int64))
+
+        paths, sizes = _extended(np.zeros_like(products), products), holders
+        while (is_crowded := sizes > bucket_size).any():
+            paths, sizes = paths[is_crowded], sizes[is_crowded]
+            extensions = materialise(scheme._splitting(paths)._count_longest(baskets))
+            totals = extensions.groupBy("parent").agg(F.sum(F.pow("n", 2)))
+            pairs = dict(totals.collect())
+            pays = np.array([pairs.get(path, 0) for path in paths.tolist()]) < sizes**2.0
+            scheme = scheme._splitting(paths[pays])
+            crowded = extensions.where(F.col("n") > bucket_size).orderBy(F.desc("n"), "path")
+            parents, paths, sizes = map(to_numpy, crowded.limit(MAX_KNOWN_SIGNATURES).toArrow())
+            sizes = np.where(locate(scheme.split, parents)[1], sizes, 0)
+        return scheme
 
     def rarest_first(self, baskets: SparseRows) -> SparseRows:
         """The baskets with their entries in the order that signatures follow."""
         order = np.lexsort((baskets.products, self._shares(baskets), baskets.owners))
         return SparseRows(baskets.sizes, baskets.products[order], baskets.values[order])
 
+    def is_broad(self, baskets: SparseRows) -> np.ndarray:
+        """Which baskets cost more to copy once per product than to compare with all others."""
+        return baskets.sizes**2 > self.n_baskets
+
     def sign(self, baskets: SparseRows) -> Signatures:
         """All signatures that ``rarest_first`` baskets could have with some partner."""
         shares = self._shares(baskets)
         weights = baskets.unit_length().values ** 2
         ends = (baskets.starts + baskets.sizes)[baskets.owners]
         running = np.cumsum(weights)
-        weights_onward = running[ends - 1] - running + weights
-
-        entry = np.flatnonzero(baskets.sizes[baskets.owners] <= MAX_SIGNED_BASKET)
-        path = np.zeros(len(entry), np.uint64)
-        chosen = np.zeros(len(entry), np.int64)
-        weight = np.zeros(len(entry))
-        expected = np.full(len(entry), float(self.n_smes))
+        weights_beyond = running[ends - 1] - running
         found = []
-        for length in range(1, MAX_SIGNATURE_LENGTH + 1):
-            bit = 1 << baskets.places[entry]
-            path, chosen = _extended(path, baskets.products[entry]), chosen | bit
-            expected = expected * shares[entry]
-            # A crowded signature serves only partners that share nothing else; the rest go on.
-            crowded = (expected > self.bucket_size) & (length < MAX_SIGNATURE_LENGTH)
-            reach = np.sqrt(weight + np.where(crowded, weights[entry], weights_onward[entry]))
-            skipped = ~chosen & np.where(crowded, -1, bit - 1)
+        for entries, path, _, is_split in self._levels(baskets):
+            last, padding = entries[:, -1], self.depth - entries.shape[1]
+            row = baskets.owners[last]
+            # A split signature serves only partners that share nothing else; the rest go on.
+            reach = np.sqrt(weights[entries].sum(axis=1) + ~is_split * weights_beyond[last])
+            examined = np.where(is_split, baskets.sizes[row], baskets.places[last])
+            signed = baskets.places[np.column_stack([entries, *[last] * padding])]
+            expected = self.n_baskets * shares[entries].prod(axis=1)
             is_large = expected > LARGE_BUCKET_SHARE * self.bucket_size
-            found.append((baskets.owners[entry], _first_bucket(path), reach, skipped, is_large))
-
-            parent, step = unroll(np.where(crowded, ends[entry] - entry - 1, 0))
-            path, chosen, expected = path[parent], chosen[parent], expected[parent]
-            weight, entry = (weight + weights[entry])[parent], entry[parent] + step + 1
+            found.append((row, _first_bucket(path), reach, examined, signed, is_large))
         return Signatures(*map(np.concatenate, zip(*found)))
 
+    def _levels(self, baskets: SparseRows) -> Iterator[_Level]:
+        entries = np.flatnonzero(~self.is_broad(baskets)[baskets.owners])[:, None]
+        n_beyond = baskets.sizes[baskets.owners] - baskets.places - 1
+        parent = np.zeros(len(entries), np.int64)
+        for _ in range(self.depth):
+            last = entries[:, -1]
+            path = _extended(parent, baskets.products[last])
+            _, is_split = locate(self.split, path)
+            yield _Level(entries, path, parent, is_split)
+            which, step = unroll(is_split * n_beyond[last])
+            entries, parent = np.column_stack([entries[which], last[which] + step + 1]), path[which]
+
+    def _splitting(self, paths: np.ndarray) -> "SignatureScheme":
+        return replace(self, split=np.union1d(self.split, paths), depth=self.depth + 1)
+
+    def _count_longest(self, baskets: DataFrame) -> DataFrame:
+        """The ``parent``, ``path`` and holders ``n`` of every signature of full ``depth``."""
+
+        def list_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(batch, SIGNED_AT_ONCE):
+                    *_, longest = self._levels(self.rarest_first(SparseRows.of(part)))
+                    yield pa.record_batch({"parent": longest.parent, "path": longest.path})
+
+        held = baskets.select("products", "ratings")
+        listed = held.mapInArrow(list_signatures, "parent bigint, path bigint")
+        return listed.groupBy("parent", "path").agg(F.count("*").alias("n"))
+
     def _shares(self, baskets: SparseRows) -> np.ndarray:
         slot, known = locate(self.products, baskets.products)
         shares = np.zeros(len(slot))
-        shares[known] = self.holders[slot[known]] / max(self.n_smes, 1)
+        shares[known] = self.holders[slot[known]] / max(self.n_baskets, 1)
         return shares
 
 
-def filings(baskets: SparseRows, signatures: Signatures, bonuses: SectorBonuses) -> Visits:
+def filings(baskets: SparseRows, signatures: Signatures, bonuses: SectorBonuses) -> Filings:
     """The buckets in which each basket is filed as a candidate."""
     twice = signatures.is_large & (bonuses.factors[signatures.row] > 1)
     band = np.searchsorted(REACH_BANDS[:-1], signatures.reach)
-    catch_all = np.where(baskets.sizes > MAX_SIGNED_BASKET, LONG_CANDIDATES, SHORT_CANDIDATES)
-    return _merged(
-        (signatures.row, signatures.first_bucket + band, 0),
-        (signatures.row[twice], (signatures.first_bucket_within(bonuses.sectors) + band)[twice], 0),
-        (np.arange(len(baskets)), catch_all, 0),
+    catch_all = np.where(signatures.is_missing(baskets), BROAD_CANDIDATES, OTHER_CANDIDATES)
+    columns = _by_row(
+        (signatures.row, signatures.first_bucket + band),
+        (signatures.row[twice], (signatures.first_bucket_within(bonuses.sectors) + band)[twice]),
+        (np.arange(len(baskets)), catch_all),
     )
+    return Filings(*columns)
 
 
 def probes(
     baskets: SparseRows, signatures: Signatures, floors: np.ndarray, bonuses: SectorBonuses
-) -> Visits:
+) -> Probes:
     """The buckets each basket must search to meet all partners above its floor."""
+
+    def unsigned(rows: np.ndarray, bucket: int) -> tuple[np.ndarray, ...]:
+        nowhere = np.zeros((len(rows), signatures.signed.shape[1]), np.int64)
+        return rows, np.full_like(rows, bucket), np.zeros_like(rows), nowhere
+
     best_cosine, floors = signatures.reach[:, None] * REACH_BANDS, floors[signatures.row, None]
     which, band = np.nonzero(best_cosine * bonuses.factors[signatures.row, None] >= floors)
     at_home = signatures.first_bucket_within(bonuses.sectors)[which]
     first = np.where((best_cosine >= floors)[which, band], signatures.first_bucket[which], at_home)
-    return _merged(
-        (signatures.row[which], first + band, signatures.skipped[which]),
-        (np.arange(len(baskets)), LONG_CANDIDATES, 0),
-        (np.flatnonzero(baskets.sizes > MAX_SIGNED_BASKET), SHORT_CANDIDATES, 0),
+    columns = _by_row(
+        (signatures.row[which], first + band, signatures.examined[which], signatures.signed[which]),
+        unsigned(np.arange(len(baskets)), BROAD_CANDIDATES),
+        unsigned(np.flatnonzero(signatures.is_missing(baskets)), OTHER_CANDIDATES),
     )
+    return Probes(*columns)
+
+
+def skipped_entries(baskets: SparseRows, examined: np.ndarray, signed: np.ndarray) -> np.ndarray:
+    """For baskets with one probe each: the entries that a partner with that signature lacks."""
+    is_skipped = baskets.places < examined[baskets.owners]
+    is_skipped[baskets.starts[:, None] + signed] = False
+    return is_skipped
 
 
 def _first_bucket(path: np.ndarray) -> np.ndarray:
-    return (path >> np.uint64(4)).astype(np.int64) * len(REACH_BANDS)
+    return (path.view(np.uint64) >> np.uint64(4)).astype(np.int64) * len(REACH_BANDS)
 
 
 def _extended(path: np.ndarray, products: np.ndarray) -> np.ndarray:
     """The hash of a sequence of products after one more is appended."""
-    mixed = (path + products.astype(np.uint64) + _ODD_MULTIPLIER) * _ODD_MULTIPLIER
-    return (mixed ^ (mixed >> np.uint64(32))) * _ODD_MULTIPLIER
+    mixed = (path.view(np.uint64) + products.astype(np.uint64) + _ODD_MULTIPLIER) * _ODD_MULTIPLIER
+    return ((mixed ^ (mixed >> np.uint64(32))) * _ODD_MULTIPLIER).view(np.int64)
 
 
-def _merged(*groups: tuple) -> Visits:
-    row, bucket, skipped = map(np.concatenate, zip(*(np.broadcast_arrays(*g) for g in groups)))
-    order = np.argsort(row, kind="stable")
-    return Visits(row[order], bucket[order], skipped[order])
+def _by_row(*groups: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    columns = list(map(np.concatenate, zip(*groups)))
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]

@@ -1,78 +1,113 @@
 """The neighbour searches, against comparing every pair."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from offerloom.functions.arrays import SparseRows
+from offerloom.functions.arrays import SparseRows, to_lists
 from offerloom.plans import onboarding, similarity, sql
 from offerloom.runtime import table_of
 from offerloom.search import by_profile, by_ratings
 from offerloom.search.by_profile import ProfileIndex
 from offerloom.search.cells import CellTree, Cosine, WeightedDistance
-from offerloom.search.signatures import (
-    MAX_SIGNED_BASKET,
-    SectorBonuses,
-    SignatureScheme,
-    filings,
-    probes,
-)
+from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
 from tests.support import assert_rows, query, stated, tight_limits
 
 
+def _rated(held: list[set[int]], draw: random.Random) -> SparseRows:
+    flat = np.array([product for basket in held for product in sorted(basket)])
+    ratings = np.array(draw.choices([1, 2, 3.5, 4, 5], k=len(flat)))
+    return SparseRows(np.array([len(basket) for basket in held]), flat, ratings)
+
+
 def _random_baskets(n_smes: int) -> SparseRows:
     draw, products = random.Random(5), range(-5, 75)
     weights = [1 / (1 + n) for n in range(len(products))]
     held = [set(draw.choices(products, weights, k=draw.randint(1, 9))) for _ in range(n_smes)]
-    held += [set(products[:size]) for size in (MAX_SIGNED_BASKET, MAX_SIGNED_BASKET + 1, 80)]
-    flat = np.array([product for basket in held for product in sorted(basket)])
-    ratings = np.array(draw.choices([1, 2, 3.5, 4, 5], k=len(flat)))
-    return SparseRows(np.array([len(basket) for basket in held]), flat, ratings)
+    return _rated(held + [set(products[:size]) for size in (62, 63, 80)], draw)
+
+
+def _scheme(spark, baskets: SparseRows, bucket_size: int) -> SignatureScheme:
+    lists = [to_lists(baskets.sizes, entries) for entries in (baskets.products, baskets.values)]
+    table = spark.createDataFrame(pa.table(lists, ["products", "ratings"]))
+    return SignatureScheme.fit(table, bucket_size)
 
 
 def _meetings(
-    baskets: SparseRows, bucket_size: int, least_cosine: float, bonus: float = 1.0
+    baskets: SparseRows, scheme: SignatureScheme, least_cosine: float, bonus: float = 1.0
 ) -> tuple[Counter, int]:
     """How often each ordered pair is counted, and how many comparisons that took."""
     floors = np.full(len(baskets), least_cosine)
     bonuses = SectorBonuses(np.arange(len(baskets)) % 8, np.full(len(baskets), bonus))
-    scheme = SignatureScheme(*np.unique_counts(baskets.products), len(baskets), bucket_size)
     baskets = scheme.rarest_first(baskets)
     signed, held = scheme.sign(baskets), np.split(baskets.products, baskets.starts[1:])
     filed = defaultdict(list)
-    for row, bucket, _ in zip(*filings(baskets, signed, bonuses)):
+    for row, bucket in zip(*filings(baskets, signed, bonuses)):
         filed[bucket].append(row)
     counted, n_compared = Counter(), 0
-    for row, bucket, mask in zip(*probes(baskets, signed, floors, bonuses)):
-        skipped = {product for place, product in enumerate(held[row]) if int(mask) >> place & 1}
+    for row, bucket, examined, places in zip(*probes(baskets, signed, floors, bonuses)):
+        skipped = set(held[row][:examined]) - set(held[row][places])
         counted.update((row, other) for other in filed[bucket] if skipped.isdisjoint(held[other]))
         n_compared += len(filed[bucket])
     return counted, n_compared
 
 
-@pytest.mark.parametrize("bucket_size", [10_000, 30, 3])
-@pytest.mark.parametrize("least_cosine", [0.0, 0.7])
-@pytest.mark.parametrize("bonus", [1.0, 1.2])
-def test_every_similar_pair_is_counted_in_exactly_one_bucket(bucket_size, least_cosine, bonus):
-    baskets = _random_baskets(200)
+def _assert_similar_pairs_meet_once(
+    baskets: SparseRows, scheme: SignatureScheme, least_cosine: float, bonus: float = 1.0
+) -> None:
     cosines = baskets.unit_length().dot_products(baskets.unit_length())(slice(None))
     sectors = np.arange(len(baskets)) % 8
     cosines[sectors[:, None] == sectors] *= bonus
-    counted, _ = _meetings(baskets, bucket_size, least_cosine, bonus)
+    counted, _ = _meetings(baskets, scheme, least_cosine, bonus)
     assert set(counted.values()) == {1}
     assert set(zip(*np.nonzero(cosines > least_cosine + 1e-9))) <= set(counted)
 
 
-def test_signatures_spare_most_comparisons():
+@pytest.mark.parametrize("bucket_size", [10_000, 30, 3])
+def test_every_similar_pair_is_counted_in_exactly_one_bucket(spark, bucket_size):
+    baskets = _random_baskets(200)
+    scheme = _scheme(spark, baskets, bucket_size)
+    for least_cosine, bonus in itertools.product([0.0, 0.7], [1.0, 1.2]):
+        _assert_similar_pairs_meet_once(baskets, scheme, least_cosine, bonus)
+
+
+def test_signatures_spare_most_comparisons(spark):
     baskets = _random_baskets(2000)
-    _, n_compared = _meetings(baskets, bucket_size=30, least_cosine=0.7)
+    scheme = _scheme(spark, baskets, bucket_size=30)
+    _, n_compared = _meetings(baskets, scheme, least_cosine=0.7)
     assert n_compared < 0.1 * len(baskets) ** 2
-    _, with_bonus = _meetings(baskets, bucket_size=30, least_cosine=0.7, bonus=1.2)
+    _, with_bonus = _meetings(baskets, scheme, least_cosine=0.7, bonus=1.2)
     assert with_bonus < 1.2 * n_compared
 
 
+def test_signatures_grow_as_long_as_crowds_require(spark):
+    draw = random.Random(8)
+    baskets = _rated([set(draw.sample(range(12), 6)) for _ in range(400)], draw)
+    scheme = _scheme(spark, baskets, bucket_size=3)
+    assert max(len(set(places)) for places in scheme.sign(scheme.rarest_first(baskets)).signed) > 4
+    _assert_similar_pairs_meet_once(baskets, scheme, 0.5)
+
+
+def test_products_that_go_together_do_not_multiply_signatures(spark):
+    draw = random.Random(9)
+    baskets = _rated([set(draw.sample(range(24), 20)) for _ in range(500)], draw)
+    scheme = _scheme(spark, baskets, bucket_size=3)
+    assert len(scheme.sign(scheme.rarest_first(baskets)).row) < 2 * len(baskets.products)
+
+
+def test_long_baskets_meet_only_those_that_share_their_rare_products(spark):
+    draw = random.Random(10)
+    long = [set(range(n // 2 * 100, n // 2 * 100 + 70)) - {n // 2 * 100 + n % 2} for n in range(20)]
+    baskets = _rated(long + [{-n} for n in range(1, 5000)], draw)
+    counted, _ = _meetings(baskets, _scheme(spark, baskets, bucket_size=30), least_cosine=0.0)
+    met = {pair: n for pair, n in counted.items() if min(pair) < len(long)}
+    assert met == {(n, partner): 1 for n in range(len(long)) for partner in (n, n ^ 1)}
+
+
 @pytest.mark.parametrize("metric", [Cosine(), WeightedDistance((3, 1, 0.5), (True, False, False))])
 def test_few_cells_are_searched_and_none_with_a_neighbour_is_missed(metric):
     generator = np.random.default_rng(6)
