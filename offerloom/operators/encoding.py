@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import flag, or_zero
 from offerloom.operators.features import FLAG_COLUMNS
-from offerloom.operators.joins import broadcast_if_small
+from offerloom.operators.joins import broadcast_if_small, has_few_rows, salted_join
+from offerloom.runtime import materialise
 from offerloom.sources.store import Store
 
 UNKNOWN = "unknown"
@@ -38,11 +39,19 @@ def category_codes(frame: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def join_codes(frame: DataFrame, codes: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add ``<attribute>_enc`` for each attribute's value; it is null where that has no code."""
+    """Add ``<attribute>_enc`` for each attribute's value; it is null where that has no code.
+
+    If there are too many codes to broadcast, common values are salted by the first column.
+    """
+    are_few, salt_by = has_few_rows(codes), frame.columns[0]
     for name, value in values.items():
         own = codes.where(F.col("attribute") == name).select("value", "code")
-        keyed = frame.withColumn("_value", value)
-        frame = keyed.join(own.toDF("_value", f"{name}_enc"), "_value", "left").drop("_value")
+        own, keyed = own.toDF("_value", f"{name}_enc"), frame.withColumn("_value", value)
+        if are_few:
+            coded = keyed.join(own, "_value", "left")
+        else:
+            coded = salted_join(materialise(keyed), own, ["_value"], salt_by, "left")
+        frame = coded.drop("_value")
     return frame
 
 

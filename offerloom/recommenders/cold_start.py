@@ -24,6 +24,7 @@ ANSWER_WEIGHTS = {
     "years_in_business": 0.5,
 }
 SHORT_FORM_QUESTIONS = tuple(name.removesuffix("_enc") for name in ANSWER_WEIGHTS)
+REQUEST_KEYS = ("request_id", "n_wanted")
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class LookAlikes:
 
     def score_requests(self, answers: DataFrame, baskets: DataFrame) -> DataFrame:
         """``score_products`` for onboarding answers, by ``request_id`` and with ``n_wanted``."""
-        return self.score_products(with_defaults(answers), ["request_id", "n_wanted"], baskets)
+        return self.score_products(with_defaults(answers), REQUEST_KEYS, baskets)
 
 
 def explanation() -> Column:

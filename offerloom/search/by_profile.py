@@ -36,11 +36,15 @@ _ROUTE_SCHEMA = "key binary, features array<double>, floor double, cells array<b
 
 @dataclass(frozen=True)
 class ProfileIndex:
-    """All distinct SME vectors, filed by cell. Build it once and search it any number of times."""
+    """All distinct SME vectors, filed by cell. Build it once and search it any number of times.
+
+    An index that ``is_stored`` has a folder per cell, and a search opens only those it visits.
+    """
 
     filed: DataFrame
     tree: CellTree
     k: int
+    is_stored: bool = False
 
     @classmethod
     def build(cls, smes: DataFrame, metric: Metric, k: int) -> "ProfileIndex":
@@ -56,7 +60,7 @@ class ProfileIndex:
         nodes = store.read("profile_cells").toArrow().sort_by("node")
         boxes = [to_matrix(nodes[name]) for name in ("low", "high")]
         tree = CellTree(metric, *boxes, *[to_numpy(nodes[name]) for name in _SPLIT_COLUMNS])
-        return cls(store.read("profile_index"), tree, nodes["k"][0].as_py())
+        return cls(store.read("profile_index"), tree, nodes["k"][0].as_py(), is_stored=True)
 
     def save(self, store: Store) -> None:
         """Write the vectors, and the cells as one row per node of their tree."""
@@ -64,7 +68,7 @@ class ProfileIndex:
         nodes = {"node": np.arange(n_nodes), "k": np.full(n_nodes, self.k)}
         nodes |= {"low": from_matrix(tree.low), "high": from_matrix(tree.high)}
         nodes |= {name: getattr(tree, name) for name in _SPLIT_COLUMNS}
-        store.write("profile_index", self.filed.sortWithinPartitions("bucket"))
+        store.write("profile_index", self.filed, partition_by=["bucket"])
         store.write("profile_cells", store.spark.createDataFrame(pa.table(nodes)).coalesce(1))
 
     def nearest(self, askers: DataFrame, asker: str, radius_share: float = 1.0) -> DataFrame:
@@ -84,16 +88,23 @@ class ProfileIndex:
             parts = chunks(floored, ROUTED_AT_ONCE)
             return pa.concat_tables(_with_route(part, tree, radius_share) for part in parts)
 
-        filed = Side(self.filed, "key")
         at_home = Side(keyed.select("key", "features", "bucket").distinct(), "key")
         # A crowded cell is cut into shards, each of which yields a floor; the highest is kept.
-        proposed = apply_to_tiles(at_home, filed, plan_routes, _ROUTE_SCHEMA)
+        proposed = apply_to_tiles(at_home, self._visited_by(keyed), plan_routes, _ROUTE_SCHEMA)
         routes = materialise(first_row(proposed, ["key"], [F.desc("floor")]))
         searching = routes.select("key", "features", "floor", F.explode("cells").alias("bucket"))
         compare = partial(best_matches, measure=measure, k=n_kept)
+        filed = self._visited_by(searching)
         matches = apply_to_tiles(Side(searching, "key"), filed, compare, MATCH_SCHEMA)
         return hand_out(keyed.drop("features", "bucket"), matches, self.k, asker)
 
+    def _visited_by(self, queries: DataFrame) -> Side:
+        if not self.is_stored:
+            return Side(self.filed, "key")
+        # There are fewer cells than points in the bounded sample that drew them.
+        cells = [row.bucket for row in queries.select("bucket").distinct().collect()]
+        return Side(self.filed.where(F.col("bucket").isin(cells)), "key")
+
 
 def _fit_cells(distinct: DataFrame, metric: Metric) -> CellTree:
     """Draw the cell borders from a bounded sample. An exact search does not depend on them."""

@@ -1,9 +1,17 @@
 """Answering onboarding requests as they arrive."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerloom.recommenders.cold_start import LookAlikes
+from offerloom.functions.hashing import hash_bucket
+from offerloom.operators.encoding import with_defaults
+from offerloom.operators.joins import narrowed_to
+from offerloom.recommenders.cold_start import REQUEST_KEYS, LookAlikes
 from offerloom.recommenders.serving import answer_newcomers
+from offerloom.runtime import materialise, run_together, task_count
+from offerloom.search.by_profile import ProfileIndex
 from offerloom.settings import StreamSettings
 from offerloom.sources.store import Store
 from offerloom.streaming.runner import handle_batches, stored_or_empty
@@ -13,6 +21,37 @@ _ANSWER_SCHEMA = """
     confidences array<double>"""
 
 
+@dataclass(frozen=True)
+class OnboardingDesk:
+    """A cold-start model laid out so that a batch reads only the cells and shelves it touches."""
+
+    look_alikes: LookAlikes
+    baskets: DataFrame
+    n_shelves: int
+
+    @classmethod
+    def lay_out(cls, look_alikes: LookAlikes, baskets: DataFrame, store: Store) -> "OnboardingDesk":
+        """Store the index by cell, and the baskets in shelves by a hash of their SME."""
+        index, n_shelves = look_alikes.index, task_count(store.spark)
+        shelved = baskets.withColumn("shelf", hash_bucket("sme_id", n_shelves))
+        _, stored = run_together(
+            lambda: index.save(store),
+            lambda: store.write("baskets", shelved, partition_by=["shelf"]),
+        )
+        index = ProfileIndex.load(store, index.tree.metric)
+        return cls(replace(look_alikes, index=index), stored, n_shelves)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One answer for each of the ``onboarding_answers`` in ``requests``."""
+        neighbours = materialise(self.look_alikes.nearest(with_defaults(requests), REQUEST_KEYS))
+        advisers = neighbours.select(F.col("neighbour_id").alias("sme_id"))
+        shelves = advisers.select(hash_bucket("sme_id", self.n_shelves)).distinct().collect()
+        touched = self.baskets.where(F.col("shelf").isin([shelf for (shelf,) in shelves]))
+        baskets = narrowed_to(touched.drop("shelf"), advisers.distinct())
+        scores = self.look_alikes.score_from(neighbours, REQUEST_KEYS, baskets)
+        return answer_newcomers(requests, scores)
+
+
 def answer_onboarding_requests(
     requests: DataFrame,
     look_alikes: LookAlikes,
@@ -21,10 +60,11 @@ def answer_onboarding_requests(
     settings: StreamSettings,
 ) -> DataFrame:
     """Store one answer per streamed request from a fitted index, and return all answers."""
+    desk = OnboardingDesk.lay_out(look_alikes, baskets, Store(store.spark))
     answered = store.table("onboarding_answers", ["request_id"])
 
     def handle(batch: DataFrame) -> None:
-        answered.upsert(answer_newcomers(batch, look_alikes.score_requests(batch, baskets)))
+        answered.upsert(desk.answer(batch))
 
     handle_batches(requests, handle, answered.folder, settings)
     return stored_or_empty(answered, _ANSWER_SCHEMA)

@@ -2,16 +2,25 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from offerloom.functions.hashing import hash_bucket
+from offerloom.operators.encoding import category_codes, join_codes, with_defaults
 from offerloom.operators.features import first_profiles
 from offerloom.operators.joins import join_lookup
 from offerloom.operators.ratings import best_ratings
 from offerloom.plans import live, recommendation, streams
 from offerloom.plans.portfolio import Portfolio, Recommenders
-from offerloom.runtime import table_of
+from offerloom.recommenders.cold_start import REQUEST_KEYS, LookAlikes
+from offerloom.runtime import materialise, table_of
+from offerloom.search import by_profile
 from offerloom.sources.store import Store
 from offerloom.streaming import hand_overs
-from tests.support import tight_limits
+from offerloom.streaming.answers import OnboardingDesk
+from tests.support import assert_rows, tight_limits
 
 
 def _plan(frame, capsys) -> str:
@@ -19,6 +28,14 @@ def _plan(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def _spoil_all_but(table: Path, partition: str) -> None:
+    """Corrupt the other partitions deliberately, so that a test that reads them fails."""
+    others = [path for path in table.glob("*/*=*/*.parquet") if path.parent.name != partition]
+    assert others
+    for path in others:
+        path.write_bytes(b"unreadable")
+
+
 def test_ratings_read_four_columns_and_aggregate_before_their_only_shuffle(spark, odd_data, capsys):
     plan = _plan(best_ratings(Portfolio(spark, odd_data).log), capsys)
     assert re.search(r"PushedFilters: .*In\(interaction_type", plan)
@@ -61,10 +78,38 @@ def test_a_batch_of_one_event_reads_one_partition_of_the_stream_state(spark, odd
     streams.stream_mode_transitions(spark, odd_data, str(tmp_path))
     state = Store(spark, tmp_path).read("earliest_products")
     sme_id, _, bucket = state.first()
-    for path in tmp_path.glob("earliest_products/*/bucket=*/*.parquet"):
-        if path.parent.name != f"bucket={bucket}":
-            # Deliberately corrupted for the test, so that reading it would fail.
-            path.write_bytes(b"unreadable")
+    _spoil_all_but(tmp_path / "earliest_products", f"bucket={bucket}")
     adoption = [(sme_id, 1, date(1990, 1, 1))]
     batch = table_of(spark, adoption, "sme_id string, product_id bigint, day date")
     assert hand_overs.advance(state, batch).first().before
+
+
+def test_one_request_reads_one_cell_and_one_shelf(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(by_profile, "CELL_SIZE", 40)
+    portfolio = Portfolio(spark, small_data)
+    smes = with_defaults(portfolio.features.join(portfolio.baskets, "sme_id", "left_semi"))
+    fitted = LookAlikes.fit(portfolio.encoder, smes, k=1)
+    desk = OnboardingDesk.lay_out(fitted, portfolio.baskets, Store(spark, tmp_path))
+
+    # The request is a profile whose own cell is sure to hold its best two matches.
+    tree, vectors = fitted.index.tree, portfolio.encoder.profile_vectors(smes).collect()
+    points = tree.metric.points(np.array([row.features for row in vectors]))
+    rows, cells = tree.cells_within(points, np.sort(points @ points.T)[:, -2] - 1e-6, 1.0)
+    inmost = np.flatnonzero(np.bincount(rows) == 1)[0]
+    profile = smes.where(F.col("sme_id") == vectors[inmost].sme_id)
+    request = materialise(profile.drop("sme_id").withColumns(dict.fromkeys(REQUEST_KEYS, F.lit(3))))
+    expected = desk.answer(request).collect()
+    assert expected[0].product_ids
+
+    (shelf,) = profile.select(hash_bucket("sme_id", desk.n_shelves)).first()
+    _spoil_all_but(tmp_path / "profile_index", f"bucket={cells[rows == inmost][0]}")
+    _spoil_all_but(tmp_path / "baskets", f"shelf={shelf}")
+    assert_rows(desk.answer(request), expected)
+
+
+def test_too_many_category_codes_to_broadcast_are_joined_with_salts(spark, capsys):
+    smes = spark.range(200).selectExpr("id AS sme_id", "string(least(id % 9, 4)) AS country")
+    with tight_limits():
+        coded = join_codes(smes, category_codes(smes, ["country"]), {"country": F.col("country")})
+    assert re.search(r"hashpartitioning\(_value#\d+, _salt", _plan(coded, capsys))
+    assert coded.where("country_enc = int(country)").count() == 200
