@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from offerloom.runtime import table_of
+from offerloom.sources.csv_records import CsvLines
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import BUREAU, CATALOGUE, LOG, REGISTRY, declared_schema
 from offerloom.sources.store import CSV_OPTIONS
@@ -16,6 +17,9 @@ from offerloom.sources.validation import require_columns
 
 logger = logging.getLogger(__name__)
 
+# A file up to this size is read by one task; larger ones are cut into records first.
+MAX_UNSPLIT_BYTES = 2**28
+
 # The exports, each with the columns whose gaps deserve a warning.
 ESSENTIAL_COLUMNS = {
     REGISTRY: ("record_no", "sme_id", "country", "sector", "annual_revenue_usd"),
@@ -46,8 +50,8 @@ def read_export(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     """Read a CSV file, or a folder of them, with the table's declared types.
 
     Columns are found by name and extra ones are ignored. A value that does not fit its type
-    stops the job. Quoted line breaks keep a file from being split, so export large tables in
-    many files.
+    stops the job. A large uncompressed file is read in parallel, unless it has quotes inside
+    unquoted fields, which hide where its records end.
     """
     declared = declared_schema(table_name)
     header = spark.read.options(**CSV_OPTIONS).csv(path)
@@ -55,19 +59,39 @@ def read_export(spark: SparkSession, path: str, table_name: str) -> DataFrame:
     # Exporters write whole numbers as 4.0 once their column has gaps, so those are read as text.
     types = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     layout = StructType([StructField(c, types.get(c, StringType())) for c in header.columns])
-    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
-    rows = reader.csv(path, layout).select([_typed(field).alias(field.name) for field in declared])
-    return without_nan(rows)
+    rows = _parsed(spark, path, layout)
+    return without_nan(rows.select([_typed(field).alias(field.name) for field in declared]))
+
+
+def _parsed(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """The ``file`` and the ``fields`` of every record."""
+    options = {**CSV_OPTIONS, "mode": "FAILFAST"}
+    if _needs_cutting(spark, path):
+        lines = CsvLines.read(spark, path)
+        if lines.are_standard():
+            fields = F.from_csv("record", layout.toDDL(), options)
+            return lines.records().select("file", fields.alias("fields"))
+        logger.warning("%s is not standard CSV, so each of its files is read by one task", path)
+    rows = spark.read.options(**options, enforceSchema="false").csv(path, layout)
+    return rows.select(F.col("_metadata.file_path").alias("file"), F.struct("*").alias("fields"))
+
+
+def _needs_cutting(spark: SparkSession, path: str) -> bool:
+    """Spark's own reader splits no file, and loses the CR of a quoted CRLF if lines end in one."""
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if not sizes.where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
+        return True
+    return spark.read.text(path, lineSep="\n").first().value.endswith("\r")
 
 
 def _typed(field: StructField) -> Column:
-    value = F.col(field.name)
+    value = F.col("fields")[field.name]
     if field.dataType == StringType():
         return F.nullif(value, F.lit(""))
     if isinstance(field.dataType, IntegralType):
         whole = F.regexp_replace(value, r"\.0$", "").try_cast(field.dataType)
         complaint = f"{field.name} is not a whole number: %s in %s"
-        misfit = F.raise_error(F.format_string(complaint, value, "_metadata.file_path"))
+        misfit = F.raise_error(F.format_string(complaint, value, "file"))
         return F.when(~value.isin("", "NaN"), F.coalesce(whole, misfit))
     return value
 

@@ -1,5 +1,6 @@
 """Loading CSV exports. All names and broken values are made up for the tests."""
 
+import csv
 import logging
 import math
 from datetime import datetime
@@ -9,6 +10,7 @@ import pytest
 from offerloom.plans.ingestion import load_raw_exports
 from offerloom.plans.preparation import build_ratings
 from offerloom.settings import STANDARD_PRODUCTS
+from offerloom.sources import csv_exports
 from offerloom.sources.csv_exports import read_export, read_exports
 from offerloom.sources.schemas import BUREAU, CATALOGUE, LOG, REGISTRY, declared_schema
 from offerloom.sources.store import Store, write_files
@@ -33,6 +35,21 @@ AWKWARD_TEXTS = [
 ]
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Treat every file as large, and cut it every few thousand bytes."""
+    monkeypatch.setattr(csv_exports, "MAX_UNSPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture(params=["whole files", "split files"])
+def any_file_size(request):
+    if request.param == "split files":
+        request.getfixturevalue("small_splits")
+
+
 def _log_csv(tmp_path, *lines: str, line_end: str = "\n") -> str:
     header = ",".join(["note", *reversed(declared_schema(LOG).names)])
     path = tmp_path / "log.csv"
@@ -40,7 +57,7 @@ def _log_csv(tmp_path, *lines: str, line_end: str = "\n") -> str:
     return str(path)
 
 
-def test_every_value_survives_but_empty_text_and_nan(spark, tmp_path):
+def test_every_value_survives_but_empty_text_and_nan(spark, tmp_path, any_file_size):
     booked = datetime(2025, 3, 30, 2, 30, 0, 123456)
     kept = [
         event(n, text, 2**62, "active", channel=text, recorded_at=booked, repayment_rate_pct=1e-7)
@@ -54,7 +71,9 @@ def test_every_value_survives_but_empty_text_and_nan(spark, tmp_path):
     assert_rows(read_export(spark, path, LOG), expected)
 
 
-def test_columns_are_found_by_name_and_whole_numbers_may_end_in_zero(spark, tmp_path):
+def test_columns_are_found_by_name_and_whole_numbers_may_end_in_zero(
+    spark, tmp_path, any_file_size
+):
     line = "x,2025-01-01 00:00:00,,,,4.0,,,2025-01-01,active,7.0,007,1"
     path = _log_csv(tmp_path, line, line_end="\r\n")
     expected = arrow_table(LOG, [event(1, "007", 7, "active", satisfaction_score=4)])
@@ -62,12 +81,48 @@ def test_columns_are_found_by_name_and_whole_numbers_may_end_in_zero(spark, tmp_
 
 
 @pytest.mark.parametrize("score, message", [("4.5", "whole number"), ("good", "log.csv")])
-def test_a_value_of_the_wrong_type_stops_the_load(spark, tmp_path, score, message):
+def test_a_value_of_the_wrong_type_stops_the_load(spark, tmp_path, any_file_size, score, message):
     path = _log_csv(tmp_path, f"x,2025-01-01 00:00:00,,,,{score},,,,active,7,a,1")
     with pytest.raises(Exception, match=message):
         read_export(spark, path, LOG).collect()
 
 
+def _write_events(path, texts: list[str], line_end: str) -> list[dict]:
+    events = [
+        event(number, "a", 1, "active", reason_rejection=text, channel=text)
+        for number, text in enumerate(texts)
+    ]
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        names = declared_schema(LOG).names
+        writer = csv.DictWriter(file, names, lineterminator=line_end, quoting=csv.QUOTE_STRINGS)
+        writer.writeheader()
+        writer.writerows(events)
+        file.write(line_end)
+    return events
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_either_line_end(spark, tmp_path, any_file_size, line_end):
+    texts = [*AWKWARD_TEXTS, "\n", '"\n"', "a\n\n\r\nb", '1,"a",2\n' * 1000]
+    events = _write_events(tmp_path / "log.csv", texts, line_end)
+    assert_rows(read_export(spark, str(tmp_path), LOG), arrow_table(LOG, events))
+
+
+def test_large_files_are_read_by_many_tasks(spark, tmp_path, small_splits):
+    texts = ["plain", "two\nlines"] * 200
+    events = [row for name in "ab" for row in _write_events(tmp_path / f"{name}.csv", texts, "\n")]
+    log = read_export(spark, str(tmp_path), LOG)
+    assert_rows(log, arrow_table(LOG, events))
+    assert log.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, small_splits, caplog):
+    lines = [f'x,2025-01-01 00:00:00,5" pipe,,,,,,2025-01-01,active,7,a,{n}' for n in range(4)]
+    expected = arrow_table(LOG, [event(n, "a", 7, "active", channel='5" pipe') for n in range(4)])
+    assert_rows(read_export(spark, _log_csv(tmp_path, *lines), LOG), expected)
+    assert "not standard CSV" in caplog.text
+
+
 def test_a_missing_column_or_export_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=REGISTRY):
         read_exports(spark, str(tmp_path), STANDARD_PRODUCTS)
