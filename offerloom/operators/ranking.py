@@ -1,6 +1,6 @@
 """Top-n selection and row numbering that hold up under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ def top_products(
     return top_n(scores, keys, [score_key(F.col(score)).desc(), "product_id"], n, rank)
 
 
+def best_of_page(page: Column, score: Callable[[Column], Column], n: int) -> Column:
+    """``top_products`` inside one row: the ``n`` best of a list of structs with ``product_id``."""
+
+    def standing(product: Column, place: Column) -> Column:
+        return F.struct(-score_key(score(product)), product["product_id"], place.alias("place"))
+
+    leaders = F.slice(F.sort_array(F.transform(page, standing)), 1, n)
+    return F.transform(leaders, lambda leader: F.get(page, leader["place"]))
+
+
 def with_position(frame: DataFrame, order: Order) -> DataFrame:
     """Add each row's ``position`` from 0 in a total order, without sorting in a single task.
 

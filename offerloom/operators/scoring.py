@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from offerloom.functions.arrays import Batch, SparseRows, chunks, from_matrix, score_keys, to_numpy
+from offerloom.functions.arrays import Batch, SparseRows, chunks, score_keys, to_lists, to_numpy
 from offerloom.operators.joins import collect_if_small
 from offerloom.operators.ranking import top_products
 from offerloom.operators.tiles import Side, apply_to_tiles
@@ -16,6 +18,9 @@ from offerloom.runtime import materialise
 PAGE_PRODUCTS = 1_024
 CHUNK_CELLS = 200_000
 
+# A tile that returns whole pages holds all their entries at once, so it takes fewer SMEs.
+SCORED_TILE_SMES = 1_024
+
 # Takes some SMEs and a page of products; returns their score matrix, NaN where there is no score.
 Scorer = Callable[[Batch, pa.Table], np.ndarray]
 
@@ -47,28 +52,35 @@ def rank_products(
     return winners if is_one_page else top_products(winners, n, keys)
 
 
-def score_products(
-    smes: DataFrame, products: DataFrame, scorers: Mapping[str, Scorer], carried: Sequence[str]
+def score_pages(
+    smes: DataFrame,
+    products: DataFrame,
+    scorers: Mapping[str, Scorer],
+    carried: Sequence[str],
+    described: Sequence[str],
 ) -> DataFrame:
-    """A row per SME and ``product_id``, with the ``carried`` columns and each score or null.
+    """A row per SME and ``page`` of products, with the SME's ``carried`` columns.
 
-    Scores leave Python as lists and are unfolded where they are, so the pairs are not shuffled.
+    A page lists each product's ``described`` columns and its scores, which may be null.
     """
-    lists = ["product_id array<bigint>", *[f"{name} array<double>" for name in scorers]]
+    traits = products.select(*described).schema.toDDL()
+    entry = ", ".join([traits, *[f"{name} double" for name in scorers]])
+    trait_types = to_arrow_schema(StructType.fromDDL(traits))
 
     def score_page(batch: Batch, page: pa.Table) -> pa.Table:
-        scored = []
+        known, scored = page.select(described).cast(trait_types), []
         for part in chunks(batch, CHUNK_CELLS // page.num_rows):
-            ids = np.tile(to_numpy(page["product_id"]), (part.num_rows, 1))
-            columns = {name: part[name] for name in carried} | {"product_id": from_matrix(ids)}
-            columns |= {name: from_matrix(scorer(part, page)) for name, scorer in scorers.items()}
-            scored.append(pa.table(columns))
+            entries = known.take(np.tile(np.arange(page.num_rows), part.num_rows))
+            for name, scorer in scorers.items():
+                scores = scorer(part, page).ravel()
+                entries = entries.append_column(name, pa.array(scores, mask=np.isnan(scores)))
+            sizes = np.full(part.num_rows, page.num_rows)
+            pages = to_lists(sizes, entries.to_struct_array().combine_chunks())
+            scored.append(pa.table({name: part[name] for name in carried} | {"page": pages}))
         return pa.concat_tables(scored)
 
-    schema = ", ".join([smes.select(*carried).schema.toDDL(), *lists])
-    pages, _ = _meet_pages(smes, products, score_page, schema)
-    pairs = pages.select(*carried, F.inline(F.arrays_zip("product_id", *scorers)))
-    return pairs.replace(np.nan, None, list(scorers))
+    schema = f"{smes.select(*carried).schema.toDDL()}, page array<struct<{entry}>>"
+    return _meet_pages(smes, products, score_page, schema, tile_smes=SCORED_TILE_SMES)[0]
 
 
 def _meet_pages(
@@ -77,6 +89,7 @@ def _meet_pages(
     work: Callable[[Batch, pa.Table], pa.Table],
     schema: str,
     by: str | None = None,
+    tile_smes: int | None = None,
 ) -> tuple[DataFrame, bool]:
     """The results of ``work`` on all SMEs with every page, and whether one page held all."""
     only_page = None if by else collect_if_small(products, PAGE_PRODUCTS)
@@ -85,13 +98,14 @@ def _meet_pages(
 
         def work_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from work(batch, shared.value).to_batches()
+                for part in chunks(batch, CHUNK_CELLS // shared.value.num_rows):
+                    yield from work(part, shared.value).to_batches()
 
         return smes.mapInArrow(work_on_batches, schema), True
 
     bucket = F.col(by) if by else F.lit(0)
     pages = Side(materialise(products.withColumn("bucket", bucket)), "product_id", PAGE_PRODUCTS)
-    asking = Side(smes.withColumn("bucket", bucket), "sme_id")
+    asking = Side(smes.withColumn("bucket", bucket), "sme_id", tile_smes)
     return apply_to_tiles(asking, pages, work, schema), False
 
 

@@ -219,9 +219,9 @@ class Recommenders:
             lambda: item_cf.scoring(self.similarities, settings.item_cf.n_neighbours),
             lambda: fit_svd(self.ratings, settings.baseline, settings.svd),
         )
-        candidates = blend.candidates_of(self._served(self.baskets), features, catalogue, *signals)
         terms = blend.suitability_terms(catalogue, portfolio.criteria)
-        return blend.recommend(candidates, terms, settings.blend, n)
+        candidates = blend.candidates_of(self._served(self.baskets), features, terms, *signals)
+        return blend.recommend(candidates, settings.blend, n)
 
     def _served(self, smes: DataFrame) -> DataFrame:
         if self._audience is None:

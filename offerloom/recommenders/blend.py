@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import rating_to_unit
 from offerloom.models.rating_model import RatingModel
-from offerloom.operators.baskets import is_new_product
 from offerloom.operators.features import credit_score
-from offerloom.operators.joins import join_lookup
-from offerloom.operators.ranking import top_products
-from offerloom.operators.scoring import Scorer, score_products
+from offerloom.operators.ranking import best_of_page, top_products
+from offerloom.operators.scoring import Scorer, score_pages
 from offerloom.recommenders import eligibility
 from offerloom.recommenders.hybrid import score_map
 from offerloom.recommenders.user_cf import NEUTRAL_RATING
 from offerloom.runtime import spread
 from offerloom.settings import BlendSettings
 
-SIGNALS = ("by_neighbours", "by_items", "by_factors")
 BREAKDOWN = ("cf_score", "factor_score", "content_score", "suitability", "final_score")
 
 
@@ -37,15 +34,19 @@ def suitability_terms(catalogue: DataFrame, criteria: DataFrame) -> DataFrame:
 def candidates_of(
     baskets: DataFrame,
     features: DataFrame,
-    catalogue: DataFrame,
+    terms: DataFrame,
     by_neighbours: DataFrame,
     item_scoring: tuple[DataFrame, Scorer],
     factor_model: RatingModel,
 ) -> DataFrame:
-    """Every new catalogue product of each basket, with the ``SIGNALS`` and the SME's profile."""
+    """A row per basket and ``page`` of new products, with the SME's profile and ``by_neighbours``.
+
+    Each product of a page has its ``suitability_terms``, ``by_items`` and ``by_factors``.
+    """
     related, by_items = item_scoring
-    parameters, products, by_factors = factor_model.scoring(catalogue)
-    products = products.join(related, "product_id", "left").withColumns(
+    parameters, products, by_factors = factor_model.scoring(terms.select("product_id"))
+    products = products.join(terms, "product_id").join(related, "product_id", "left")
+    products = products.withColumns(
         {name: F.coalesce(name, F.array()) for name in ("products", "weights")}
     )
     credit = credit_score().alias("credit")
@@ -57,56 +58,59 @@ def candidates_of(
     )
     scorers = {"by_items": by_items, "by_factors": by_factors}
     carried = [*view.columns, "products", "by_neighbours"]
-    return (
-        score_products(spread(smes, "sme_id"), products, scorers, carried)
-        .where(is_new_product())
-        .withColumn("by_neighbours", F.try_element_at("by_neighbours", "product_id"))
-        .drop("products")
-    )
+    pages = score_pages(spread(smes, "sme_id"), products, scorers, carried, terms.columns)
+    new = F.filter("page", lambda product: ~F.array_contains("products", product["product_id"]))
+    return pages.withColumn("page", new).drop("products")
 
 
-def recommend(
-    candidates: DataFrame, terms: DataFrame, settings: BlendSettings, n: int
-) -> DataFrame:
-    """Each SME's ``n`` best candidates, and their ``BREAKDOWN``; only these are shuffled.
+def recommend(candidates: DataFrame, settings: BlendSettings, n: int) -> DataFrame:
+    """Each SME's ``n`` best candidates, and their ``BREAKDOWN``.
 
-    The collaborative signal is the mean of the neighbour and item predictions that exist. Three
-    flags tell in which ways the product does not suit the SME.
+    A page is scored and cut inside the SME's row, so only winners are rows. The collaborative
+    signal is the mean of the neighbour and item predictions that exist. Three flags tell in which
+    ways the product does not suit the SME.
     """
-    product = F.struct(*terms.columns)
-    neighbours, items, factors = map(F.col, SIGNALS)
-    collaborative = F.coalesce((neighbours + items) / 2, neighbours, items, F.lit(NEUTRAL_RATING))
-    misfits = {
-        "low_credit": F.col("credit") < F.col("min_credit_score"),
-        "low_revenue": ~eligibility.checks(product)["revenue_ok"],
-        "off_sector": ~F.array_contains("suited_sectors", _sector_name(F.col("sector"))),
-    }
+    winners = best_of_page(F.col("page"), lambda each: _scores(each, settings)["final_score"], n)
+    chosen, product = candidates.withColumn("product", F.explode(winners)), F.col("product")
+    details = _scores(product, settings) | _misfits(product)
+    scores = chosen.withColumns(details).select("sme_id", "product.product_id", *details)
+    best = top_products(scores, n, score="final_score")
+    return best.select("sme_id", "rank", "product_id", *details)
+
+
+def _scores(product: Column, settings: BlendSettings) -> dict[str, Column]:
+    """The ``BREAKDOWN`` of a product for the row's SME."""
+    peers, items = F.try_element_at("by_neighbours", product["product_id"]), product["by_items"]
+    cf_score = rating_to_unit(F.coalesce((peers + items) / 2, peers, items, F.lit(NEUTRAL_RATING)))
+    factor_score = rating_to_unit(product["by_factors"])
+    content_score = eligibility.content_score(product)
+    misfits = _misfits(product)
     suitability = (
-        _penalty("low_credit", settings.low_credit_factor)
-        * _penalty("low_revenue", settings.low_revenue_factor)
-        * _penalty("off_sector", settings.off_sector_factor)
+        _penalty(misfits["low_credit"], settings.low_credit_factor)
+        * _penalty(misfits["low_revenue"], settings.low_revenue_factor)
+        * _penalty(misfits["off_sector"], settings.off_sector_factor)
     )
     blended = (
-        settings.cf_weight * F.col("cf_score")
-        + settings.factor_weight * F.col("factor_score")
-        + settings.content_weight * F.col("content_score")
-    )
-    scores = (
-        join_lookup(candidates, terms, ["product_id"], "sme_id")
-        .withColumn("content_score", eligibility.content_score(product))
-        .withColumn("cf_score", rating_to_unit(collaborative))
-        .withColumn("factor_score", rating_to_unit(factors))
-        .withColumns({name: applies.eqNullSafe(True) for name, applies in misfits.items()})
-        .withColumn("suitability", suitability)
-        .withColumn("final_score", blended * F.col("suitability"))
+        settings.cf_weight * cf_score
+        + settings.factor_weight * factor_score
+        + settings.content_weight * content_score
     )
-    best = top_products(scores, n, score="final_score")
-    return best.select("sme_id", "rank", "product_id", *BREAKDOWN, *misfits)
+    parts = cf_score, factor_score, content_score, suitability, blended * suitability
+    return dict(zip(BREAKDOWN, parts))
+
+
+def _misfits(product: Column) -> dict[str, Column]:
+    misfits = {
+        "low_credit": F.col("credit") < product["min_credit_score"],
+        "low_revenue": ~eligibility.checks(product)["revenue_ok"],
+        "off_sector": ~F.array_contains(product["suited_sectors"], _sector_name(F.col("sector"))),
+    }
+    return {name: applies.eqNullSafe(True) for name, applies in misfits.items()}
 
 
 def _sector_name(sector: Column) -> Column:
     return F.lower(F.trim(sector))
 
 
-def _penalty(misfit: str, factor: float) -> Column:
-    return F.when(F.col(misfit), factor).otherwise(1.0)
+def _penalty(misfit: Column, factor: float) -> Column:
+    return F.when(misfit, factor).otherwise(1.0)

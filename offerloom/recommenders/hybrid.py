@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import lookup, rating_to_unit, score_key
+from offerloom.functions.numeric import lookup, rating_to_unit
 from offerloom.functions.text import fixed_point
 from offerloom.operators.joins import with_pages
-from offerloom.operators.ranking import top_products
+from offerloom.operators.ranking import best_of_page, top_products
 from offerloom.operators.ratings import PAIR
 from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, content_score, product_terms
 from offerloom.recommenders.user_cf import NEUTRAL_RATING
@@ -54,17 +54,12 @@ def recommend(
     A page of the catalogue is scored and cut inside the applicant's row, so only winners are rows.
     """
 
-    def standing(product: Column, place: Column) -> Column:
-        merit = score_key(_scores(product, weights)["final_score"])
-        return F.struct(-merit, product["product_id"], place.alias("place"))
-
     def is_wanted(product: Column) -> Column:
         return ~F.array_contains("products", product["product_id"]) | F.lit(not exclude_held)
 
     pages = with_pages(applicants, product_terms(catalogue))
     pages = pages.withColumn("page", F.filter("page", is_wanted))
-    leaders = F.slice(F.sort_array(F.transform("page", standing)), 1, n)
-    winners = F.transform(leaders, lambda leader: F.get("page", leader["place"]))
+    winners = best_of_page(F.col("page"), lambda each: _scores(each, weights)["final_score"], n)
     chosen = _scored(pages.withColumn("product", F.explode(winners)), weights)
     best = top_products(chosen, n, score="final_score")
     return best.select("sme_id", "rank", "product_id", *BREAKDOWN)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.evaluation import backtests, metrics
 from offerloom.operators import scoring
+from offerloom.operators.joins import with_pages
 from offerloom.plans import assessment, recommendation
 from offerloom.recommenders import blend
 from offerloom.runtime import table_of
@@ -65,15 +66,16 @@ def test_the_blend_weighs_its_signals_and_scales_down_unsuitable_products(spark)
     policy = [(1, 0, [" Tech", None]), (2, 300, []), (3, None, [None]), (4, None, ["retail"])]
     catalogue = spark.createDataFrame(arrow_table(CATALOGUE, products))
     terms = blend.suitability_terms(catalogue, table_of(spark, policy, CRITERIA_SCHEMA))
-    signals = [(1, 5.0, 3.0), (2, 5.0, None), (3, None, 1.0), (4, None, None)]
-    candidates = table_of(
+    signals = [(1, 3.0, 5.0), (2, None, 5.0), (3, 1.0, 5.0), (4, None, 5.0)]
+    scored = table_of(spark, signals, "product_id bigint, by_items double, by_factors double")
+    sme = table_of(
         spark,
-        [("a", "tech", "Kenya", "none", 500.0, 1, 298, *scores, 5.0) for scores in signals],
+        [("a", "tech", "Kenya", "none", 500.0, 1, 298, {1: 5.0, 2: 5.0})],
         """sme_id string, sector string, country string, collateral_type string,
-        annual_revenue_usd double, has_bank_account_yn int, credit int, product_id bigint,
-        by_neighbours double, by_items double, by_factors double""",
+        annual_revenue_usd double, has_bank_account_yn int, credit int,
+        by_neighbours map<bigint, double>""",
     )
-    ranked = blend.recommend(candidates, terms, DEFAULTS.blend, n=5)
+    ranked = blend.recommend(with_pages(sme, terms.join(scored, "product_id")), DEFAULTS.blend, n=5)
     assert_rows(
         ranked.select("rank", "product_id", "final_score"),
         [

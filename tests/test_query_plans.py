@@ -66,6 +66,11 @@ def test_only_the_winners_of_the_hybrid_become_rows(spark, odd_data, capsys):
     assert re.search(r"explode\(transform\(slice\(sort_array", plan)
 
 
+def test_only_the_winners_of_the_blend_become_rows(spark, odd_data, capsys):
+    plan = _plan(Recommenders(Portfolio(spark, odd_data)).by_blend(5), capsys)
+    assert re.search(r"explode\(transform\(slice\(sort_array", plan)
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(spark, capsys):
     rows = spark.range(200).selectExpr("id AS sme_id", "least(id % 9, 4) AS product_id")
     with tight_limits():
