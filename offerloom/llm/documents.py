@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.llm.staging import broadcast_if_few, compacted
+from offerloom.runtime import spread
+
+COPIES_AT_ONCE = 10_000
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -16,26 +19,32 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def document_key() -> Column:
-    """A document's identity; it orders by ``doc_id`` and joins even where that is null."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("document")
+def document_key(*apart_by: str) -> Column:
+    """A document's identity; it orders by ``doc_id`` and joins even where that is null.
+
+    Rows that differ in one of the columns ``apart_by`` count as different documents.
+    """
+    text_hash = F.xxhash64(text_or_empty(), *apart_by)
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
-def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame, *apart_by: str) -> DataFrame:
     """The rows of ``documents``, with all their columns, as often as ``plan`` says.
 
-    ``plan`` has one row per ``document`` with its ``repeats`` in the table and the ``copies``
-    wanted. Only documents whose count changes are joined, so a few changes shuffle no text.
+    ``plan`` has one row per ``document``, a key made with ``apart_by``, with its ``repeats`` in
+    the table and the ``copies`` wanted. Only documents whose count changes are joined, so a few
+    changes shuffle no text.
     """
     changes = plan.where("copies != repeats").select("document", "repeats", "copies")
     changes = compacted(changes, like=documents)
-    rows = documents.select(F.struct("*").alias("row"), document_key()).join(
+    rows = documents.select(F.struct("*").alias("row"), document_key(*apart_by)).join(
         broadcast_if_few(changes), "document", "left"
     )
     if not changes.where("repeats > 1").isEmpty():
         place = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("row")))
         first_repeats = rows.where("repeats > 1").withColumn("place", place).where("place = 1")
-        rows = rows.where("repeats IS NULL OR repeats = 1").union(first_repeats.drop("place"))
+        single = rows.where("repeats IS NULL OR repeats = 1")
+        rows = single.union(_in_portions(first_repeats.drop("place")))
     copy = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int")))
     return rows.select("row", copy).select("row.*")
 
@@ -43,3 +52,11 @@ def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def one_of_each_kept(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of every ``document`` that ``verdicts`` marks as ``kept``."""
     return with_copies(documents, verdicts.withColumn("copies", F.col("kept").cast("int")))
+
+
+def _in_portions(rows: DataFrame) -> DataFrame:
+    """Share out the ``copies`` of each row, so that no task makes all those of a hot document."""
+    step = F.lit(COPIES_AT_ONCE)
+    cut = rows.withColumn("first", F.explode(F.sequence(F.lit(0), "copies", step)))
+    dealt = spread(cut, "document", "first")
+    return dealt.withColumn("copies", F.least(F.col("copies") - F.col("first"), step)).drop("first")

@@ -62,15 +62,15 @@ def plan_mix(documents: DataFrame, weights: Weights, max_copies: int = 3) -> Dat
     documents first, and one that is repeated repeats them first.
 
     Null is a source of its own, and a null text has no words. A text without words is taken once,
-    unless its source weighs nothing. Repeated rows count separately, hashes break all ties, so that
-    reruns agree, and an empty table gives no rows.
+    unless its source weighs nothing. Repeated rows count separately, each for its own source.
+    Hashes break all ties, so that reruns agree, and an empty table gives no rows.
     """
     if max_copies < 1:
         raise ValueError("A document must be allowed at least one copy")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     # Sources are wrapped in a struct, which joins even when the source is null.
     cell = F.struct(F.struct("source").alias("origin"), size.alias("size"))
-    rows = materialise(documents.select(document_key(), cell.alias("cell")))
+    rows = materialise(documents.select(document_key("source"), cell.alias("cell")))
     cells = rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell.*", "n")
     cells = compacted(cells, like=rows)
     cells = cells.coalesce(max(1, math.ceil(cells.count() / CELLS_PER_TASK)))
@@ -96,7 +96,7 @@ def mix_sources(documents: DataFrame, weights: Weights, max_copies: int = 3) ->
     """The rows of ``documents``, with all their columns, each as often as ``plan_mix`` says."""
     plan = plan_mix(documents, weights, max_copies).groupBy("document")
     totals = plan.agg(F.count("*").alias("repeats"), F.sum("copies").alias("copies"))
-    return with_copies(documents, totals)
+    return with_copies(documents, totals, "source")
 
 
 def _with_targets(cells: DataFrame, weights: Weights, max_copies: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.llm import multi_index, near_dedup, sharding, shingles
+from offerloom.llm import documents, multi_index, near_dedup, sharding, shingles
 from offerloom.operators import joins
 from offerloom.runtime import table_of
 
@@ -56,6 +56,7 @@ def tiny_portions() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         patch.setattr(joins, "ROWS_PER_SALT", 5)
+        patch.setattr(documents, "COPIES_AT_ONCE", 4)
         patch.setattr(shingles, "BLOCK_TEXTS", 25)
         patch.setattr(shingles, "MAX_FAN_OUT", 3)
         patch.setattr(near_dedup, "CHUNK_TEXTS", 6)

@@ -3,12 +3,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerloom.llm import queries
 from offerloom.llm.mixing import cyclic_weights, listed_weights, mix_sources, plan_mix
 from offerloom.runtime import table_of
 from offerloom.sources.tables import read_table
-from tests.llm.corpus import documents_of
+from tests.llm.corpus import documents_of, tiny_portions
 
 WEIGHTS = cyclic_weights([5, 2, 1])
 
@@ -81,6 +82,22 @@ def test_whole_rows_are_dropped_and_repeated(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 6, None: 3}
 
 
+def test_a_document_in_two_sources_is_taken_from_the_one_that_needs_it(spark):
+    rows = [(number, f"w{number} x", source) for number in range(20) for source in ("a", "b")]
+    weights = listed_weights(table_of(spark, [("b", 1.0)], "source string, weight double"))
+    mixed = mix_sources(documents_of(spark, rows), weights)
+    assert Counter(row.source for row in mixed.collect()) == {"b": 40}
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    rows = [(1, "x y", "a")] * 40 + [(2, "w " * 160, "b")]
+    weights = listed_weights(table_of(spark, [("a", 1.0)], "source string, weight double"))
+    with tiny_portions():
+        mixed = mix_sources(documents_of(spark, rows), weights)
+    by_task = Counter(task for (task,) in mixed.select(F.spark_partition_id()).collect())
+    assert by_task.total() == 120 and max(by_task.values()) < 80
+
+
 def test_tables_without_words_stay_as_they_are(spark):
     assert mix_sources(documents_of(spark, []), WEIGHTS).isEmpty()
     assert mix_sources(documents_of(spark, [(1, None), (2, "")]), WEIGHTS).count() == 2
