@@ -14,9 +14,13 @@ from offerloom.functions.arrays import to_numpy, unroll
 from offerloom.runtime import task_count
 
 
-def by_part(frame: DataFrame, part: str) -> GroupedData:
-    """Group by an int column that numbers parts of like size, dealing them to tasks in turn."""
-    return frame.repartitionById(task_count(frame.sparkSession), part).groupBy(part)
+def by_part(frame: DataFrame, part: str, one_per: str | None = None) -> GroupedData:
+    """Group by an int column that numbers parts of like size, dealing them to tasks in turn.
+
+    Of a part's rows that agree in the column ``one_per``, a single one reaches the group.
+    """
+    dealt = frame.repartitionById(task_count(frame.sparkSession), part)
+    return (dealt.dropDuplicates([part, one_per]) if one_per else dealt).groupBy(part)
 
 
 def runs_of(values: np.ndarray) -> Iterator[slice]:

@@ -85,7 +85,9 @@ def sketch_texts(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Simil
         return _sketch(_Block.of(block, similarity.shingle_words), answers, n_texts, similarity)
 
     words = texts.mapInArrow(_hash_words, "digest binary, words binary")
-    blocks = by_part(words.withColumn("block", hash_bucket("digest", fan_out**n_hops)), "block")
+    numbered = words.withColumn("block", hash_bucket("digest", fan_out**n_hops))
+    # A hot text arrives once from every batch of the corpus, which no block could hold.
+    blocks = by_part(numbered, "block", one_per="digest")
     answers = _answers(blocks, count, [_Hop(fan_out, fan_out**done) for done in range(n_hops)])
     return blocks.cogroup(answers).applyInArrow(sketch, _SKETCH_SCHEMA)
 
@@ -185,8 +187,8 @@ class _Block:
 
     @classmethod
     def of(cls, rows: pa.Table, width: int) -> "_Block":
-        digests, distinct = np.unique(to_numpy(rows["digest"]), return_index=True)
-        sizes, words = from_binary(rows["words"].take(distinct), np.uint32)
+        digests, order = np.unique(to_numpy(rows["digest"]), return_index=True)
+        sizes, words = from_binary(rows["words"].take(order), np.uint32)
         # A text of fewer words than a shingle is padded to make exactly one.
         padding = np.maximum(width - sizes, 0)
         words = np.insert(words, np.repeat(np.cumsum(sizes), padding), 0)

@@ -4,8 +4,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from offerloom.llm.batches import by_part
 from offerloom.llm.components import connected_components
 from offerloom.llm.near_dedup import drop_near_copies, find_near_copies
 from offerloom.llm.shingles import Similarity, sketch_texts
@@ -80,6 +82,15 @@ def test_weights_follow_exact_document_frequencies(spark, any_limits):
     assert totals == pytest.approx({text: sum(own.values()) for text, own in weights.items()})
 
 
+def test_a_block_holds_a_hot_text_once_at_no_further_shuffle(spark, capsys):
+    rows = spark.range(0, 600, 1, 20).selectExpr("int(id % 2) AS block", "id % 6 AS digest", "id")
+    blocks = by_part(rows, "block", one_per="digest")
+    sizes = blocks.applyInArrow(lambda block: pa.table({"n": [block.num_rows]}), "n long")
+    sizes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_rows(sizes, [(3,), (3,)])
+
+
 def test_classes_equal_brute_force(spark, any_limits):
     rows = corpus()
     expected = brute_force(rows)
