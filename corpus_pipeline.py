@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 All but the last return rows of ``docs``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from offerloom.llm.near_dedup import drop_near_copies
 from offerloom.llm.packing import pack_documents
 from offerloom.llm.quality import drop_low_quality
 from offerloom.llm.queries import SOURCE_WEIGHTS, training_vocabulary
-from offerloom.runtime import new_run_folder
+from offerloom.session import build_session
+from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
 
 
@@ -51,15 +55,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents`` and return the packed pieces.
 
-    Each stage's result is written under its name in ``output_dir``, by default a new folder in
-    ``spark.checkpoint.dir``, and read again by the next stage. Nothing there is overwritten.
+    Each stage's result is stored as Parquet under its name in ``output_dir``, by default a new
+    folder in ``spark.checkpoint.dir``, and read again by the next stage. A folder holds one run:
+    with ``resume``, a stopped run goes on after its last finished stage. Nothing is overwritten.
     """
-    folder = output_dir or new_run_folder(spark)
+    store = Store(spark, output_dir)
+    if not resume and any(store.table(name).exists() for name, _ in STAGES):
+        raise FileExistsError(f"{store.folder} holds an earlier run; resume it or use a new folder")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = store.table(name)
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="go on with a stopped run")
+    options = parser.parse_args(arguments)
+    spark = build_session("offerloom corpus pipeline")
+    try:
+        run(spark, options.input, options.output, options.resume)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    for name, _ in STAGES:
+        print(f"{name}: {Store(spark, options.output).read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
