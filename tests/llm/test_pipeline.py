@@ -1,7 +1,11 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from offerloom.runtime import table_of
+from offerloom.sources.store import Store
 from offerloom.sources.tables import read_table
 from tests.llm.corpus import SCHEMA, documents_of, edited, with_clashing_columns
 
@@ -26,7 +30,7 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    tables = [Store(spark, tmp_path / "out").read(name) for name, _ in corpus_pipeline.STAGES]
     assert all(table.columns == raw.columns for table in tables[:-1])
     filtered, distinct, unlike, mixed = [
         Counter(row.doc_id for row in table.collect()) for table in tables[:-1]
@@ -44,3 +48,22 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     table_of(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def run(first, second, resume):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), resume)
+
+    documents = documents_of(spark, [(1, "a"), (2, "b"), (3, "c")])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    failing = "boolean(raise_error(text))"
+    with pytest.raises(PySparkException):
+        run("doc_id > 1", failing, resume=False)
+    with pytest.raises(FileExistsError):
+        run("doc_id > 1", "doc_id < 3", resume=False)
+    assert [row.doc_id for row in run(failing, "doc_id < 3", resume=True).collect()] == [2]
