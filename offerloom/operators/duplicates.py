@@ -19,7 +19,7 @@ def event_fingerprint() -> Column:
 
 def double_bookings(log: DataFrame) -> DataFrame:
     """Every booking of an event but the first, with the id of that first one."""
-    bookings = log.select(event_fingerprint(), "interaction_id", *PAIR)
+    bookings = materialise(log.select(event_fingerprint(), "interaction_id", *PAIR))
     repeated = (
         bookings.groupBy("event")
         .agg(F.min("interaction_id").alias("original_id"), F.count("*").alias("n_bookings"))

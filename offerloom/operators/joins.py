@@ -4,8 +4,9 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from offerloom.functions.hashing import every_bucket, hash_bucket
 from offerloom.runtime import materialise, task_count
@@ -23,29 +24,33 @@ SIGHTINGS_PER_SALT = 50
 # Any key that is not among this many hottest holds less than 0.05% of the rows.
 MAX_HOT_KEYS = 2_000
 
+_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, StructType)
+
 
 def collect_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All rows of ``frame`` if they fit the broadcast bounds, else None.
 
-    Never more than one row beyond the bound is fetched. Lists are measured on the executors
-    first, so a table that has any is read twice and should be cheap or materialised.
+    Never more than one row beyond the bound is fetched. Texts and nested values are measured on
+    the executors first, so a table that has any is read twice and should be cheap or materialised.
     """
     bound = MAX_BROADCAST_ROWS if max_rows is None else min(max_rows, MAX_BROADCAST_ROWS)
-    lists = [F.sum(F.array_size(name)) for name, kind in frame.dtypes if kind.startswith("array")]
-    if lists and 8 * sum(filter(None, frame.agg(*lists).first())) > MAX_BROADCAST_BYTES:
+    unbounded = [field for field in frame.schema if isinstance(field.dataType, _OF_ANY_SIZE)]
+    totals = [F.sum(_n_bytes(F.col(field.name), field.dataType)) for field in unbounded]
+    if totals and sum(filter(None, frame.agg(*totals).first())) > MAX_BROADCAST_BYTES:
         return None
     rows = frame.limit(bound + 1).toArrow()
     return rows if rows.num_rows <= bound and rows.nbytes <= MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` marked for broadcast if it is small; else materialised, to be shuffled.
+    """``frame``, computed once: marked for broadcast if it is small, else left to be shuffled.
 
     Adaptive execution splits the hot keys of a shuffled join only if nothing lies between the
     shuffles and the join, which materialising ensures.
     """
-    rows = collect_if_small(frame)
-    return materialise(frame) if rows is None else _for_broadcast(rows, frame)
+    stored = materialise(frame)
+    rows = collect_if_small(stored)
+    return stored if rows is None else _for_broadcast(rows, frame)
 
 
 def has_few_rows(frame: DataFrame) -> bool:
@@ -60,9 +65,9 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def lookup_in(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
     """A function ``(rows, salt_by)`` that joins rows to ``lookup``: broadcast, or else salted."""
-    small = collect_if_small(lookup)
+    stored = materialise(lookup)
+    small = collect_if_small(stored)
     if small is None:
-        stored = materialise(lookup)
         return lambda rows, salt_by: salted_join(rows, stored, keys, salt_by)
     shared = _for_broadcast(small, lookup)
     return lambda rows, _: rows.join(shared, list(keys))
@@ -72,9 +77,10 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows whose keys may be hot to a ``lookup``: broadcast if it is small, else salted."""
-    small = collect_if_small(lookup)
+    stored = materialise(lookup)
+    small = collect_if_small(stored)
     if small is None:
-        return salted_join(materialise(rows), lookup, keys, salt_by, how)
+        return salted_join(materialise(rows), stored, keys, salt_by, how)
     return rows.join(_for_broadcast(small, lookup), list(keys), how)
 
 
@@ -148,3 +154,19 @@ def _shards_meet_pages(rows: DataFrame, pages: DataFrame, n_pages: int) -> DataF
 
 def _for_broadcast(rows: pa.Table, source: DataFrame) -> DataFrame:
     return F.broadcast(source.sparkSession.createDataFrame(rows, source.schema))
+
+
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes; a number or a date counts as eight bytes."""
+    match kind:
+        case StringType() | BinaryType():
+            size = F.octet_length(value)
+        case StructType():
+            size = sum((_n_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType(elementType=inner) if isinstance(inner, _OF_ANY_SIZE):
+            size = F.reduce(value, F.lit(0).cast("long"), lambda n, item: n + _n_bytes(item, inner))
+        case ArrayType():
+            size = 8 * F.array_size(value).cast("long")
+        case _:
+            size = F.lit(8)
+    return F.coalesce(size, F.lit(0)).cast("long")

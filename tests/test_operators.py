@@ -37,6 +37,31 @@ def test_only_tables_within_both_bounds_are_collected(spark, monkeypatch):
     assert joins.collect_if_small(spark.range(10)) is None
 
 
+@pytest.mark.parametrize("value", ["repeat('x', n)", "array(struct(array_repeat(0, n)), NULL)"])
+def test_long_values_are_measured_before_any_row_is_fetched(spark, monkeypatch, value):
+    short, long = [table_of(spark, [(n,), (None,)], "n int") for n in (5, 5_000)]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    assert joins.collect_if_small(short.selectExpr(f"{value} AS value")).num_rows == 2
+    monkeypatch.setattr(type(long), "toArrow", lambda _: pytest.fail("Rows were fetched"))
+    assert joins.collect_if_small(long.selectExpr(f"{value} AS value")) is None
+
+
+def test_a_lookup_too_large_to_broadcast_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    rows, lookup = spark.range(50), spark.range(9).mapInArrow(counting, "id long")
+    with tight_limits():
+        assert joins.join_lookup(rows, lookup, ["id"], "id").count() == 9
+        assert joins.lookup_in(lookup, ["id"])(rows, "id").count() == 9
+        assert rows.join(joins.broadcast_if_small(lookup), "id").count() == 9
+    assert n_computed.value == 3 * 9
+
+
 def test_rows_of_a_bucket_meet_exactly_once_in_small_tiles(spark):
     left = [(n, 0 if n < 60 else n % 4) for n in range(80)]
     right = [(n, 0 if n < 40 else 1 + n % 6) for n in range(60)]
