@@ -1,17 +1,27 @@
 """BM25 retrieval over token ids: statistics of the whole corpus, and the index of one shard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from offerloom.functions.arrays import unroll
+from offerloom.llm.batches import runs_of
 from offerloom.llm.words import tally
 
 # The usual constants: how fast repeats of a term saturate, and how much length is discounted.
 K1 = 1.2
 B = 0.75
 
+CELLS_AT_ONCE = 2**21
+POSTINGS_AT_ONCE = 2**16
+
+# Impacts are multiples of this, so their sums are exact in any order and equal texts always tie.
+_GRAIN = 2.0**-28
+# A term that joins this share of all (query, document) pairs is cheaper in a matrix product.
+_DENSE_SHARE = 0.004
+
 
 def term_counts(sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For documents laid end to end: every (document, term) with its count, by document."""
@@ -36,15 +46,8 @@ class CorpusStatistics:
     def impacts(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What each term adds to the score of a document that has this count and length."""
         damping = K1 * (1 - B + B * lengths * (self.n_documents / self.n_tokens))
-        return self.idf[terms] * counts * (K1 + 1) / (counts + damping)
-
-    def top_terms(self, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The term of the highest impact in each non-empty document; of equals, the lowest."""
-        documents, terms, counts = term_counts(sizes, ids)
-        impacts = self.impacts(terms, counts, sizes[documents])
-        starts = np.searchsorted(documents, np.arange(len(sizes)))
-        tops = np.flatnonzero(impacts == np.maximum.reduceat(impacts, starts)[documents])
-        return terms[tops[np.searchsorted(tops, starts)]]
+        impacts = self.idf[terms] * counts * (K1 + 1) / (counts + damping)
+        return np.rint(impacts / _GRAIN) * _GRAIN
 
 
 class InvertedIndex:
@@ -55,7 +58,7 @@ class InvertedIndex:
         impacts = statistics.impacts(self._terms, counts, sizes[documents])
         by_term = np.argsort(self._terms, kind="stable")
         self._holders, self._impacts = documents[by_term], impacts[by_term]
-        self._n_postings = np.bincount(self._terms)
+        self._n_postings = np.bincount(self._terms, minlength=len(statistics.frequencies))
         self._first_posting = np.cumsum(self._n_postings) - self._n_postings
         self._first_term = np.searchsorted(documents, np.arange(len(sizes) + 1))
         self._appeal = np.where(self._n_postings[self._terms] > 1, impacts, 0)
@@ -66,7 +69,46 @@ class InvertedIndex:
         query = self._terms[own]
         if len(query) > n_terms:
             query = query[np.argpartition(self._appeal[own], -n_terms)[-n_terms:]]
-        owners, places = unroll(self._n_postings[query])
-        postings = self._first_posting[query][owners] + places
+        postings = self._postings(query)
         n_documents = len(self._first_term) - 1
         return np.bincount(self._holders[postings], self._impacts[postings], n_documents)
+
+    def block_scores(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """A row of every document's score for each query, which is a list of distinct terms."""
+        scores = np.zeros((len(queries), len(self._first_term) - 1))
+        askers, _ = unroll(np.array([len(query) for query in queries]))
+        terms = np.concatenate(queries)
+        n_pairs = np.bincount(terms, minlength=len(self._n_postings)) * self._n_postings
+        is_common = n_pairs > _DENSE_SHARE * scores.size
+        common, is_dense = np.flatnonzero(is_common), is_common[terms]
+        columns = (np.cumsum(is_common) - 1)[terms[is_dense]]
+        self._add_products(scores, askers[is_dense], columns, common)
+        self._add_postings(scores, askers[~is_dense], terms[~is_dense])
+        return scores
+
+    def _add_products(
+        self, scores: np.ndarray, askers: np.ndarray, columns: np.ndarray, terms: np.ndarray
+    ) -> None:
+        """Add the impacts of ``terms[columns]`` to the rows of their ``askers``."""
+        step = max(1, CELLS_AT_ONCE // max(scores.shape))
+        for first in range(0, len(terms), step):
+            some, is_here = terms[first : first + step], columns // step == first // step
+            asked = np.zeros((len(scores), len(some)))
+            asked[askers[is_here], columns[is_here] - first] = 1
+            impacts, postings = np.zeros((len(some), scores.shape[1])), self._postings(some)
+            owners = np.repeat(np.arange(len(some)), self._n_postings[some])
+            impacts[owners, self._holders[postings]] = self._impacts[postings]
+            scores += asked @ impacts
+
+    def _add_postings(self, scores: np.ndarray, askers: np.ndarray, terms: np.ndarray) -> None:
+        """Add the impacts of ``terms`` to the rows of their ``askers``, posting by posting."""
+        sizes = self._n_postings[terms]
+        for run in runs_of(np.cumsum(sizes) // POSTINGS_AT_ONCE):
+            postings = self._postings(terms[run])
+            cells = np.repeat(askers[run] * scores.shape[1], sizes[run]) + self._holders[postings]
+            np.add.at(scores.reshape(-1), cells, self._impacts[postings])
+
+    def _postings(self, terms: np.ndarray) -> np.ndarray:
+        sizes = self._n_postings[terms]
+        shifts = self._first_posting[terms] - (np.cumsum(sizes) - sizes)
+        return np.repeat(shifts, sizes) + np.arange(sizes.sum())

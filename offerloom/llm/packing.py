@@ -1,13 +1,19 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Each document goes to the index shard that owns its most telling term, so that related documents
-meet. There, the document that opens a window is its seed, and the unused documents that BM25 ranks
-highest for it fill the window. The one that overflows is cut, and seeds the next window. Only the
-last sequence of a shard is not full.
+The document that opens a window is its seed, and the unused documents of the whole corpus that BM25
+ranks highest for it fill the window. The one that overflows is cut, and seeds the next window.
+
+A corpus of one index shard is a single such chain, laid in one task. A larger one is laid in many
+lanes, whose seeds search all shards together and then choose in turn. When no document is left, the
+lanes' unfinished windows are laid end to end, so only the last sequence is not full. Every seed is
+scored against every unused document, so the work grows with the square of the corpus.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import to_numpy, unroll
-from offerloom.llm.batches import Layout, by_part, from_binary, portions, to_binary
+from offerloom.llm.batches import by_part, from_binary, portions, to_binary
 from offerloom.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
+from offerloom.llm.retrieval import SHUNNED, CorpusSearch, Query
 from offerloom.llm.tokens import Vocabulary, tokenise
 from offerloom.operators.totals import sum_of_batches
 from offerloom.runtime import materialise, table_of
@@ -28,9 +35,18 @@ PIECE_SCHEMA = """
     doc_id long, row_id long, start long, length long, ids binary, doc_tokens long,
     sequence_id long, offset long"""
 
-# A document fills its shard by this many tokens more than it has, which bounds their number.
+LANE_WINDOWS = 32
+MAX_LANES = 4_096
+MIN_DEPTH = 128
+HITS_AT_ONCE = 2**19
+PLACES_AT_ONCE = 2**17
+
+# A document fills a shard by this many tokens more than it has, which bounds their number.
 _DOCUMENT_OVERHEAD = 64
-_SEQUENCE_BITS = 32
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
+_NULL_TWIN = 2**63 - 1
+_PLACE_SCHEMA = "number long, lane long, position long"
 
 
 @dataclass(frozen=True)
@@ -63,15 +79,9 @@ def pack_documents(
     dtype = vocabulary.dtype
     statistics = _corpus_statistics(rows, vocabulary)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
-        sizes, ids = from_binary(shard["ids"], dtype)
-        twins = to_numpy(pc.rank(shard["doc_id"], tiebreaker="dense"))
-        order = retrieval_order(InvertedIndex(sizes, ids, statistics), sizes, twins, packing)
-        return _pieces(shard.take(order), dtype, packing.window)
-
-    sharded = _with_shards(rows, dtype, statistics, packing.shard_tokens)
-    return by_part(sharded, "shard").applyInArrow(pack, PIECE_SCHEMA)
+    load = statistics.n_tokens + _DOCUMENT_OVERHEAD * statistics.n_documents
+    pack = _pack_in_one_task if load <= packing.shard_tokens else _pack_in_lanes
+    return pack(rows, dtype, statistics, packing)
 
 
 def padded_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -92,7 +102,7 @@ def padded_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFra
 def retrieval_order(
     index: InvertedIndex, sizes: np.ndarray, twins: np.ndarray, packing: Packing
 ) -> list[int]:
-    """The order in which a shard's documents fill windows; repeats have equal ``twins``."""
+    """The order in which the indexed documents fill windows; repeats have equal ``twins``."""
     lengths = sizes.tolist()
     barred = np.zeros(len(lengths))
     order, n_placed = [], 0
@@ -131,51 +141,163 @@ def _corpus_statistics(rows: DataFrame, vocabulary: Vocabulary) -> CorpusStatist
     return CorpusStatistics(totals[:n_ids], int(totals[-2]), int(totals[-1]))
 
 
-def _with_shards(
-    rows: DataFrame, dtype: np.dtype, statistics: CorpusStatistics, shard_tokens: int
+def _pack_in_one_task(
+    rows: DataFrame, dtype: np.dtype, statistics: CorpusStatistics, packing: Packing
 ) -> DataFrame:
-    """Add ``shard``. Terms share shards by the tokens they lead, and a hot term spans several."""
-    n_ids = len(statistics.frequencies)
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
+        sizes, ids = from_binary(shard["ids"], dtype)
+        twins = to_numpy(pc.rank(shard["doc_id"], tiebreaker="dense"))
+        order = retrieval_order(InvertedIndex(sizes, ids, statistics), sizes, twins, packing)
+        lanes, starts = np.zeros_like(sizes), np.cumsum(sizes[order]) - sizes[order]
+        lane_sizes = np.array([len(ids)])
+        return _pieces(shard.take(order), lanes, starts, lane_sizes, dtype, packing.window)
 
-    def weigh(batch: pa.RecordBatch) -> np.ndarray:
-        loads = np.zeros(n_ids)
-        for part in portions(batch, "ids", PORTION_BYTES):
-            sizes, ids = from_binary(part["ids"], dtype)
-            np.add.at(loads, statistics.top_terms(sizes, ids), sizes + _DOCUMENT_OVERHEAD)
-        return loads
+    return by_part(rows.withColumn("shard", F.lit(0)), "shard").applyInArrow(pack, PIECE_SCHEMA)
 
-    loads = sum_of_batches(rows.select("ids"), rows.rdd.getNumPartitions(), weigh)
-    layout = Layout(loads.astype(np.int64), shard_tokens)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_in_lanes(
+    rows: DataFrame, dtype: np.dtype, statistics: CorpusStatistics, packing: Packing
+) -> DataFrame:
+    spark, window = rows.sparkSession, packing.window
+    rows = _numbered(rows).withColumn("twin", F.coalesce("doc_id", F.lit(_NULL_TWIN)))
+    searched = rows.select("number", "twin", "ids")
+    search = CorpusSearch(searched, dtype, statistics, packing.shard_tokens)
+    n_seeds = min(statistics.n_documents, statistics.n_tokens / window)
+    lanes = [_Lane(n, window) for n in range(min(MAX_LANES, math.ceil(n_seeds / LANE_WINDOWS)))]
+    places = [
+        materialise(table_of(spark, some, _PLACE_SCHEMA))
+        for some in batched(_places(search, lanes), PLACES_AT_ONCE)
+    ]
+    lane_sizes = np.array([lane.n_tokens for lane in lanes])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "ids", PORTION_BYTES):
-                terms = statistics.top_terms(*from_binary(part["ids"], dtype))
-                shards = layout.part_of(terms, to_numpy(part["ticket"]))
-                yield part.drop_columns("ticket").append_column("shard", pa.array(shards))
-
-    drawn = rows.withColumn("ticket", F.xxhash64("row_id"))
-    return drawn.mapInArrow(route, "doc_id long, row_id long, ids binary, shard int")
-
-
-def _pieces(ordered: pa.Table, dtype: np.dtype, window: int) -> pa.Table:
-    """Lay documents end to end and cut them wherever a window ends."""
-    sizes, ids = from_binary(ordered["ids"], dtype)
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    owners, steps = unroll((ends - 1) // window - starts // window + 1)
-    windows = starts[owners] // window + steps
-    firsts = np.maximum(starts[owners], windows * window)
-    lengths = np.minimum(ends[owners], (windows + 1) * window) - firsts
+                in_lanes, starts = to_numpy(part["lane"]), to_numpy(part["position"])
+                yield from _pieces(part, in_lanes, starts, lane_sizes, dtype, window).to_batches()
+
+    placed = rows.join(reduce(DataFrame.union, places).hint("shuffle_hash"), "number")
+    return placed.mapInArrow(cut, PIECE_SCHEMA)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``number``: 0, 1, ... in the order of ``row_id``, without moving any row."""
+    partition = F.shiftright("row_id", _ROW_BITS)
+    counts = dict(rows.groupBy(partition).count().collect())
+    sizes = np.array([counts.get(number, 0) for number in range(max(counts) + 1)])
+    first = F.get(F.lit(np.cumsum(sizes) - sizes), partition.cast("int"))
+    return rows.withColumn("number", first + F.col("row_id") % 2**_ROW_BITS)
+
+
+@dataclass
+class _Lane:
+    """A chain of windows, with the seed and the twins of the one that is being filled."""
+
+    number: int
+    window: int
+    n_tokens: int = 0
+    seed: int | None = None
+    twins: set[int] = field(default_factory=set)
+    is_waiting: bool = False
+
+    def place(self, twin: int, document: int, size: int, used: np.ndarray) -> tuple[int, int, int]:
+        """Append a document, and return its number, this lane's number and its position."""
+        position = self.n_tokens
+        self.n_tokens += size
+        used[document] = True
+        n_open = self.n_tokens % self.window
+        if n_open == 0:
+            self.seed, self.twins = None, set()
+        elif n_open <= size:
+            self.seed, self.twins = document, {twin}
+        else:
+            self.twins.add(twin)
+        return document, self.number, position
+
+    def fill(self, hits: np.ndarray, used: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Place the seed's best unused ``hits`` until the seed changes, or else wait for more."""
+        seed, has_passed_repeat = self.seed, False
+        for _, score, twin, document, size in map(np.void.item, hits[~used[hits["number"]]]):
+            if score != SHUNNED and twin in self.twins:
+                has_passed_repeat = True
+            elif score == SHUNNED and has_passed_repeat:
+                # Only repeats are left, and the next search puts them all in order.
+                break
+            else:
+                yield self.place(twin, document, size, used)
+                if self.seed != seed:
+                    break
+        self.is_waiting = self.seed == seed
+
+
+def _places(search: CorpusSearch, lanes: list[_Lane]) -> Iterator[tuple[int, int, int]]:
+    """Lay every document into a lane, each as the best unused one for that lane's seed.
+
+    A lane whose hits were taken by others searches again, so the depth of a search decides only
+    how many searches there are: no lane ever settles for a lesser document.
+    """
+    used = np.zeros(search.statistics.n_documents, bool)
+    size = (F.octet_length("ids") / search.dtype.itemsize).cast("long")
+    openers = search.rows.select("twin", "number", size).orderBy("twin", "number")
+    for lane, opener in zip(lanes, openers.take(len(lanes))):
+        yield lane.place(*opener, used)
+    depth = MIN_DEPTH
+    while not used.all():
+        asking, resting = lanes[: HITS_AT_ONCE // depth], lanes[HITS_AT_ONCE // depth :]
+        queries = [Query(lane.seed, list(lane.twins)) for lane in asking]
+        for lane, hits in zip(asking, search.best_unused(queries, used, depth)):
+            yield from lane.fill(hits, used)
+        waiting = [lane for lane in asking if lane.is_waiting]
+        lanes = waiting + resting + [lane for lane in asking if not lane.is_waiting]
+        if 4 * len(waiting) > len(asking):
+            depth = min(2 * depth, HITS_AT_ONCE)
+        elif 16 * len(waiting) < len(asking):
+            depth = max(depth // 2, MIN_DEPTH)
+
+
+def _pieces(
+    rows: pa.Table | pa.RecordBatch,
+    lanes: np.ndarray,
+    starts: np.ndarray,
+    lane_sizes: np.ndarray,
+    dtype: np.dtype,
+    window: int,
+) -> pa.Table:
+    """Cut documents that lie at ``starts`` in their ``lanes`` wherever a window ends.
+
+    The full windows of all lanes come first, and then the rest of each lane.
+    """
+    sizes, ids = from_binary(rows["ids"], dtype)
+    rests = lane_sizes % window
+    fulls = lane_sizes - rests
+    full_shifts = np.cumsum(fulls) - fulls
+    rest_shifts = fulls.sum() + np.cumsum(rests) - rests - fulls
+    owners, firsts, lengths = _cuts(starts, sizes, window)
+    lanes = lanes[owners]
+    shifts = np.where(firsts < fulls[lanes], full_shifts[lanes], rest_shifts[lanes])
+    parts, firsts, lengths = _cuts(firsts + shifts, lengths, window)
+    owners = owners[parts]
     return pa.table(
         {
-            "doc_id": ordered["doc_id"].take(owners),
-            "row_id": ordered["row_id"].take(owners),
-            "start": firsts - starts[owners],
+            "doc_id": rows["doc_id"].take(owners),
+            "row_id": rows["row_id"].take(owners),
+            "start": firsts - shifts[parts] - starts[owners],
             "length": lengths,
             "ids": to_binary(lengths, ids.astype(ID_TYPE)),
             "doc_tokens": sizes[owners],
-            "sequence_id": (ordered["shard"][0].as_py() << _SEQUENCE_BITS) + windows,
-            "offset": firsts - windows * window,
+            "sequence_id": firsts // window,
+            "offset": firsts % window,
         }
     )
+
+
+def _cuts(
+    starts: np.ndarray, sizes: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut stretches at every multiple of ``window``: each part's stretch, start and length."""
+    ends = starts + sizes
+    owners, steps = unroll((ends - 1) // window - starts // window + 1)
+    windows = starts[owners] // window + steps
+    firsts = np.maximum(starts[owners], windows * window)
+    return owners, firsts, np.minimum(ends[owners], (windows + 1) * window) - firsts

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offerloom.llm import queries
+from offerloom.llm import packing as packer
+from offerloom.llm import queries, retrieval
 from offerloom.llm.batches import Layout
 from offerloom.llm.bm25 import CorpusStatistics, InvertedIndex
 from offerloom.llm.packing import ID_TYPE, Packing, pack_documents, padded_sequences
@@ -100,6 +101,59 @@ def test_windows_hold_one_topic_and_no_document_twice(spark, vocabulary):
     assert np.mean([len(set(ids)) == len(ids) for ids in windows]) > 0.95
 
 
+def plain_scores(documents: list[list[int]]) -> np.ndarray:
+    """The BM25 score of every document (column) for all terms of every document (row)."""
+    terms = sorted({term for ids in documents for term in ids})
+    counts = np.array([[own[term] for term in terms] for own in map(Counter, documents)])
+    held, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(documents) - held + 0.5) / (held + 0.5)) * (held > 1)
+    impacts = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return ((counts > 0) @ impacts.T).round(9)
+
+
+def test_a_seed_gets_its_best_unused_neighbours_from_any_shard(spark, vocabulary):
+    texts = [f"{prose(n % 5, 3)} {prose(10 + n % 7, 3)} {prose(20 + n, 2)}" for n in range(24)]
+    packing = Packing(window=128, shard_tokens=100)
+    pieces = pack_documents(documents_of(spark, enumerate(texts)), vocabulary, packing)
+    scores, unused = plain_scores(plain_ids(vocabulary, texts)), list(range(len(texts)))
+    for piece in sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.doc_id == unused[scores[seed, unused].argmax()]
+        if piece.start == 0:
+            unused.remove(piece.doc_id)
+    assert not unused
+
+
+def test_lanes_that_vie_for_documents_each_take_the_best_one_left(spark, vocabulary, monkeypatch):
+    rows = [(n, f"{prose(n % 2, 4)} {prose(2 + n % 9, 3)}") for n in range(22)]
+    rows += [(22, "again and again")] * 8
+    scores = plain_scores(plain_ids(vocabulary, [text for _, text in rows]))
+    unused, doc_ids, lanes = [doc_id for doc_id, _ in rows], {}, set()
+    place = packer._Lane.place
+
+    def checked_place(lane, doc_id, number, *rest):
+        def appeal(other):
+            return -1 if other in lane.twins else scores[doc_ids[lane.seed], other]
+
+        assert doc_id == (unused[0] if lane.seed is None else max(unused, key=appeal))
+        unused.remove(doc_id)
+        lanes.add(lane.number)
+        doc_ids[number] = doc_id
+        return place(lane, doc_id, number, *rest)
+
+    monkeypatch.setattr(packer._Lane, "place", checked_place)
+    monkeypatch.setattr(packer, "LANE_WINDOWS", 2)
+    monkeypatch.setattr(packer, "MIN_DEPTH", 2)
+    monkeypatch.setattr(packer, "HITS_AT_ONCE", 16)
+    monkeypatch.setattr(retrieval, "FAN_IN", 2)
+    packing = Packing(window=64, shard_tokens=100)
+    pieces = pack_documents(documents_of(spark, rows), vocabulary, packing).collect()
+    assert len(lanes) > 2 and not unused
+    assert len(sequences_of(pieces, 64)) == math.ceil(sum(piece.length for piece in pieces) / 64)
+
+
 @pytest.mark.parametrize(("n_words", "last_size"), [(17, 2), (18, 16)])
 def test_a_short_sequence_is_padded_unless_a_power_of_two(spark, vocabulary, n_words, last_size):
     text = "cat " * n_words
