@@ -61,15 +61,11 @@ class InvertedIndex:
         self._n_postings = np.bincount(self._terms, minlength=len(statistics.frequencies))
         self._first_posting = np.cumsum(self._n_postings) - self._n_postings
         self._first_term = np.searchsorted(documents, np.arange(len(sizes) + 1))
-        self._appeal = np.where(self._n_postings[self._terms] > 1, impacts, 0)
 
-    def scores(self, seed: int, n_terms: int) -> np.ndarray:
-        """Every document's score for a query of the ``n_terms`` most telling terms of ``seed``."""
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's score for a query of all terms of ``seed``."""
         own = slice(self._first_term[seed], self._first_term[seed + 1])
-        query = self._terms[own]
-        if len(query) > n_terms:
-            query = query[np.argpartition(self._appeal[own], -n_terms)[-n_terms:]]
-        postings = self._postings(query)
+        postings = self._postings(self._terms[own])
         n_documents = len(self._first_term) - 1
         return np.bincount(self._holders[postings], self._impacts[postings], n_documents)
 

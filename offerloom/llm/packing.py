@@ -51,11 +51,10 @@ _PLACE_SCHEMA = "number long, lane long, position long"
 
 @dataclass(frozen=True)
 class Packing:
-    """Tokens per sequence and per index shard, and the terms of a seed that make its query."""
+    """Tokens per sequence and per index shard."""
 
     window: int = 2_048
     shard_tokens: int = 2**21
-    query_terms: int = 32
 
 
 def pack_documents(
@@ -118,7 +117,7 @@ def retrieval_order(
             place(int(barred.argmax()))
             continue
         window_end = n_placed + -n_placed % packing.window
-        scores = index.scores(order[-1], packing.query_terms) + barred
+        scores = index.scores(order[-1]) + barred
         while n_placed < window_end and len(order) < len(lengths):
             repeats = twins == twins[order[-1]]
             scores[repeats] = barred[repeats] - 1

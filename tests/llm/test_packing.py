@@ -62,8 +62,10 @@ def test_scores_are_bm25():
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(document) / 5))
 
     expected = [sum(bm25(term, document) for term in (0, 1, 2)) for document in documents]
-    assert index.scores(0, n_terms=5) == pytest.approx(expected)
-    assert index.scores(0, n_terms=1) == pytest.approx([bm25(2, each) for each in documents])
+    assert index.scores(0) == pytest.approx(expected)
+    of_all, of_one = index.block_scores([np.array([0, 1, 2]), np.array([2])])
+    assert of_all.tolist() == index.scores(0).tolist()
+    assert of_one == pytest.approx([bm25(2, each) for each in documents])
 
 
 def test_a_hot_key_is_spread_over_parts():
@@ -126,6 +128,15 @@ def test_a_seed_gets_its_best_unused_neighbours_from_any_shard(spark, vocabulary
     assert not unused
 
 
+@pytest.mark.parametrize("packing", [Packing(), Packing(shard_tokens=100)])
+def test_even_the_weakest_term_of_a_long_seed_counts(spark, vocabulary, packing):
+    passage = " ".join([prose(0, 60)] * 3)
+    rows = [(0, f"{passage} cup"), (1, passage), (2, "map"), (3, "cup")]
+    pieces = pack_documents(documents_of(spark, rows), vocabulary, packing).collect()
+    (window,) = sequences_of(pieces, packing.window)
+    assert [piece.doc_id for piece in window] == [0, 1, 3, 2]
+
+
 def test_lanes_that_vie_for_documents_each_take_the_best_one_left(spark, vocabulary, monkeypatch):
     rows = [(n, f"{prose(n % 2, 4)} {prose(2 + n % 9, 3)}") for n in range(22)]
     rows += [(22, "again and again")] * 8
