@@ -21,7 +21,7 @@ def cross_validate(
     training ratings gets no row.
     """
     folded = with_fold(ratings, n_folds)
-    predicted = fit(training_folds(folded, n_folds)).predict(folded)
+    predicted = fit(training_folds(folded, n_folds)).narrowed_to(folded).predict(folded)
     folds = (
         predicted.groupBy("fold")
         .agg(F.count("*").alias("n_test"), *rating_errors())

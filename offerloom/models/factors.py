@@ -85,6 +85,17 @@ class _ProductSide:
             solution *= target / np.maximum(system @ solution, 1e-12)
         return solution[..., 0]
 
+    def solve_short(self, held: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """The multiplicative updates of ``solve`` for short baskets, without their equations."""
+        held = np.ascontiguousarray(held.transpose(1, 2, 0))
+        target = np.ascontiguousarray(np.einsum("pfr,rp->fr", held, ratings))
+        solution, ridge = np.ones_like(target), self.regularisation * len(held)
+        for _ in range(MULTIPLICATIVE_STEPS):
+            reached = np.einsum("pfr,pr->fr", held, np.einsum("pfr,fr->pr", held, solution))
+            reached += ridge * solution
+            solution *= np.divide(target, np.maximum(reached, 1e-12, out=reached), out=reached)
+        return solution.T
+
     def fit_smes(self, batch: Batch) -> tuple[SparseRows, np.ndarray, np.ndarray]:
         """The batch's baskets, the row of ``factors`` for each entry, and the best SME factors."""
         baskets = SparseRows.of(batch)
@@ -98,6 +109,8 @@ class _ProductSide:
                 # For a short basket the same solution comes from a far smaller system.
                 mix = self.solve(held @ held.mT, ratings, np.array(size))
                 fitted[rows] = np.einsum("rp,rpf->rf", mix, held)
+            elif 2 * size < n_factors:
+                fitted[rows] = self.solve_short(held, ratings)
             else:
                 target = np.einsum("rp,rpf->rf", ratings, held)
                 fitted[rows] = self.solve(held.mT @ held, target, np.array(size))
@@ -106,10 +119,11 @@ class _ProductSide:
     def evidence(self, batch: Batch) -> Iterator[tuple[int, np.ndarray]]:
         """For each rated row of ``factors``: (SME factors, rating, 1) of each of its ratings."""
         baskets, slots, fitted = self.fit_smes(batch)
-        rows = np.column_stack([fitted[baskets.owners], baskets.values, np.ones(len(slots))])
         order = np.argsort(slots, kind="stable")
+        rows = np.column_stack([fitted, np.ones((len(fitted), 2))]).take(baskets.owners[order], 0)
+        rows[:, -2] = baskets.values[order]
         rated, starts = np.unique(slots[order], return_index=True)
-        return zip(rated, np.split(rows[order], starts[1:]))
+        return zip(rated, np.split(rows, starts[1:]))
 
     def product_moments(self, batch: pa.RecordBatch) -> np.ndarray:
         """Per product, the summed outer products of its ``evidence``."""
@@ -175,8 +189,9 @@ def _passes_in_one_array(
     width = settings.n_factors + 2
     start = np.tile(_start(data.product_ids, settings, nonnegative), (data.shape[0], 1))
     side = _ProductSide(data.product_ids, start, settings.regularisation, nonnegative)
+    unnamed = baskets.drop("sme_id", "bias")
     while True:
-        moments = sum_of_batches(baskets, data.n_shards, side.product_moments)
+        moments = sum_of_batches(unnamed, data.n_shards, side.product_moments)
         moments = moments.reshape(-1, width, width)
         solved, losses = side.stepped(moments)
         side = replace(side, factors=solved)

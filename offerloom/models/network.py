@@ -15,6 +15,9 @@ from offerloom.settings import NeuralSettings
 INITIAL_SPREAD = 0.1
 NO_PRODUCTS = np.zeros(0, np.int64)
 
+# The activations of this many pairs stay in the processor's cache.
+PAIRS_AT_ONCE = 256
+
 
 class Network:
     """The weights that all SMEs share, as named views into one flat vector.
@@ -75,7 +78,23 @@ class Network:
 
     def logits(self, smes: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The output before the logistic function, for SME embeddings paired with products."""
-        return self._forward(smes, slots, None)[0]
+        cuts = range(PAIRS_AT_ONCE, len(slots), PAIRS_AT_ONCE)
+        parts = zip(np.split(smes, cuts), np.split(slots, cuts))
+        return np.concatenate([self._forward(*part, None)[0] for part in parts])
+
+    def grid_logits(self, smes: np.ndarray) -> np.ndarray:
+        """``logits`` of each SME (row) with each product; the first layer sees either side once."""
+        size, products = self.settings.embedding_size, self.products[:-1]
+        first, *others = *self.hidden, self.output[size:]
+        logits = (smes[:, :size] * self.output[:size, 0]) @ products[:, :size].T
+        of_smes = smes[:, size:] @ first[:size] + first[-1]
+        for slot, of_product in enumerate(products[:, size:] @ first[size:-1]):
+            active = of_smes + of_product
+            for layer in others:
+                active = np.maximum(active, 0, out=active) @ layer[:-1]
+                active += layer[-1]
+            logits[:, slot] += active[:, 0]
+        return logits
 
     def gradients(
         self, smes: np.ndarray, slots: np.ndarray, targets: np.ndarray, random: np.random.Generator
@@ -91,7 +110,7 @@ class Network:
             error = error * (activations[depth + 1] > 0) / (1 - self.settings.dropout)
             error = _backward(self.hidden[depth], gradient.hidden[depth], activations[depth], error)
         for_products = np.hstack([product_error * smes[:, :size], error[:, size:]])
-        np.add.at(gradient.products, slots, for_products)
+        add_rows(gradient.products, slots, for_products)
         for_smes = np.hstack([product_error * self.products[slots, :size], error[:, :size]])
         return gradient.weights, for_smes
 
@@ -108,6 +127,12 @@ class Network:
         return (joined @ self.output[:-1] + self.output[-1])[:, 0], activations, joined
 
 
+def add_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add to ``rows``, which may repeat, in place; NumPy does this far faster on a flat view."""
+    cells = rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.reshape(-1), cells.ravel(), changes.ravel())
+
+
 def _backward(
     layer: np.ndarray, gradient: np.ndarray, inputs: np.ndarray, error: np.ndarray
 ) -> np.ndarray:

@@ -34,12 +34,12 @@ from offerloom.functions.arrays import (
 )
 from offerloom.functions.hashing import hash_bucket
 from offerloom.functions.numeric import SCORE_DECIMALS, rating_to_unit, unit_to_rating
-from offerloom.models.network import INITIAL_SPREAD, NO_PRODUCTS, Adam, Network
+from offerloom.models.network import INITIAL_SPREAD, NO_PRODUCTS, Adam, Network, add_rows
 from offerloom.operators.joins import join_lookup
 from offerloom.operators.scoring import rank_products
 from offerloom.operators.splits import TEST, TRAIN, side
 from offerloom.operators.totals import sum_of_batches
-from offerloom.runtime import materialise, run_together
+from offerloom.runtime import materialise, run_together, spread
 from offerloom.settings import NeuralSettings
 from offerloom.sources.store import Store
 from offerloom.sources.validation import InvalidInput
@@ -111,7 +111,9 @@ class NeuralModel:
 
         Given ``baskets``, only their SMEs are served, and only with products they do not hold.
         """
-        smes = self.smes if baskets is None else self.smes.join(baskets, "sme_id")
+        # Embeddings come in as few parts as there were copies in training.
+        smes = spread(self.smes, "sme_id")
+        smes = smes if baskets is None else smes.join(baskets, "sme_id")
         return rank_products(smes, self.products, partial(_predictions, network=self.network), n)
 
 
@@ -230,7 +232,7 @@ def _train_shard(
                 embeddings[owners[picked]], slots[picked], targets[picked], random
             )
             optimiser.step(for_weights / len(picked))
-            np.subtract.at(embeddings, owners[picked], settings.sme_learning_rate * for_smes)
+            add_rows(embeddings, owners[picked], -settings.sme_learning_rate * for_smes)
         yield from _with_columns(batch, embedding=from_matrix(embeddings))
 
     yield from _with_columns(products, embedding=from_matrix(network.products[:-1]))
@@ -252,5 +254,4 @@ def _add_reports(batch: pa.RecordBatch) -> np.ndarray:
 def _predictions(smes: Batch, page: pa.Table, network: Network) -> np.ndarray:
     embeddings, slots = to_matrix(smes["embedding"]), np.arange(page.num_rows)
     network = network.with_products(slots, to_matrix(page["embedding"]))
-    logits = [network.logits(embeddings, np.full(len(embeddings), slot)) for slot in slots]
-    return unit_to_rating(sigmoid(np.column_stack(logits))).round(SCORE_DECIMALS)
+    return unit_to_rating(sigmoid(network.grid_logits(embeddings))).round(SCORE_DECIMALS)

@@ -1,6 +1,6 @@
 """The common form of the baseline, latent-factor and non-negative rating models."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from offerloom.functions.numeric import (
     lookup,
     or_zero,
 )
-from offerloom.operators.joins import join_lookup
+from offerloom.operators.joins import join_lookup, sifted_for
 from offerloom.operators.scoring import Scorer, rank_products
 from offerloom.runtime import run_together
 from offerloom.sources.store import Store
@@ -71,6 +71,11 @@ class RatingModel:
         store.write_rows("model", summary, "algorithm string, means map<int, double>")
         return RatingModel(self.algorithm, self.means, smes, products)
 
+    def narrowed_to(self, pairs: DataFrame) -> "RatingModel":
+        """A model that predicts ``pairs`` alike, and spares most other SMEs' factors a shuffle."""
+        keys = [F.col("fold").cast("int"), F.col("sme_id").cast("string")]
+        return replace(self, smes=sifted_for(self.smes, in_folds(pairs), keys))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` on the rating scale, ``sme_known`` and ``product_known``."""
         parameters = F.struct("bias", "factors")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +25,12 @@ SCORED_TILE_SMES = 1_024
 # Takes some SMEs and a page of products; returns their score matrix, NaN where there is no score.
 Scorer = Callable[[Batch, pa.Table], np.ndarray]
 
+# Takes the same, and the matrix of each scorer by name; returns which products each SME keeps.
+Shortlist = Callable[..., np.ndarray]
+
+# Scores further apart than this are in the same order however they were rounded.
+_CLEAR_LEAD = 1e-8
+
 
 def rank_products(
     smes: DataFrame, products: DataFrame, scorer: Scorer, n: int | None, by: str | None = None
@@ -58,10 +65,12 @@ def score_pages(
     scorers: Mapping[str, Scorer],
     carried: Sequence[str],
     described: Sequence[str],
+    shortlist: Shortlist,
 ) -> DataFrame:
     """A row per SME and ``page`` of products, with the SME's ``carried`` columns.
 
-    A page lists each product's ``described`` columns and its scores, which may be null.
+    A page lists the ``described`` columns and the scores, which may be null, of each product on
+    the SME's ``shortlist``.
     """
     traits = products.select(*described).schema.toDDL()
     entry = ", ".join([traits, *[f"{name} double" for name in scorers]])
@@ -70,19 +79,50 @@ def score_pages(
     def score_page(batch: Batch, page: pa.Table) -> pa.Table:
         known, scored = page.select(described).cast(trait_types), []
         for part in chunks(batch, CHUNK_CELLS // page.num_rows):
-            entries = known.take(np.tile(np.arange(page.num_rows), part.num_rows))
-            for name, scorer in scorers.items():
-                scores = scorer(part, page).ravel()
+            matrices = {name: scorer(part, page) for name, scorer in scorers.items()}
+            rows, columns = np.nonzero(shortlist(part, page, **matrices))
+            if not len(rows):
+                continue
+            entries = known.take(columns)
+            for name, matrix in matrices.items():
+                scores = matrix[rows, columns]
                 entries = entries.append_column(name, pa.array(scores, mask=np.isnan(scores)))
-            sizes = np.full(part.num_rows, page.num_rows)
+            sizes = np.bincount(rows, minlength=part.num_rows)
             pages = to_lists(sizes, entries.to_struct_array().combine_chunks())
             scored.append(pa.table({name: part[name] for name in carried} | {"page": pages}))
-        return pa.concat_tables(scored)
+        return pa.concat_tables(scored) if scored else nothing
 
     schema = f"{smes.select(*carried).schema.toDDL()}, page array<struct<{entry}>>"
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     return _meet_pages(smes, products, score_page, schema, tile_smes=SCORED_TILE_SMES)[0]
 
 
+def contenders(scores: np.ndarray, is_open: np.ndarray, n: int) -> np.ndarray:
+    """Which open products may be among each SME's ``n`` best: those, and all that nearly tie."""
+    scores, place = np.where(is_open, scores, -np.inf), -min(n, scores.shape[1])
+    return is_open & ~(scores < np.partition(scores, place)[:, place, None] - _CLEAR_LEAD)
+
+
+def held_on_page(smes: Batch, page: pa.Table) -> np.ndarray:
+    """Whether each SME has each product of the page among its ``products``."""
+    held = SparseRows.of(smes, "products")
+    return _on_page(held.with_values(np.ones(len(held.values))), page) > 0
+
+
+def ratings_on_page(maps: pa.Array | pa.ChunkedArray, page: pa.Table) -> np.ndarray:
+    """Maps from product to rating as a matrix over the page, NaN where there is no rating."""
+    entry = pa.struct([("key", pa.int64()), ("value", pa.float64())])
+    lists = maps.cast(pa.list_(entry))
+    sizes, entries = pc.list_value_length(lists).fill_null(0), pc.list_flatten(lists)
+    matrix = _on_page(SparseRows(*map(to_numpy, [sizes, *entries.flatten()])), page)
+    return np.where(matrix > 0, matrix, np.nan)
+
+
+def _on_page(rows: SparseRows, page: pa.Table) -> np.ndarray:
+    product_ids, slots = np.unique(to_numpy(page["product_id"]), return_inverse=True)
+    return rows.dense(product_ids)[:, slots]
+
+
 def _meet_pages(
     smes: DataFrame,
     products: DataFrame,

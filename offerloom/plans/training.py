@@ -7,7 +7,7 @@ from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.evaluation.cross_validation import SUMMARY_COLUMNS, cross_validate
@@ -221,10 +221,13 @@ def drift_triggered_refit(
     portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
     registry, name = ModelRegistry(store), f"{settings.registry.model_name}_monitored"
 
+    def errors_on(model: RatingModel, ratings: DataFrame) -> Row:
+        return model.narrowed_to(ratings).predict(ratings).agg(*rating_errors()).first()
+
     def publish(version_no: int, ratings: DataFrame) -> tuple[RatingModel, tuple]:
         split = materialise(stratified_split(ratings, settings.evaluation.test_share))
         model = fit_svd(side(split, TRAIN), settings.baseline, settings.svd)
-        errors = model.predict(side(split, TEST)).agg(*rating_errors()).first()
+        errors = errors_on(model, side(split, TEST))
         saved = registry.load(name, registry.register(name, model, *errors))
         return saved, (version_no, split.count(), errors.rmse)
 
@@ -233,8 +236,8 @@ def drift_triggered_refit(
     observed = feedback.where(F.col("rating") != WITHDRAWN)
     (model, version), decisions = publish(1, portfolio.ratings), []
     for week, n_observed in sorted(observed.groupBy("week").count().collect()):
-        scored = model.predict(observed.where(F.col("week") == week))
-        rmse, (version_no, _, baseline_rmse) = scored.agg(*rating_errors()).first().rmse, version
+        rmse = errors_on(model, observed.where(F.col("week") == week)).rmse
+        version_no, _, baseline_rmse = version
         drift = 0.0 if None in (rmse, baseline_rmse) else abs(rmse - baseline_rmse)
         refitted = drift > settings.monitoring.max_rmse_drift
         decisions.append((week, n_observed, *version, rmse, refitted))

@@ -3,14 +3,25 @@
 The blend is scaled down for each way in which a product does not suit the SME.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import rating_to_unit
 from offerloom.models.rating_model import RatingModel
 from offerloom.operators.features import credit_score
 from offerloom.operators.ranking import best_of_page, top_products
-from offerloom.operators.scoring import Scorer, score_pages
+from offerloom.operators.scoring import (
+    Scorer,
+    contenders,
+    held_on_page,
+    ratings_on_page,
+    score_pages,
+)
 from offerloom.recommenders import eligibility
 from offerloom.recommenders.hybrid import score_map
 from offerloom.recommenders.user_cf import NEUTRAL_RATING
@@ -38,10 +49,13 @@ def candidates_of(
     by_neighbours: DataFrame,
     item_scoring: tuple[DataFrame, Scorer],
     factor_model: RatingModel,
+    settings: BlendSettings,
+    n: int,
 ) -> DataFrame:
     """A row per basket and ``page`` of new products, with the SME's profile and ``by_neighbours``.
 
-    Each product of a page has its ``suitability_terms``, ``by_items`` and ``by_factors``.
+    All products are scored, and a page keeps those that may be among the SME's ``n`` best. Each
+    has its ``suitability_terms``, ``by_items`` and ``by_factors``.
     """
     related, by_items = item_scoring
     parameters, products, by_factors = factor_model.scoring(terms.select("product_id"))
@@ -55,12 +69,11 @@ def candidates_of(
         baskets.join(parameters, "sme_id")
         .join(view, "sme_id", "left")
         .join(score_map(by_neighbours, "by_neighbours"), "sme_id", "left")
+        .withColumn("sector_name", _sector_name(F.col("sector")))
     )
     scorers = {"by_items": by_items, "by_factors": by_factors}
-    carried = [*view.columns, "products", "by_neighbours"]
-    pages = score_pages(spread(smes, "sme_id"), products, scorers, carried, terms.columns)
-    new = F.filter("page", lambda product: ~F.array_contains("products", product["product_id"]))
-    return pages.withColumn("page", new).drop("products")
+    carried, shortlist = [*view.columns, "by_neighbours"], partial(_shortlist, settings, n)
+    return score_pages(spread(smes, "sme_id"), products, scorers, carried, terms.columns, shortlist)
 
 
 def recommend(candidates: DataFrame, settings: BlendSettings, n: int) -> DataFrame:
@@ -99,6 +112,33 @@ def _scores(product: Column, settings: BlendSettings) -> dict[str, Column]:
     return dict(zip(BREAKDOWN, parts))
 
 
+def _shortlist(
+    settings: BlendSettings,
+    n: int,
+    smes: Batch,
+    page: pa.Table,
+    by_items: np.ndarray,
+    by_factors: np.ndarray,
+) -> np.ndarray:
+    """The ``contenders`` among new products, by the array twin of ``_scores``."""
+    peers = ratings_on_page(smes["by_neighbours"], page)
+    mean = (np.fmin(peers, by_items) + np.fmax(peers, by_items)) / 2
+    met = eligibility.check_matrices(smes, page)
+    scores = (
+        settings.cf_weight * rating_to_unit(np.where(np.isnan(mean), NEUTRAL_RATING, mean))
+        + settings.factor_weight * rating_to_unit(by_factors)
+        + settings.content_weight * eligibility.content_matrix(smes, met)
+    )
+    low_credit = to_numpy(smes["credit"])[:, None] < to_numpy(page["min_credit_score"])
+    sectors, suited = smes["sector_name"], page["suited_sectors"]
+    off_sector = to_numpy(sectors.is_valid())[:, None] & to_numpy(suited.is_valid())
+    off_sector &= ~eligibility.listed_in(sectors, suited)
+    scores *= np.where(low_credit, settings.low_credit_factor, 1.0)
+    scores *= np.where(met["revenue_ok"], 1.0, settings.low_revenue_factor)
+    scores *= np.where(off_sector, settings.off_sector_factor, 1.0)
+    return contenders(scores, ~held_on_page(smes, page), n)
+
+
 def _misfits(product: Column) -> dict[str, Column]:
     misfits = {
         "low_credit": F.col("credit") < product["min_credit_score"],

@@ -1,8 +1,12 @@
 """How well an SME meets a product's requirements: the content signal of the blends."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import flag, or_zero
 from offerloom.operators.joins import with_each
 from offerloom.runtime import spread
@@ -45,6 +49,41 @@ def content_score(product: Column) -> Column:
     return F.when(F.isnull("has_bank_account_yn"), 0.0).otherwise(share_passed)
 
 
+def check_matrices(smes: Batch, page: pa.Table) -> dict[str, np.ndarray]:
+    """The array twin of ``checks``: a row per applicant and a column per product."""
+
+    def met_or_waived(is_met: pa.Array, requirement: str) -> np.ndarray:
+        is_required = to_numpy(page[requirement].fill_null(True))
+        return to_numpy(is_met.fill_null(False))[:, None] | ~is_required
+
+    revenue = to_numpy(smes["annual_revenue_usd"].fill_null(0))[:, None]
+    has_account = pc.equal(smes["has_bank_account_yn"], 1)
+    has_collateral = pc.not_equal(smes["collateral_type"], "none")
+    sold_here = listed_in(smes["country"], page["countries"])
+    return {
+        "revenue_ok": ~(revenue < to_numpy(page["min_revenue_usd"])),
+        "bank_ok": met_or_waived(has_account, "requires_bank_account"),
+        "collateral_ok": met_or_waived(has_collateral, "requires_collateral"),
+        "country_ok": to_numpy(page["countries"].is_null()) | sold_here,
+    }
+
+
+def content_matrix(smes: Batch, met: dict[str, np.ndarray]) -> np.ndarray:
+    """The array twin of ``content_score``, given the ``check_matrices``."""
+    is_in_view = to_numpy(smes["has_bank_account_yn"].is_valid())
+    return sum(met.values()) / len(CHECKS) * is_in_view[:, None]
+
+
+def listed_in(names: pa.Array | pa.ChunkedArray, lists: pa.ChunkedArray) -> np.ndarray:
+    """Whether each of ``names`` (row) is in each of ``lists`` (column); a null is in none."""
+    lists = lists.combine_chunks()
+    entries = pc.list_flatten(lists)
+    known = pc.unique(entries)
+    table = np.zeros((len(known) + 1, len(lists)), bool)
+    table[to_numpy(pc.index_in(entries, known)), to_numpy(pc.list_parent_indices(lists))] = True
+    return table[to_numpy(pc.index_in(names, known, skip_nulls=True).fill_null(-1))]
+
+
 def match_products(applicants: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per applicant and product, with the four checks and their share, ``content_score``.
 

@@ -1,14 +1,26 @@
 """The hybrid recommender: neighbour prediction, eligibility and default risk in one score."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import lookup, rating_to_unit
 from offerloom.functions.text import fixed_point
 from offerloom.operators.joins import with_pages
 from offerloom.operators.ranking import best_of_page, top_products
 from offerloom.operators.ratings import PAIR
-from offerloom.recommenders.eligibility import APPLICANT_COLUMNS, content_score, product_terms
+from offerloom.operators.scoring import contenders, held_on_page, ratings_on_page, score_pages
+from offerloom.recommenders.eligibility import (
+    APPLICANT_COLUMNS,
+    check_matrices,
+    content_matrix,
+    content_score,
+    product_terms,
+)
 from offerloom.recommenders.user_cf import NEUTRAL_RATING
 from offerloom.runtime import spread
 from offerloom.settings import HybridSettings
@@ -53,12 +65,9 @@ def recommend(
 
     A page of the catalogue is scored and cut inside the applicant's row, so only winners are rows.
     """
-
-    def is_wanted(product: Column) -> Column:
-        return ~F.array_contains("products", product["product_id"]) | F.lit(not exclude_held)
-
-    pages = with_pages(applicants, product_terms(catalogue))
-    pages = pages.withColumn("page", F.filter("page", is_wanted))
+    terms, shortlist = product_terms(catalogue), partial(_shortlist, weights, n, exclude_held)
+    carried = applicants.drop("products").columns
+    pages = score_pages(applicants, terms, {}, carried, terms.columns, shortlist)
     winners = best_of_page(F.col("page"), lambda each: _scores(each, weights)["final_score"], n)
     chosen = _scored(pages.withColumn("product", F.explode(winners)), weights)
     best = top_products(chosen, n, score="final_score")
@@ -100,6 +109,22 @@ def _scores(product: Column, weights: HybridSettings) -> dict[str, Column]:
     }
 
 
+def _shortlist(
+    weights: HybridSettings, n: int, exclude_held: bool, smes: Batch, page: pa.Table
+) -> np.ndarray:
+    """The ``contenders`` of each applicant, by the array twin of ``_scores``."""
+    predicted = ratings_on_page(smes["predicted"], page)
+    levels, medium = page["risk_level"].to_pylist(), RISK_MULTIPLIERS["medium"]
+    multipliers = [RISK_MULTIPLIERS.get(level, medium) for level in levels]
+    scores = (
+        weights.cf_weight * rating_to_unit(np.where(np.isnan(predicted), NEUTRAL_RATING, predicted))
+        + weights.content_weight * content_matrix(smes, check_matrices(smes, page))
+        + weights.risk_weight * np.outer(1 - to_numpy(smes["default_probability"]), multipliers)
+    )
+    is_open = ~held_on_page(smes, page) if exclude_held else np.ones(scores.shape, bool)
+    return contenders(scores, is_open, n)
+
+
 def _scored(pairs: DataFrame, weights: HybridSettings) -> DataFrame:
     scored = pairs.withColumns(_scores(F.col("product"), weights))
     return scored.select("sme_id", "product.product_id", *BREAKDOWN, "raw_score")

@@ -14,13 +14,15 @@ from offerloom.runtime import spread
 NEUTRAL_RATING = 3.0
 
 
-def predict_ratings(neighbours: DataFrame, tastes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def predict_ratings(
+    neighbours: DataFrame, tastes: DataFrame, sizes: Sequence[int] = ()
+) -> DataFrame:
     """Score the products that an SME lacks and some neighbour has.
 
     ``score`` is the SME's mean rating plus the similarity-weighted mean of how far those
     neighbours rate the product above their own means. ``n_similar`` counts them, ``avg_rating``
-    is their plain mean and ``sector`` is the SME's. Columns ``by`` tell apart several
-    neighbourhoods of one SME.
+    is their plain mean and ``sector`` is the SME's. With ``sizes`` there is a prediction from
+    each such number of best-ranked neighbours, told apart by ``n_neighbours``.
     """
     own_mean = F.coalesce(mean_rating(), F.lit(NEUTRAL_RATING)).alias("own_mean")
     own = tastes.select("sme_id", "sector", F.col("products").alias("held"), own_mean)
@@ -32,6 +34,10 @@ def predict_ratings(neighbours: DataFrame, tastes: DataFrame, by: Sequence[str]
         .select("*", basket_entries())
         .where(~F.array_contains("held", F.col("product_id")))
     )
+    by = ["n_neighbours"] if sizes else []
+    if sizes:
+        votes = votes.withColumn("n_neighbours", F.explode(F.lit(list(sizes))))
+        votes = votes.where(F.col("rank") <= F.col("n_neighbours"))
     deviation = F.sum(F.col("similarity") * (F.col("rating") - F.col("their_mean")))
     return votes.groupBy("sme_id", *by, "product_id", "sector").agg(
         clip_rating(F.max("own_mean") + deviation / F.sum("similarity")).alias("score"),

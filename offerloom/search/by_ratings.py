@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from offerloom.functions.arrays import (
     chunks,
     from_matrix,
     to_lists,
-    to_matrix,
     to_numpy,
 )
 from offerloom.functions.hashing import every_bucket, fingerprint
@@ -29,26 +27,24 @@ from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.tiles import Side, apply_to_tiles
 from offerloom.runtime import materialise, spread, task_count
 from offerloom.search.matching import (
+    LIST_SCHEMA,
     MATCH_SCHEMA,
     best_matches,
     distinct_candidates,
     hand_out,
-    similarity_floors,
-)
-from offerloom.search.signatures import (
-    SectorBonuses,
-    SignatureScheme,
-    filings,
-    probes,
-    skipped_entries,
+    hand_out_lists,
 )
+from offerloom.search.screening import best_lists, bounds_within, sector_codes
+from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
 
 TASTE = ["sector", "products", "ratings"]
 BLOCK_ROWS = 1_024
+BLOCKS_PER_FLOOR = 4
+TILE_TASTES = 65_536
 
 _ROUTE_SCHEMA = """
     key binary, sector string, products array<bigint>, ratings array<double>,
-    members array<string>, asks boolean, floor double, filed_in array<bigint>,
+    members array<string>, asks boolean, floor double, last_id string, filed_in array<bigint>,
     probes array<struct<bucket bigint, examined int, signed array<int>>>"""
 
 
@@ -68,33 +64,37 @@ def nearest_by_ratings(
 
     Each taste is first compared with a block of tastes that sort next to it. Its k-th best there
     is a floor under its true k-th best, and it then searches only the signature buckets that
-    could hold something better.
+    could hold something better. If that floor is the cap, only lower ids can be better.
     """
     n_kept = k + 1
-    measure = partial(_similarities, sector_bonus=sector_bonus)
-    sketched = _tastes(askers, candidates, n_kept).withColumns(
-        {"sketch": _sketch(F.lit(0)), "sector_hash": F.xxhash64("sector")}
-    )
-    tastes = materialise(sketched)
+    tastes = materialise(_tastes(askers, candidates, n_kept))
     scheme = SignatureScheme.fit(tastes)
 
+    @F.arrow_udf("array<bigint>")
+    def sketch(products: pa.Array, ratings: pa.Array) -> pa.Array:
+        baskets = SparseRows.of(pa.table({"products": products, "ratings": ratings}))
+        return to_lists(baskets.sizes, scheme.commonest_first(baskets))
+
     def plan_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_blocks = max(1, batch.num_rows // BLOCK_ROWS)
+            n_blocks = max(1, batch.num_rows // (BLOCKS_PER_FLOOR * BLOCK_ROWS))
             for block in chunks(batch, math.ceil(batch.num_rows / n_blocks)):
                 yield _routes(block, scheme, n_kept, sector_bonus)
 
     order = ["sector", "sketch", "key"]
-    blocks = tastes.repartitionByRange(task_count(askers.sparkSession), *order)
+    sketched = tastes.withColumns(
+        {"sketch": sketch("products", "ratings"), "sector_hash": F.xxhash64("sector")}
+    )
+    blocks = sketched.repartitionByRange(task_count(askers.sparkSession), *order)
     routes = materialise(blocks.sortWithinPartitions(*order).mapInArrow(plan_routes, _ROUTE_SCHEMA))
 
-    searching = routes.where("asks").select("key", *TASTE, "floor", F.inline("probes"))
+    searching = routes.where("asks").select("key", *TASTE, "floor", "last_id", F.inline("probes"))
     filed = routes.where(F.size("members") > 0).select(
         "key", *TASTE, "members", F.explode("filed_in").alias("bucket")
     )
-    compare = partial(best_matches, measure=measure, k=n_kept, above=0.0)
-    matches = apply_to_tiles(Side(searching, "key"), Side(filed, "key"), compare, MATCH_SCHEMA)
-    return hand_out(askers.select("sme_id", "key"), matches, k, "sme_id")
+    sides = [Side(rows, "key", TILE_TASTES) for rows in (searching, filed)]
+    lists = apply_to_tiles(*sides, partial(best_lists, k=n_kept, bonus=sector_bonus), LIST_SCHEMA)
+    return hand_out_lists(askers.select("sme_id", "key"), lists, k, "sme_id")
 
 
 def roughly_nearest_by_ratings(smes: DataFrame, k: int, sector_bonus: float = 1.0) -> DataFrame:
@@ -138,7 +138,7 @@ def _tastes(askers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     return (
         top_n(rows, ["key"], [F.asc_nulls_last("sme_id")], k)
         .groupBy("key", *TASTE)
-        .agg(F.collect_list("sme_id").alias("members"), asks.alias("asks"))
+        .agg(F.sort_array(F.collect_list("sme_id")).alias("members"), asks.alias("asks"))
     )
 
 
@@ -159,13 +159,8 @@ def _sketch(seed: Column) -> Column:
 def _routes(
     block: pa.RecordBatch, scheme: SignatureScheme, k: int, sector_bonus: float
 ) -> pa.RecordBatch:
-    """For each taste of a block: its floor, where it is filed and where it searches."""
-    offered = block.filter(to_numpy(pc.list_value_length(block["members"])) > 0)
-    floors = np.zeros(block.num_rows)
-    if offered.num_rows:
-        measure = partial(_similarities, sector_bonus=sector_bonus)
-        floors = similarity_floors(block, offered, measure, k)
-
+    """For each taste of a block: its bounds, where it is filed and where it searches."""
+    floors, last_ids = bounds_within(block, k, sector_bonus)
     baskets = scheme.rarest_first(SparseRows.of(block))
     signatures = scheme.sign(baskets)
     factors = np.where(to_numpy(block["sector"].is_valid()), max(sector_bonus, 1.0), 1.0)
@@ -183,6 +178,7 @@ def _routes(
             "members": block["members"],
             "asks": block["asks"],
             "floor": floors,
+            "last_id": last_ids,
             "filed_in": to_lists(np.bincount(filed.row), filed.bucket),
             "probes": to_lists(np.bincount(probed.row), visits.to_struct_array()),
         }
@@ -193,15 +189,8 @@ def _similarities(
     queries: Batch, candidates: Batch, sector_bonus: float
 ) -> Callable[[slice], np.ndarray]:
     left, right = SparseRows.of(queries).unit_length(), SparseRows.of(candidates).unit_length()
-    if "signed" in queries.schema.names:
-        # A pair that shares a skipped product has another signature and is counted there.
-        skipped = skipped_entries(left, to_numpy(queries["examined"]), to_matrix(queries["signed"]))
-        left = left.with_values(np.where(skipped, -1e9, left.values))
     cosines = left.dot_products(right)
-
-    sectors = pc.unique(queries["sector"])
-    asking = to_numpy(pc.index_in(queries["sector"], sectors))
-    offering = to_numpy(pc.index_in(candidates["sector"], sectors, skip_nulls=True).fill_null(-1))
+    asking, offering = sector_codes(queries, candidates)
 
     def similarities(part: slice) -> np.ndarray:
         matrix = cosines(part)

@@ -28,7 +28,8 @@ from offerloom.functions.arrays import SparseRows, chunks, locate, to_numpy, unr
 from offerloom.runtime import materialise
 
 REACH_BANDS = np.array([0.4, 0.6, 0.8, 1.0])
-TARGET_BUCKET_SIZE = 16_000
+# Shuffling a basket to one more bucket costs as much as screening it against thousands of others.
+TARGET_BUCKET_SIZE = 2_000_000
 LARGE_BUCKET_SHARE = 1 / 16
 SIGNED_AT_ONCE = 1_024
 
@@ -142,6 +143,11 @@ class SignatureScheme:
         order = np.lexsort((baskets.products, self._shares(baskets), baskets.owners))
         return SparseRows(baskets.sizes, baskets.products[order], baskets.values[order])
 
+    def commonest_first(self, baskets: SparseRows) -> np.ndarray:
+        """Each basket's products, led by those that its closest partners most likely hold too."""
+        appeal = self._shares(baskets) * baskets.values**4
+        return baskets.products[np.lexsort((baskets.products, -appeal, baskets.owners))]
+
     def is_broad(self, baskets: SparseRows) -> np.ndarray:
         """Which baskets cost more to copy once per product than to compare with all others."""
         return baskets.sizes**2 > self.n_baskets

@@ -52,6 +52,7 @@ def tight_limits() -> Iterator[None]:
         patch.setattr(matrix, "BLOCK_COLUMNS", 30)
         patch.setattr(signatures, "TARGET_BUCKET_SIZE", 20)
         patch.setattr(by_ratings, "BLOCK_ROWS", 32)
+        patch.setattr(by_ratings, "TILE_TASTES", 25)
         patch.setattr(by_profile, "CELL_SIZE", 40)
         yield
 

@@ -11,7 +11,7 @@ import pytest
 from offerloom.functions.arrays import SparseRows, to_lists
 from offerloom.plans import onboarding, similarity, sql
 from offerloom.runtime import table_of
-from offerloom.search import by_profile, by_ratings
+from offerloom.search import by_profile, by_ratings, screening
 from offerloom.search.by_profile import ProfileIndex
 from offerloom.search.cells import CellTree, Cosine, WeightedDistance
 from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
@@ -108,6 +108,58 @@ def test_long_baskets_meet_only_those_that_share_their_rare_products(spark):
     assert met == {(n, partner): 1 for n in range(len(long)) for partner in (n, n ^ 1)}
 
 
+def _tastes(baskets: SparseRows, sectors: list[str | None]) -> pa.RecordBatch:
+    """Tastes of one member each, probing a bucket in which no product is skipped."""
+    n_tastes = len(baskets)
+    return pa.record_batch(
+        {
+            "key": np.arange(n_tastes),
+            "sector": [sectors[n % len(sectors)] for n in range(n_tastes)],
+            "products": to_lists(baskets.sizes, baskets.products),
+            "ratings": to_lists(baskets.sizes, baskets.values),
+            "members": [[f"s{n:04}"] for n in range(n_tastes)],
+            "examined": [0] * n_tastes,
+            "signed": [[0]] * n_tastes,
+        }
+    )
+
+
+def _best_ids(tastes: pa.RecordBatch, k: int, bonus: float) -> list[list[str]]:
+    floors, last_ids = screening.bounds_within(tastes, k, bonus)
+    queries = tastes.append_column("floor", pa.array(floors)).append_column("last_id", last_ids)
+    lists = screening.best_lists(pa.table(queries), pa.table(tastes), k, bonus)
+    return [[match["neighbour_id"] for match in own] for own in lists["matches"].to_pylist()]
+
+
+@pytest.mark.parametrize("bonus", [0.8, 1.0, 1.2])
+def test_screening_in_groups_loses_no_match_and_no_tie(monkeypatch, bonus):
+    monkeypatch.setattr(screening, "_GROUP_COST", 20)
+    monkeypatch.setattr(screening, "_ROW_COST", 0)
+    monkeypatch.setattr(screening, "PAIRS_AT_ONCE", 500)
+    monkeypatch.setattr(screening, "ENTRIES_AT_ONCE", 2_000)
+    baskets = _random_baskets(900)
+    similarities = baskets.unit_length().dot_products(baskets.unit_length())(slice(None))
+    sectors = np.arange(len(baskets)) % 3
+    similarities[(sectors[:, None] == sectors) & (sectors > 0)] *= bonus
+    best = np.argsort(-np.minimum(similarities, 1).round(9), kind="stable")[:, :6]
+    found = _best_ids(_tastes(baskets, [None, "retail", "tech"]), 6, bonus)
+    assert found == [[f"s{n:04}" for n in own] for own in best]
+
+
+def test_a_crowd_tied_at_the_cap_is_not_measured_pair_by_pair(monkeypatch):
+    ratings = np.random.default_rng(11).uniform(4, 5, 1_000)
+    crowd = SparseRows(np.full(500, 2), np.tile([1, 2], 500), ratings)
+    measure, measured = screening._PairProducts.at, []
+
+    def counted(products, rows, columns):
+        measured.extend(rows)
+        return measure(products, rows, columns)
+
+    monkeypatch.setattr(screening._PairProducts, "at", counted)
+    assert _best_ids(_tastes(crowd, ["retail"]), 3, 1.2) == [["s0000", "s0001", "s0002"]] * 500
+    assert len(measured) == 3 * 500
+
+
 @pytest.mark.parametrize("metric", [Cosine(), WeightedDistance((3, 1, 0.5), (True, False, False))])
 def test_few_cells_are_searched_and_none_with_a_neighbour_is_missed(metric):
     generator = np.random.default_rng(6)
