@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.numeric import clip_rating
 from offerloom.functions.text import fixed_point
-from offerloom.operators.baskets import basket_entries, mean_rating, with_neighbour_baskets
-from offerloom.operators.joins import salted_join
-from offerloom.runtime import spread
+from offerloom.operators.baskets import mean_rating, with_neighbour_baskets
+from offerloom.operators.joins import hash_join, salted_join
 
 NEUTRAL_RATING = 3.0
 
@@ -27,12 +26,12 @@ def predict_ratings(
     own_mean = F.coalesce(mean_rating(), F.lit(NEUTRAL_RATING)).alias("own_mean")
     own = tastes.select("sme_id", "sector", F.col("products").alias("held"), own_mean)
     # Baskets are shuffled whole and unfolded afterwards; the aggregation needs no second shuffle.
-    advice = spread(with_neighbour_baskets(neighbours, tastes, "sme_id"), "sme_id")
+    advice = with_neighbour_baskets(neighbours, tastes, "sme_id", mean_rating().alias("their_mean"))
     votes = (
-        advice.withColumn("their_mean", mean_rating())
-        .join(own, "sme_id")
-        .select("*", basket_entries())
+        hash_join(advice, own, ["sme_id"])
+        .select("*", F.posexplode("products").alias("place", "product_id"))
         .where(~F.array_contains("held", F.col("product_id")))
+        .withColumn("rating", F.get("ratings", "place"))
     )
     by = ["n_neighbours"] if sizes else []
     if sizes:

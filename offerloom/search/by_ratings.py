@@ -33,6 +33,7 @@ from offerloom.search.matching import (
     distinct_candidates,
     hand_out,
     hand_out_lists,
+    unfolded,
 )
 from offerloom.search.screening import best_lists, bounds_within, sector_codes
 from offerloom.search.signatures import SectorBonuses, SignatureScheme, filings, probes
@@ -60,7 +61,14 @@ def with_taste(baskets: DataFrame, profiles: DataFrame | None = None) -> DataFra
 def nearest_by_ratings(
     askers: DataFrame, candidates: DataFrame, k: int, sector_bonus: float = 1.0
 ) -> DataFrame:
-    """Exactly the ``k`` most similar candidates of each asker; both come from ``with_taste``.
+    """Exactly the ``k`` most similar candidates of each asker; both come from ``with_taste``."""
+    return unfolded(nearest_lists(askers, candidates, k, sector_bonus))
+
+
+def nearest_lists(
+    askers: DataFrame, candidates: DataFrame, k: int, sector_bonus: float = 1.0
+) -> DataFrame:
+    """``nearest_by_ratings`` as one row per asker, with ``neighbour_ids`` and ``similarities``.
 
     Each taste is first compared with a block of tastes that sort next to it. Its k-th best there
     is a floor under its true k-th best, and it then searches only the signature buckets that
