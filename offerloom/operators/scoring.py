@@ -59,6 +59,33 @@ def rank_products(
     return winners if is_one_page else top_products(winners, n, keys)
 
 
+def rank_all_by_each(
+    smes: DataFrame, products: DataFrame, scorers: Mapping[str, Scorer]
+) -> DataFrame:
+    """Every SME and product, with a ``<name>_score`` and a ``<name>_rank`` from each scorer.
+
+    If one page holds all products, they are ranked as they are scored and no rows are sorted.
+    """
+
+    def rank_page(batch: Batch, page: pa.Table) -> pa.Table:
+        rows, columns = np.divmod(np.arange(batch.num_rows * page.num_rows), page.num_rows)
+        ranked = {"sme_id": batch["sme_id"].take(rows)}
+        ranked["product_id"] = page["product_id"].take(columns)
+        for name, scorer in scorers.items():
+            scores = scorer(batch, page)
+            order = np.argsort(-score_keys(scores), axis=1, kind="stable")
+            ranked[f"{name}_score"] = scores.ravel()
+            ranked[f"{name}_rank"] = (np.argsort(order, axis=1) + 1).astype(np.int32).ravel()
+        return pa.table(ranked)
+
+    ids = [smes.select("sme_id").schema.toDDL(), products.select("product_id").schema.toDDL()]
+    schema = ", ".join([*ids, *[f"{name}_score double, {name}_rank int" for name in scorers]])
+    ranked, is_whole = _meet_pages(smes, products, rank_page, schema, tile_smes=SCORED_TILE_SMES)
+    for name in () if is_whole else scorers:
+        ranked = top_products(ranked, None, score=f"{name}_score", rank=f"{name}_rank")
+    return ranked
+
+
 def score_pages(
     smes: DataFrame,
     products: DataFrame,

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import lookup, rating_to_unit
 from offerloom.functions.text import fixed_point
-from offerloom.operators.joins import with_pages
 from offerloom.operators.ranking import best_of_page, top_products
-from offerloom.operators.ratings import PAIR
-from offerloom.operators.scoring import contenders, held_on_page, ratings_on_page, score_pages
+from offerloom.operators.scoring import (
+    contenders,
+    held_on_page,
+    rank_all_by_each,
+    ratings_on_page,
+    score_pages,
+)
 from offerloom.recommenders.eligibility import (
     APPLICANT_COLUMNS,
     check_matrices,
@@ -76,12 +80,8 @@ def recommend(
 
 def risk_effect(applicants: DataFrame, catalogue: DataFrame, weights: HybridSettings) -> DataFrame:
     """Every product's score and rank for every applicant, without the risk term and with it."""
-    pages = with_pages(applicants, product_terms(catalogue))
-    scores = _scored(pages.withColumn("product", F.explode("page")), weights)
-    both = scores.select(*PAIR, "raw_score", F.col("final_score").alias("adjusted_score"))
-    for kind in ("raw", "adjusted"):
-        both = top_products(both, None, score=f"{kind}_score", rank=f"{kind}_rank")
-    return both.select(*PAIR, "raw_score", "raw_rank", "adjusted_score", "adjusted_rank")
+    scorers = {"raw": partial(_raw_scores, weights), "adjusted": partial(_final_scores, weights)}
+    return rank_all_by_each(applicants.drop("products"), product_terms(catalogue), scorers)
 
 
 def explanation() -> Column:
@@ -94,7 +94,7 @@ def explanation() -> Column:
 
 
 def _scores(product: Column, weights: HybridSettings) -> dict[str, Column]:
-    """The ``BREAKDOWN`` of a product for the row's applicant, and ``raw_score``, without risk."""
+    """The ``BREAKDOWN`` of a product for the row's applicant."""
     predicted = F.try_element_at("predicted", product["product_id"])
     cf_score = rating_to_unit(F.coalesce(predicted, F.lit(NEUTRAL_RATING)))
     multiplier = lookup(product["risk_level"], RISK_MULTIPLIERS, RISK_MULTIPLIERS["medium"])
@@ -104,27 +104,35 @@ def _scores(product: Column, weights: HybridSettings) -> dict[str, Column]:
         "cf_score": cf_score,
         "content_score": content_score(product),
         "risk_adjustment": risk_adjustment,
-        "raw_score": raw_score,
         "final_score": raw_score + weights.risk_weight * risk_adjustment,
     }
 
 
-def _shortlist(
-    weights: HybridSettings, n: int, exclude_held: bool, smes: Batch, page: pa.Table
-) -> np.ndarray:
-    """The ``contenders`` of each applicant, by the array twin of ``_scores``."""
+def _raw_scores(weights: HybridSettings, smes: Batch, page: pa.Table) -> np.ndarray:
+    """Each applicant's score for each product of the page, without the risk term."""
     predicted = ratings_on_page(smes["predicted"], page)
+    cf_scores = rating_to_unit(np.where(np.isnan(predicted), NEUTRAL_RATING, predicted))
+    content_scores = content_matrix(smes, check_matrices(smes, page))
+    return weights.cf_weight * cf_scores + weights.content_weight * content_scores
+
+
+def _final_scores(weights: HybridSettings, smes: Batch, page: pa.Table) -> np.ndarray:
+    """The array twin of the ``final_score`` of ``_scores``."""
     levels, medium = page["risk_level"].to_pylist(), RISK_MULTIPLIERS["medium"]
     multipliers = [RISK_MULTIPLIERS.get(level, medium) for level in levels]
-    scores = (
-        weights.cf_weight * rating_to_unit(np.where(np.isnan(predicted), NEUTRAL_RATING, predicted))
-        + weights.content_weight * content_matrix(smes, check_matrices(smes, page))
-        + weights.risk_weight * np.outer(1 - to_numpy(smes["default_probability"]), multipliers)
-    )
+    adjustments = np.outer(1 - to_numpy(smes["default_probability"]), multipliers)
+    return _raw_scores(weights, smes, page) + weights.risk_weight * adjustments
+
+
+def _shortlist(
+    weights: HybridSettings, n: int, exclude_held: bool, smes: Batch, page: pa.Table
+) -> np.ndarray:
+    """The ``contenders`` of each applicant."""
+    scores = _final_scores(weights, smes, page)
     is_open = ~held_on_page(smes, page) if exclude_held else np.ones(scores.shape, bool)
     return contenders(scores, is_open, n)
 
 
 def _scored(pairs: DataFrame, weights: HybridSettings) -> DataFrame:
     scored = pairs.withColumns(_scores(F.col("product"), weights))
-    return scored.select("sme_id", "product.product_id", *BREAKDOWN, "raw_score")
+    return scored.select("sme_id", "product.product_id", *BREAKDOWN)
