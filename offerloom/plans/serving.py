@@ -65,7 +65,8 @@ def serving_snapshot(
     portfolio, store = Portfolio(spark, input_dir, settings), Store(spark, output_dir)
     models = Recommenders(portfolio)
     fitted = run_together(
-        lambda: models.neighbours(settings.user_cf.n_neighbours), lambda: portfolio.look_alikes
+        lambda: models.neighbour_lists(settings.user_cf.n_neighbours),
+        lambda: portfolio.look_alikes,
     )
     Snapshot.of(portfolio.features, models.tastes, *fitted, portfolio.catalogue).save(store)
     return Snapshot.load(store).smes.withColumnRenamed("products", "product_ids")

@@ -39,22 +39,17 @@ class Snapshot:
         cls,
         features: DataFrame,
         baskets: DataFrame,
-        neighbours: DataFrame,
+        neighbour_lists: DataFrame,
         look_alikes: LookAlikes,
         catalogue: DataFrame,
     ) -> "Snapshot":
         """Gather one row for each SME that is in the SME view or has a basket."""
-        ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "similarity")))
-        peers = neighbours.groupBy("sme_id").agg(
-            ranked["neighbour_id"].alias("neighbour_ids"),
-            ranked["similarity"].alias("similarities"),
-        )
         smes = (
             look_alikes.encoder.profile_vectors(features)
             .select("sme_id", "sector", "features")
             .join(baskets.select("sme_id", "products", "ratings"), "sme_id", "full")
             .withColumn("mean_rating", mean_rating())
-            .join(peers, "sme_id", "left")
+            .join(neighbour_lists, "sme_id", "left")
             .withColumns({name: F.coalesce(name, F.array()) for name in _LISTS})
         )
         return cls(smes, look_alikes, catalogue)
