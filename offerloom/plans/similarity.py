@@ -8,6 +8,7 @@ from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import item_cf, user_cf
 from offerloom.runtime import materialise, run_together
 from offerloom.search.by_ratings import nearest_by_ratings, with_taste
+from offerloom.search.matching import unfolded
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.schemas import FEEDBACK
 from offerloom.sources.store import Store
@@ -26,8 +27,8 @@ def similar_smes(
     Files are sorted by ``sme_id``, so that a lookup reads one row group of each.
     """
     models = Recommenders(Portfolio(spark, input_dir, settings))
-    neighbours = models.neighbours(settings.lists.n_similar_smes)
-    ordered = neighbours.sortWithinPartitions("sme_id", "rank")
+    lists = models.neighbour_lists(settings.lists.n_similar_smes)
+    ordered = unfolded(lists.sortWithinPartitions("sme_id"))
     return Store(spark, output_dir).write("similar_smes", ordered)
 
 
