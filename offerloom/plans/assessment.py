@@ -244,8 +244,7 @@ def neighbourhood_size_sweep(
     """Compare held-out precision for several neighbourhood sizes, from one search."""
     sizes, size = list(settings.evaluation.neighbourhood_sizes), "n_neighbours"
     truth, models = _held_out(Portfolio(spark, input_dir, settings))
-    neighbours = materialise(models.neighbours(max(sizes)))
-    scores = user_cf.predict_ratings(neighbours, models.tastes, sizes)
+    scores = user_cf.predict_ratings(models.kept_neighbours(max(sizes)), models.tastes, sizes)
     ranked = top_products(scores, SHORT_LIST, ["sme_id", size])
     lists = metrics.judged_lists(truth.withColumn(size, F.explode(F.lit(sizes))), ranked, [size])
     results = lists.groupBy(size).agg(

@@ -1,6 +1,7 @@
 """Predictions for several neighbourhood sizes from one list of neighbours."""
 
 from offerloom.operators.baskets import baskets_of
+from offerloom.plans.assessment import neighbourhood_size_sweep
 from offerloom.recommenders.user_cf import predict_ratings
 from offerloom.runtime import table_of
 from offerloom.search.by_ratings import with_taste
@@ -17,3 +18,16 @@ def test_a_neighbour_is_shuffled_once_for_all_sizes(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.index("explode([1,2])") < plan.index("Join")
     assert_rows(scores.select("n_neighbours", "product_id", "score"), [(1, 2, 4.0), (2, 2, 3.5)])
+
+
+def test_the_sweep_stores_a_list_per_sme_and_no_row_per_neighbour(spark, odd_data, monkeypatch):
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(frame):
+        stored.extend(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    neighbourhood_size_sweep(spark, odd_data)
+    assert "neighbour_ids" in stored and "neighbour_id" not in stored
