@@ -6,7 +6,7 @@ from offerloom.operators.baskets import baskets_of
 from offerloom.operators.ratings import newcomer_ratings
 from offerloom.plans.portfolio import Portfolio, Recommenders
 from offerloom.recommenders import item_cf, user_cf
-from offerloom.runtime import materialise, run_together
+from offerloom.runtime import run_together
 from offerloom.search.by_ratings import nearest_by_ratings, with_taste
 from offerloom.search.matching import unfolded
 from offerloom.settings import DEFAULTS, Settings
@@ -45,7 +45,7 @@ def neighbour_profiles(
 ) -> DataFrame:
     """Show loan officers who each SME's five nearest peers are."""
     portfolio = Portfolio(spark, input_dir, settings)
-    peers = materialise(Recommenders(portfolio).neighbours(N_PEERS))
+    peers = Recommenders(portfolio).kept_neighbours(N_PEERS)
     return user_cf.with_neighbour_profiles(peers, portfolio.profiles)
 
 

@@ -9,6 +9,7 @@ from offerloom.functions.numeric import clip_rating
 from offerloom.functions.text import fixed_point
 from offerloom.operators.baskets import mean_rating, with_neighbour_baskets
 from offerloom.operators.joins import hash_join, salted_join
+from offerloom.runtime import materialise
 
 NEUTRAL_RATING = 3.0
 
@@ -68,5 +69,6 @@ def with_neighbour_profiles(neighbours: DataFrame, profiles: DataFrame) -> DataF
         F.col("sector").alias("neighbour_sector"),
         F.col("annual_revenue_usd").alias("neighbour_revenue_usd"),
     )
-    joined = salted_join(neighbours, theirs, ["neighbour_id"], salt_by="sme_id", how="left")
+    theirs = materialise(theirs)
+    joined = salted_join(neighbours, theirs, ["neighbour_id"], "sme_id", "left", hash_join)
     return joined.select(*neighbours.columns, "neighbour_sector", "neighbour_revenue_usd")
