@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerloom.functions.arrays import Batch, SparseRows, chunks, score_keys, to_lists, to_numpy
 from offerloom.operators.joins import collect_if_small
-from offerloom.operators.ranking import top_products
+from offerloom.operators.ranking import best_of_page, top_products
 from offerloom.operators.tiles import Side, apply_to_tiles
 from offerloom.runtime import materialise
 
@@ -25,11 +25,9 @@ SCORED_TILE_SMES = 1_024
 # Takes some SMEs and a page of products; returns their score matrix, NaN where there is no score.
 Scorer = Callable[[Batch, pa.Table], np.ndarray]
 
-# Takes the same, and the matrix of each scorer by name; returns which products each SME keeps.
-Shortlist = Callable[..., np.ndarray]
-
-# Scores further apart than this are in the same order however they were rounded.
-_CLEAR_LEAD = 1e-8
+# Takes the same; returns a matrix for each part of a score. The ``final_score`` decides the order,
+# and is NaN for a product that the SME is not to be offered.
+Assessor = Callable[[Batch, pa.Table], Mapping[str, np.ndarray]]
 
 
 def rank_products(
@@ -89,45 +87,63 @@ def rank_all_by_each(
 def score_pages(
     smes: DataFrame,
     products: DataFrame,
-    scorers: Mapping[str, Scorer],
-    carried: Sequence[str],
-    described: Sequence[str],
-    shortlist: Shortlist,
+    assess: Assessor,
+    parts: Sequence[str],
+    n: int,
+    carried: Sequence[str] = ("sme_id",),
+    described: Sequence[str] = ("product_id",),
 ) -> DataFrame:
     """A row per SME and ``page`` of products, with the SME's ``carried`` columns.
 
-    A page lists the ``described`` columns and the scores, which may be null, of each product on
-    the SME's ``shortlist``.
+    All products are assessed. A page lists the SME's ``n`` best with their ``described`` columns
+    and the ``parts`` of their scores, which may be null. Its metadata tell whether it ``is_whole``:
+    chosen from all products.
     """
     traits = products.select(*described).schema.toDDL()
-    entry = ", ".join([traits, *[f"{name} double" for name in scorers]])
+    entry = ", ".join([traits, *[f"{name} double" for name in parts]])
     trait_types = to_arrow_schema(StructType.fromDDL(traits))
 
     def score_page(batch: Batch, page: pa.Table) -> pa.Table:
         known, scored = page.select(described).cast(trait_types), []
-        for part in chunks(batch, CHUNK_CELLS // page.num_rows):
-            matrices = {name: scorer(part, page) for name, scorer in scorers.items()}
-            rows, columns = np.nonzero(shortlist(part, page, **matrices))
+        for some in chunks(batch, CHUNK_CELLS // page.num_rows):
+            matrices = assess(some, page)
+            rows, columns = np.nonzero(_among_best(matrices["final_score"], n))
             if not len(rows):
                 continue
             entries = known.take(columns)
-            for name, matrix in matrices.items():
-                scores = matrix[rows, columns]
+            for name in parts:
+                scores = matrices[name][rows, columns]
                 entries = entries.append_column(name, pa.array(scores, mask=np.isnan(scores)))
-            sizes = np.bincount(rows, minlength=part.num_rows)
+            sizes = np.bincount(rows, minlength=some.num_rows)
             pages = to_lists(sizes, entries.to_struct_array().combine_chunks())
-            scored.append(pa.table({name: part[name] for name in carried} | {"page": pages}))
+            scored.append(pa.table({name: some[name] for name in carried} | {"page": pages}))
         return pa.concat_tables(scored) if scored else nothing
 
     schema = f"{smes.select(*carried).schema.toDDL()}, page array<struct<{entry}>>"
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-    return _meet_pages(smes, products, score_page, schema, tile_smes=SCORED_TILE_SMES)[0]
+    pages, is_whole = _meet_pages(smes, products, score_page, schema, tile_smes=SCORED_TILE_SMES)
+    return pages.withMetadata("page", {"is_whole": is_whole})
 
 
-def contenders(scores: np.ndarray, is_open: np.ndarray, n: int) -> np.ndarray:
-    """Which open products may be among each SME's ``n`` best: those, and all that nearly tie."""
-    scores, place = np.where(is_open, scores, -np.inf), -min(n, scores.shape[1])
-    return is_open & ~(scores < np.partition(scores, place)[:, place, None] - _CLEAR_LEAD)
+def best_of_pages(
+    pages: DataFrame, n: int, details: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Each SME's ``n`` best entries of its pages, as rows with a ``rank`` and their ``details``.
+
+    The order is that of ``final_score``: the entry's own, or else the one among its details. A
+    page that is known to be whole is ranked inside its row, and nothing is shuffled.
+    """
+    page = pages.schema["page"]
+
+    def final_score(entry: Column) -> Column:
+        is_scored = "final_score" in page.dataType.elementType.names
+        return (entry if is_scored else details(entry))["final_score"]
+
+    winners = F.posexplode(best_of_page(F.col("page"), final_score, n)).alias("place", "entry")
+    named = [part.alias(name) for name, part in details(F.col("entry")).items()]
+    rank = (F.col("place") + 1).alias("rank")
+    ranked = pages.select("*", winners).select("sme_id", rank, "entry.product_id", *named)
+    return ranked if page.metadata.get("is_whole") else top_products(ranked, n, score="final_score")
 
 
 def held_on_page(smes: Batch, page: pa.Table) -> np.ndarray:
@@ -145,6 +161,16 @@ def ratings_on_page(maps: pa.Array | pa.ChunkedArray, page: pa.Table) -> np.ndar
     return np.where(matrix > 0, matrix, np.nan)
 
 
+def _among_best(scores: np.ndarray, n: int) -> np.ndarray:
+    """Which cells are among the ``n`` best of their row: no NaN, and of equal ones the first."""
+    is_open, place = ~np.isnan(scores), -min(n, scores.shape[1])
+    keys = np.where(is_open, score_keys(scores), -np.inf)
+    last = np.partition(keys, place)[:, place, None]
+    is_better, is_tied = keys > last, is_open & (keys == last)
+    n_free = n - is_better.sum(axis=1, keepdims=True)
+    return is_better | is_tied & (is_tied.cumsum(axis=1) <= n_free)
+
+
 def _on_page(rows: SparseRows, page: pa.Table) -> np.ndarray:
     product_ids, slots = np.unique(to_numpy(page["product_id"]), return_inverse=True)
     return rows.dense(product_ids)[:, slots]

@@ -14,17 +14,15 @@ from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import rating_to_unit
 from offerloom.models.rating_model import RatingModel
 from offerloom.operators.features import credit_score
-from offerloom.operators.ranking import best_of_page, top_products
 from offerloom.operators.scoring import (
     Scorer,
-    contenders,
+    best_of_pages,
     held_on_page,
     ratings_on_page,
     score_pages,
 )
 from offerloom.recommenders import eligibility
-from offerloom.recommenders.hybrid import score_map
-from offerloom.recommenders.user_cf import NEUTRAL_RATING
+from offerloom.recommenders.user_cf import NEUTRAL_RATING, score_map
 from offerloom.runtime import spread
 from offerloom.settings import BlendSettings
 
@@ -54,8 +52,8 @@ def candidates_of(
 ) -> DataFrame:
     """A row per basket and ``page`` of new products, with the SME's profile and ``by_neighbours``.
 
-    All products are scored, and a page keeps those that may be among the SME's ``n`` best. Each
-    has its ``suitability_terms``, ``by_items`` and ``by_factors``.
+    All products are scored, and a page keeps the SME's ``n`` best. Each has its
+    ``suitability_terms``, ``by_items``, ``by_factors`` and ``final_score``.
     """
     related, by_items = item_scoring
     parameters, products, by_factors = factor_model.scoring(terms.select("product_id"))
@@ -71,9 +69,10 @@ def candidates_of(
         .join(score_map(by_neighbours, "by_neighbours"), "sme_id", "left")
         .withColumn("sector_name", _sector_name(F.col("sector")))
     )
-    scorers = {"by_items": by_items, "by_factors": by_factors}
-    carried, shortlist = [*view.columns, "by_neighbours"], partial(_shortlist, settings, n)
-    return score_pages(spread(smes, "sme_id"), products, scorers, carried, terms.columns, shortlist)
+    assess = partial(_signals, settings, by_items, by_factors)
+    smes, parts = spread(smes, "sme_id"), ("by_items", "by_factors", "final_score")
+    carried, described = [*view.columns, "by_neighbours"], terms.drop("category", "risk_level")
+    return score_pages(smes, products, assess, parts, n, carried, described.columns)
 
 
 def recommend(candidates: DataFrame, settings: BlendSettings, n: int) -> DataFrame:
@@ -83,12 +82,7 @@ def recommend(candidates: DataFrame, settings: BlendSettings, n: int) -> DataFra
     signal is the mean of the neighbour and item predictions that exist. Three flags tell in which
     ways the product does not suit the SME.
     """
-    winners = best_of_page(F.col("page"), lambda each: _scores(each, settings)["final_score"], n)
-    chosen, product = candidates.withColumn("product", F.explode(winners)), F.col("product")
-    details = _scores(product, settings) | _misfits(product)
-    scores = chosen.withColumns(details).select("sme_id", "product.product_id", *details)
-    best = top_products(scores, n, score="final_score")
-    return best.select("sme_id", "rank", "product_id", *details)
+    return best_of_pages(candidates, n, lambda each: _scores(each, settings) | _misfits(each))
 
 
 def _scores(product: Column, settings: BlendSettings) -> dict[str, Column]:
@@ -112,15 +106,11 @@ def _scores(product: Column, settings: BlendSettings) -> dict[str, Column]:
     return dict(zip(BREAKDOWN, parts))
 
 
-def _shortlist(
-    settings: BlendSettings,
-    n: int,
-    smes: Batch,
-    page: pa.Table,
-    by_items: np.ndarray,
-    by_factors: np.ndarray,
-) -> np.ndarray:
-    """The ``contenders`` among new products, by the array twin of ``_scores``."""
+def _signals(
+    settings: BlendSettings, item_scorer: Scorer, factor_scorer: Scorer, smes: Batch, page: pa.Table
+) -> dict[str, np.ndarray]:
+    """Both scorers' ratings, and for new products the array twin of the ``final_score``."""
+    by_items, by_factors = item_scorer(smes, page), factor_scorer(smes, page)
     peers = ratings_on_page(smes["by_neighbours"], page)
     mean = (np.fmin(peers, by_items) + np.fmax(peers, by_items)) / 2
     met = eligibility.check_matrices(smes, page)
@@ -133,10 +123,13 @@ def _shortlist(
     sectors, suited = smes["sector_name"], page["suited_sectors"]
     off_sector = to_numpy(sectors.is_valid())[:, None] & to_numpy(suited.is_valid())
     off_sector &= ~eligibility.listed_in(sectors, suited)
-    scores *= np.where(low_credit, settings.low_credit_factor, 1.0)
-    scores *= np.where(met["revenue_ok"], 1.0, settings.low_revenue_factor)
-    scores *= np.where(off_sector, settings.off_sector_factor, 1.0)
-    return contenders(scores, ~held_on_page(smes, page), n)
+    scores *= (
+        np.where(low_credit, settings.low_credit_factor, 1.0)
+        * np.where(met["revenue_ok"], 1.0, settings.low_revenue_factor)
+        * np.where(off_sector, settings.off_sector_factor, 1.0)
+    )
+    scores[held_on_page(smes, page)] = np.nan
+    return {"by_items": by_items, "by_factors": by_factors, "final_score": scores}
 
 
 def _misfits(product: Column) -> dict[str, Column]:

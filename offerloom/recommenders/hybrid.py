@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import Batch, to_numpy
-from offerloom.functions.numeric import lookup, rating_to_unit
+from offerloom.functions.numeric import rating_to_unit
 from offerloom.functions.text import fixed_point
-from offerloom.operators.ranking import best_of_page, top_products
 from offerloom.operators.scoring import (
-    contenders,
+    best_of_pages,
     held_on_page,
     rank_all_by_each,
     ratings_on_page,
@@ -22,10 +21,9 @@ from offerloom.recommenders.eligibility import (
     APPLICANT_COLUMNS,
     check_matrices,
     content_matrix,
-    content_score,
     product_terms,
 )
-from offerloom.recommenders.user_cf import NEUTRAL_RATING
+from offerloom.recommenders.user_cf import NEUTRAL_RATING, score_map
 from offerloom.runtime import spread
 from offerloom.settings import HybridSettings
 
@@ -37,16 +35,10 @@ RISK_MULTIPLIERS = {"low": 1.0, "medium": 0.9, "high": 0.7}
 BREAKDOWN = ("cf_score", "content_score", "default_probability", "risk_adjustment", "final_score")
 
 
-def score_map(scores: DataFrame, name: str) -> DataFrame:
-    """Pack each SME's product scores into one map, to be joined before the grid is unfolded."""
-    entries = F.collect_list(F.struct("product_id", "score"))
-    return scores.groupBy("sme_id").agg(F.map_from_entries(entries).alias(name))
-
-
 def applicants_of(baskets: DataFrame, predictions: DataFrame, risks: DataFrame) -> DataFrame:
     """One row per basket with all that scoring needs to know about its SME.
 
-    ``predictions`` are the neighbour-based ratings, and ``risks`` is the SME view with its
+    ``predictions`` are the neighbour-based lists, and ``risks`` is the SME view with its
     ``default_probability``.
     """
     applicants = (
@@ -69,18 +61,18 @@ def recommend(
 
     A page of the catalogue is scored and cut inside the applicant's row, so only winners are rows.
     """
-    terms, shortlist = product_terms(catalogue), partial(_shortlist, weights, n, exclude_held)
-    carried = applicants.drop("products").columns
-    pages = score_pages(applicants, terms, {}, carried, terms.columns, shortlist)
-    winners = best_of_page(F.col("page"), lambda each: _scores(each, weights)["final_score"], n)
-    chosen = _scored(pages.withColumn("product", F.explode(winners)), weights)
-    best = top_products(chosen, n, score="final_score")
-    return best.select("sme_id", "rank", "product_id", *BREAKDOWN)
+    assess = partial(_breakdown, weights, exclude_held)
+    pages = score_pages(applicants, product_terms(catalogue), assess, BREAKDOWN, n)
+    return best_of_pages(pages, n, lambda entry: {name: entry[name] for name in BREAKDOWN})
 
 
 def risk_effect(applicants: DataFrame, catalogue: DataFrame, weights: HybridSettings) -> DataFrame:
     """Every product's score and rank for every applicant, without the risk term and with it."""
-    scorers = {"raw": partial(_raw_scores, weights), "adjusted": partial(_final_scores, weights)}
+
+    def part(name: str, smes: Batch, page: pa.Table) -> np.ndarray:
+        return _breakdown(weights, False, smes, page)[name]
+
+    scorers = {"raw": partial(part, "raw_score"), "adjusted": partial(part, "final_score")}
     return rank_all_by_each(applicants.drop("products"), product_terms(catalogue), scorers)
 
 
@@ -93,46 +85,19 @@ def explanation() -> Column:
     )
 
 
-def _scores(product: Column, weights: HybridSettings) -> dict[str, Column]:
-    """The ``BREAKDOWN`` of a product for the row's applicant."""
-    predicted = F.try_element_at("predicted", product["product_id"])
-    cf_score = rating_to_unit(F.coalesce(predicted, F.lit(NEUTRAL_RATING)))
-    multiplier = lookup(product["risk_level"], RISK_MULTIPLIERS, RISK_MULTIPLIERS["medium"])
-    risk_adjustment = (1 - F.col("default_probability")) * multiplier
-    raw_score = weights.cf_weight * cf_score + weights.content_weight * content_score(product)
-    return {
-        "cf_score": cf_score,
-        "content_score": content_score(product),
-        "risk_adjustment": risk_adjustment,
-        "final_score": raw_score + weights.risk_weight * risk_adjustment,
-    }
-
-
-def _raw_scores(weights: HybridSettings, smes: Batch, page: pa.Table) -> np.ndarray:
-    """Each applicant's score for each product of the page, without the risk term."""
+def _breakdown(
+    weights: HybridSettings, exclude_held: bool, smes: Batch, page: pa.Table
+) -> dict[str, np.ndarray]:
+    """The ``BREAKDOWN`` of each applicant and product, and the ``raw_score`` without risk."""
     predicted = ratings_on_page(smes["predicted"], page)
     cf_scores = rating_to_unit(np.where(np.isnan(predicted), NEUTRAL_RATING, predicted))
     content_scores = content_matrix(smes, check_matrices(smes, page))
-    return weights.cf_weight * cf_scores + weights.content_weight * content_scores
-
-
-def _final_scores(weights: HybridSettings, smes: Batch, page: pa.Table) -> np.ndarray:
-    """The array twin of the ``final_score`` of ``_scores``."""
+    raw_scores = weights.cf_weight * cf_scores + weights.content_weight * content_scores
     levels, medium = page["risk_level"].to_pylist(), RISK_MULTIPLIERS["medium"]
-    multipliers = [RISK_MULTIPLIERS.get(level, medium) for level in levels]
-    adjustments = np.outer(1 - to_numpy(smes["default_probability"]), multipliers)
-    return _raw_scores(weights, smes, page) + weights.risk_weight * adjustments
-
-
-def _shortlist(
-    weights: HybridSettings, n: int, exclude_held: bool, smes: Batch, page: pa.Table
-) -> np.ndarray:
-    """The ``contenders`` of each applicant."""
-    scores = _final_scores(weights, smes, page)
-    is_open = ~held_on_page(smes, page) if exclude_held else np.ones(scores.shape, bool)
-    return contenders(scores, is_open, n)
-
-
-def _scored(pairs: DataFrame, weights: HybridSettings) -> DataFrame:
-    scored = pairs.withColumns(_scores(F.col("product"), weights))
-    return scored.select("sme_id", "product.product_id", *BREAKDOWN)
+    risks = to_numpy(smes["default_probability"])[:, None]
+    adjustments = (1 - risks) * [RISK_MULTIPLIERS.get(level, medium) for level in levels]
+    scores = raw_scores + weights.risk_weight * adjustments
+    if exclude_held:
+        scores[held_on_page(smes, page)] = np.nan
+    parts = np.broadcast_arrays(cf_scores, content_scores, risks, adjustments, scores)
+    return dict(zip(BREAKDOWN, parts), raw_score=raw_scores)

@@ -1,18 +1,71 @@
 """User-based collaborative filtering: predict from what an SME's neighbours rated."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.numeric import clip_rating
+from offerloom.functions.arrays import to_lists, to_numpy
+from offerloom.functions.numeric import MAX_RATING, MIN_RATING, clip_rating, score_key
 from offerloom.functions.text import fixed_point
 from offerloom.operators.baskets import mean_rating, with_neighbour_baskets
 from offerloom.operators.joins import hash_join, salted_join
 from offerloom.runtime import materialise
+from offerloom.search.advice import Advice, merged_advice
+from offerloom.search.by_ratings import nearest_advice
+from offerloom.search.matching import first_of_each_row
 
 NEUTRAL_RATING = 3.0
 
+_VOTE_SCHEMA = """
+    key binary, listed array<string>, for_listed boolean,
+    predictions array<struct<product_id bigint, score double, n_similar int, avg_rating double>>"""
+
+
+def predict_lists(askers: DataFrame, tastes: DataFrame, k: int, sector_bonus: float) -> DataFrame:
+    """``predict_ratings`` from the ``k`` nearest neighbours, ``in_lists``.
+
+    The ``askers`` are rows of ``tastes``. Neighbours vote once per taste, straight from the search,
+    so there is never a row per neighbour. An SME that is listed among the ``k + 1`` best matches
+    of its taste hears all of them, having no news for itself; any other hears the first ``k``.
+    """
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for advice in merged_advice(batches, k + 1):
+            for for_listed in (True, False):
+                yield from _votes(advice, k, for_listed).to_batches()
+
+    heard = nearest_advice(askers, tastes, k + 1, sector_bonus)
+    votes = materialise(heard.mapInArrow(vote, _VOTE_SCHEMA))
+    dealt = salted_join(askers.select("sme_id", "sector", "key"), votes, ["key"], "sme_id")
+    is_own = F.array_contains("listed", F.col("sme_id")) == F.col("for_listed")
+    return dealt.where(is_own).select("sme_id", "sector", "predictions")
+
+
+def in_lists(scores: DataFrame) -> DataFrame:
+    """Rows of ``predict_ratings`` as one row per SME, with its ``predictions`` best first."""
+    standing = -score_key(F.col("score"))
+    prediction = F.struct("product_id", "score", "n_similar", "avg_rating").alias("prediction")
+    ranked = F.sort_array(F.collect_list(F.struct(standing, prediction)))
+    return scores.groupBy("sme_id", "sector").agg(ranked["prediction"].alias("predictions"))
+
+
+def best_predictions(lists: DataFrame, n: int | None) -> DataFrame:
+    """A row with its ``rank`` for each of the first ``n`` of all ``predictions``, or for all."""
+    best = F.col("predictions") if n is None else F.slice("predictions", 1, n)
+    rows = lists.select("sme_id", "sector", F.posexplode(best).alias("place", "entry"))
+    figures = [f"entry.{name}" for name in ("score", "n_similar", "avg_rating")]
+    rank = (F.col("place") + 1).alias("rank")
+    return rows.select("sme_id", "entry.product_id", "sector", *figures, rank)
+
+
+def score_map(lists: DataFrame, name: str) -> DataFrame:
+    """Each SME's ``predictions`` as a map from product to score."""
+    scores = F.map_from_arrays("predictions.product_id", "predictions.score")
+    return lists.select("sme_id", scores.alias(name))
+
 
 def predict_ratings(
     neighbours: DataFrame, tastes: DataFrame, sizes: Sequence[int] = ()
@@ -72,3 +125,37 @@ def with_neighbour_profiles(neighbours: DataFrame, profiles: DataFrame) -> DataF
     theirs = materialise(theirs)
     joined = salted_join(neighbours, theirs, ["neighbour_id"], "sme_id", "left", hash_join)
     return joined.select(*neighbours.columns, "neighbour_sector", "neighbour_revenue_usd")
+
+
+def _votes(advice: Advice, k: int, for_listed: bool) -> pa.Table:
+    """Each taste's predictions, either for its members that are listed or for its other ones."""
+    tastes = advice.tastes
+    n_listed = np.bincount(advice.row[advice.is_member], minlength=len(tastes))
+    is_needed = n_listed > 0 if for_listed else n_listed < to_numpy(tastes["n_members"])
+    heard = np.flatnonzero(is_needed[advice.row] & (advice.rank <= k + for_listed))
+    news = advice.news.pick(heard)
+    voters, products = heard[news.owners], np.unique(news.products)
+    cells = advice.row[voters] * len(products) + np.searchsorted(products, news.products)
+    cells, ballots, n_similar = np.unique(cells, return_inverse=True, return_counts=True)
+    rows, slots = np.divmod(cells, len(products))
+    weights = advice.similarity[voters]
+    deviations = np.bincount(ballots, weights * (news.values - advice.mean[voters]))
+    scores = to_numpy(tastes["own_mean"])[rows] + deviations / np.bincount(ballots, weights)
+    scores = np.clip(scores, MIN_RATING, MAX_RATING)
+    predictions = pa.record_batch(
+        {
+            "product_id": products[slots],
+            "score": scores,
+            "n_similar": n_similar.astype(np.int32),
+            "avg_rating": np.bincount(ballots, news.values) / n_similar,
+        }
+    ).take(first_of_each_row(rows, scores, slots, len(products)))
+    sizes = np.bincount(rows, minlength=len(tastes))
+    return pa.table(
+        {
+            "key": tastes["key"],
+            "listed": to_lists(n_listed, advice.neighbour_id.filter(advice.is_member)),
+            "for_listed": np.full(len(tastes), for_listed),
+            "predictions": to_lists(sizes, predictions.to_struct_array()),
+        }
+    ).filter(sizes > 0)

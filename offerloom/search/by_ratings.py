@@ -26,6 +26,7 @@ from offerloom.functions.hashing import every_bucket, fingerprint
 from offerloom.operators.ranking import top_n, with_position
 from offerloom.operators.tiles import Side, apply_to_tiles
 from offerloom.runtime import materialise, spread, task_count
+from offerloom.search.advice import ADVICE_SCHEMA, best_advice
 from offerloom.search.matching import (
     LIST_SCHEMA,
     MATCH_SCHEMA,
@@ -68,13 +69,33 @@ def nearest_by_ratings(
 def nearest_lists(
     askers: DataFrame, candidates: DataFrame, k: int, sector_bonus: float = 1.0
 ) -> DataFrame:
-    """``nearest_by_ratings`` as one row per asker, with ``neighbour_ids`` and ``similarities``.
+    """``nearest_by_ratings`` as one row per asker, with ``neighbour_ids`` and ``similarities``."""
+    lists = _search(askers, candidates, k + 1, sector_bonus, best_lists, LIST_SCHEMA)
+    return hand_out_lists(askers.select("sme_id", "key"), lists, k, "sme_id")
+
+
+def nearest_advice(
+    askers: DataFrame, candidates: DataFrame, k: int, sector_bonus: float = 1.0
+) -> DataFrame:
+    """The advice of exactly the ``k`` candidates nearest to each taste, for ``merged_advice``."""
+    lists = _search(askers, candidates, k, sector_bonus, best_advice, ADVICE_SCHEMA)
+    return spread(lists, "key").sortWithinPartitions("key")
+
+
+def _search(
+    askers: DataFrame,
+    candidates: DataFrame,
+    n_kept: int,
+    sector_bonus: float,
+    report: Callable[..., pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The ``report`` of every tile that may hold one of the ``n_kept`` best matches of a taste.
 
     Each taste is first compared with a block of tastes that sort next to it. Its k-th best there
     is a floor under its true k-th best, and it then searches only the signature buckets that
     could hold something better. If that floor is the cap, only lower ids can be better.
     """
-    n_kept = k + 1
     tastes = materialise(_tastes(askers, candidates, n_kept))
     scheme = SignatureScheme.fit(tastes)
 
@@ -96,13 +117,14 @@ def nearest_lists(
     blocks = sketched.repartitionByRange(task_count(askers.sparkSession), *order)
     routes = materialise(blocks.sortWithinPartitions(*order).mapInArrow(plan_routes, _ROUTE_SCHEMA))
 
-    searching = routes.where("asks").select("key", *TASTE, "floor", "last_id", F.inline("probes"))
+    searching = routes.where("asks").select(
+        "key", *TASTE, F.size("members").alias("n_members"), "floor", "last_id", F.inline("probes")
+    )
     filed = routes.where(F.size("members") > 0).select(
         "key", *TASTE, "members", F.explode("filed_in").alias("bucket")
     )
     sides = [Side(rows, "key", TILE_TASTES) for rows in (searching, filed)]
-    lists = apply_to_tiles(*sides, partial(best_lists, k=n_kept, bonus=sector_bonus), LIST_SCHEMA)
-    return hand_out_lists(askers.select("sme_id", "key"), lists, k, "sme_id")
+    return apply_to_tiles(*sides, partial(report, k=n_kept, bonus=sector_bonus), schema)
 
 
 def roughly_nearest_by_ratings(smes: DataFrame, k: int, sector_bonus: float = 1.0) -> DataFrame:

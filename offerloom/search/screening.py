@@ -18,6 +18,8 @@ from offerloom.search.signatures import skipped_entries
 SCREENED_AT_ONCE = 2_048
 PAIRS_AT_ONCE = 2**16
 ENTRIES_AT_ONCE = 2**20
+# A block has thousands of members, and a matrix product of only a few rows with them is slow.
+BOUNDED_AT_ONCE = 2**20
 
 # A floor is taken among the winners of this many heats per match wanted.
 _HEATS_PER_MATCH = 8
@@ -45,7 +47,7 @@ def bounds_within(block: pa.RecordBatch, k: int, bonus: float) -> tuple[np.ndarr
     cosines, slack = left.dot_products(right), _slack(left) * max(bonus, 1.0)
     asking, offering = sector_codes(block, offered)
     n_heats = min(_HEATS_PER_MATCH * k, len(right))
-    for part in _slices(len(left), CHUNK_CELLS // len(right)):
+    for part in _slices(len(left), BOUNDED_AT_ONCE // len(right)):
         matrix, own = cosines(part), asking[part]
         own = own[:1] if (own == own[0]).all() else own
         matrix *= np.where(own[:, None] == offering, np.float32(bonus), np.float32(1))
@@ -60,7 +62,19 @@ def bounds_within(block: pa.RecordBatch, k: int, bonus: float) -> tuple[np.ndarr
 
 
 def best_lists(queries: pa.Table, candidates: pa.Table, k: int, bonus: float) -> pa.Table:
-    """Each query's ``k`` best members within its bounds, among partners of its signature."""
+    """The ``best_members`` of a tile as one list per query."""
+    rows, members, values = best_members(queries, candidates, k, bonus)
+    ids = pc.list_flatten(candidates["members"]).combine_chunks()
+    return as_lists(queries["key"], rows, ids.take(members), values)
+
+
+def best_members(
+    queries: pa.Table, candidates: pa.Table, k: int, bonus: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` best members within its bounds, among partners of its signature.
+
+    Returns, query by query: its row, the member's place among all members, and their similarity.
+    """
     ids = pc.list_flatten(candidates["members"]).combine_chunks()
     n_members = to_numpy(pc.list_value_length(candidates["members"]))
     first_member = np.cumsum(n_members) - n_members
@@ -101,8 +115,7 @@ def best_lists(queries: pa.Table, candidates: pa.Table, k: int, bonus: float) ->
         found.append((rows[pair[kept]], members[kept], values[pair[kept]]))
         if sum(len(each[0]) for each in found) > 2 * k * len(left):
             found = [best_so_far()]
-    rows, members, values = best_so_far()
-    return as_lists(queries["key"], rows, ids.take(members), values)
+    return best_so_far()
 
 
 class _PairProducts:
