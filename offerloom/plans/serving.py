@@ -11,7 +11,7 @@ from offerloom.operators.encoding import onboarding_answers
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import invalid_feedback
 from offerloom.plans.portfolio import Portfolio, Recommenders
-from offerloom.recommenders import hybrid, popularity, routing
+from offerloom.recommenders import hybrid, popularity, routing, user_cf
 from offerloom.recommenders.serving import answer_requests
 from offerloom.recommenders.snapshot import Snapshot
 from offerloom.runtime import materialise, run_together
@@ -135,12 +135,12 @@ def _in_mode(smes: DataFrame, *modes: str) -> DataFrame:
 def _offers_from_history(portfolio: Portfolio, smes: DataFrame) -> DataFrame:
     models = Recommenders(portfolio, portfolio.ratings, _in_mode(smes, routing.HYBRID, routing.CF))
     applicants = models.applicants(_in_mode(smes, routing.HYBRID))
-    predicted = models.neighbour_scores.join(_in_mode(smes, routing.CF), "sme_id", "left_semi")
+    lists = models.neighbour_predictions.join(_in_mode(smes, routing.CF), "sme_id", "left_semi")
     by_hybrid = hybrid.recommend(
         applicants, portfolio.catalogue, portfolio.settings.hybrid, N_OFFERS, exclude_held=True
     )
     return routing.as_offers(by_hybrid, routing.HYBRID, "final_score").unionByName(
-        routing.as_offers(top_products(predicted, N_OFFERS), routing.CF)
+        routing.as_offers(user_cf.best_predictions(lists, N_OFFERS), routing.CF)
     )
 
 
