@@ -88,12 +88,15 @@ class Network:
         first, *others = *self.hidden, self.output[size:]
         logits = (smes[:, :size] * self.output[:size, 0]) @ products[:, :size].T
         of_smes = smes[:, size:] @ first[:size] + first[-1]
-        for slot, of_product in enumerate(products[:, size:] @ first[size:-1]):
-            active = of_smes + of_product
+        of_products = products[:, size:] @ first[size:-1]
+        step = max(1, 2 * PAIRS_AT_ONCE // len(products))
+        for start in range(0, len(smes), step):
+            some = slice(start, start + step)
+            active = (of_smes[some, None] + of_products).reshape(-1, first.shape[1])
             for layer in others:
                 active = np.maximum(active, 0, out=active) @ layer[:-1]
                 active += layer[-1]
-            logits[:, slot] += active[:, 0]
+            logits[some] += active.reshape(-1, len(products))
         return logits
 
     def gradients(
@@ -119,9 +122,11 @@ class Network:
         products = self.products[slots]
         activations = [np.hstack([smes[:, size:], products[:, size:]])]
         for layer in self.hidden:
-            active = np.maximum(activations[-1] @ layer[:-1] + layer[-1], 0)
+            active = activations[-1] @ layer[:-1]
+            active += layer[-1]
+            np.maximum(active, 0, out=active)
             if random is not None:
-                active *= (random.random(active.shape) >= dropout) / (1 - dropout)
+                active *= (random.random(active.shape) >= dropout) * (1 / (1 - dropout))
             activations.append(active)
         joined = np.hstack([smes[:, :size] * products[:, :size], activations[-1]])
         return (joined @ self.output[:-1] + self.output[-1])[:, 0], activations, joined

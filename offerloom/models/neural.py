@@ -7,7 +7,7 @@ depends on the cluster. Each pass ends in a checkpoint.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain, count, islice
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from offerloom.functions.arrays import (
     Batch,
     SparseRows,
+    chunks,
     cross_entropy,
     drawn_for,
     from_matrix,
@@ -46,11 +47,13 @@ from offerloom.sources.validation import InvalidInput
 
 NEURAL = "neural_cf"
 SMES_AT_ONCE = 10_000
+SMES_PER_BUNDLE = 200
 
-# A row of the training state is an SME, a product as one copy sees it, or a copy's report.
+# A row of the training state is a product as one copy sees it, a copy's report, or a ``bundle`` of
+# consecutive SMEs under the first one's id. Spark moves a bundle whole, not number by number.
 _STATE_SCHEMA = """
-    copy int, sme_id string, product_id bigint, embedding array<float>, products array<bigint>,
-    ratings array<double>, held_out array<boolean>, report array<double>"""
+    copy int, sme_id string, product_id bigint, embedding array<float>, bundle binary,
+    report array<double>"""
 
 
 class PassLoss(NamedTuple):
@@ -90,15 +93,24 @@ class NeuralModel:
         """Add ``prediction``, ``sme_known`` and ``product_known``; unknown embeddings are zero."""
         network = self.network
 
+        @F.arrow_udf("binary")
+        def packed(embeddings: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, to_matrix(embeddings).astype(np.float32)), pa.binary())
+
         @F.arrow_udf("double")
         def rating(smes: pa.Array, products: pa.Array) -> pa.Array:
             rows = np.arange(len(products))
-            logits = network.with_products(rows, to_matrix(products)).logits(to_matrix(smes), rows)
+            of_smes, of_products = (
+                np.frombuffer(b"".join(to_numpy(each)), np.float32).reshape(len(rows), -1)
+                for each in (smes, products)
+            )
+            logits = network.with_products(rows, of_products).logits(of_smes, rows)
             return pa.array(unit_to_rating(sigmoid(logits)))
 
-        blank = _blank_embedding(network.settings)
-        with_smes = pairs.join(self.smes.toDF("sme_id", "sme"), "sme_id", "left")
-        products = self.products.toDF("product_id", "product")
+        blank = F.lit(bytes(np.zeros(2 * network.settings.embedding_size, np.float32)))
+        smes = self.smes.select("sme_id", packed("embedding").alias("sme"))
+        products = self.products.select("product_id", packed("embedding").alias("product"))
+        with_smes = pairs.join(smes, "sme_id", "left")
         return join_lookup(with_smes, products, ["product_id"], "sme_id", "left").select(
             *pairs.columns,
             rating(F.coalesce("sme", blank), F.coalesce("product", blank)).alias("prediction"),
@@ -153,7 +165,8 @@ def _passes(split: DataFrame, network: Network) -> Iterator[tuple[NeuralModel, P
         report = sum_of_batches(trained.select("report").dropna(), settings.n_copies, _add_reports)
         (n_train, n_test, train_loss, test_loss), weights = report[:4].tolist(), report[4:]
         if n_done:
-            known = smes.where(F.array_contains("held_out", False)).select("sme_id", "embedding")
+            bundles = spread(smes, "sme_id").select("bundle")
+            known = bundles.mapInArrow(_trained_smes, "sme_id string, embedding array<float>")
             model = NeuralModel(network, known, products.select("product_id", "embedding"))
             validation = test_loss / n_test if n_test else train_loss / n_train
             yield model, PassLoss(n_done, train_loss / n_train, validation)
@@ -162,18 +175,19 @@ def _passes(split: DataFrame, network: Network) -> Iterator[tuple[NeuralModel, P
         products = products.agg(averaged, F.collect_list("copy").alias("copies"))
 
 
-def _blank_embedding(settings: NeuralSettings) -> Column:
-    return F.array_repeat(F.lit(0.0).cast("float"), 2 * settings.embedding_size)
-
-
 def _initial_state(split: DataFrame, settings: NeuralSettings) -> tuple[DataFrame, DataFrame]:
-    """The SMEs with their ratings, and the products to train with the ``copies`` that need them."""
+    """Bundles of rated SMEs, and the products to train with the ``copies`` that need them."""
 
     @F.arrow_udf("array<float>")
     def drawn(product_ids: pa.Array) -> pa.Array:
         normal = drawn_for(to_numpy(product_ids), settings.seed, 2 * settings.embedding_size)
         return from_matrix((INITIAL_SPREAD * normal).astype(np.float32))
 
+    def bundle_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in rebatched(batches, SMES_AT_ONCE):
+            blank = np.zeros((rows.num_rows, 2 * settings.embedding_size), np.float32)
+            yield pa.record_batch(_bundled(rows.append_column("embedding", from_matrix(blank))))
+
     dealt = split.withColumn("copy", hash_bucket("sme_id", settings.n_copies))
     held_out = (F.col("split") == TEST).alias("held_out")
     entries = F.sort_array(F.collect_list(F.struct("product_id", "rating", held_out)))
@@ -181,8 +195,9 @@ def _initial_state(split: DataFrame, settings: NeuralSettings) -> tuple[DataFram
         entries["product_id"].alias("products"),
         entries["rating"].alias("ratings"),
         entries["held_out"].alias("held_out"),
-        _blank_embedding(settings).alias("embedding"),
     )
+    smes = smes.repartitionById(settings.n_copies, "copy").sortWithinPartitions("sme_id")
+    smes = smes.mapInArrow(bundle_up, "copy int, sme_id string, bundle binary")
     products = dealt.groupBy("product_id").agg(
         F.collect_set("copy").alias("copies"), F.bool_and(held_out).alias("is_unseen")
     )
@@ -206,7 +221,7 @@ def _train_shard(
         return
     opening = pa.Table.from_batches(opening)
     products = opening.slice(0, opening["sme_id"].null_count)
-    smes = chain(opening.slice(products.num_rows).to_batches(), batches)
+    smes = _unbundled(chain(opening.slice(products.num_rows).to_batches(), batches))
 
     settings = layers.settings
     known = to_numpy(pc.list_flatten(products["embedding"]))
@@ -233,18 +248,47 @@ def _train_shard(
             )
             optimiser.step(for_weights / len(picked))
             add_rows(embeddings, owners[picked], -settings.sme_learning_rate * for_smes)
-        yield from _with_columns(batch, embedding=from_matrix(embeddings))
+        learned = from_matrix(embeddings.astype(np.float32))
+        batch = batch.drop_columns("embedding").append_column("embedding", learned)
+        yield from _state_rows(opening.schema, **_bundled(batch))
 
-    yield from _with_columns(products, embedding=from_matrix(network.products[:-1]))
+    ids = {name: products[name] for name in ("copy", "product_id")}
+    yield from _state_rows(opening.schema, **ids, embedding=from_matrix(network.products[:-1]))
     report = from_matrix(np.concatenate([counts, losses, counts[0] * network.layers])[None])
-    yield from _with_columns(opening[:1], report=report, sme_id=pa.nulls(1), product_id=pa.nulls(1))
+    yield from _state_rows(opening.schema, report=report)
+
+
+def _state_rows(schema: pa.Schema, **columns: pa.Array) -> list[pa.RecordBatch]:
+    """Rows with the given columns, and null in all others."""
+    blank = pa.nulls(len(next(iter(columns.values()))))
+    filled = {field.name: columns.get(field.name, blank).cast(field.type) for field in schema}
+    return pa.table(filled).to_batches()
+
+
+def _bundled(smes: pa.Table) -> dict[str, pa.Array]:
+    """The ``copy``, first ``sme_id`` and ``bundle`` of each few consecutive SMEs of one copy."""
+    bundles = []
+    for some in chunks(smes, SMES_PER_BUNDLE):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, some.schema) as writer:
+            writer.write_table(some)
+        bundles.append(sink.getvalue().to_pybytes())
+    firsts = {name: smes[name][::SMES_PER_BUNDLE].combine_chunks() for name in ("copy", "sme_id")}
+    return firsts | {"bundle": pa.array(bundles)}
+
+
+def _unbundled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bundle in batch["bundle"]:
+            yield from pa.ipc.open_stream(bundle.as_py())
 
 
-def _with_columns(rows: pa.Table, **columns: pa.Array) -> list[pa.RecordBatch]:
-    for name, values in columns.items():
-        field = rows.schema.field(name)
-        rows = rows.set_column(rows.schema.get_field_index(name), field, values.cast(field.type))
-    return rows.to_batches()
+def _trained_smes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The embedding of each bundled SME that has a training rating."""
+    for smes in rebatched(_unbundled(batches), SMES_AT_ONCE):
+        held_out = smes["held_out"].combine_chunks()
+        trained = pc.list_parent_indices(held_out).filter(pc.invert(pc.list_flatten(held_out)))
+        yield from smes.select(["sme_id", "embedding"]).take(trained.unique()).to_batches()
 
 
 def _add_reports(batch: pa.RecordBatch) -> np.ndarray:
