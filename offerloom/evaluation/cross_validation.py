@@ -1,27 +1,40 @@
 """K-fold cross-validation of rating models."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.evaluation.metrics import rating_errors
 from offerloom.models.rating_model import RatingModel
+from offerloom.models.training_set import TrainingSet
 from offerloom.operators.splits import training_folds, with_fold
+from offerloom.runtime import materialise
 
 SUMMARY_COLUMNS = ("rmse_mean", "rmse_std", "mae_mean", "mae_std")
 
 
-def cross_validate(
-    ratings: DataFrame, fit: Callable[[DataFrame], RatingModel], n_folds: int
-) -> DataFrame:
+class Folds(NamedTuple):
+    """The ratings by the fold that holds them out, and all folds' ``training`` ratings."""
+
+    held_out: DataFrame
+    training: TrainingSet
+
+    @classmethod
+    def of(cls, ratings: DataFrame, n_folds: int) -> "Folds":
+        """Draw and arrange the folds once, for any number of models."""
+        held_out = materialise(with_fold(ratings, n_folds))
+        return cls(held_out, TrainingSet.of(training_folds(held_out, n_folds)))
+
+
+def cross_validate(ratings: Folds, fit: Callable[[TrainingSet], RatingModel]) -> DataFrame:
     """The errors on each fold of a model fitted on the others, and their summary over folds.
 
     ``fit`` is called once, on the training ratings of all folds. A fold without test or without
     training ratings gets no row.
     """
-    folded = with_fold(ratings, n_folds)
-    predicted = fit(training_folds(folded, n_folds)).narrowed_to(folded).predict(folded)
+    predicted = fit(ratings.training).narrowed_to(ratings.held_out).predict(ratings.held_out)
     folds = (
         predicted.groupBy("fold")
         .agg(F.count("*").alias("n_test"), *rating_errors())

@@ -4,6 +4,7 @@ Each pass sets every product's bias to the damped mean of what the SME biases le
 and then every SME's bias likewise (Koren, 2010).
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import SparseRows, to_numpy
+from offerloom.functions.arrays import SparseRows, locate, to_lists, to_numpy
 from offerloom.functions.numeric import total
 from offerloom.models.rating_model import BASELINE, RatingModel, fold_mean, no_factors
 from offerloom.models.training_set import TrainingSet
@@ -22,11 +23,15 @@ from offerloom.runtime import materialise
 from offerloom.settings import BiasSettings
 
 
-def fit_baseline(ratings: DataFrame, settings: BiasSettings) -> RatingModel:
+def fit_baseline(ratings: DataFrame | TrainingSet, settings: BiasSettings) -> RatingModel:
     """Fit the baseline, once per ``fold`` if the ratings have that column."""
     data = TrainingSet.of(ratings)
     products = product_biases(data, settings)
-    smes = _damped_means(_unexplained(data, products), "sme_id", settings.sme_damping)
+    if _has_few_products(data):
+        baskets, n_ratings = residual_baskets(data, products, settings), F.size("ratings")
+        smes = baskets.select("fold", "sme_id", n_ratings.cast("long").alias("n_ratings"), "bias")
+    else:
+        smes = _damped_means(_unexplained(data, products), "sme_id", settings.sme_damping)
     return RatingModel(
         BASELINE, data.means, smes.select("*", no_factors()), products.select("*", no_factors())
     )
@@ -34,13 +39,15 @@ def fit_baseline(ratings: DataFrame, settings: BiasSettings) -> RatingModel:
 
 def product_biases(data: TrainingSet, settings: BiasSettings) -> DataFrame:
     """``n_ratings`` and ``bias`` of every product after the last pass."""
-    if data.can_share(1) and data.can_share(len(data.product_ids) + 3):
+    if _has_few_products(data):
         return _product_biases_in_one_scan(data, settings)
     return _product_biases_by_joins(data, settings)
 
 
 def residual_baskets(data: TrainingSet, products: DataFrame, settings: BiasSettings) -> DataFrame:
     """Baskets with their SME's ``bias``, holding what the whole baseline leaves unexplained."""
+    if _has_few_products(data):
+        return _residuals_in_place(data, products, settings.sme_damping)
     bias = total("ratings") / (settings.sme_damping + F.size("ratings"))
     return (
         baskets_of(_unexplained(data, products), ["fold"], data.n_shards)
@@ -49,6 +56,39 @@ def residual_baskets(data: TrainingSet, products: DataFrame, settings: BiasSetti
     )
 
 
+def _has_few_products(data: TrainingSet) -> bool:
+    return data.can_share(1) and data.can_share(len(data.product_ids) + 3)
+
+
+def _residuals_in_place(data: TrainingSet, products: DataFrame, damping: float) -> DataFrame:
+    """``residual_baskets`` without a shuffle, for products that are few enough to share."""
+    product_ids, biases = data.product_ids, np.zeros(data.shape)
+    folds, ids, values = map(to_numpy, products.select("fold", "product_id", "bias").toArrow())
+    biases[folds, np.searchsorted(product_ids, ids)] = values
+    means = np.array([data.means.get(fold, 0.0) for fold in range(len(biases))])
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            baskets = SparseRows.of(batch)
+            slots, is_known = locate(product_ids, baskets.products)
+            baskets = baskets.only(is_known)
+            in_fold = to_numpy(batch["fold"])[baskets.owners]
+            left = baskets.values - means[in_fold] - biases[in_fold, slots[is_known]]
+            divisors = damping + np.maximum(baskets.sizes, 1)
+            own = np.bincount(baskets.owners, left, len(baskets)) / divisors
+            yield pa.record_batch(
+                {
+                    "sme_id": batch["sme_id"],
+                    "fold": batch["fold"],
+                    "products": to_lists(baskets.sizes, baskets.products.astype(np.int64)),
+                    "ratings": to_lists(baskets.sizes, left - own[baskets.owners]),
+                    "bias": own,
+                }
+            ).filter(baskets.sizes > 0)
+
+    return data.baskets.mapInArrow(subtract, f"{data.baskets.schema.toDDL()}, bias double")
+
+
 def _unexplained(data: TrainingSet, biases: DataFrame | None) -> DataFrame:
     """The ratings less the mean, and less the ``biases`` of either SMEs or products."""
     centred = data.ratings.withColumn("rating", F.col("rating") - fold_mean(data.means))
@@ -88,7 +128,7 @@ def _product_biases_in_one_scan(data: TrainingSet, settings: BiasSettings) -> Da
     summarise = partial(
         _pass_terms, product_ids=data.product_ids, means=data.means, damping=settings.sme_damping
     )
-    terms = sum_of_batches(data.baskets(), data.n_shards, summarise).reshape(*data.shape, -1)
+    terms = sum_of_batches(data.baskets.drop("sme_id"), data.n_shards, summarise).reshape(*data.shape, -1)
     n_ratings, excess, absorbed = np.moveaxis(terms[..., :3], -1, 0)
     coupling, divisor = terms[..., 3:], settings.product_damping + np.maximum(n_ratings, 1)
     biases = excess / divisor

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offerloom.functions.arrays import (
@@ -45,23 +45,21 @@ _SOLVED_SCHEMA = "fold int, product_id bigint, n_ratings bigint, factors array<d
 
 
 def fit_svd(
-    ratings: DataFrame, bias_settings: BiasSettings, settings: FactorSettings
+    ratings: DataFrame | TrainingSet, bias_settings: BiasSettings, settings: FactorSettings
 ) -> RatingModel:
     """The baseline, plus factors fitted to what it leaves unexplained."""
     data = TrainingSet.of(ratings)
     biases = product_biases(data, bias_settings)
-    residuals = residual_baskets(data, biases, bias_settings)
-    smes, products = _factorise(data, residuals, settings, nonnegative=False)
-    biased = products.join(biases.drop("n_ratings"), ["fold", "product_id"])
-    return RatingModel(SVD, data.means, smes, biased)
+    residuals = materialise(residual_baskets(data, biases, bias_settings))
+    model = _factorise(data, residuals, settings, SVD)
+    return replace(model, products=model.products.join(biases.drop("n_ratings"), _PRODUCT))
 
 
-def fit_nmf(ratings: DataFrame, settings: FactorSettings) -> RatingModel:
+def fit_nmf(ratings: DataFrame | TrainingSet, settings: FactorSettings) -> RatingModel:
     """Non-negative factors fitted to the ratings themselves, without biases."""
     data, no_bias = TrainingSet.of(ratings), F.lit(0.0).alias("bias")
-    baskets = data.baskets().select("*", no_bias)
-    smes, products = _factorise(data, baskets, settings, nonnegative=True)
-    return RatingModel(NMF, data.means, smes, products.select("*", no_bias))
+    model = _factorise(data, data.baskets.select("*", no_bias), settings, NMF)
+    return replace(model, products=model.products.select("*", no_bias))
 
 
 @dataclass(frozen=True)
@@ -116,6 +114,15 @@ class _ProductSide:
                 fitted[rows] = self.solve(held.mT @ held, target, np.array(size))
         return baskets, slots, fitted
 
+    def affinities(self, smes: Batch, product_ids: pa.Array) -> np.ndarray:
+        """Each row's dot product with a known product; a run of one SME is solved once."""
+        folds, ids = to_numpy(smes["fold"]), to_numpy(smes["sme_id"].dictionary_encode().indices)
+        is_first = np.diff([folds, ids], prepend=-1).any(axis=0)
+        *_, fitted = self.fit_smes(smes.filter(is_first))
+        places = np.searchsorted(self.product_ids, to_numpy(product_ids))
+        asked = self.factors[folds * len(self.product_ids) + places]
+        return np.einsum("rf,rf->r", fitted[np.cumsum(is_first) - 1], asked)
+
     def evidence(self, batch: Batch) -> Iterator[tuple[int, np.ndarray]]:
         """For each rated row of ``factors``: (SME factors, rating, 1) of each of its ratings."""
         baskets, slots, fitted = self.fit_smes(batch)
@@ -152,26 +159,61 @@ class _ProductSide:
             )
 
 
+@dataclass(frozen=True)
+class _FreshModel(RatingModel):
+    """A model that still has the ``baskets`` from which its SMEs' factors follow.
+
+    A basket is far smaller than its factors, so pairs meet the baskets and are solved there.
+    """
+
+    baskets: DataFrame
+    side: _ProductSide
+
+    def narrowed_to(self, pairs: DataFrame) -> RatingModel:
+        return self
+
+    def _sme_side(self) -> tuple[DataFrame, Column]:
+        side = self.side
+
+        @F.arrow_udf("double")
+        def affinity(smes: pa.Array, product_ids: pa.Array) -> pa.Array:
+            is_known = to_numpy(smes.is_valid()) & to_numpy(product_ids.is_valid())
+            affinities = np.zeros(len(smes))
+            if is_known.any():
+                known = pa.RecordBatch.from_struct_array(smes.filter(is_known))
+                affinities[is_known] = side.affinities(known, product_ids.filter(is_known))
+            return pa.array(affinities, mask=~is_known)
+
+        sme = F.struct("fold", "sme_id", "bias", "products", "ratings").alias("sme")
+        product_id = F.when(F.isnotnull("product"), F.col("product_id").cast("long"))
+        return self.baskets.select("fold", "sme_id", sme), affinity("sme", product_id)
+
+
 class _Pass(NamedTuple):
-    """The loss before a pass, and a function that gives the SMEs and the products after it."""
+    """The loss before a pass, and a function that gives the SMEs and the products after it.
+
+    Where all products fit one array, ``side`` holds them too.
+    """
 
     loss: float
     tables: Callable[[], tuple[DataFrame, DataFrame]]
+    side: _ProductSide | None = None
 
 
 def _factorise(
-    data: TrainingSet, baskets: DataFrame, settings: FactorSettings, nonnegative: bool
-) -> tuple[DataFrame, DataFrame]:
-    """``n_ratings`` and ``factors`` of the SMEs, which keep their ``bias``, and of the products."""
+    data: TrainingSet, baskets: DataFrame, settings: FactorSettings, algorithm: str
+) -> RatingModel:
+    """The factors of materialised ``baskets``; SMEs keep their ``bias``, products have none yet."""
     fits_one_array = data.can_share((settings.n_factors + 2) ** 2)
     route = _passes_in_one_array if fits_one_array else _passes_in_tables
-    passes = route(data, materialise(baskets), settings, nonnegative)
+    passes = route(data, baskets, settings, nonnegative=algorithm == NMF)
     previous_loss = math.inf
     for latest in islice(passes, settings.max_passes):
         if latest.loss >= (1 - settings.tolerance) * previous_loss:
             break
         previous_loss = latest.loss
-    return latest.tables()
+    parts = (algorithm, data.means, *latest.tables())
+    return _FreshModel(*parts, baskets, latest.side) if latest.side else RatingModel(*parts)
 
 
 def _start(product_ids: np.ndarray, settings: FactorSettings, nonnegative: bool) -> np.ndarray:
@@ -195,7 +237,7 @@ def _passes_in_one_array(
         moments = moments.reshape(-1, width, width)
         solved, losses = side.stepped(moments)
         side = replace(side, factors=solved)
-        yield _Pass(losses.sum(), tables)
+        yield _Pass(losses.sum(), tables, side)
 
 
 def _passes_in_tables(

@@ -78,10 +78,9 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` on the rating scale, ``sme_known`` and ``product_known``."""
-        parameters = F.struct("bias", "factors")
-        smes = self.smes.select("fold", "sme_id", parameters.alias("sme"))
+        parameters, mean = F.struct("bias", "factors"), fold_mean(self.means)
         products = self.products.select("fold", "product_id", parameters.alias("product"))
-        mean, affinity = fold_mean(self.means), dot("sme.factors", "product.factors")
+        smes, affinity = self._sme_side()
         if self.algorithm == NMF:
             estimate = F.coalesce(affinity, mean)
         else:
@@ -94,6 +93,11 @@ class RatingModel:
             F.isnotnull("product").alias("product_known"),
         )
 
+    def _sme_side(self) -> tuple[DataFrame, Column]:
+        """Each SME as a struct ``sme`` with its ``bias``, and its affinity to a ``product``."""
+        smes = self.smes.select("fold", "sme_id", F.struct("bias", "factors").alias("sme"))
+        return smes, dot("sme.factors", "product.factors")
+
     def recommend(
         self, candidates: DataFrame, n: int | None, baskets: DataFrame | None = None
     ) -> DataFrame:

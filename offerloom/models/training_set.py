@@ -4,6 +4,7 @@ A best-selling product is then never gathered in one place: each shard adds its
 product's sums, and only those sums travel.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,37 +12,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import to_numpy
+from offerloom.functions.arrays import to_lists, to_numpy, whole_runs
 from offerloom.models.rating_model import in_folds
-from offerloom.operators.baskets import baskets_of
 from offerloom.operators.joins import collect_if_small
-from offerloom.runtime import run_together, shard_count
+from offerloom.runtime import materialise, run_together, shard_count
 
 # The most numbers that a task may have to receive or send for all products together: 32 MB.
 MAX_SHARED_VALUES = 4_000_000
 
+_BASKET = ["sme_id", "fold"]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings by ``fold``. ``product_ids`` is sorted, or None if there are too many to share."""
+    """Ratings by ``fold``. ``product_ids`` is sorted, or None if there are too many to share.
+
+    ``baskets`` has one row per SME and fold, in ``n_shards`` partitions, and is materialised.
+    """
 
     ratings: DataFrame
+    baskets: DataFrame
     means: dict[int, float]
     n_shards: int
     product_ids: np.ndarray | None
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Describe ``ratings``, which are read several times and should be materialised."""
+    def of(cls, ratings: "DataFrame | TrainingSet") -> "TrainingSet":
+        """Arrange ``ratings``, which are read several times and should be materialised."""
+        if isinstance(ratings, cls):
+            return ratings
         ratings = in_folds(ratings)
         folds, products = run_together(
             ratings.groupBy("fold").agg(F.count("*"), F.avg("rating")).collect,
             lambda: collect_if_small(ratings.select("product_id").distinct()),
         )
+        n_shards = shard_count(ratings.sparkSession, sum(n_ratings for _, n_ratings, _ in folds))
         return cls(
             ratings,
+            materialise(_baskets(ratings, n_shards)),
             {fold: mean for fold, _, mean in folds},
-            shard_count(ratings.sparkSession, sum(n_ratings for _, n_ratings, _ in folds)),
+            n_shards,
             None if products is None else np.sort(to_numpy(products["product_id"])),
         )
 
@@ -57,10 +67,6 @@ class TrainingSet:
         n_folds, n_products = self.shape
         return n_folds * n_products * values_per_product <= MAX_SHARED_VALUES
 
-    def baskets(self) -> DataFrame:
-        """One basket per SME and fold, in ``n_shards`` partitions."""
-        return baskets_of(self.ratings, ["fold"], self.n_shards)
-
     def product_table(self, n_ratings: np.ndarray, **columns: np.ndarray | pa.Array) -> DataFrame:
         """Shared arrays, flattened fold by fold, as a table of the products that have ratings."""
         n_folds, n_products = self.shape
@@ -73,3 +79,20 @@ class TrainingSet:
             }
         )
         return self.ratings.sparkSession.createDataFrame(table.filter(n_ratings > 0)).coalesce(1)
+
+
+def _baskets(ratings: DataFrame, n_shards: int) -> DataFrame:
+    """Baskets cut from sorted ratings, which takes no list in memory for each of them."""
+    entry = [F.col("product_id").cast("long"), F.col("rating").cast("double")]
+    shards = ratings.select(*_BASKET, *entry).repartition(n_shards, "sme_id")
+    keys = shards.select(_BASKET).schema.toDDL()
+    schema = f"{keys}, products array<bigint>, ratings array<double>"
+    return shards.sortWithinPartitions(*shards.columns).mapInArrow(_cut_into_baskets, schema)
+
+
+def _cut_into_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, sizes in whole_runs(batches, _BASKET):
+        baskets = rows.select(_BASKET).take(np.cumsum(sizes) - 1)
+        for name, entry in (("products", "product_id"), ("ratings", "rating")):
+            baskets = baskets.append_column(name, to_lists(sizes, rows[entry].combine_chunks()))
+        yield from baskets.to_batches()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.evaluation.cross_validation import SUMMARY_COLUMNS, cross_validate
+from offerloom.evaluation.cross_validation import SUMMARY_COLUMNS, Folds, cross_validate
 from offerloom.evaluation.metrics import rating_errors
 from offerloom.functions.dates import week_start
 from offerloom.models.biases import fit_baseline
@@ -19,6 +19,7 @@ from offerloom.models.neural import NEURAL, fit_neural
 from offerloom.models.projection import principal_plane
 from offerloom.models.rating_model import BASELINE, NMF, SVD, RatingModel
 from offerloom.models.registry import CHALLENGER, CHAMPION, ModelRegistry, Run
+from offerloom.models.training_set import TrainingSet
 from offerloom.operators.baskets import baskets_of
 from offerloom.operators.ratings import (
     PAIR,
@@ -40,7 +41,7 @@ logger = logging.getLogger(__name__)
 
 
 class _Candidate(NamedTuple):
-    fit: Callable[[DataFrame], RatingModel]
+    fit: Callable[[DataFrame | TrainingSet], RatingModel]
     parameters: dict
 
 
@@ -56,8 +57,8 @@ def train_and_register(
     """
     portfolio, options = Portfolio(spark, input_dir, settings), settings.registry
     registry = ModelRegistry(Store(spark, output_dir))
-    candidates = _candidates(settings)
-    validate = partial(_validation_run, portfolio.ratings, settings.evaluation.n_folds)
+    candidates, n_folds = _candidates(settings), settings.evaluation.n_folds
+    validate = partial(_validation_run, Folds.of(portfolio.ratings, n_folds), n_folds)
     runs = run_together(*[partial(validate, *named) for named in candidates.items()])
     registry.record_runs(*runs)
     summaries = {name: run.summary() for name, run in zip(candidates, runs)}
@@ -88,10 +89,10 @@ def fold_errors_by_model(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each rating model's errors fold by fold, to see how steady its lead is."""
-    ratings = Portfolio(spark, input_dir, settings).ratings
+    ratings = Folds.of(Portfolio(spark, input_dir, settings).ratings, settings.evaluation.n_folds)
 
     def errors(name: str, candidate: _Candidate) -> DataFrame:
-        folds = cross_validate(ratings, candidate.fit, settings.evaluation.n_folds)
+        folds = cross_validate(ratings, candidate.fit)
         return folds.select(F.lit(name).alias("algorithm_name"), "fold", "n_test", "rmse", "mae")
 
     tables = run_together(*[partial(errors, *named) for named in _candidates(settings).items()])
@@ -112,9 +113,9 @@ def _candidates(settings: Settings) -> dict[str, _Candidate]:
     }
 
 
-def _validation_run(ratings: DataFrame, n_folds: int, name: str, candidate: _Candidate) -> Run:
+def _validation_run(ratings: Folds, n_folds: int, name: str, candidate: _Candidate) -> Run:
     started = time.monotonic()
-    folds = cross_validate(ratings, candidate.fit, n_folds).collect()
+    folds = cross_validate(ratings, candidate.fit).collect()
     if not folds:
         raise InvalidInput("There are too few ratings to cross-validate")
     metrics = [(column, None, folds[0][column]) for column in SUMMARY_COLUMNS]
@@ -191,7 +192,7 @@ def baseline_cross_validation(
     """Cross-validate the baseline model over reproducible folds."""
     fit = partial(fit_baseline, settings=settings.baseline)
     ratings = Portfolio(spark, input_dir, settings).ratings
-    return cross_validate(ratings, fit, settings.evaluation.n_folds)
+    return cross_validate(Folds.of(ratings, settings.evaluation.n_folds), fit)
 
 
 def latent_factor_predictions(
