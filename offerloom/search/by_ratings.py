@@ -43,6 +43,8 @@ TASTE = ["sector", "products", "ratings"]
 BLOCK_ROWS = 1_024
 BLOCKS_PER_FLOOR = 4
 TILE_TASTES = 65_536
+# Every shard of candidates sends a query another list of matches, so these shards are the larger.
+CANDIDATES_PER_QUERY = 4
 
 _ROUTE_SCHEMA = """
     key binary, sector string, products array<bigint>, ratings array<double>,
@@ -123,7 +125,8 @@ def _search(
     filed = routes.where(F.size("members") > 0).select(
         "key", *TASTE, "members", F.explode("filed_in").alias("bucket")
     )
-    sides = [Side(rows, "key", TILE_TASTES) for rows in (searching, filed)]
+    n_candidates = CANDIDATES_PER_QUERY * TILE_TASTES
+    sides = Side(searching, "key", TILE_TASTES), Side(filed, "key", n_candidates)
     return apply_to_tiles(*sides, partial(report, k=n_kept, bonus=sector_bonus), schema)
 
 

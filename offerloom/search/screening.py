@@ -2,7 +2,8 @@
 
 The screen works in single precision and errs only towards letting a pair through. A query carries
 a ``floor`` that its matches exceed. If it is known to have enough matches at the cap of 1, where
-the lower id wins, it also carries the ``last_id`` that can still be among them.
+the lower id wins, it also carries the ``last_id`` that can still be among them. Both bounds tighten
+as the screen finds matches, so a larger tile does not mean more exact values for a query.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,7 @@ from offerloom.search.signatures import skipped_entries
 
 SCREENED_AT_ONCE = 2_048
 PAIRS_AT_ONCE = 2**16
+SHORTLISTED_AT_ONCE = 2**20
 ENTRIES_AT_ONCE = 2**20
 # A block has thousands of members, and a matrix product of only a few rows with them is slow.
 BOUNDED_AT_ONCE = 2**20
@@ -25,8 +27,14 @@ BOUNDED_AT_ONCE = 2**20
 _HEATS_PER_MATCH = 8
 # Screening a group of rows apart costs as much as this many pairs, and each of its rows as well.
 _GROUP_COST, _ROW_COST = 100_000, 250
+# A pair is sorted as one number, with this many bits each for its row, column and rough similarity.
+_BITS = 21
+# Rough similarities count steps of this size. One step above 1 means surely at the cap.
+_STEP = 2.0**-20
+_AT_CAP = 2**20 + 1
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def sector_codes(queries: Batch, candidates: Batch) -> Pairs:
@@ -90,32 +98,116 @@ def best_members(
     # A pair that shares a skipped product has another signature and is counted there.
     cosines = _PairProducts(left.with_values(np.where(skipped, -1e9, left.values)), right)
     (asking, offering), slack = sector_codes(queries, candidates), _slack(left)
-
-    def contenders() -> Iterator[Pairs]:
-        for some, others, is_home in _sector_meetings(asking, offering, bonus):
-            needed = np.maximum(floors[some] / (bonus if is_home else 1.0) - slack[some], 0.0)
-            for rows, columns in _screened(open_left.pick(some), open_right.pick(others), needed):
-                rows, columns = some[rows], others[columns]
-                kept = lowest_order[columns] <= last_order[rows]
-                kept &= is_home or asking[rows] != offering[columns]
-                yield rows[kept], columns[kept]
-
-    def best_so_far() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows, members, values = map(np.concatenate, zip(*found))
-        best = first_of_each_row(rows, values, id_order[members], k)
-        return rows[best], members[best], values[best]
+    shortlist = _Shortlist(k, floors, last_order, slack * max(bonus, 1.0), n_members, lowest_order)
+
+    for some, others, is_home in _sector_meetings(asking, offering, bonus):
+        factor = bonus if is_home else 1.0
+        if not is_home:
+            shortlist.trim()
+        needed = np.maximum(shortlist.floors[some] / factor - slack[some], 0.0)
+        is_hopeful = open_left.lengths[some] >= needed
+        some, needed = some[is_hopeful], needed[is_hopeful]
+        screened = _screened(open_left.pick(some), open_right.pick(others), needed)
+        for rows, columns, dots in _gathered(screened):
+            rows, columns = some[rows], others[columns]
+            kept = lowest_order[columns] <= shortlist.last_order[rows]
+            kept &= is_home or asking[rows] != offering[columns]
+            shortlist.add(rows[kept], columns[kept], dots[kept] * np.float64(factor))
 
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for rows, columns in _gathered(contenders()):
+    for rows, columns in shortlist.by_query():
         factors = np.where(asking[rows] == offering[columns], bonus, 1.0)
         values = np.minimum(cosines.at(rows, columns) * factors, 1.0)
-        pair, place = unroll(n_members[columns] * (values > floors[rows]))
+        pair, place = unroll(n_members[columns] * (values > shortlist.floors[rows]))
         members = first_member[columns[pair]] + place
-        kept = id_order[members] <= last_order[rows[pair]]
-        found.append((rows[pair[kept]], members[kept], values[pair[kept]]))
-        if sum(len(each[0]) for each in found) > 2 * k * len(left):
-            found = [best_so_far()]
-    return best_so_far()
+        kept = id_order[members] <= shortlist.last_order[rows[pair]]
+        pair, members = pair[kept], members[kept]
+        best = first_of_each_row(rows[pair] - rows[0], values[pair], id_order[members], k)
+        found.append((rows[pair[best]], members[best], values[pair[best]]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+class _Shortlist:
+    """The screened pairs that may be among their query's ``k`` best, and the bounds they prove.
+
+    A pair may come several times with part of its similarity, never with more than ``slack`` above
+    the whole. A candidate stands for ``n_members`` ids, the lowest of which has ``lowest_order``.
+    """
+
+    def __init__(
+        self,
+        k: int,
+        floors: np.ndarray,
+        last_order: np.ndarray,
+        slack: np.ndarray,
+        n_members: np.ndarray,
+        lowest_order: np.ndarray,
+    ):
+        self.floors, self.last_order = floors.copy(), last_order.copy()
+        self._k, self._slack, self._columns = k, slack, np.argsort(lowest_order)
+        self._places = np.argsort(self._columns)
+        self._n_members, self._orders = n_members[self._columns], lowest_order[self._columns]
+        self._kept, self._added, self._n_added = np.zeros(0, np.int64), [], 0
+
+    def add(self, rows: np.ndarray, columns: np.ndarray, similarities: np.ndarray) -> None:
+        steps = (np.minimum(similarities, 1.0) / _STEP).astype(np.int64)
+        steps += similarities >= 1 + self._slack[rows]
+        self._added.append(_packed(rows, self._places[columns], _AT_CAP - steps))
+        self._n_added += len(rows)
+        if self._n_added > max(SHORTLISTED_AT_ONCE, 2 * len(self._kept)):
+            self.trim()
+
+    def trim(self) -> None:
+        """Tighten the bounds, and drop the pairs that fall outside them."""
+        if not self._n_added:
+            return
+        pairs = np.sort(np.concatenate([self._kept, *self._added]))
+        self._kept = np.concatenate([self._trimmed(some) for some in _whole_rows(pairs)])
+        self._added, self._n_added = [], 0
+
+    def by_query(self) -> Iterator[Pairs]:
+        """The pairs that are left, each once, in portions of whole rows in order."""
+        self.trim()
+        for rows, places, _ in map(_unpacked, _whole_rows(self._kept)):
+            yield rows, self._columns[places]
+
+    def _trimmed(self, pairs: np.ndarray) -> np.ndarray:
+        pairs = pairs[np.diff(pairs >> _BITS, prepend=-1) != 0]
+        rows, places, gaps = _unpacked(pairs)
+        _, ranked_gaps, ranked = _unpacked(np.sort(_packed(rows, gaps, places)))
+        starts = np.flatnonzero(np.diff(rows, prepend=-1) != 0)
+        own, sizes = rows[starts], np.diff(starts, append=len(rows))
+
+        n_members = np.append(0, np.cumsum(self._n_members[ranked]))
+        lasts = np.searchsorted(n_members, n_members[starts] + self._k) - 1
+        is_full = lasts < starts + sizes
+        full, steps = own[is_full], _AT_CAP - ranked_gaps[lasts[is_full]]
+        least = np.where(steps == _AT_CAP, 1.0, steps * _STEP - self._slack[full])
+        self.floors[full] = np.maximum(self.floors[full], least - TIE_MARGIN)
+
+        lasts = starts[sizes >= self._k] + self._k - 1
+        lasts = lasts[ranked_gaps[lasts] == 0]
+        capped = rows[lasts]
+        self.last_order[capped] = np.minimum(self.last_order[capped], self._orders[ranked[lasts]])
+
+        widest = _AT_CAP + 1 - ((self.floors[own] - self._slack[own]) / _STEP).astype(np.int64)
+        is_close = gaps <= np.repeat(widest, sizes)
+        return pairs[is_close & (self._orders[places] <= np.repeat(self.last_order[own], sizes))]
+
+
+def _packed(high: np.ndarray, middle: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high << _BITS | middle) << _BITS | low
+
+
+def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    mask = 2**_BITS - 1
+    return pairs >> 2 * _BITS, pairs >> _BITS & mask, pairs & mask
+
+
+def _whole_rows(pairs: np.ndarray) -> list[np.ndarray]:
+    """Sorted, packed pairs in portions of about ``PAIRS_AT_ONCE`` that cut no row."""
+    firsts = np.unique(pairs[::PAIRS_AT_ONCE] >> 2 * _BITS) << 2 * _BITS
+    return np.split(pairs, np.searchsorted(pairs, firsts))[1:]
 
 
 class _PairProducts:
@@ -151,8 +243,8 @@ def _sector_meetings(
         yield np.flatnonzero(has_strangers), np.arange(len(offering)), False
 
 
-def _screened(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iterator[Pairs]:
-    """All pairs whose dot product exceeds what the left row ``needed``, some more than once.
+def _screened(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iterator[Scored]:
+    """All pairs with a dot product above what the left row ``needed``; some again with part of it.
 
     Entries are in the order of signatures. Where it pays, the signature grows by one product: rows
     meet in a group for each product that could be the next they share, and one for sharing no more.
@@ -173,8 +265,8 @@ def _screened(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iterat
     for product in products[is_met]:
         rows, some = asking.by(product)
         columns, others = offering.by(product, (needed[rows] / some.lengths).min())
-        for row, column in _screened(some, others, needed[rows]):
-            yield rows[row], columns[column]
+        for row, column, dots in _screened(some, others, needed[rows]):
+            yield rows[row], columns[column], dots
 
 
 class _Extensions:
@@ -208,7 +300,7 @@ class _Extensions:
         return holders, SparseRows(sizes, rows.products[kept], rows.values[kept])
 
 
-def _multiplied(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iterator[Pairs]:
+def _multiplied(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iterator[Scored]:
     """``_screened`` by matrix products. Rows too short to give what is needed do not meet."""
     if not len(left.products) or not len(right.products):
         return
@@ -223,11 +315,21 @@ def _multiplied(left: SparseRows, right: SparseRows, needed: np.ndarray) -> Iter
             return
         dots = left.take(slice(n_hopeful)).dot_products(right.pick(block))
         for part in _slices(n_hopeful, CHUNK_CELLS // len(block)):
-            row, column = np.divmod(np.flatnonzero(dots(part) > needed[part]), len(block))
-            yield rows[part][row], block[column]
+            matrix = dots(part)
+            cells = _few_true(matrix > needed[part])
+            row = cells // len(block)
+            yield rows[part][row], block[cells - row * len(block)], matrix.ravel()[cells]
+
+
+def _few_true(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is nearly all false, passing eight cells at a time."""
+    octets = np.packbits(mask)
+    filled = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[filled]).view(bool))
+    return filled[bits >> 3] << 3 | bits & 7
 
 
-def _gathered(pairs: Iterable[Pairs]) -> Iterator[Pairs]:
+def _gathered(pairs: Iterable[Scored]) -> Iterator[Scored]:
     """The same pairs in portions of at least ``PAIRS_AT_ONCE``, but for the last."""
     held, n_held = [], 0
     for some in pairs:

@@ -12,7 +12,8 @@ beat its floor. This is prefix filtering (Bayardo, Ma and Srikant, 2007), with t
 frequency-dependent path length of McCauley, Mikkelsen and Pagh (2018).
 
 Large buckets are also filed sector by sector. A band that could beat the floor only with the
-sector bonus is searched in the query's own sector alone.
+sector bonus is searched in the query's own sector alone. Other buckets keep their bands together,
+because every bucket visited sends back a list of matches of its own.
 """
 
 from collections.abc import Iterator
@@ -210,7 +211,7 @@ class SignatureScheme:
 def filings(baskets: SparseRows, signatures: Signatures, bonuses: SectorBonuses) -> Filings:
     """The buckets in which each basket is filed as a candidate."""
     twice = signatures.is_large & (bonuses.factors[signatures.row] > 1)
-    band = np.searchsorted(REACH_BANDS[:-1], signatures.reach)
+    band = np.searchsorted(REACH_BANDS[:-1], np.where(signatures.is_large, signatures.reach, 1.0))
     catch_all = np.where(signatures.is_missing(baskets), BROAD_CANDIDATES, OTHER_CANDIDATES)
     columns = _by_row(
         (signatures.row, signatures.first_bucket + band),
@@ -230,7 +231,9 @@ def probes(
         return rows, np.full_like(rows, bucket), np.zeros_like(rows), nowhere
 
     best_cosine, floors = signatures.reach[:, None] * REACH_BANDS, floors[signatures.row, None]
-    which, band = np.nonzero(best_cosine * bonuses.factors[signatures.row, None] >= floors)
+    is_hopeful = best_cosine * bonuses.factors[signatures.row, None] >= floors
+    is_hopeful[~signatures.is_large, :-1] = False
+    which, band = np.nonzero(is_hopeful)
     at_home = signatures.first_bucket_within(bonuses.sectors)[which]
     first = np.where((best_cosine >= floors)[which, band], signatures.first_bucket[which], at_home)
     columns = _by_row(
