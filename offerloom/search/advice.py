@@ -10,14 +10,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerloom.functions.arrays import SparseRows, locate, to_lists, to_numpy, unroll, whole_runs
+from offerloom.functions.arrays import SparseRows, locate, to_numpy, unroll, whole_runs
+from offerloom.llm.batches import from_binary, to_binary
 from offerloom.search.matching import first_of_each_row
 from offerloom.search.screening import ENTRIES_AT_ONCE, best_members
 
+# Lists travel as raw bytes, which Spark moves whole instead of element by element.
 ADVICE_SCHEMA = """
-    key binary, own_mean double, n_members int, neighbour_ids array<string>,
-    similarities array<double>, means array<double>, is_member array<boolean>, n_new array<int>,
-    products array<bigint>, ratings array<double>"""
+    key binary, own_mean double, n_members int, neighbour_ids binary, id_bytes binary,
+    similarities binary, means binary, is_member binary, n_new binary,
+    products binary, ratings binary"""
+_ELEMENTS = {
+    "neighbour_ids": "u1",
+    "id_bytes": "<i4",
+    "similarities": "<f8",
+    "means": "<f8",
+    "is_member": "?",
+    "n_new": "<i4",
+    "products": "<i8",
+    "ratings": "<f8",
+}
 
 
 class Advice(NamedTuple):
@@ -46,19 +58,28 @@ def best_advice(queries: pa.Table, candidates: pa.Table, k: int, bonus: float) -
     own_columns = to_numpy(pc.index_in(queries["key"], candidates["key"]).fill_null(-1))
     matched, sizes = np.unique(rows, return_counts=True)
     n_news = np.bincount(rows, news.sizes)[matched]
-    ids = pc.list_flatten(candidates["members"]).combine_chunks()
+    ids = pc.list_flatten(candidates["members"]).combine_chunks().take(members)
+    id_bytes = to_numpy(pc.binary_length(ids))
+    letters = np.frombuffer(ids.buffers()[2] or b"", np.uint8, id_bytes.sum())
+    lists = {
+        "neighbour_ids": (np.bincount(rows, id_bytes)[matched], letters),
+        "id_bytes": (sizes, id_bytes),
+        "similarities": (sizes, similarities),
+        "means": (sizes, theirs.means[columns]),
+        "is_member": (sizes, columns == own_columns[rows]),
+        "n_new": (sizes, news.sizes),
+        "products": (n_news, news.products),
+        "ratings": (n_news, news.values),
+    }
     return pa.table(
         {
             "key": queries["key"].take(matched),
             "own_mean": own.means[matched],
             "n_members": queries["n_members"].take(matched),
-            "neighbour_ids": to_lists(sizes, ids.take(members)),
-            "similarities": to_lists(sizes, similarities),
-            "means": to_lists(sizes, theirs.means[columns]),
-            "is_member": to_lists(sizes, columns == own_columns[rows]),
-            "n_new": to_lists(sizes, news.sizes.astype(np.int32)),
-            "products": to_lists(n_news, news.products),
-            "ratings": to_lists(n_news, news.values),
+        }
+        | {
+            name: to_binary(lengths.astype(np.int64), values.astype(_ELEMENTS[name], copy=False))
+            for name, (lengths, values) in lists.items()
         }
     )
 
@@ -66,12 +87,10 @@ def best_advice(queries: pa.Table, candidates: pa.Table, k: int, bonus: float) -
 def merged_advice(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[Advice]:
     """Each taste's ``k`` best matches of all tiles, from ``best_advice`` that is sorted by key."""
     for lists, n_lists in whole_runs(batches, ["key"]):
-        similarities, means, is_member, *news = (
-            to_numpy(pc.list_flatten(lists[name]))
-            for name in ("similarities", "means", "is_member", "n_new", "products", "ratings")
-        )
-        ids = pc.list_flatten(lists["neighbour_ids"]).combine_chunks()
-        rows = np.repeat(unroll(n_lists)[0], to_numpy(pc.list_value_length(lists["means"])))
+        sizes, values = zip(*(from_binary(lists[name], kind) for name, kind in _ELEMENTS.items()))
+        letters, id_bytes, similarities, means, is_member, *news = values
+        ids = to_binary(id_bytes, letters).view(pa.string())
+        rows = np.repeat(unroll(n_lists)[0], sizes[1])
         best = first_of_each_row(rows, similarities, to_numpy(pc.rank(ids)).astype(np.int64), k)
         yield Advice(
             lists.select(["key", "own_mean", "n_members"]).take(np.cumsum(n_lists) - 1),
