@@ -164,10 +164,10 @@ def _tastes(askers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Askers are cut off with the higher ids, so a taste that fills its ``k`` rows counts as asked.
     """
-    rows = candidates.select("key", *TASTE, "sme_id").unionByName(
-        askers.select("key", *TASTE), allowMissingColumns=True
-    )
-    asks = F.bool_or(F.isnull("sme_id") | (F.col("rank") == k))
+    rows, asks = candidates.select("key", *TASTE, "sme_id"), F.lit(True)
+    if askers is not candidates:
+        rows = rows.unionByName(askers.select("key", *TASTE), allowMissingColumns=True)
+        asks = F.bool_or(F.isnull("sme_id") | (F.col("rank") == k))
     return (
         top_n(rows, ["key"], [F.asc_nulls_last("sme_id")], k)
         .groupBy("key", *TASTE)
