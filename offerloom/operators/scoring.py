@@ -157,7 +157,12 @@ def ratings_on_page(maps: pa.Array | pa.ChunkedArray, page: pa.Table) -> np.ndar
     entry = pa.struct([("key", pa.int64()), ("value", pa.float64())])
     lists = maps.cast(pa.list_(entry))
     sizes, entries = pc.list_value_length(lists).fill_null(0), pc.list_flatten(lists)
-    matrix = _on_page(SparseRows(*map(to_numpy, [sizes, *entries.flatten()])), page)
+    return rated_on_page(SparseRows(*map(to_numpy, [sizes, *entries.flatten()])), page)
+
+
+def rated_on_page(ratings: SparseRows, page: pa.Table) -> np.ndarray:
+    """Rows of ratings as a matrix over the page, NaN where there is no rating."""
+    matrix = _on_page(ratings, page)
     return np.where(matrix > 0, matrix, np.nan)
 
 

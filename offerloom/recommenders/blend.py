@@ -14,15 +14,9 @@ from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import rating_to_unit
 from offerloom.models.rating_model import RatingModel
 from offerloom.operators.features import credit_score
-from offerloom.operators.scoring import (
-    Scorer,
-    best_of_pages,
-    held_on_page,
-    ratings_on_page,
-    score_pages,
-)
+from offerloom.operators.scoring import Scorer, best_of_pages, held_on_page, score_pages
 from offerloom.recommenders import eligibility
-from offerloom.recommenders.user_cf import NEUTRAL_RATING, score_map
+from offerloom.recommenders.user_cf import NEUTRAL_RATING, scores_on_page
 from offerloom.runtime import spread
 from offerloom.settings import BlendSettings
 
@@ -53,7 +47,8 @@ def candidates_of(
     """A row per basket and ``page`` of new products, with the SME's profile and ``by_neighbours``.
 
     All products are scored, and a page keeps the SME's ``n`` best. Each has its
-    ``suitability_terms``, ``by_items``, ``by_factors`` and ``final_score``.
+    ``suitability_terms``, ``by_items``, ``by_factors`` and ``final_score``. ``by_neighbours`` maps
+    these products to their predictions.
     """
     related, by_items = item_scoring
     parameters, products, by_factors = factor_model.scoring(terms.select("product_id"))
@@ -63,16 +58,19 @@ def candidates_of(
     )
     credit = credit_score().alias("credit")
     view = features.select("sme_id", "sector", *eligibility.APPLICANT_COLUMNS, credit)
+    predicted = by_neighbours.select("sme_id", F.col("predictions").alias("by_neighbours"))
     smes = (
         baskets.join(parameters, "sme_id")
         .join(view, "sme_id", "left")
-        .join(score_map(by_neighbours, "by_neighbours"), "sme_id", "left")
+        .join(predicted, "sme_id", "left")
         .withColumn("sector_name", _sector_name(F.col("sector")))
     )
     assess = partial(_signals, settings, by_items, by_factors)
-    smes, parts = spread(smes, "sme_id"), ("by_items", "by_factors", "final_score")
-    carried, described = [*view.columns, "by_neighbours"], terms.drop("category", "risk_level")
-    return score_pages(smes, products, assess, parts, n, carried, described.columns)
+    smes, parts = spread(smes, "sme_id"), ("by_peers", "by_items", "by_factors", "final_score")
+    described = terms.drop("category", "risk_level")
+    pages = score_pages(smes, products, assess, parts, n, view.columns, described.columns)
+    by_peers = F.array_distinct(F.arrays_zip("page.product_id", "page.by_peers"))
+    return pages.withColumn("by_neighbours", F.map_from_entries(by_peers))
 
 
 def recommend(candidates: DataFrame, settings: BlendSettings, n: int) -> DataFrame:
@@ -111,7 +109,7 @@ def _signals(
 ) -> dict[str, np.ndarray]:
     """Both scorers' ratings, and for new products the array twin of the ``final_score``."""
     by_items, by_factors = item_scorer(smes, page), factor_scorer(smes, page)
-    peers = ratings_on_page(smes["by_neighbours"], page)
+    peers = scores_on_page(smes["by_neighbours"], page)
     mean = (np.fmin(peers, by_items) + np.fmax(peers, by_items)) / 2
     met = eligibility.check_matrices(smes, page)
     scores = (
@@ -129,7 +127,8 @@ def _signals(
         * np.where(off_sector, settings.off_sector_factor, 1.0)
     )
     scores[held_on_page(smes, page)] = np.nan
-    return {"by_items": by_items, "by_factors": by_factors, "final_score": scores}
+    signals = {"by_peers": peers, "by_items": by_items, "by_factors": by_factors}
+    return signals | {"final_score": scores}
 
 
 def _misfits(product: Column) -> dict[str, Column]:

@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 from offerloom.functions.arrays import Batch, to_numpy
 from offerloom.functions.numeric import rating_to_unit
 from offerloom.functions.text import fixed_point
-from offerloom.operators.scoring import (
-    best_of_pages,
-    held_on_page,
-    rank_all_by_each,
-    ratings_on_page,
-    score_pages,
-)
+from offerloom.operators.scoring import best_of_pages, held_on_page, rank_all_by_each, score_pages
 from offerloom.recommenders.eligibility import (
     APPLICANT_COLUMNS,
     check_matrices,
     content_matrix,
     product_terms,
 )
-from offerloom.recommenders.user_cf import NEUTRAL_RATING, score_map
+from offerloom.recommenders.user_cf import NEUTRAL_RATING, scores_on_page
 from offerloom.runtime import spread
 from offerloom.settings import HybridSettings
 
@@ -41,9 +35,10 @@ def applicants_of(baskets: DataFrame, predictions: DataFrame, risks: DataFrame)
     ``predictions`` are the neighbour-based lists, and ``risks`` is the SME view with its
     ``default_probability``.
     """
+    predicted = predictions.select("sme_id", F.col("predictions").alias("predicted"))
     applicants = (
         baskets.select("sme_id", "products")
-        .join(score_map(predictions, "predicted"), "sme_id", "left")
+        .join(predicted, "sme_id", "left")
         .join(risks.select("sme_id", *APPLICANT_COLUMNS, "default_probability"), "sme_id", "left")
         .fillna(UNREGISTERED_DEFAULT_PROBABILITY, "default_probability")
     )
@@ -89,7 +84,7 @@ def _breakdown(
     weights: HybridSettings, exclude_held: bool, smes: Batch, page: pa.Table
 ) -> dict[str, np.ndarray]:
     """The ``BREAKDOWN`` of each applicant and product, and the ``raw_score`` without risk."""
-    predicted = ratings_on_page(smes["predicted"], page)
+    predicted = scores_on_page(smes["predicted"], page)
     cf_scores = rating_to_unit(np.where(np.isnan(predicted), NEUTRAL_RATING, predicted))
     content_scores = content_matrix(smes, check_matrices(smes, page))
     raw_scores = weights.cf_weight * cf_scores + weights.content_weight * content_scores

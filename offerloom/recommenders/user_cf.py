@@ -4,14 +4,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.arrays import to_lists, to_numpy
+from offerloom.functions.arrays import SparseRows, to_lists, to_numpy
 from offerloom.functions.numeric import MAX_RATING, MIN_RATING, clip_rating, score_key
 from offerloom.functions.text import fixed_point
+from offerloom.llm.batches import from_binary, to_binary
 from offerloom.operators.baskets import mean_rating, with_neighbour_baskets
 from offerloom.operators.joins import hash_join, salted_join
+from offerloom.operators.scoring import rated_on_page, ratings_on_page
 from offerloom.runtime import materialise
 from offerloom.search.advice import Advice, merged_advice
 from offerloom.search.by_ratings import nearest_advice
@@ -19,9 +22,12 @@ from offerloom.search.matching import first_of_each_row
 
 NEUTRAL_RATING = 3.0
 
-_VOTE_SCHEMA = """
-    key binary, listed array<string>, for_listed boolean,
-    predictions array<struct<product_id bigint, score double, n_similar int, avg_rating double>>"""
+# A list of ``predictions`` is the raw bytes of such records, which Spark moves whole.
+_PREDICTION = np.dtype(
+    [("product_id", "<i8"), ("score", "<f8"), ("n_similar", "<i4"), ("avg_rating", "<f8")]
+)
+_UNPACKED = "array<struct<product_id bigint, score double, n_similar int, avg_rating double>>"
+_VOTE_SCHEMA = "key binary, listed array<string>, for_listed boolean, predictions binary"
 
 
 def predict_lists(askers: DataFrame, tastes: DataFrame, k: int, sector_bonus: float) -> DataFrame:
@@ -46,25 +52,41 @@ def predict_lists(askers: DataFrame, tastes: DataFrame, k: int, sector_bonus: fl
 
 def in_lists(scores: DataFrame) -> DataFrame:
     """Rows of ``predict_ratings`` as one row per SME, with its ``predictions`` best first."""
+
+    @F.arrow_udf("binary")
+    def packed(lists: pa.Array) -> pa.Array:
+        predictions = pa.RecordBatch.from_struct_array(pc.list_flatten(lists))
+        return _packed(to_numpy(pc.list_value_length(lists)), predictions)
+
     standing = -score_key(F.col("score"))
     prediction = F.struct("product_id", "score", "n_similar", "avg_rating").alias("prediction")
     ranked = F.sort_array(F.collect_list(F.struct(standing, prediction)))
-    return scores.groupBy("sme_id", "sector").agg(ranked["prediction"].alias("predictions"))
+    lists = scores.groupBy("sme_id", "sector").agg(ranked["prediction"].alias("predictions"))
+    return lists.withColumn("predictions", packed("predictions"))
 
 
 def best_predictions(lists: DataFrame, n: int | None) -> DataFrame:
     """A row with its ``rank`` for each of the first ``n`` of all ``predictions``, or for all."""
-    best = F.col("predictions") if n is None else F.slice("predictions", 1, n)
-    rows = lists.select("sme_id", "sector", F.posexplode(best).alias("place", "entry"))
+
+    @F.arrow_udf(_UNPACKED)
+    def unpacked(packed: pa.Array) -> pa.Array:
+        sizes, records = from_binary(packed, _PREDICTION)
+        columns = {name: records[name].copy() for name in _PREDICTION.names}
+        return to_lists(sizes, pa.record_batch(columns).to_struct_array())
+
+    best = "predictions" if n is None else F.substring("predictions", 1, _n_bytes(n))
+    rows = lists.select("sme_id", "sector", F.posexplode(unpacked(best)).alias("place", "entry"))
     figures = [f"entry.{name}" for name in ("score", "n_similar", "avg_rating")]
     rank = (F.col("place") + 1).alias("rank")
     return rows.select("sme_id", "entry.product_id", "sector", *figures, rank)
 
 
-def score_map(lists: DataFrame, name: str) -> DataFrame:
-    """Each SME's ``predictions`` as a map from product to score."""
-    scores = F.map_from_arrays("predictions.product_id", "predictions.score")
-    return lists.select("sme_id", scores.alias(name))
+def scores_on_page(predicted: pa.Array | pa.ChunkedArray, page: pa.Table) -> np.ndarray:
+    """Lists of ``predictions``, or maps from product to score, as a matrix with NaN for gaps."""
+    if pa.types.is_map(predicted.type):
+        return ratings_on_page(predicted, page)
+    sizes, records = from_binary(predicted.fill_null(b""), _PREDICTION)
+    return rated_on_page(SparseRows(sizes, records["product_id"], records["score"]), page)
 
 
 def predict_ratings(
@@ -127,6 +149,17 @@ def with_neighbour_profiles(neighbours: DataFrame, profiles: DataFrame) -> DataF
     return joined.select(*neighbours.columns, "neighbour_sector", "neighbour_revenue_usd")
 
 
+def _n_bytes(n_predictions: int) -> int:
+    return min(n_predictions * _PREDICTION.itemsize, 2**31 - 1)
+
+
+def _packed(sizes: np.ndarray, predictions: pa.RecordBatch) -> pa.Array:
+    records = np.empty(predictions.num_rows, _PREDICTION)
+    for name in _PREDICTION.names:
+        records[name] = to_numpy(predictions[name])
+    return to_binary(sizes, records)
+
+
 def _votes(advice: Advice, k: int, for_listed: bool) -> pa.Table:
     """Each taste's predictions, either for its members that are listed or for its other ones."""
     tastes = advice.tastes
@@ -156,6 +189,6 @@ def _votes(advice: Advice, k: int, for_listed: bool) -> pa.Table:
             "key": tastes["key"],
             "listed": to_lists(n_listed, advice.neighbour_id.filter(advice.is_member)),
             "for_listed": np.full(len(tastes), for_listed),
-            "predictions": to_lists(sizes, predictions.to_struct_array()),
+            "predictions": _packed(sizes, predictions),
         }
     ).filter(sizes > 0)
