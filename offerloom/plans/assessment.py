@@ -1,7 +1,7 @@
 """Jobs that measure the recommenders offline, and what their lift is worth."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from offerloom.models.neural import NeuralModel, fit_neural
 from offerloom.models.rating_model import BASELINE, NMF, SVD, RatingModel
 from offerloom.models.registry import ModelRegistry, Run
 from offerloom.operators.catalogue import product_range
+from offerloom.operators.joins import sifted_for
 from offerloom.operators.ranking import top_products
 from offerloom.operators.ratings import PAIR
 from offerloom.operators.splits import TEST, TRAIN, side
@@ -88,7 +89,7 @@ def _evaluated(portfolio: Portfolio, names: Sequence[str], store: Store) -> Data
         if name in RECOMMENDERS:
             ranked = RECOMMENDERS[name](models, max(cutoffs))
         else:
-            ranked = _lists_of_saved_model(portfolio, name, store, max(cutoffs))
+            ranked = _lists_of_saved_model(portfolio, name, store, truth, max(cutoffs))
         ranked = ranked.select("sme_id", "rank", "product_id").join(truth, "sme_id", "left_semi")
         ranked = materialise(ranked)
         accuracy = metrics.mean_metrics(
@@ -114,19 +115,23 @@ def _evaluated(portfolio: Portfolio, names: Sequence[str], store: Store) -> Data
     return results
 
 
-def _lists_of_saved_model(portfolio: Portfolio, name: str, store: Store, n: int) -> DataFrame:
+def _lists_of_saved_model(
+    portfolio: Portfolio, name: str, store: Store, audience: DataFrame, n: int
+) -> DataFrame:
+    """Fit and save a model of all SMEs, and rank for the ``audience`` and few others."""
     settings, train = portfolio.settings, side(portfolio.split, TRAIN)
     folder = store.inside(f"evaluated_models/{name}")
     if name == "neural":
         fit_neural(portfolio.split, settings.neural)[0].save(folder)
-        return NeuralModel.load(folder).recommend(n)
+        saved, key = NeuralModel.load(folder), F.col("sme_id").cast("string")
+        return replace(saved, smes=sifted_for(saved.smes, audience, [key])).recommend(n)
     fits = {
         BASELINE: lambda: fit_baseline(train, settings.baseline),
         SVD: lambda: fit_svd(train, settings.baseline, settings.svd),
         NMF: lambda: fit_nmf(train, settings.nmf),
     }
     fits[name]().save(folder)
-    return RatingModel.load(folder).recommend(portfolio.catalogue, n)
+    return RatingModel.load(folder).narrowed_to(audience).recommend(portfolio.catalogue, n)
 
 
 def model_comparison(
