@@ -3,11 +3,12 @@
 Embeddings grow with the portfolio and the product range, so they live in tables. SMEs are dealt by
 hash to ``n_copies`` shards. In a pass every shard trains its own SMEs, and a copy of the layers and
 of the products that they hold; the copies are then averaged (McMahan et al., 2017). Nothing in this
-depends on the cluster. Each pass ends in a checkpoint.
+depends on the cluster. Each pass ends in a checkpoint, whose losses other tasks measure while the
+next pass trains.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain, count, islice
@@ -36,6 +37,7 @@ from offerloom.functions.arrays import (
 from offerloom.functions.hashing import hash_bucket
 from offerloom.functions.numeric import SCORE_DECIMALS, rating_to_unit, unit_to_rating
 from offerloom.models.network import INITIAL_SPREAD, NO_PRODUCTS, Adam, Network, add_rows
+from offerloom.models.training_set import MAX_SHARED_VALUES
 from offerloom.operators.joins import join_lookup
 from offerloom.operators.scoring import rank_products
 from offerloom.operators.splits import TEST, TRAIN, side
@@ -55,6 +57,9 @@ _STATE_SCHEMA = """
     copy int, sme_id string, product_id bigint, embedding array<float>, bundle binary,
     report array<double>"""
 
+# Takes the rows of one shard, products first; returns rows of the training state.
+_Scan = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class PassLoss(NamedTuple):
     """Mean cross-entropy after a pass; without test ratings both figures are the training loss."""
@@ -151,28 +156,71 @@ def fit_neural(split: DataFrame, settings: NeuralSettings) -> tuple[NeuralModel,
 
 
 def _passes(split: DataFrame, network: Network) -> Iterator[tuple[NeuralModel, PassLoss]]:
-    """The model after each pass, and its losses. One scan measures a pass and trains the next."""
-    settings, schema = network.settings, StructType.fromDDL(_STATE_SCHEMA)
+    """The model after each pass, and its losses. A pass is measured while the next is trained."""
+    settings = network.settings
     smes, products = _initial_state(split, settings)
+    products = materialise(products)
+    n_values = products.count() * settings.n_copies * 2 * settings.embedding_size
+    arrange = _shards_in_place if n_values <= MAX_SHARED_VALUES else _shuffled_shards
     means = ", ".join(f"avg(embedding[{place}])" for place in range(2 * settings.embedding_size))
     averaged = F.expr(f"array({means})").cast("array<float>").alias("embedding")
-    for n_done in count():
-        state = smes.to(schema).union(products.withColumn("copy", F.explode("copies")).to(schema))
-        shards = state.repartitionById(settings.n_copies, "copy")
-        ordered = shards.sortWithinPartitions(F.asc_nulls_first("sme_id"), "product_id")
-        scan = partial(_train_shard, layers=network, pass_no=n_done + 1)
-        trained = materialise(ordered.mapInArrow(scan, schema))
-        report = sum_of_batches(trained.select("report").dropna(), settings.n_copies, _add_reports)
-        (n_train, n_test, train_loss, test_loss), weights = report[:4].tolist(), report[4:]
-        if n_done:
-            bundles = spread(smes, "sme_id").select("bundle")
-            known = bundles.mapInArrow(_trained_smes, "sme_id string, embedding array<float>")
-            model = NeuralModel(network, known, products.select("product_id", "embedding"))
-            validation = test_loss / n_test if n_test else train_loss / n_train
-            yield model, PassLoss(n_done, train_loss / n_train, validation)
-        network, smes = network.with_weights(weights / n_train), trained.dropna(subset="sme_id")
+
+    def reported(state: DataFrame) -> np.ndarray:
+        return sum_of_batches(state.select("report").dropna(), settings.n_copies, _add_reports)
+
+    def train() -> DataFrame:
+        return materialise(scan(partial(_train_shard, layers=network, pass_no=n_done + 1)))
+
+    def measure() -> PassLoss:
+        report = reported(scan(partial(_measure_shard, layers=network)))
+        n_train, n_test, train_loss, test_loss = report.tolist()
+        validation = test_loss / n_test if n_test else train_loss / n_train
+        return PassLoss(n_done, train_loss / n_train, validation)
+
+    n_done, scan = 0, arrange(smes, products, settings.n_copies)
+    trained = train()
+    for n_done in count(1):
+        smes = trained.dropna(subset="sme_id")
         products = trained.dropna(subset="product_id").groupBy("product_id")
         products = products.agg(averaged, F.collect_list("copy").alias("copies"))
+        report, scan = run_together(
+            partial(reported, trained), partial(arrange, smes, products, settings.n_copies)
+        )
+        network = network.with_weights(report[1:] / report[0])
+        trained, loss = run_together(train, measure)
+        bundles = spread(smes, "sme_id").select("bundle")
+        known = bundles.mapInArrow(_trained_smes, "sme_id string, embedding array<float>")
+        yield NeuralModel(network, known, products.select("product_id", "embedding")), loss
+
+
+def _shards_in_place(smes: DataFrame, products: DataFrame, _: int) -> Callable[[_Scan], DataFrame]:
+    """Scan SMEs that lie in order, a copy to a partition; only the few products are sent."""
+    shared = smes.sparkSession.sparkContext.broadcast(_per_copy(products).toArrow())
+
+    def with_products(scan: _Scan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            own = shared.value.filter(pc.equal(shared.value["copy"], first["copy"][0]))
+            own = own.sort_by("product_id").cast(first.schema)
+            yield from scan(chain(own.to_batches(), [first], batches))
+
+    return lambda scan: _as_state(smes).mapInArrow(partial(with_products, scan), _STATE_SCHEMA)
+
+
+def _shuffled_shards(
+    smes: DataFrame, products: DataFrame, n_copies: int
+) -> Callable[[_Scan], DataFrame]:
+    """``_shards_in_place`` for any number of products."""
+    shards = _as_state(smes).union(_per_copy(products)).repartitionById(n_copies, "copy")
+    ordered = materialise(shards.sortWithinPartitions(F.asc_nulls_first("sme_id"), "product_id"))
+    return lambda scan: ordered.mapInArrow(scan, _STATE_SCHEMA)
+
+
+def _per_copy(products: DataFrame) -> DataFrame:
+    return _as_state(products.withColumn("copy", F.explode("copies")))
+
+
+def _as_state(rows: DataFrame) -> DataFrame:
+    return rows.to(StructType.fromDDL(_STATE_SCHEMA))
 
 
 def _initial_state(split: DataFrame, settings: NeuralSettings) -> tuple[DataFrame, DataFrame]:
@@ -204,43 +252,63 @@ def _initial_state(split: DataFrame, settings: NeuralSettings) -> tuple[DataFram
     return smes, products.where("NOT is_unseen").withColumn("embedding", drawn("product_id"))
 
 
-def _train_shard(
-    batches: Iterator[pa.RecordBatch], layers: Network, pass_no: int
-) -> Iterator[pa.RecordBatch]:
-    """Yield the shard's SMEs and products with new embeddings, and then its report.
-
-    The report holds the counts and losses of training and test ratings before the pass, followed
-    by the shard's layers after it, multiplied by the number of its training ratings.
-    """
+def _opened(
+    batches: Iterator[pa.RecordBatch], layers: Network
+) -> tuple[pa.Table, Network, Iterator[pa.Table]] | None:
+    """A shard's products, the ``layers`` with those products, and its SMEs; None if it is empty."""
     opening = []
     for batch in batches:
         opening.append(batch)
         if batch["product_id"].null_count:
             break
     if not opening:
-        return
+        return None
     opening = pa.Table.from_batches(opening)
     products = opening.slice(0, opening["sme_id"].null_count)
     smes = _unbundled(chain(opening.slice(products.num_rows).to_batches(), batches))
-
-    settings = layers.settings
     known = to_numpy(pc.list_flatten(products["embedding"]))
-    start = layers.with_products(to_numpy(products["product_id"]), known)
-    network = start.with_weights(start.weights)
-    optimiser = Adam(network.weights, settings.learning_rate)
-    random = np.random.default_rng([settings.seed, pass_no])
+    network = layers.with_products(to_numpy(products["product_id"]), known)
+    return products, network, rebatched(smes, SMES_AT_ONCE)
+
+
+def _examples(smes: pa.Table, network: Network) -> tuple[np.ndarray, ...]:
+    """The SMEs' embeddings; for each rating its SME, product slot, target and whether held out."""
+    baskets, embeddings = SparseRows.of(smes), to_matrix(smes["embedding"]).astype(np.float64)
+    slots, targets = network.slots(baskets.products), rating_to_unit(baskets.values)
+    return embeddings, baskets.owners, slots, targets, to_numpy(pc.list_flatten(smes["held_out"]))
+
+
+def _measure_shard(batches: Iterator[pa.RecordBatch], layers: Network) -> Iterator[pa.RecordBatch]:
+    """Yield a report with the counts, and then the losses, of training and test ratings."""
+    if (shard := _opened(batches, layers)) is None:
+        return
+    products, network, smes = shard
     counts, losses = np.zeros(2), np.zeros(2)
-    for batch in rebatched(smes, SMES_AT_ONCE):
-        baskets = SparseRows.of(batch)
-        owners, slots = baskets.owners, network.slots(baskets.products)
-        targets = rating_to_unit(baskets.values)
-        held_out = to_numpy(pc.list_flatten(batch["held_out"]))
-        embeddings = to_matrix(batch["embedding"]).astype(np.float64)
-        before = cross_entropy(start.logits(embeddings[owners], slots), targets)
+    for batch in smes:
+        embeddings, owners, slots, targets, held_out = _examples(batch, network)
+        each = cross_entropy(network.logits(embeddings[owners], slots), targets)
         counts += np.bincount(held_out, minlength=2)
-        losses += np.bincount(held_out, before, minlength=2)
+        losses += np.bincount(held_out, each, minlength=2)
+    yield from _state_rows(products.schema, report=from_matrix(np.append(counts, losses)[None]))
 
+
+def _train_shard(
+    batches: Iterator[pa.RecordBatch], layers: Network, pass_no: int
+) -> Iterator[pa.RecordBatch]:
+    """Yield the shard's SMEs and products with new embeddings, and then its report.
+
+    The report holds the number of the shard's training ratings, followed by its layers after the
+    pass, multiplied by that number.
+    """
+    if (shard := _opened(batches, layers)) is None:
+        return
+    (products, network, smes), settings, n_train = shard, layers.settings, 0
+    optimiser = Adam(network.weights, settings.learning_rate)
+    random = np.random.default_rng([settings.seed, pass_no])
+    for batch in smes:
+        embeddings, owners, slots, targets, held_out = _examples(batch, network)
         shuffled = random.permutation(np.flatnonzero(~held_out))
+        n_train += len(shuffled)
         for first in range(0, len(shuffled), settings.batch_size):
             picked = shuffled[first : first + settings.batch_size]
             for_weights, for_smes = network.gradients(
@@ -250,12 +318,12 @@ def _train_shard(
             add_rows(embeddings, owners[picked], -settings.sme_learning_rate * for_smes)
         learned = from_matrix(embeddings.astype(np.float32))
         batch = batch.drop_columns("embedding").append_column("embedding", learned)
-        yield from _state_rows(opening.schema, **_bundled(batch))
+        yield from _state_rows(products.schema, **_bundled(batch))
 
     ids = {name: products[name] for name in ("copy", "product_id")}
-    yield from _state_rows(opening.schema, **ids, embedding=from_matrix(network.products[:-1]))
-    report = from_matrix(np.concatenate([counts, losses, counts[0] * network.layers])[None])
-    yield from _state_rows(opening.schema, report=report)
+    yield from _state_rows(products.schema, **ids, embedding=from_matrix(network.products[:-1]))
+    report = from_matrix(np.append(n_train, n_train * network.layers)[None])
+    yield from _state_rows(products.schema, report=report)
 
 
 def _state_rows(schema: pa.Schema, **columns: pa.Array) -> list[pa.RecordBatch]:
