@@ -27,12 +27,13 @@ from offerloom.functions.arrays import (
 )
 from offerloom.functions.hashing import hash_bucket
 from offerloom.models.biases import product_biases, residual_baskets
-from offerloom.models.rating_model import NMF, SVD, RatingModel
+from offerloom.models.rating_model import NMF, SVD, RatingModel, asked_in
 from offerloom.models.training_set import TrainingSet
 from offerloom.operators.joins import salted_join
 from offerloom.operators.totals import FAN_IN, sum_of_batches
 from offerloom.runtime import materialise, spread
 from offerloom.settings import BiasSettings, FactorSettings
+from offerloom.sources.store import Store
 
 SHARD_RATINGS = 100_000
 SOLVED_AT_ONCE = 200
@@ -62,6 +63,17 @@ def fit_nmf(ratings: DataFrame | TrainingSet, settings: FactorSettings) -> Ratin
     return replace(model, products=model.products.select("*", no_bias))
 
 
+def load_rating_model(store: Store) -> RatingModel:
+    """A saved model with the factors of all SMEs, whether or not it was saved ``compact``."""
+    saved = RatingModel.load(store)
+    if "factors" in saved.smes.columns:
+        return saved
+    (regularisation,) = store.read("solver").first()
+    side = _ProductSide.of(saved.products.toArrow(), regularisation, saved.algorithm == NMF)
+    smes = saved.smes.mapInArrow(side.sme_rows, _SME_SCHEMA)
+    return _CompactModel(saved.algorithm, saved.means, smes, saved.products, saved.smes, side)
+
+
 @dataclass(frozen=True)
 class _ProductSide:
     """What every shard needs in a pass. ``factors`` has a row for each fold and product."""
@@ -71,6 +83,16 @@ class _ProductSide:
     regularisation: float
     nonnegative: bool
 
+    @classmethod
+    def of(cls, products: pa.Table, regularisation: float, nonnegative: bool) -> "_ProductSide":
+        """Arrange rows of ``fold``, ``product_id`` and ``factors``."""
+        product_ids, places = np.unique(to_numpy(products["product_id"]), return_inverse=True)
+        slots = to_numpy(products["fold"]) * len(product_ids) + places
+        known = to_matrix(products["factors"])
+        factors = np.zeros((slots.max() + 1, known.shape[1]))
+        factors[slots] = known
+        return cls(product_ids, factors, regularisation, nonnegative)
+
     def solve(self, gram: np.ndarray, target: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
         """Solve a stack of normal equations, each regularised in proportion to its ratings."""
         ridge = self.regularisation * np.maximum(n_ratings, 1).reshape(-1, 1, 1)
@@ -169,6 +191,9 @@ class _FreshModel(RatingModel):
     baskets: DataFrame
     side: _ProductSide
 
+    def compact(self) -> RatingModel:
+        return _CompactModel(**vars(self))
+
     def narrowed_to(self, pairs: DataFrame) -> RatingModel:
         return self
 
@@ -189,6 +214,20 @@ class _FreshModel(RatingModel):
         return self.baskets.select("fold", "sme_id", sme), affinity("sme", product_id)
 
 
+class _CompactModel(_FreshModel):
+    """A model that is saved with its ``baskets``; the SMEs' factors are solved again on reading."""
+
+    def save(self, store: Store) -> RatingModel:
+        store.write_rows("solver", [(self.side.regularisation,)], "regularisation double")
+        RatingModel(self.algorithm, self.means, self.baskets, self.products).save(store)
+        return load_rating_model(store)
+
+    def narrowed_to(self, pairs: DataFrame) -> RatingModel:
+        baskets = asked_in(self.baskets, pairs)
+        smes = baskets.mapInArrow(self.side.sme_rows, _SME_SCHEMA)
+        return replace(self, smes=smes, baskets=baskets)
+
+
 class _Pass(NamedTuple):
     """The loss before a pass, and a function that gives the SMEs and the products after it.
 
@@ -246,11 +285,7 @@ def _passes_in_tables(
     """Each shard is sent the products it needs, and returns a square ``root`` of their moments."""
 
     def side_of(needed: pa.Table) -> _ProductSide:
-        product_ids, places = np.unique(to_numpy(needed["product_id"]), return_inverse=True)
-        slots = to_numpy(needed["fold"]) * len(product_ids) + places
-        factors = np.zeros((slots.max() + 1, settings.n_factors))
-        factors[slots] = to_matrix(needed["factors"])
-        return _ProductSide(product_ids, factors, settings.regularisation, nonnegative)
+        return _ProductSide.of(needed, settings.regularisation, nonnegative)
 
     def report(shard: pa.Table, needed: pa.Table) -> pa.Table:
         side = side_of(needed)

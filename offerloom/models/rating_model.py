@@ -31,6 +31,12 @@ def in_folds(rows: DataFrame) -> DataFrame:
     return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
 
 
+def asked_in(smes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``smes`` less most of those that ``pairs`` do not name in the same fold."""
+    keys = [F.col("fold").cast("int"), F.col("sme_id").cast("string")]
+    return sifted_for(smes, in_folds(pairs), keys)
+
+
 def fold_mean(means: dict[int, float]) -> Column:
     """The mean training rating of each row's fold; null for a fold without ratings."""
     return lookup(F.col("fold"), means) if means else F.lit(None).cast("double")
@@ -71,10 +77,13 @@ class RatingModel:
         store.write_rows("model", summary, "algorithm string, means map<int, double>")
         return RatingModel(self.algorithm, self.means, smes, products)
 
+    def compact(self) -> "RatingModel":
+        """The same model, in the form that takes the least room in the registry."""
+        return self
+
     def narrowed_to(self, pairs: DataFrame) -> "RatingModel":
         """A model that predicts ``pairs`` alike, and spares most other SMEs' factors a shuffle."""
-        keys = [F.col("fold").cast("int"), F.col("sme_id").cast("string")]
-        return replace(self, smes=sifted_for(self.smes, in_folds(pairs), keys))
+        return replace(self, smes=asked_in(self.smes, pairs))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` on the rating scale, ``sme_known`` and ``product_known``."""

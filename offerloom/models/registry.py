@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.models.factors import load_rating_model
 from offerloom.models.neural import NEURAL, NeuralModel
 from offerloom.models.rating_model import RatingModel
 from offerloom.operators.ranking import top_n
@@ -112,8 +113,8 @@ class ModelRegistry:
     def load(self, model_name: str, which: str | int = CHAMPION) -> Model:
         """The saved model behind an alias or a version number."""
         version = self._find(model_name, which)
-        kind = NeuralModel if version.algorithm_name == NEURAL else RatingModel
-        return kind.load(self._model_store(version.run_id))
+        load = NeuralModel.load if version.algorithm_name == NEURAL else load_rating_model
+        return load(self._model_store(version.run_id))
 
     def record_runs(self, *runs: Run) -> None:
         """Add training or evaluation runs to the log."""

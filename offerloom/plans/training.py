@@ -25,6 +25,7 @@ from offerloom.operators.ratings import (
     PAIR,
     WITHDRAWN,
     latest_feedback,
+    split_by_feedback,
     valid_feedback,
     with_feedback,
 )
@@ -229,13 +230,14 @@ def drift_triggered_refit(
         split = materialise(stratified_split(ratings, settings.evaluation.test_share))
         model = fit_svd(side(split, TRAIN), settings.baseline, settings.svd)
         errors = errors_on(model, side(split, TEST))
-        saved = registry.load(name, registry.register(name, model, *errors))
+        saved = registry.load(name, registry.register(name, model.compact(), *errors))
         return saved, (version_no, split.count(), errors.rmse)
 
     feedback = valid_feedback(portfolio.table(FEEDBACK)).distinct()
     feedback = materialise(feedback.withColumn("week", week_start(F.col("rated_at"))))
     observed = feedback.where(F.col("rating") != WITHDRAWN)
-    (model, version), decisions = publish(1, portfolio.ratings), []
+    disputed, settled = split_by_feedback(portfolio.lazy_ratings, feedback)
+    (model, version), decisions = publish(1, settled.unionByName(disputed)), []
     for week, n_observed in sorted(observed.groupBy("week").count().collect()):
         rmse = errors_on(model, observed.where(F.col("week") == week)).rmse
         version_no, _, baseline_rmse = version
@@ -244,8 +246,8 @@ def drift_triggered_refit(
         decisions.append((week, n_observed, *version, rmse, refitted))
         if refitted:
             so_far = latest_feedback(feedback.where(F.col("week") <= week))
-            ratings = materialise(with_feedback(portfolio.ratings, so_far).drop("origin"))
-            model, version = publish(version_no + 1, ratings)
+            revised = materialise(with_feedback(disputed, so_far).drop("origin"))
+            model, version = publish(version_no + 1, settled.unionByName(revised))
     schema = """
         week_start date, n_observed bigint, version_no int, n_ratings bigint,
         baseline_rmse double, rmse double, refitted boolean"""
