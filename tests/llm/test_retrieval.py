@@ -84,3 +84,12 @@ def test_terms_are_counted_whatever_the_width_of_their_ids(largest):
     ids = np.array([largest, 0, largest, 0, largest], np.uint32)
     counted = [column.tolist() for column in term_counts(np.array([3, 1, 1]), ids)]
     assert counted == [[0, 0, 1, 2], [0, largest, 0, largest], [1, 2, 1, 1]]
+
+
+def test_hits_travel_in_a_fraction_of_their_size(search, documents):
+    shards = list(Shard.all_of(search.index.toArrow().to_batches()))
+    (hits,) = best_of_all_shards(search, shards, [documents[:512]], depth=128)
+    for some in (hits, hits[:0]):
+        (row,) = retrieval._hits_row(0, some).to_pylist()
+        assert len(row["hits"]) < hits.nbytes / 3
+        assert (np.sort(retrieval._unpacked(row["n_hits"], row["hits"])) == np.sort(some)).all()
